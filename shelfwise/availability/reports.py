@@ -7,14 +7,12 @@ from shelfwise.availability.adjustment import rated
 from shelfwise.availability.geography import Geography
 from shelfwise.availability.parameters import IN_STOCK, OUT_OF_STOCK, STORE_ITEM, UNRATED
 from shelfwise.functions.days import week_end_key
+from shelfwise.functions.sketches import distinct_sketch
 from shelfwise.operators.ranking import rank_by_fraction, top_rows
 from shelfwise.sources.scratch import Scratch
 
 NO_ROW = 0
 
-# 2**14 registers estimate a distinct count with a standard error below 1 percent.
-_SKETCH_BITS = 14
-
 
 def availability_rollup(adjusted: DataFrame, geography: Geography, items: DataFrame) -> DataFrame:
     """Daily in-stock rates before and after adjustment, at four grains.
@@ -162,7 +160,7 @@ def out_of_stock_reach(fact: DataFrame, days: list[int], window_days: int = 7) -
     daily = (
         fact.where(F.col("status") == OUT_OF_STOCK)
         .groupBy("item_key", "day_key")
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("venue_key", _SKETCH_BITS).alias("venues"))
+        .agg(F.count("*").alias("rows"), distinct_sketch("venue_key").alias("venues"))
     )
     window_ends = F.sequence("day_key", F.col("day_key") + (window_days - 1))
     return (

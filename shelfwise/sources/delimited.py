@@ -6,9 +6,9 @@ quotes are doubled. Nothing is trimmed. Null and empty text are both written as
 
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,13 +36,14 @@ def read_delimited(
     *,
     header: bool = False,
     line_breaks: bool = False,
+    name_pattern: str = "*",
 ) -> DataFrame:
-    """Read a file or a folder of files with declared columns.
+    """Read a file, or the files of a folder whose names match a glob, with declared columns.
 
     Set ``line_breaks`` only if fields may hold them, since such files cannot be split.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, header=header, multiLine=line_breaks)
-    return reader.csv(literal_path(path))
+    options = {"header": header, "multiLine": line_breaks, "pathGlobFilter": name_pattern}
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(literal_path(path))
 
 
 def write_delimited(rows: DataFrame, folder: str, *, header: bool = False) -> None:
@@ -54,23 +55,28 @@ def write_delimited(rows: DataFrame, folder: str, *, header: bool = False) -> No
 def write_delimited_file(rows: DataFrame, path: str, *, header: bool = False) -> None:
     """Write all rows as the one file ``path``, replacing an earlier one."""
     folder, _, name = path.rpartition("/")
-    write_delimited_files(rows, F.lit(name), [name], folder or ".", header=header)
+    named = rows.withColumn("_name", F.lit(name))
+    write_delimited_files(named, ["_name"], {(name,): name}, folder or ".", header=header)
 
 
 def write_delimited_files(
-    rows: DataFrame, name_of_row: Column, names: Sequence[str], folder: str, *, header: bool
+    rows: DataFrame, by: Sequence[str], names: Mapping[tuple, str], folder: str, *, header: bool
 ) -> None:
-    """Write one file for each of ``names``, with the rows whose ``name_of_row`` it is.
+    """Write one file for each entry of ``names``, which maps values of ``by`` to a file name.
 
-    One Spark job writes all files. Where the file system can join files, many tasks write the
-    parts of a large one; elsewhere a single file can only come from a single task. A file takes
-    its name, replacing an earlier one, once it is complete.
+    The ``by`` columns are not written. One Spark job writes all files. Where the file system can
+    join files, many tasks write the parts of a large one; elsewhere a single file can only come
+    from a single task. A file takes its name, replacing an earlier one, once it is complete.
     """
     spark = rows.sparkSession
     files = FileSystem(spark)
-    numbers = literal_table(spark, enumerate(names), "_file int, _name string")
-    numbered = rows.withColumn("_name", name_of_row).join(F.broadcast(numbers), "_name")
-    numbered = numbered.drop("_name")
+    file_names = list(names.values())
+    numbers = literal_table(
+        spark,
+        ((*values, number) for number, values in enumerate(names)),
+        rows.select(*by, F.lit(0).alias("_file")).schema,
+    )
+    numbered = rows.join(F.broadcast(numbers), list(by)).drop(*by)
     can_join = files.can_concatenate(folder)
     spread = numbered.hint("rebalance", "_file") if can_join else numbered.repartition("_file")
     heading = _header_line(rows.columns) if header else ""
@@ -89,7 +95,7 @@ def write_delimited_files(
             if len(parts) > 1:
                 files.concatenate(parts, f"{home}/whole")
                 parts = [f"{home}/whole"]
-            files.move(parts[0], f"{folder}/{names[number]}", replace=True)
+            files.move(parts[0], f"{folder}/{file_names[number]}", replace=True)
 
         in_parallel(spark, publish, range(len(names)))
 

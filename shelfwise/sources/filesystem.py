@@ -27,6 +27,11 @@ class FileSystem:
         fs, location = self._locate(path)
         return fs.exists(location)
 
+    def full_path(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        fs, location = self._locate(path)
+        return fs.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, or none if it is missing.
 
@@ -95,8 +100,7 @@ class FileSystem:
 
     def name_below(self, root: str, level: int) -> Column:
         """For rows read from files, the name of their file or folder ``level`` steps below ``root``."""
-        fs, location = self._locate(root)
-        depth = fs.makeQualified(location).toString().rstrip("/").count("/") + 1 + level
+        depth = self.full_path(root).rstrip("/").count("/") + 1 + level
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
         return F.when(
             name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

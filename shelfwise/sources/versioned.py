@@ -6,12 +6,16 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.operators.combine import union_all
 from shelfwise.session import job_settings
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.literals import literal_table
 
+INCOMING = "_incoming"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -49,22 +53,24 @@ class VersionedTable:
         slice_of: Column,
         batch_id: int | None = None,
     ) -> None:
-        """Store ``combine(stored rows and changes)`` for every slice that has changes.
+        """Store what ``combine`` makes of the changes and the stored rows of their slices.
 
+        ``combine`` gets both in one DataFrame, whose ``INCOMING`` column tells them apart.
         ``slice_of`` is a non-null integer that follows from a row's key and has at most a few
         thousand values. A stream passes its ``batch_id``, so that a replayed batch is skipped.
         """
         previous = self._latest()
         if previous and None not in (batch_id, previous.batch_id) and batch_id <= previous.batch_id:
             return
-        rows, folders = changes, {}
+        rows, folders = changes.withColumn(INCOMING, F.lit(True)), {}
         if previous:
-            touched = {f"slice={value}" for (value,) in changes.select(slice_of).distinct().collect()}
-            rows = self._read(previous, touched & previous.folders.keys()).unionByName(changes)
+            touched = {f"slice={row[0]}" for row in changes.select(slice_of).distinct().collect()}
+            stored = self._read(previous, touched & previous.folders.keys())
+            rows = union_all([stored.withColumn(INCOMING, F.lit(False)), rows])
             folders = {key: name for key, name in previous.folders.items() if key not in touched}
             batch_id = previous.batch_id if batch_id is None else batch_id
 
-        merged = combine(rows)
+        merged = combine(rows).drop(INCOMING)
         attempt = uuid.uuid4().hex
         with job_settings(merged.sparkSession):
             sliced = merged.withColumn("slice", slice_of).hint("rebalance", "slice")
