@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from shelfwise.feeds.layouts import LayoutColumn, Layouts, layouts_of
+from shelfwise.feeds.profile import inferred_layouts
 from shelfwise.feeds.records import (
     LINES,
     RECORDS,
@@ -28,6 +29,7 @@ CONVERSION_COUNTS = """
     feed string, column_name string, column_type string, row_count bigint, converted_count bigint,
     failed_count bigint, numeric_total double
 """
+_COUNTED = ("converted", "failed", "total")
 
 
 def load_raw_feeds(database: Database, root: str, layouts: Layouts, feeds: Iterable[str]) -> None:
@@ -71,7 +73,7 @@ def load_typed_feeds(
     def load(feed: str) -> list[tuple]:
         columns, seen = layouts[feed], Observation()
         records = to_records(read_lines(spark, root, [feed]), layouts_of(layouts, [feed]))
-        typed = records.select("field_values", F.struct(*typed_columns(columns)).alias("row"))
+        typed = records.select("field_values", F.struct(*_typed_columns(columns)).alias("row"))
         rows = typed.observe(seen, *_conversion_counts(columns)).select("row.*")
         database.table(f"{feed}_typed").create_if_absent(rows.schema).overwrite(rows)
         counts = seen.get
@@ -87,7 +89,16 @@ def load_typed_feeds(
     return table.read().where(F.col("feed").isin(list(layouts))).select(*report.columns)
 
 
-def typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
+def load_inferred_feeds(
+    database: Database, root: str, layouts: Layouts, feeds: Iterable[str]
+) -> DataFrame:
+    """Like ``load_typed_feeds``, with the types that a first pass finds in the values."""
+    layouts = layouts_of(layouts, feeds)
+    records = to_records(read_lines(database.spark, root, layouts), layouts)
+    return load_typed_feeds(database, root, inferred_layouts(records, layouts), layouts)
+
+
+def _typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
     """A record's fields under their declared names and types."""
     return [
         parse_as(F.col("field_values")[index], DataType.fromDDL(column.type)).alias(column.name)
@@ -95,9 +106,6 @@ def typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
     ]
 
 
-_COUNTED = ("converted", "failed", "total")
-
-
 def _conversion_counts(columns: Sequence[LayoutColumn]) -> list[Column]:
     counts = ["count(*) AS rows"]
     for index, column in enumerate(columns):

@@ -79,7 +79,7 @@ def write_delimited_files(
     numbered = rows.join(F.broadcast(numbers), list(by)).drop(*by)
     can_join = files.can_concatenate(folder)
     spread = numbered.hint("rebalance", "_file") if can_join else numbered.repartition("_file")
-    heading = _header_line(rows.columns) if header else ""
+    heading = _header_line(rows.drop(*by).columns) if header else ""
 
     with TemporaryFolder(spark, folder, "_writing") as drafts:
         writer = spread.write.options(**_DIALECT, header=header and not can_join)

@@ -3,8 +3,10 @@
 import re
 import uuid
 from collections.abc import Sequence
+from typing import Self
+from urllib.parse import urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path_class = self._hadoop.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path_class = self._hadoop("Path")
+        self._file_systems: dict[tuple[str, str], JavaObject] = {}
 
     def exists(self, path: str) -> bool:
         fs, location = self._locate(path)
@@ -79,9 +81,9 @@ class FileSystem:
             if not fs.rename(origin, destination):
                 raise OSError(f"could not move {source} to {target}")
         elif replace:
-            option = getattr(self._hadoop, "Options$Rename")
+            option = self._hadoop("Options$Rename")
             options = self._array(option, [option.OVERWRITE])
-            self._hadoop.FileUtil.rename(fs, origin, destination, options)
+            self._hadoop("FileUtil").rename(fs, origin, destination, options)
         else:
             raise FileExistsError(target)
 
@@ -107,14 +109,19 @@ class FileSystem:
         ).otherwise(name)
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        location = self._path_class(path)
-        fs = location.getFileSystem(self._conf)
-        if fs.getClass().getName() == "org.apache.hadoop.fs.LocalFileSystem":
-            # Its checksum files would litter the folders that other parties collect from.
-            fs = fs.getRawFileSystem()
-        return fs, location
-
-    def _array(self, element_class: object, items: Sequence[JavaObject]) -> JavaObject:
+        location, address = self._path_class(path), urlsplit(path)[:2]
+        if address not in self._file_systems:
+            fs = location.getFileSystem(self._conf)
+            if is_instance_of(self._gateway, fs, self._hadoop("ChecksumFileSystem")):
+                # Its checksum files would litter the folders that other parties collect from.
+                fs = fs.getRawFileSystem()
+            self._file_systems[address] = fs
+        return self._file_systems[address], location
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")
+
+    def _array(self, element_class: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
         array = self._gateway.new_array(element_class, len(items))
         for index, item in enumerate(items):
             array[index] = item
@@ -132,7 +139,7 @@ class TemporaryFolder:
         self._fs, self._location = FileSystem(spark)._locate(self.root)
         self._fs.mkdirs(self._location)
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.sources.literals import literal_table
@@ -55,6 +56,31 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} != {wanted}"
 
 
+def assert_one_candidate_per_key(frame: DataFrame, key: Sequence[str], sql: str, folder: str) -> None:
+    """Check that every key of the SQL result has exactly one row, and that it is one of them."""
+    names, candidates = run_sql(sql, folder)
+    assert frame.columns == names
+    assert set(rows_of(frame)) <= set(candidates)
+    positions = [names.index(name) for name in key]
+    assert rows_of(frame, *key) == in_order({tuple(row[at] for at in positions) for row in candidates})
+
+
+def assert_estimate(estimate: int, exact: int, relative: float, absolute: int) -> None:
+    assert abs(estimate - exact) <= max(relative * exact, absolute), f"{estimate} for {exact}"
+    assert (estimate == 0) == (exact == 0)
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The data files below a local folder."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, except that computing them fails, as a job that dies midway would."""
+    data_type = rows.schema[column].dataType
+    return rows.repartition(2).withColumn(column, F.raise_error("stopped").cast(data_type))
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from rows that name only the columns that matter; the others are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
