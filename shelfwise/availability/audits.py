@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.availability.adjustment import rated, store_ticket
-from shelfwise.availability.classify import deciding_rule, sales_gaps, stock_status
+from shelfwise.availability.classify import classify_stock, deciding_rule, sales_gaps, stock_status
 from shelfwise.availability.geography import Geography
 from shelfwise.availability.parameters import (
     FACT_KEY,
@@ -19,7 +19,7 @@ from shelfwise.availability.parameters import (
     LookupDays,
     Rules,
 )
-from shelfwise.availability.thresholds import thresholds_in_force
+from shelfwise.availability.thresholds import Thresholds
 from shelfwise.functions.days import last_saturday_key
 from shelfwise.functions.numbers import safe_ratio
 from shelfwise.operators.combine import join_with_nulls, look_up, union_all
@@ -68,31 +68,30 @@ def parameter_sweep(
     )
 
 
-def hierarchy_differences(tables: Tables, schedule: Sequence[LookupDays], rules: Rules) -> DataFrame:
+def hierarchy_differences(
+    tables: Tables, schedule: Sequence[LookupDays], rules: Rules
+) -> DataFrame:
     """The labels that differ between the history and the current item hierarchy.
 
-    A label can only differ where the item's two subcategories spike differently. Those items and
-    days are found from the lookups alone, before any snapshot row is joined.
+    Only the rows of items that have moved to another subcategory are labelled at all.
     """
     current_key, history_key = Hierarchy.CURRENT.value, Hierarchy.HISTORY.value
     moved = tables["item_dim"].where(~F.col(current_key).eqNullSafe(F.col(history_key)))
-    tables = tables.replacing(item_dim=moved)
-    history = thresholds_in_force(tables, schedule, Hierarchy.HISTORY, None)
-    current = thresholds_in_force(tables, schedule, Hierarchy.CURRENT, None).select(
-        *ITEM_DAY, current_key, F.col("subcategory_spike_age").alias("current_age")
+    history, current = (
+        Thresholds(tables.replacing(item_dim=moved), schedule, hierarchy)
+        for hierarchy in (Hierarchy.HISTORY, Hierarchy.CURRENT)
     )
-    differing = (
-        history.withColumnRenamed("subcategory_key", history_key)
-        .join(current, list(ITEM_DAY))
-        .where(~F.col("subcategory_spike_age").eqNullSafe(F.col("current_age")))
+    gaps = sales_gaps(tables["last_sold"].join(moved, "item_key", "semi"), rules.history_limit)
+    before = classify_stock(gaps, history, rules).selectExpr(
+        *FACT_KEY, "sales_gap", f"subcategory_key AS {history_key}", "status AS history_status"
     )
     return (
-        look_up(sales_gaps(tables["last_sold"], rules.history_limit), differing, ITEM_DAY, "inner")
-        .withColumn("history_status", stock_status(rules))
-        .withColumn("subcategory_spike_age", F.col("current_age"))
-        .withColumn("current_status", stock_status(rules))
+        classify_stock(before, current, rules)
+        .withColumnRenamed("status", "current_status")
         .where(F.col("history_status") != F.col("current_status"))
-        .select(*FACT_KEY, "sales_gap", history_key, current_key, "history_status", "current_status")
+        .select(
+            *FACT_KEY, "sales_gap", history_key, current_key, "history_status", "current_status"
+        )
     )
 
 
@@ -150,7 +149,9 @@ def budget_audit(budgets: DataFrame, quotas: DataFrame, adjustments: DataFrame)
         quotas.select(*ITEM_DAY, "admitted"),
         adjustments.select(*ITEM_DAY, "venue_key"),
     ]
-    verdict = F.when(relabelled > budget, "over").when(relabelled < budget, "short").otherwise("met")
+    verdict = F.when(relabelled > budget, "over").when(
+        relabelled < budget, "short"
+    ).otherwise("met")
     return (
         union_all(evidence)
         .groupBy(*ITEM_DAY)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfwise.availability.parameters import (
     FACT_KEY,
     IN_STOCK,
-    ITEM_DAY,
     OUT_OF_STOCK,
     UNRATED,
     Hierarchy,
@@ -17,8 +16,7 @@ from shelfwise.availability.parameters import (
     Retailers,
     Rules,
 )
-from shelfwise.availability.thresholds import spike_limit, thresholds_in_force
-from shelfwise.operators.combine import look_up
+from shelfwise.availability.thresholds import Thresholds, spike_limit
 from shelfwise.sources.partitioned import select_rows
 from shelfwise.sources.tables import Tables
 
@@ -79,9 +77,9 @@ def sales_gaps(last_sold: DataFrame, history_limit: int) -> DataFrame:
     )
 
 
-def classify_stock(gaps: DataFrame, thresholds: DataFrame, rules: Rules) -> DataFrame:
+def classify_stock(gaps: DataFrame, thresholds: Thresholds, rules: Rules) -> DataFrame:
     """Give rows of ``sales_gaps`` their thresholds and a ``status``."""
-    return look_up(gaps, thresholds, ITEM_DAY).withColumn("status", stock_status(rules))
+    return thresholds.attach_to(gaps).withColumn("status", stock_status(rules))
 
 
 def label_snapshot(
@@ -91,10 +89,7 @@ def label_snapshot(
     hierarchy: Hierarchy,
     retailers: Retailers = None,
 ) -> DataFrame:
-    """Label the scheduled days of ``last_sold``, however many, in one pass.
-
-    The lookups are combined per item first, so the snapshot takes part in a single join.
-    """
+    """Label the scheduled days of ``last_sold``, however many, in one pass."""
     selection = {"day_key": [days.day for days in schedule], "retailer_key": retailers}
     gaps = sales_gaps(select_rows(tables["last_sold"], selection), rules.history_limit)
-    return classify_stock(gaps, thresholds_in_force(tables, schedule, hierarchy, retailers), rules)
+    return classify_stock(gaps, Thresholds(tables, schedule, hierarchy, retailers), rules)

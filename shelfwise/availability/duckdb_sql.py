@@ -287,6 +287,16 @@ DAILY_CHANGES = f"""
     GROUP BY ALL
 """
 
+LOST_SALES = f"""
+    SELECT retailer_key, item_key, count(*) FILTER (status = 1) AS in_stock_days,
+           count(*) FILTER (status = 2) AS oos_days,
+           oos_days * avg(if(sold, item_quantity, 0)) FILTER (status = 1) AS lost_units,
+           oos_days * avg(if(sold, coalesce(item_net_amount, 0), 0)) FILTER (status = 1)
+               AS lost_amount
+    FROM (SELECT *, sales_gap = 0 AND item_quantity > 0 AS sold FROM ({HISTORY_FACT}))
+    GROUP BY 1, 2 HAVING oos_days > 0
+"""
+
 # The exact counts that the reach estimates have to come close to.
 EXACT_REACH = f"""
     SELECT item_key, d.day_key, count(*) AS oos_rows, count(DISTINCT venue_key) AS venue_estimate

@@ -20,7 +20,7 @@ from shelfwise.availability.parameters import (
     LookupDays,
     day_range,
 )
-from shelfwise.availability.thresholds import thresholds_in_force, with_spike_limits
+from shelfwise.availability.thresholds import Thresholds
 from shelfwise.functions.days import day_key
 from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
@@ -97,18 +97,8 @@ def oos_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gap threshold and spike limits of each item and retailer on the reporting day."""
-    tables = Tables.in_folder(spark, sf_dir)
-    thresholds = thresholds_in_force(tables, [REPORTING_DAY], Hierarchy.CURRENT, None)
-    return with_spike_limits(thresholds, STANDARD_RULES).select(
-        "item_key",
-        "retailer_key",
-        "subcategory_key",
-        "base_threshold",
-        "velocity_ratio",
-        "threshold",
-        "item_limit",
-        "subcategory_limit",
-    )
+    thresholds = Thresholds(Tables.in_folder(spark, sf_dir), [REPORTING_DAY], Hierarchy.CURRENT)
+    return thresholds.in_force(REPORTING_DAY.day, STANDARD_RULES)
 
 
 def cluster_quotas(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -169,6 +159,11 @@ def oos_daily_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.daily_status_changes(fact, Scratch(spark))
 
 
+def oos_lost_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The units and revenue that each retailer is estimated to have lost on each sold-out item."""
+    return reports.lost_sales(labelled_history(Tables.in_folder(spark, sf_dir)))
+
+
 def approx_oos_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every snapshot day, about how many stores ran out of each item in the past week."""
     tables = Tables.in_folder(spark, sf_dir)

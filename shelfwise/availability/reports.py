@@ -1,6 +1,6 @@
 """Reports on the out-of-stock fact, for the people who look after the shelves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.availability.adjustment import rated
@@ -113,6 +113,33 @@ def daily_status_changes(fact: DataFrame, scratch: Scratch) -> DataFrame:
     return counts.where((day > F.lit(first_day)) & (day < F.lit(after_last_day)))
 
 
+def lost_sales(fact: DataFrame) -> DataFrame:
+    """Estimate the units and revenue that each retailer lost on each item while it was sold out.
+
+    An out-of-stock store day is worth what an average in-stock one of that item sold. A row with a
+    gap of 0 carries its own day's sale; returns are not sales. Without in-stock days there is
+    nothing to compare with, and the estimates are null.
+    """
+    in_stock = F.col("status") == IN_STOCK
+    sold_today = in_stock & (F.col("sales_gap") == 0) & (F.col("item_quantity") > 0)
+    out_per_in = F.try_divide(F.count_if(~in_stock), F.count_if(in_stock))
+
+    def lost(measure: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(sold_today, F.col(measure)))) * out_per_in
+
+    return (
+        rated(fact)
+        .groupBy("retailer_key", "item_key")
+        .agg(
+            F.count_if(in_stock).alias("in_stock_days"),
+            F.count_if(~in_stock).alias("oos_days"),
+            lost("item_quantity").alias("lost_units"),
+            lost("item_net_amount").alias("lost_amount"),
+        )
+        .where(F.col("oos_days") > 0)
+    )
+
+
 def worst_items(rates: DataFrame, count: int) -> DataFrame:
     """Each retailer's ``count`` items with the most out-of-stock store days in every cluster."""
     group = ["retailer_key", "cluster_id"]

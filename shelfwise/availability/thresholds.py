@@ -1,16 +1,18 @@
 """The sales gap that each item may have at each retailer on each day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.availability.parameters import ITEM_DAY, Hierarchy, LookupDays, Retailers, Rules
-from shelfwise.operators.combine import union_all
-from shelfwise.sources.literals import literal_table
+from shelfwise.availability.parameters import Hierarchy, LookupDays, Retailers, Rules
+from shelfwise.operators.combine import look_up, union_all
 from shelfwise.sources.partitioned import select_rows
 from shelfwise.sources.tables import Tables
 
+_LEVELS = ("item", "subcategory")
+_ITEM_PERIOD = ["item_key", "retailer_key", "period"]
+
 
 def velocity_threshold(usual_gap: Column, velocity_ratio: Column) -> Column:
     """Shorten the tolerated gap of an item that sells faster now; slower sales never widen it."""
@@ -27,111 +29,156 @@ def spike_limit(days_since_reset: Column, spike_duration: int, min_gap: Column |
     return F.when(days_after < 0, -1).otherwise(days_after + min_gap)
 
 
-def thresholds_in_force(
-    tables: Tables, schedule: Sequence[LookupDays], hierarchy: Hierarchy, retailers: Retailers
-) -> DataFrame:
-    """One row per scheduled day, retailer and item that has a gap threshold row and is known.
+class Thresholds:
+    """The lookups of out-of-stock detection for some scheduled days, combined into one table.
 
-    Next to the thresholds and signal days, ``item_spike_age`` and ``subcategory_spike_age`` give
-    the days since a spike's reset: 0 if it has none yet, and null if there is no spike.
+    Days that share their threshold and velocity versions form a *period*, usually a week. The
+    table has one row per item, retailer and period, and holds the few daily signals as maps by
+    day. So it is a seventh the size of a daily table, and the snapshot needs only a single join.
+    An item needs both a gap threshold row and an item dimension row to be in it.
     """
-    lookups = _Lookups(tables, schedule, retailers)
-    gaps = lookups.in_force(tables["gap_thresholds"], end_day="threshold_day")
-    velocities = lookups.in_force(
-        tables["velocity_ratios"], base_day="velocity_base_day", curr_day="velocity_current_day"
-    )
-    by_item = _one_row_per_key(
-        ITEM_DAY,
-        gaps.selectExpr(*ITEM_DAY, "true AS has_gap_row", "gap_p95 AS base_threshold"),
-        velocities.select(*ITEM_DAY, "velocity_ratio"),
-        *lookups.signals("item"),
-    )
-    subcategory_day = ["subcategory_key", "retailer_key", "day_key"]
-    by_subcategory = _one_row_per_key(subcategory_day, *lookups.signals("subcategory"))
-    items = tables["item_dim"].select("item_key", F.col(hierarchy.value).alias("subcategory_key"))
-    return (
-        by_item.where("has_gap_row")
-        .join(items, "item_key")
-        .join(by_subcategory, subcategory_day, "left")
-        .select(
-            *ITEM_DAY,
+
+    def __init__(
+        self,
+        tables: Tables,
+        schedule: Sequence[LookupDays],
+        hierarchy: Hierarchy,
+        retailers: Retailers = None,
+    ):
+        if len({days.day for days in schedule}) < len(set(schedule)):
+            raise ValueError("a day is scheduled with two different sets of lookup versions")
+        self._tables = tables
+        self._retailers = retailers
+        numbers: dict[tuple, int] = {}
+        self._periods = {
+            days: numbers.setdefault(
+                (
+                    days.threshold_day,
+                    days.velocity_base_day,
+                    days.velocity_current_day,
+                ), len(numbers)
+            )
+            for days in schedule
+        }
+        items = tables["item_dim"].selectExpr("item_key", f"{hierarchy.value} AS subcategory_key")
+        self._table = (
+            self._gaps_and_velocities()
+            .join(self._signals("item"), _ITEM_PERIOD, "left")
+            .join(items, "item_key")
+            .join(
+                self._signals("subcategory"), ["subcategory_key", "retailer_key", "period"], "left"
+            )
+        )
+
+    def attach_to(self, rows: DataFrame) -> DataFrame:
+        """Give rows of scheduled days the thresholds and signal days of their item and retailer.
+
+        ``item_spike_age`` and ``subcategory_spike_age`` are the days since a spike's reset: 0 if
+        it has had none, and null if there is no spike.
+        """
+        in_periods = rows.withColumn("period", self._period_of_day())
+        return _on_the_day(look_up(in_periods, self._table, _ITEM_PERIOD))
+
+    def in_force(self, day: int, rules: Rules) -> DataFrame:
+        """Every item's threshold on one day, with the spike limits that the fact does not show."""
+        rows = self._table.withColumn("day_key", F.lit(day))
+        limits = (
+            spike_limit(F.col(f"{level}_spike_age"), rules.spike_duration, rules.min_gap).alias(
+                f"{level}_limit"
+            )
+            for level in _LEVELS
+        )
+        return _on_the_day(rows.where(F.col("period") == self._period_of_day())).select(
+            "item_key",
+            "retailer_key",
             "subcategory_key",
             "base_threshold",
             "velocity_ratio",
-            velocity_threshold(F.col("base_threshold"), F.col("velocity_ratio")).alias("threshold"),
-            *_spike_columns("item"),
-            *_spike_columns("subcategory"),
+            "threshold",
+            *limits,
         )
-    )
-
 
-def with_spike_limits(thresholds: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``item_limit`` and ``subcategory_limit``, which the fact applies but does not show."""
-    return thresholds.withColumns(
-        {
-            f"{level}_limit": spike_limit(
-                F.col(f"{level}_spike_age"), rules.spike_duration, rules.min_gap
+    def _gaps_and_velocities(self) -> DataFrame:
+        """One shuffle both matches the two lookups and drops their repeated rows."""
+        periods = self._periods.items()
+        gaps = _versions_in_use(
+            self._lookup("gap_thresholds"),
+            ["end_day", "period"],
+            [(days.threshold_day, period) for days, period in periods],
+        )
+        velocities = _versions_in_use(
+            self._lookup("velocity_ratios"),
+            ["base_day", "curr_day", "period"],
+            [
+                (days.velocity_base_day, days.velocity_current_day, period)
+                for days, period in periods
+            ],
+        )
+        return (
+            union_all([gaps, velocities])
+            .groupBy(*_ITEM_PERIOD)
+            .agg(
+                F.count("end_day").alias("gap_rows"),
+                F.max("gap_p95").alias("base_threshold"),
+                F.max("velocity_ratio").alias("velocity_ratio"),
             )
-            for level in ("item", "subcategory")
-        }
-    )
+            .where("gap_rows > 0")
+            .drop("gap_rows")
+        )
 
+    def _signals(self, level: str) -> DataFrame:
+        """The spikes and the resets of one level, each as a map from day to signal day."""
+        signals = union_all(
+            _versions_in_use(
+                self._lookup("demand_signals").where(f"signal_kind = '{level}_{kind}'"),
+                ["exec_day", "day_key"],
+                [(getattr(days, f"{kind}_day"), days.day) for days in self._periods],
+            ).withColumn(kind, F.struct("day_key", "signal_day"))
+            for kind in ("spike", "reset")
+        )
+        period = self._period_of_day().alias("period")
+        return signals.groupBy(f"{level}_key", "retailer_key", period).agg(
+            F.map_from_entries(F.collect_set("spike")).alias(f"{level}_spikes"),
+            F.map_from_entries(F.collect_set("reset")).alias(f"{level}_resets"),
+        )
 
-class _Lookups:
-    """Picks from the versioned lookups the rows that apply to each scheduled day."""
+    def _lookup(self, name: str) -> DataFrame:
+        return select_rows(self._tables[name], {"retailer_key": self._retailers})
 
-    def __init__(self, tables: Tables, schedule: Sequence[LookupDays], retailers: Retailers):
-        if len({days.day for days in schedule}) < len(set(schedule)):
-            raise ValueError("a day is scheduled with two different sets of lookup versions")
-        self._tables = tables
-        self._schedule = schedule
-        self._retailers = retailers
+    def _period_of_day(self) -> Column:
+        pairs = ", ".join(f"{days.day:d}, {period}" for days, period in self._periods.items())
+        return F.expr(f"CAST(map({pairs}) AS map<int, int>)[day_key]")
 
-    def in_force(self, lookup: DataFrame, **versions: str) -> DataFrame:
-        """Add ``day_key``; ``versions`` maps the lookup's columns to fields of ``LookupDays``."""
-        wanted = {
-            column: [getattr(days, field) for days in self._schedule]
-            for column, field in versions.items()
-        }
-        calendar = literal_table(
-            self._tables.spark,
-            zip([days.day for days in self._schedule], *wanted.values(), strict=True),
-            ", ".join(f"{column} int" for column in ("day_key", *wanted)),
-        )
-        rows = select_rows(lookup, {**wanted, "retailer_key": self._retailers})
-        return rows.join(F.broadcast(calendar), list(wanted))
-
-    def signals(self, level: str) -> list[DataFrame]:
-        """The spikes and the resets of one level, ``item`` or ``subcategory``."""
-        signals = self._tables["demand_signals"]
-        return [
-            self.in_force(
-                signals.where(F.col("signal_kind") == f"{level}_{kind}"), exec_day=f"{kind}_day"
-            ).selectExpr(
-                f"{level}_key",
-                "retailer_key",
-                "day_key",
-                f"true AS has_{level}_{kind}",
-                f"signal_day AS {level}_{kind}_day",
-            )
-            for kind in ("spike", "reset")
-        ]
-
-
-def _one_row_per_key(keys: Sequence[str], *lookups: DataFrame) -> DataFrame:
-    """Put lookups side by side. One shuffle both matches them and drops their repeated rows."""
-    stacked = union_all(lookups)
-    values = [F.max(name).alias(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*values)
-
-
-def _spike_columns(level: str) -> list[Column]:
-    """A spike's days and age. A reset without a spike means nothing, and is left out."""
-    has_spike = F.col(f"has_{level}_spike")
-    reset_day = F.col(f"{level}_reset_day")
-    age = F.coalesce(F.col("day_key") - reset_day, F.lit(0))
-    return [
-        F.col(f"{level}_spike_day"),
-        F.when(has_spike, reset_day).alias(f"{level}_reset_day"),
-        F.when(has_spike, age).alias(f"{level}_spike_age"),
-    ]
+
+def _versions_in_use(
+    lookup: DataFrame, columns: Sequence[str], uses: Iterable[tuple[int, ...]]
+) -> DataFrame:
+    """The rows of a lookup once for each use of their version.
+
+    A use has a value for each of ``columns``. The last is added; those before it have to match.
+    """
+    *version_columns, added = columns
+    uses = sorted(set(uses))
+    users: dict[str, list[str]] = {}
+    for *version, user in uses:
+        test = " AND ".join(f"{name} = {day:d}" for name, day in zip(version_columns, version))
+        users.setdefault(test, []).append(f"{user:d}")
+    cases = " ".join(f"WHEN {test} THEN array({', '.join(each)})" for test, each in users.items())
+    wanted = {name: [use[at] for use in uses] for at, name in enumerate(version_columns)}
+    return select_rows(lookup, wanted).selectExpr(
+        "*", f"explode(CASE {cases} WHEN false THEN array(0) END) AS {added}"
+    )
+
+
+def _on_the_day(rows: DataFrame) -> DataFrame:
+    """Read each row's own day from the signal maps. A reset without a spike is left out."""
+    day = F.col("day_key")
+    columns = {"threshold": velocity_threshold(F.col("base_threshold"), F.col("velocity_ratio"))}
+    for level in _LEVELS:
+        has_spike = F.map_contains_key(f"{level}_spikes", day)
+        reset_day = F.try_element_at(f"{level}_resets", day)
+        columns[f"{level}_spike_day"] = F.try_element_at(f"{level}_spikes", day)
+        columns[f"{level}_reset_day"] = F.when(has_spike, reset_day)
+        columns[f"{level}_spike_age"] = F.when(has_spike, day - F.coalesce(reset_day, day))
+    maps = [f"{level}_{kind}" for level in _LEVELS for kind in ("spikes", "resets")]
+    return rows.withColumns(columns).drop("period", *maps)

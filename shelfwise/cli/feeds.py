@@ -18,6 +18,7 @@ from shelfwise.cli.options import (
 from shelfwise.feeds import loading, validation
 from shelfwise.feeds.layouts import Layouts, collect_layouts
 from shelfwise.ingest.config import Configuration, parse_configuration, section
+from shelfwise.ingest.conversion import convert_feed
 from shelfwise.ingest.export import ShelfExport
 from shelfwise.ingest.reload import refresh_window, reload_service_level
 from shelfwise.sources.catalog import Table
@@ -102,10 +103,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     _export(spark, args).catch_up()
 
 
-@dated_feeds.command(*FEED, RUN_DATE)
+@dated_feeds.command(*FEED, RUN_DATE, OUTPUT)
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert everything that a shelf feed has posted to text, without logging it."""
-    _export(spark, args).convert_all()
+    _, config = section(_configuration(spark, args), args.feed_type)
+    convert_feed(spark, config, args.run_date or date.today(), args.output)
 
 
 @dated_feeds.command(required("--table", "catalog table"))

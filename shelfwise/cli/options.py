@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shelfwise.availability.parameters import Rules
+from shelfwise.availability.parameters import Rules, day_range
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.tables import Tables
 
@@ -53,6 +53,10 @@ class Area:
 INPUT = required("--input", f"folder of input tables, or {_CATALOG_PREFIX}<database>")
 OUTPUT = required("--output", "folder to write to")
 DATABASE = required("--database", "catalog database of the job's tables; created if absent")
+DAYS = (
+    required("--first-day", "first day key", type=int),
+    required("--last-day", "last day key, included", type=int),
+)
 RULES = (
     required("--min-gap", "a shorter sales gap is always in stock", type=int),
     required("--history-limit", "a longer sales gap gets no row", type=int),
@@ -71,6 +75,10 @@ def database(spark: SparkSession, args: Namespace) -> Database:
     return Database.create_if_absent(spark, args.database)
 
 
+def days(args: Namespace) -> range:
+    return day_range(args.first_day, args.last_day)
+
+
 def rules(args: Namespace) -> Rules:
     return Rules(
         min_gap=args.min_gap,

@@ -6,8 +6,19 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from shelfwise.availability import jobs
-from shelfwise.availability.parameters import LookupDays, Retailers, day_range
-from shelfwise.cli.options import INPUT, OUTPUT, RULES, Area, input_tables, optional, required, rules
+from shelfwise.availability.parameters import LookupDays, Retailers
+from shelfwise.cli.options import (
+    DAYS,
+    INPUT,
+    OUTPUT,
+    RULES,
+    Area,
+    days,
+    input_tables,
+    optional,
+    required,
+    rules,
+)
 
 stock = Area("stock", "Detect out-of-stock items and adjust the labels.")
 
@@ -17,10 +28,6 @@ def retailer_list(text: str) -> Retailers:
 
 
 RETAILERS = required("--retailers", "comma-separated retailer keys, or all", type=retailer_list)
-DAYS = (
-    required("--first-day", "first day key", type=int),
-    required("--last-day", "last day key, included", type=int),
-)
 LOOKUP_DAYS = (
     required("--day", "day key to label", type=int),
     required("--threshold-day", "version of the gap thresholds", type=int),
@@ -42,31 +49,31 @@ def fact(spark: SparkSession, args: Namespace) -> None:
 def history(spark: SparkSession, args: Namespace) -> None:
     """Backfill the fact for a range of days, or restate them for some retailers."""
     tables, output = input_tables(spark, args), _folders(args).fact
-    jobs.load_history(tables, _days(args), rules(args), args.retailers, output)
+    jobs.load_history(tables, days(args), rules(args), args.retailers, output)
 
 
 @stock.command(INPUT, OUTPUT, *DAYS, RETAILERS)
 def rates(spark: SparkSession, args: Namespace) -> None:
     """Compute in-stock rates per item and cluster from the stored fact."""
-    jobs.load_rates(input_tables(spark, args), _days(args), args.retailers, _folders(args))
+    jobs.load_rates(input_tables(spark, args), days(args), args.retailers, _folders(args))
 
 
 @stock.command(OUTPUT, *DAYS, RETAILERS)
 def budgets(spark: SparkSession, args: Namespace) -> None:
     """Compute the relabelling budgets from the stored rates."""
-    jobs.load_budgets(spark, _days(args), args.retailers, _folders(args))
+    jobs.load_budgets(spark, days(args), args.retailers, _folders(args))
 
 
 @stock.command(INPUT, OUTPUT, *DAYS, RETAILERS)
 def adjustments(spark: SparkSession, args: Namespace) -> None:
     """Choose the rows that the stored budgets are spent on."""
-    jobs.load_adjustments(input_tables(spark, args), _days(args), args.retailers, _folders(args))
+    jobs.load_adjustments(input_tables(spark, args), days(args), args.retailers, _folders(args))
 
 
 @stock.command(OUTPUT, *DAYS)
 def adjusted_fact(spark: SparkSession, args: Namespace) -> None:
     """Stage the fact with its adjustments applied."""
-    jobs.load_adjusted_fact(spark, _days(args), _folders(args))
+    jobs.load_adjusted_fact(spark, days(args), _folders(args))
 
 
 @stock.command(
@@ -95,9 +102,5 @@ def _lookup_days(args: Namespace) -> LookupDays:
     return LookupDays(**{field.name: getattr(args, field.name) for field in fields(LookupDays)})
 
 
-def _days(args: Namespace) -> range:
-    return day_range(args.first_day, args.last_day)
-
-
 def _folders(args: Namespace) -> jobs.Folders:
     return jobs.Folders.under(args.output)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cli.options import (
     DATABASE,
+    DAYS,
     INPUT,
     OUTPUT,
     Area,
     database,
+    days,
     input_tables,
     optional,
     required,
@@ -19,10 +21,11 @@ from shelfwise.dimensions.loader import load_dimensions, parse_dimensions
 from shelfwise.dimensions.order_dimension import OrderDimension, export_dimension
 from shelfwise.dimensions.order_lines import upsert_lines
 from shelfwise.inventory.dedup import load_deduplicated, merge_delivery
+from shelfwise.inventory.detection import store_detection_inputs
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.versioned import VersionedTable
 
-inventory = Area("inventory", "Deduplicate the inventory and sales fact.")
+inventory = Area("inventory", "Deduplicate the inventory fact, and derive sales gaps from it.")
 dimensions = Area("dimensions", "Key, publish and export dimensions.")
 
 RUN = (
@@ -45,6 +48,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     merge_delivery(VersionedTable(spark, args.output), delivery, args.delivery_no)
 
 
+@inventory.command(INPUT, OUTPUT, *DAYS, required("--retailer", "the chain's key", type=int))
+def detection_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Derive the snapshot, thresholds, velocities and signals that the stock jobs read."""
+    store_detection_inputs(input_tables(spark, args), days(args), args.retailer, args.output)
+
+
 @dimensions.command(
     DATABASE,
     required("--config", "TOML file that lists the dimensions and their queries"),
@@ -70,7 +79,7 @@ def key_orders(spark: SparkSession, args: Namespace) -> None:
     DATABASE,
     required("--output", "file to write; an earlier export is replaced"),
     optional("--limit", "export only this many rows", type=int),
-    optional("--parts", "write a folder of parts instead of one file", action="store_true"),
+    optional("--parts", "write a new folder of parts instead of one file", action="store_true"),
 )
 def export_orders(spark: SparkSession, args: Namespace) -> None:
     """Export the published order dimension as pipe-separated text."""

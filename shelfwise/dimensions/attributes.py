@@ -109,6 +109,24 @@ class AttributeKeys:
         ]
         return union_all(cells).groupBy(*identity).agg(*keys)
 
+    def audit(self) -> DataFrame:
+        """Each attribute's members and highest key, and the faults that two loads at once cause.
+
+        In a sound table no value has two keys, no key has two values, and no key is skipped.
+        """
+        members, keys = F.count("*"), F.count_distinct("avp_key")
+        return (
+            self.read()
+            .groupBy("attribute_name")
+            .agg(
+                members.alias("member_count"),
+                F.max("avp_key").alias("highest_key"),
+                (members - F.count_distinct("attribute_value")).alias("repeated_values"),
+                (members - keys).alias("repeated_keys"),
+                (F.max("avp_key") - UNKNOWN_KEY - keys).alias("skipped_keys"),
+            )
+        )
+
     def _small_attributes(self, attributes: Sequence[str], budget: int) -> list[str]:
         """The smallest attributes, as many as fit into ``budget`` bytes together."""
         weight = F.sum(F.octet_length("attribute_value") + _MEMBER_OVERHEAD_BYTES)

@@ -42,6 +42,12 @@ ATTRIBUTE_KEYS = f"""
     FROM ({_members("po_lines", _ATTRIBUTES)})
 """
 
+KEY_AUDIT = f"""
+    SELECT attribute_name, count(*) AS member_count, 30000 + count(*) AS highest_key,
+           0::BIGINT AS repeated_values, 0::BIGINT AS repeated_keys, 0::BIGINT AS skipped_keys
+    FROM ({ATTRIBUTE_KEYS}) GROUP BY attribute_name
+"""
+
 _KEY_LOOKUPS = ", ".join(
     f"""(SELECT avp_key FROM members WHERE attribute_name = '{name}' AND attribute_value = {name})
             AS {name}_avp_key"""

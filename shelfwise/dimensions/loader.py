@@ -82,7 +82,9 @@ def _load(database: Database, dimension: Dimension, batches: Batches, run_no: in
     unseen = offered.dropna(subset=["member_value"]).distinct().join(known, "member_value", "anti")
     with Scratch(database.spark) as scratch:
         if "keys_above" in offered.columns:
-            new, count = number_in_order(unseen, "keys_above", ["member_value"], "position", scratch)
+            new, count = number_in_order(
+                unseen, "keys_above", ["member_value"], "position", scratch
+            )
             key = F.col("keys_above") + F.col("position")
         else:
             new, count = scratch.keep_counting(unseen)

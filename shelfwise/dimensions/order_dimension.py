@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.dimensions.attributes import UNKNOWN_KEY, AttributeKeys
 from shelfwise.dimensions.batches import Batches
 from shelfwise.sources.catalog import Database
-from shelfwise.sources.delimited import write_delimited, write_delimited_file
+from shelfwise.sources.delimited import write_delimited_file, write_delimited_parts
 from shelfwise.sources.schemas import PO_ATTRIBUTES
 
 
@@ -46,7 +46,9 @@ class OrderDimension:
 
     def stage(self, lines: DataFrame, batches: Batches) -> None:
         """Overwrite the staging table with the distinct rows of the batches."""
-        distinct = batches.rows_of(lines).select("po_dim_key", "file_id", *self.attributes).distinct()
+        distinct = batches.rows_of(lines).select(
+            "po_dim_key", "file_id", *self.attributes
+        ).distinct()
         self.staging.overwrite(distinct.withColumn("row_id", F.monotonically_increasing_id()))
 
     def extend_attributes(self, run_no: int, attributes: Sequence[str] | None = None) -> None:
@@ -73,10 +75,10 @@ def export_dimension(
     """Write the distinct key rows as headerless pipe-separated text, replacing an earlier export.
 
     The batch id is left out, and a missing key is written as 30000. ``limit`` keeps only the first
-    rows in key order, as a preview. Without ``single_file``, ``path`` becomes a folder of parts.
+    rows in key order, as a preview. Without ``single_file``, ``path`` is a new folder of parts.
     """
     rows = dimension.drop("file_id").distinct()
     if limit is not None:
         rows = rows.orderBy(*rows.columns).limit(limit)
-    write = write_delimited_file if single_file else write_delimited
+    write = write_delimited_file if single_file else write_delimited_parts
     write(rows.fillna(UNKNOWN_KEY), path)

@@ -76,6 +76,15 @@ def po_keying_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dimension.keys.read()
 
 
+def po_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Key the attributes in two runs, then check each key table and report its highest key."""
+    lines, keys = _lines(spark, sf_dir), AttributeKeys(Database.fresh(spark).table("keys"))
+    latest = Batches.latest(lines)
+    for run_no, batches in enumerate([latest.earlier(), latest], 1):
+        keys.extend(batches.rows_of(lines), PO_ATTRIBUTES, run_no)
+    return keys.audit()
+
+
 def po_dimension_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the published order dimension as one text file, and read that file back."""
     dimension, path = po_attribute_keying(spark, sf_dir), Scratch(spark).path("po_dimension.txt")

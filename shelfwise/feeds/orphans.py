@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.feeds.layouts import Layouts, layouts_of, per_feed, position_of
 from shelfwise.functions.sketches import distinct_sketch
-from shelfwise.functions.text import key_number
+from shelfwise.functions.text import computed_once, key_number
 from shelfwise.sources.literals import literal_table
 
 
@@ -62,7 +62,9 @@ class KeyChecks:
         self._master_positions = {
             rule.master: position
             for rule in rules
-            if (position := position_of(layouts.get(rule.master, ()), rule.master_column)) is not None
+            if (
+                position := position_of(layouts.get(rule.master, ()), rule.master_column)
+            ) is not None
         }
 
     @property
@@ -74,7 +76,7 @@ class KeyChecks:
         return _field_at({feed: at for (feed, each), at in self._positions.items() if each == rule})
 
     def keys(self, records: DataFrame) -> DataFrame:
-        """One row for each non-null ``key_text`` of a record, with its ``key_column`` and ``master``."""
+        """One row per non-null ``key_text`` of a record, with ``key_column`` and ``master``."""
         by_feed: dict[str, list[Column]] = {}
         for (feed, rule), position in self._positions.items():
             by_feed.setdefault(feed, []).append(
@@ -98,7 +100,7 @@ class KeyChecks:
         return (
             records.where(F.col("feed").isin(self.masters))
             .withColumns({"master": F.col("feed"), "key_text": _field_at(self._master_positions)})
-            .withColumn("key_number", key_number(F.col("key_text")))
+            .withColumn("key_number", computed_once(key_number(F.col("key_text"))))
         )
 
     def master_numbers(self, records: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ class KeyChecks:
         )
 
     def orphan_report(self, records: DataFrame) -> DataFrame:
-        """Per feed and rule column: its distinct texts, its distinct orphan numbers, their ratio."""
+        """Per feed and rule column: distinct texts, distinct orphan numbers, and their ratio."""
         known = self.master_numbers(records).withColumn("is_known", F.lit(True))
         counts = (
             self._numbers(records)

@@ -11,7 +11,7 @@ from shelfwise.functions.text import any_number, parse_as
 
 
 def profile_feeds(records: DataFrame, layouts: Layouts) -> DataFrame:
-    """Per feed and column: the inferred type and the non-null, negative, positive and zero fractions.
+    """Per feed and column: inferred type and non-null, negative, positive and zero fractions.
 
     The type is the first of ``bigint``, ``double`` and ``boolean`` that fits all non-null values,
     or else ``string``. Evidence for every type is counted at once, so one pass is enough.
@@ -54,7 +54,7 @@ def profile_feeds(records: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def inferred_layouts(records: DataFrame, layouts: Layouts) -> Layouts:
-    """The layouts with the types that the delivered values have, for loading without declared ones."""
+    """The layouts with the types that the delivered values have, in place of the declared ones."""
     profile = profile_feeds(records, layouts).select("feed", "column_name", "data_type")
     types = {(feed, name): data_type for feed, name, data_type in profile.collect()}
     return {
@@ -96,7 +96,9 @@ def fill_drift(records: DataFrame, layouts: Layouts, tolerance: Fraction) -> Dat
 
 
 def _cells(records: DataFrame) -> DataFrame:
-    return records.select("feed", "file_name", F.posexplode("field_values").alias("position", "value"))
+    return records.select(
+        "feed", "file_name", F.posexplode("field_values").alias("position", "value")
+    )
 
 
 def _named(counts: DataFrame, layouts: Layouts) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.feeds.layouts import LayoutColumn, Layouts, per_feed
 from shelfwise.functions.names import quoted
-from shelfwise.functions.text import field_value, is_well_formed, split_fields
+from shelfwise.functions.text import computed_once, is_well_formed, split_fields
 from shelfwise.operators.combine import union_all
 from shelfwise.sources.filesystem import FileSystem, literal_path
 from shelfwise.sources.literals import literal_table
@@ -57,9 +57,9 @@ def rejection_reason(layouts: Layouts) -> Column:
 def with_field_values(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Add ``field_values``: missing and empty fields are null, and extra ones are dropped."""
     width = per_feed({feed: len(columns) for feed, columns in layouts.items()}, F.lit(0))
-    padding = F.array_repeat(F.lit(""), width)
-    fields = F.slice(F.concat(split_fields(F.col("line_text")), padding), 1, width)
-    return lines.withColumn("field_values", F.transform(fields, field_value))
+    padded = F.concat("field_values", F.array_repeat(F.lit(None).cast("string"), width))
+    split = lines.withColumn("field_values", computed_once(split_fields(F.col("line_text"))))
+    return split.withColumn("field_values", F.slice(padded, 1, width))
 
 
 def to_records(lines: DataFrame, layouts: Layouts) -> DataFrame:

@@ -91,16 +91,23 @@ def publish_feeds(database: Database, root: str, layouts: Layouts) -> DataFrame:
 
 def _judge(lines: DataFrame, layouts: Layouts, scratch: Scratch) -> DataFrame:
     """Give each line either its ``field_values``, or a ``reason`` and its ``line_text``."""
-    checks = KeyChecks(layouts)
-    known = scratch.keep(checks.master_numbers(to_records(lines, layouts)))
+    checks, records = KeyChecks(layouts), to_records(lines, layouts)
+    masters = sorted({rule.master for rule in checks.rules})
+    numbers = checks.master_numbers(records)
+
+    # Stored one by one, the small masters are broadcast even if another is too large for that.
+    def keep(master: str) -> DataFrame:
+        return scratch.keep(numbers.where(F.col("master") == master))
+
+    known = dict(zip(masters, in_parallel(lines.sparkSession, keep, masters)))
     rows = with_field_values(lines, layouts).withColumn("reason", rejection_reason(layouts))
+    is_orphan = F.isnotnull("key_number") & F.isnull("master")
     for rule in checks.rules:
-        master = known.where(F.col("master") == rule.master)
-        is_orphan = F.isnotnull("key_number") & F.isnull("master")
+        reason = F.coalesce("reason", F.when(is_orphan, _ORPHAN + rule.key_column))
         rows = (
             rows.withColumn("key_number", key_number(checks.key_text(rule)))
-            .join(master, "key_number", "left")
-            .withColumn("reason", F.coalesce("reason", F.when(is_orphan, _ORPHAN + rule.key_column)))
+            .join(known[rule.master], "key_number", "left")
+            .withColumn("reason", reason)
             .drop("master")
         )
     is_good = F.isnull("reason")

@@ -27,19 +27,20 @@ def is_well_formed(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line as written, quotes included; see ``field_value``."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, r"\|"))
+    """The values of a well-formed line: unwrapped, never trimmed, and null if empty."""
+    plain = F.transform(F.split(line, r"\|"), _null_if_empty)
+    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
+    unwrapped = F.transform(F.transform(fields, _unwrap), _null_if_empty)
+    return F.when(line.contains('"'), unwrapped).otherwise(plain)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for: unwrapped, never trimmed, and null if empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+def computed_once(parsed: Column) -> Column:
+    """The same value, as a column of its own that later filters use instead of parsing again.
+
+    Spark pushes a filter below a projection by pasting the projection's expressions into it, once
+    for every mention. It does not do that to the output of a generator.
+    """
+    return F.explode_outer(F.array(parsed))
 
 
 def key_number(text: Column) -> Column:
@@ -48,6 +49,12 @@ def key_number(text: Column) -> Column:
     return F.when(text.rlike(_KEY_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
+def any_number(text: Column) -> Column:
+    """A decimal number of any size as a double, which is infinite if it is too large."""
+    text = F.trim(text)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def parse_as(text: Column, data_type: T.DataType) -> Column:
     """Convert text strictly, ignoring surrounding spaces unless the target is a string.
 
@@ -62,6 +69,14 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return parser(F.trim(text), data_type)
 
 
+def _null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def _unwrap(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
 def _integer(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
@@ -91,12 +106,6 @@ def _boolean(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast(data_type))
 
 
-def any_number(text: Column) -> Column:
-    """A decimal number of any size as a double, which is infinite if it is too large."""
-    text = F.trim(text)
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-
-
 _PARSERS: dict[type, Callable[..., Column]] = {
     T.IntegerType: _integer,
     T.LongType: _integer,

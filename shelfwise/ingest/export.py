@@ -1,19 +1,20 @@
 """Exporting shelf feeds as pipe-separated files, steered by a control log of what was exported."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, section
-from shelfwise.ingest.folders import Folder, list_folders, posted_folders, read_folders, require_posted
+from shelfwise.ingest.conversion import FOLDER_COLUMNS, with_text_dates
+from shelfwise.ingest.folders import Folder, list_folders, read_folders, require_posted
 from shelfwise.ingest.windows import anchor, days_between_exports, next_load_dates
 from shelfwise.sources.catalog import Table
-from shelfwise.sources.delimited import read_delimited, write_delimited_files
-from shelfwise.sources.filesystem import FileSystem
+from shelfwise.sources.delimited import write_delimited_files
 from shelfwise.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ OUTPUT_NAME = "osa_%s_items_%s_%s.dat"
 class ShelfExport:
     """The text exports of one shelf feed on one day.
 
-    All files of a region and date become one output file with a header, and with two more
-    columns: ``TX_DATE``, the date reported on, and ``FILE_DOWNLOAD_DATE``, the run date.
+    All files of a region and date become one output file with a header, which replaces an earlier
+    one of its name. Only one export may write to a control log at a time.
     """
 
     def __init__(
@@ -39,12 +40,9 @@ class ShelfExport:
     ):
         self.spark = spark
         self.feed_type, self.config = section(configuration, feed_type)
-        self.config.require("export_folder")
+        self.config.require("regions", "export_folder", "control_log")
         self.run_date = run_date
-
-    def control_log(self) -> Table:
-        self.config.require("control_log", "regions")
-        return Table(self.spark, self.config.control_log).create_if_absent(CONTROL_LOG)
+        self.control_log = Table(spark, self.config.control_log).create_if_absent(CONTROL_LOG)
 
     def export_next_window(self) -> None:
         """Export the window that starts at the configured date, or else where the log points.
@@ -72,8 +70,7 @@ class ShelfExport:
     def due_folders(self) -> list[Folder]:
         """What a catch-up exports next: the unlogged regions of one date, or nothing."""
         latest = (
-            self.control_log()
-            .read()
+            self.control_log.read()
             .where(F.col("feed_type") == self.feed_type)
             .groupBy("file_date")
             .agg(F.collect_set("region_name").alias("regions"))
@@ -89,63 +86,30 @@ class ShelfExport:
 
     def export(self, folders: Sequence[Folder]) -> None:
         """Convert folders, and once their files are in place, log each source file."""
-        control_log = self.control_log()
         if not folders:
             return
         rows = read_folders(self.spark, self.config, folders)
-        self._write(rows, folders)
+        names = {(folder.region, folder.day): self._output_name(folder) for folder in folders}
+        text = with_text_dates(rows, self.run_date)
+        write_delimited_files(text, FOLDER_COLUMNS, names, self.config.export_folder, header=True)
+
+        # There is one count per listed file, and Parquet has it without reading any column.
+        counted = rows.groupBy(*FOLDER_COLUMNS, "source_file").count().collect()
+        counts = Counter({(region, day, name): count for region, day, name, count in counted})
         entries = (
-            (self.feed_type, name, each.day, each.region, self._output_name(each), self.run_date, 0)
-            for each in folders
-            for name in each.files
+            (self.feed_type, name, day, region, names[region, day], self.run_date)
+            + (counts[region, day, name],)
+            for region, day, _, files in folders
+            for name in files
         )
-        source = ["region_name", "file_date", "source_file"]
-        counts = rows.withColumnRenamed("calendar_dt", "file_date").groupBy(*source).count()
-        counted = literal_table(self.spark, entries, CONTROL_LOG).join(counts, source, "left")
-        # A single log file, with a row per source file, makes the entry all or nothing.
-        control_log.append(counted.withColumn("row_count", F.zeroifnull("count")).repartition(1))
+        # A single file makes the entry all or nothing.
+        self.control_log.append(literal_table(self.spark, entries, CONTROL_LOG).coalesce(1))
         log.info("exported %d folders of feed %s", len(folders), self.feed_type)
 
-    def convert_all(self) -> None:
-        """Convert everything that has been posted, of any region and date, without logging it."""
-        FileSystem(self.spark).make_folder(self.config.export_folder)
-        folders = posted_folders(self.spark, self.config)
-        if folders:
-            self._write(read_folders(self.spark, self.config, folders), folders)
-
-    def read_exported(self) -> DataFrame:
-        """The feed's rows as a receiver reads them from the text, with their ``region_name``."""
-        self.config.require("schema")
-        folder = self.config.export_folder
-        schema = f"{self.config.schema}, tx_date string, file_download_date string"
-        feed = self.feed_type.lower()
-        rows = read_delimited(
-            self.spark,
-            folder,
-            schema,
-            header=True,
-            line_breaks=True,
-            name_pattern=OUTPUT_NAME % (feed, "*", "*"),
-        )
-        file_name = FileSystem(self.spark).name_below(folder, 1)
-        region = F.regexp_extract(file_name, OUTPUT_NAME % (feed, "(.*)", "[0-9-]{10}"), 1)
-        return rows.select(region.alias("region_name"), "*")
-
-    def _write(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
-        text = rows.drop("source_file").withColumns(
-            {
-                "TX_DATE": F.date_format("calendar_dt", "yyyyMMdd"),
-                "FILE_DOWNLOAD_DATE": F.lit(f"{self.run_date:%Y%m%d}"),
-            }
-        )
-        names = {(folder.region, folder.day): self._output_name(folder) for folder in folders}
-        by = ["region_name", "calendar_dt"]
-        write_delimited_files(text, by, names, self.config.export_folder, header=True)
-
     def _output_name(self, folder: Folder) -> str:
         return OUTPUT_NAME % (self.feed_type.lower(), folder.region, folder.day)
 
     def _next_date(self) -> date:
         run = [(self.feed_type, self.run_date)]
         runs = literal_table(self.spark, run, "feed_type string, run_date date")
-        return next_load_dates(self.control_log().read(), runs).first().next_date
+        return next_load_dates(self.control_log.read(), runs).first().next_date

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import FeedConfig
 from shelfwise.operators.combine import union_all
+from shelfwise.session import temporary_settings
 from shelfwise.sources.filesystem import FileSystem, literal_path
 
 _DATE_PREFIX = "CALENDAR_DT="
+_LISTING_JOB_ABOVE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class MissingInputError(FileNotFoundError):
@@ -69,17 +71,22 @@ def read_folders(spark: SparkSession, config: FeedConfig, folders: Sequence[Fold
         rows = (reader.schema(config.schema) if config.schema else reader).parquet(*paths)
         return rows.select("*", F.lit(region).alias("region_name"), source_file)
 
-    rows = union_all(read(region, paths) for region, paths in paths_by_region.items())
+    # Their number follows the window, not the data, so listing them is not worth a Spark job.
+    with temporary_settings(spark, {_LISTING_JOB_ABOVE: str(len(folders))}):
+        rows = union_all(read(region, paths) for region, paths in paths_by_region.items())
     return rows.withColumnRenamed("CALENDAR_DT", "calendar_dt").withColumn(
         "calendar_dt", F.col("calendar_dt").cast("date")
     )
 
 
 def read_landing(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """Read a tree of ``file_id=<batch>/CALENDAR_DT=<date>`` folders, with lower-case column names."""
+    """Read nested ``file_id=<batch>/CALENDAR_DT=<date>`` folders, naming columns in lower case."""
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(literal_path(root))
     return rows.toDF(*map(str.lower, rows.columns)).withColumns(
-        {"file_id": F.col("file_id").cast("bigint"), "calendar_dt": F.col("calendar_dt").cast("date")}
+        {
+            "file_id": F.col("file_id").cast("bigint"),
+            "calendar_dt": F.col("calendar_dt").cast("date"),
+        }
     )
 
 

@@ -57,7 +57,9 @@ def late_coverage(postings: DataFrame, window_lengths: Sequence[int]) -> DataFra
             F.count_distinct(F.when(is_missed, F.col("calendar_dt"))).alias("missed_dates"),
         )
         .withColumn("missed_frac", F.col("missed_rows") / F.col("row_count"))
-        .select("feed_type", "window_days", "row_count", "missed_rows", "missed_frac", "missed_dates")
+        .select(
+            "feed_type", "window_days", "row_count", "missed_rows", "missed_frac", "missed_dates"
+        )
     )
 
 
@@ -74,7 +76,9 @@ def reconcile(postings: DataFrame, table: DataFrame) -> DataFrame:
         .otherwise("stale")
     )
     return join_with_nulls(posted, table.groupBy(*folder).count(), folder, "left").select(
-        *folder, "source_rows", table_rows.alias("table_rows"), verdict.alias("verdict"), "last_posted"
+        *folder, "source_rows", table_rows.alias(
+            "table_rows"
+        ), verdict.alias("verdict"), "last_posted"
     )
 
 

@@ -1,6 +1,6 @@
 """What the inventory queries return, stated independently in DuckDB SQL for the tests."""
 
-from shelfwise.availability.duckdb_sql import HISTORY_FACT
+from shelfwise.availability.duckdb_sql import ADJUSTED_DAY, HISTORY_FACT
 
 # Every row that deduplication may keep; which one it is among those of a key is open.
 EARLIEST_BATCH_ROWS = """
@@ -21,7 +21,8 @@ MERGE_CANDIDATES = """
 
 DAILY_VALUES = f"""
     SELECT retailer_sku, store_num, tm_dim_key AS day_key, max(unit_qty) AS units,
-           max(onsite_onhand_qty) AS quantity, max(onsite_onhand_ext_cost) AS cost
+           max(onsite_onhand_qty) AS quantity, max(onsite_onhand_ext_cost) AS cost,
+           max(item_dim_key) AS item_key, max(venue_dim_key) AS venue_key
     FROM ({EARLIEST_BATCH_ROWS})
     WHERE retailer_sku IS NOT NULL AND store_num IS NOT NULL AND tm_dim_key IS NOT NULL
     GROUP BY ALL
@@ -74,6 +75,78 @@ STOCK_LABELS = f"""
     WHERE days_not_sold <= 60
 """
 
+LABEL_ACCURACY = f"""
+    SELECT day_key, count(*) AS checked_count, count(*) FILTER (status = 2) AS flagged_count,
+           count(*) FILTER (quantity <= 0) AS empty_count,
+           count(*) FILTER (status = 2 AND quantity <= 0) AS caught_count,
+           avg((quantity <= 0)::INT) FILTER (status = 2) AS "precision",
+           avg((status = 2)::INT) FILTER (quantity <= 0) AS recall
+    FROM ({STOCK_LABELS}) JOIN ({DAILY_VALUES}) USING (retailer_sku, store_num, day_key)
+    WHERE status < 3 AND quantity IS NOT NULL GROUP BY day_key
+"""
+
+DEMAND_SIGNALS = f"""
+    WITH series AS (
+        SELECT level, if(level = 'item', item_key, subcategory_key) AS member, day_key,
+               sum(greatest(units, 0))::DOUBLE AS sold, count(*) AS reports
+        FROM (SELECT *, unnest(['item', 'subcategory']) AS level FROM ({DAILY_VALUES}))
+        LEFT JOIN item_dim USING (item_key)
+        WHERE units IS NOT NULL AND member IS NOT NULL GROUP BY 1, 2, 3),
+    high AS (
+        SELECT s.*, sum(b.sold) / sum(b.reports) AS rate, rate * s.reports AS expected
+        FROM series s JOIN series b
+          ON b.level = s.level AND b.member = s.member AND s.day_key - b.day_key BETWEEN 1 AND 28
+        GROUP BY 1, 2, 3, 4, 5
+        HAVING count(*) >= 7
+           AND s.sold >= greatest(5, 2 * expected, expected + 4 * sqrt(expected))),
+    spikes AS (
+        SELECT level, member, day_key AS spike_day, rate
+        FROM series LEFT JOIN high USING (level, member, day_key)
+        QUALIFY rate IS NOT NULL
+            AND lag(rate) OVER (PARTITION BY level, member ORDER BY day_key) IS NULL),
+    listed AS (
+        FROM spikes JOIN (SELECT range::INT AS exec_day FROM range(45350, 45364))
+          ON exec_day - spike_day BETWEEN 0 AND 28
+        QUALIFY spike_day = max(spike_day) OVER (PARTITION BY level, member, exec_day)),
+    signals AS (
+        SELECT level, member, exec_day, 'spike' AS event, spike_day AS signal_day FROM listed
+        UNION ALL
+        SELECT level, member, exec_day, 'reset', min(day_key)
+        FROM listed JOIN series USING (level, member) ANTI JOIN high USING (level, member, day_key)
+        WHERE day_key BETWEEN spike_day AND exec_day AND sold <= rate * reports * 1.25
+        GROUP BY ALL)
+    SELECT level || '_' || event AS signal_kind, if(level = 'item', member, NULL) AS item_key,
+           if(level = 'item', NULL, member) AS subcategory_key, 1::BIGINT AS retailer_key,
+           exec_day, signal_day
+    FROM signals
+"""
+
+# The derived inputs take the place of the delivered ones, and carry their version labels.
+DERIVED_ADJUSTED_DAY = f"""
+    WITH sales AS (
+        SELECT item_key, venue_key, 1::BIGINT AS retailer_key, day_key AS day, sum(units) AS units,
+               day_key - lag(day_key) OVER (PARTITION BY item_key, venue_key ORDER BY day_key)
+                   AS gap
+        FROM ({DAILY_VALUES}) WHERE units > 0 AND item_key IS NOT NULL AND venue_key IS NOT NULL
+        GROUP BY 1, 2, 3, 4),
+    last_sold AS (
+        SELECT venue_key, item_key, retailer_key, 45363 AS day_key,
+               45363 - max(day) AS days_not_sold,
+               arg_max(units, day)::DOUBLE AS item_quantity, NULL::DECIMAL(18, 2) AS item_net_amount
+        FROM sales WHERE day <= 45363 GROUP BY 1, 2, 3),
+    gap_thresholds AS (
+        SELECT item_key, retailer_key, 45360 AS end_day,
+               list(gap ORDER BY gap)[(95 * count(*) + 99) // 100]::DOUBLE AS gap_p95
+        FROM sales WHERE day <= 45360 AND gap IS NOT NULL GROUP BY 1, 2),
+    velocity_ratios AS (
+        SELECT item_key, retailer_key, 45360 - 364 AS base_day, 45360 AS curr_day,
+               sum(if(45360 - day BETWEEN 0 AND 9, units, 0))
+                   / sum(units) FILTER (45360 - day BETWEEN 28 AND 37) AS velocity_ratio
+        FROM sales GROUP BY 1, 2),
+    demand_signals AS MATERIALIZED ({DEMAND_SIGNALS})
+    FROM ({ADJUSTED_DAY})
+"""
+
 STORE_UNITS = """
     SELECT file_date AS process_date, store_num, count(*) AS row_count,
            sum(if(tm_dim_key >= 45353, coalesce(unit_qty, 0), 0))::BIGINT AS current_units,

@@ -9,10 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.availability import jobs
 from shelfwise.availability.classify import label_snapshot, weekly_schedule
-from shelfwise.availability.parameters import STANDARD_RULES, Hierarchy, LookupDays, day_range
+from shelfwise.availability.parameters import STANDARD_RULES, Hierarchy, day_range
 from shelfwise.functions.days import day_key
-from shelfwise.inventory import dedup, lineage, reports, sales, spikes
+from shelfwise.inventory import dedup, detection, lineage, reports, spikes
+from shelfwise.inventory.sales import Sales
 from shelfwise.operators.profile import dominant_values, profile_columns
 from shelfwise.plans.templates import append_extract
 from shelfwise.sources.partitioned import select_rows
@@ -21,7 +23,7 @@ from shelfwise.sources.tables import Tables
 from shelfwise.sources.versioned import VersionedTable
 
 SNAPSHOT_DAYS = day_range(day_key(date(2024, 2, 28)), day_key(date(2024, 3, 12)))
-VERSION_DAYS = sorted({LookupDays.weekly(day).threshold_day for day in SNAPSHOT_DAYS})
+VERSION_DAYS = detection.version_days(SNAPSHOT_DAYS)
 CURRENT_PERIOD = (day_key(date(2024, 3, 2)), day_key(date(2024, 3, 12)))
 PRIOR_PERIOD = (day_key(date(2024, 2, 20)), day_key(date(2024, 3, 1)))
 
@@ -29,9 +31,9 @@ PRIOR_PERIOD = (day_key(date(2024, 2, 20)), day_key(date(2024, 3, 1)))
 CHAIN_RETAILER_KEY = 1
 
 STORE_UNITS_QUERY = f"file:{Path(__file__).resolve().with_name('store_units.sql')}"
-STORE_UNITS = (
-    "process_date date, store_num bigint, row_count bigint, current_units bigint, prior_units bigint"
-)
+STORE_UNITS = """
+    process_date date, store_num bigint, row_count bigint, current_units bigint, prior_units bigint
+"""
 
 
 def inventory_dedup_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,9 +50,8 @@ def inventory_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     deliveries = {1: file_date.between(first, last), 2: file_date > last, 3: file_date < first}
     for number in (1, 2, 3, 3):
         dedup.merge_delivery(table, inventory.where(deliveries[number]), number)
-    return table.read().select(
-        *dedup.INVENTORY_KEY, "file_id", "unit_qty", "onsite_onhand_qty", "inserted_by", "written_by"
-    )
+    kept = ["file_id", "unit_qty", "onsite_onhand_qty", "inserted_by", "written_by"]
+    return table.read().select(*dedup.INVENTORY_KEY, *kept)
 
 
 def templated_store_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,22 +94,22 @@ def phantom_stock_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def last_sold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily snapshots of the days since each store last sold each SKU."""
-    return sales.last_sold_snapshots(_sales(spark, sf_dir), SNAPSHOT_DAYS)
+    return _sales(spark, sf_dir).last_sold(SNAPSHOT_DAYS)
 
 
 def gap_threshold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly versions of each SKU's exact 95th-percentile gap between sales."""
-    return sales.gap_thresholds(_sales(spark, sf_dir), VERSION_DAYS)
+    return _sales(spark, sf_dir).gap_thresholds(VERSION_DAYS)
 
 
 def approx_gap_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each SKU's estimated gap percentiles over its whole history."""
-    return sales.estimated_gap_percentiles(_sales(spark, sf_dir))
+    return _sales(spark, sf_dir).estimated_gap_percentiles()
 
 
 def velocity_ratio_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly versions of each SKU's units in ten days over those four weeks earlier."""
-    return sales.velocity_ratios(_sales(spark, sf_dir), VERSION_DAYS)
+    return _sales(spark, sf_dir).velocity_ratios(VERSION_DAYS, detection.VELOCITY_BASE_OFFSET)
 
 
 def demand_spike_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,8 +122,23 @@ def demand_spike_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def inventory_oos_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stock labels straight from the deliveries, with gaps and thresholds derived on the way."""
-    sale_days = Scratch(spark).keep(_sales(spark, sf_dir))
-    return sales.detect_out_of_stock(sale_days, SNAPSHOT_DAYS, STANDARD_RULES)
+    sales = _sales(spark, sf_dir).kept_in(Scratch(spark))
+    return detection.label_sales(sales, SNAPSHOT_DAYS, STANDARD_RULES)
+
+
+def inventory_label_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well those labels agree, day by day, with the stock that the same deliveries report."""
+    return reports.label_accuracy(inventory_oos_detection(spark, sf_dir), _inventory(spark, sf_dir))
+
+
+def inventory_availability_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive and store all detection inputs for the last day, and run the five jobs on them."""
+    days, output = SNAPSHOT_DAYS[-1:], Scratch(spark).root
+    tables = Tables.in_folder(spark, sf_dir)
+    tables = detection.store_detection_inputs(tables, days, CHAIN_RETAILER_KEY, output)
+    lookup_days = detection.lookup_days(days[0])
+    jobs.run_day(tables, lookup_days, STANDARD_RULES, None, output, run_id="nightly")
+    return jobs.ADJUSTED_FACT.read(spark, jobs.Folders.under(output).adjusted_fact)
 
 
 def sku_replacement_chains(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,5 +155,5 @@ def _inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables.in_folder(spark, sf_dir)["inventory_facts"]
 
 
-def _sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sales.sale_days(_inventory(spark, sf_dir))
+def _sales(spark: SparkSession, sf_dir: str) -> Sales:
+    return Sales.by_sku(_inventory(spark, sf_dir))

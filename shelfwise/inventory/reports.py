@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.availability.adjustment import rated
 from shelfwise.availability.parameters import FACT_KEY, OUT_OF_STOCK
 from shelfwise.functions.days import week_end_key
 from shelfwise.inventory.dedup import INVENTORY_KEY, daily_values
@@ -29,7 +30,7 @@ def restatements(inventory: DataFrame) -> DataFrame:
 
 
 def weekly_position(inventory: DataFrame) -> DataFrame:
-    """Units sold and closing stock per store and week, each SKU closing on its last reported day."""
+    """Units sold and closing stock per store and week; a SKU closes on its last reported day."""
     store_week = ["store_num", "week_end_day"]
     return (
         daily_values(inventory, "unit_qty", "onsite_onhand_qty", "onsite_onhand_ext_cost")
@@ -69,3 +70,30 @@ def phantom_stock(fact: DataFrame, inventory: DataFrame) -> DataFrame:
         .join(stock.where(F.col("onhand_qty") > 0), shelf)
         .select(*FACT_KEY, "sales_gap", "threshold", "file_id", "onhand_qty")
     )
+
+
+def label_accuracy(labels: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per day, how the rated labels of SKUs in stores agree with the stock reported on site.
+
+    ``precision`` is the part of the out-of-stock labels where no stock was reported, and ``recall``
+    the part of the shelves without stock that were labelled so. Unreported stock does not count.
+    """
+    stock = daily_values(inventory, "onsite_onhand_qty").dropna()
+    is_flagged, is_empty = F.col("status") == OUT_OF_STOCK, F.col("onsite_onhand_qty") <= 0
+    return (
+        rated(labels)
+        .join(stock, ["retailer_sku", "store_num", "day_key"])
+        .groupBy("day_key")
+        .agg(
+            F.count("*").alias("checked_count"),
+            F.count_if(is_flagged).alias("flagged_count"),
+            F.count_if(is_empty).alias("empty_count"),
+            F.count_if(is_flagged & is_empty).alias("caught_count"),
+        )
+        .withColumns(
+            {
+                "precision": F.try_divide("caught_count", "flagged_count"),
+                "recall": F.try_divide("caught_count", "empty_count"),
+            }
+        )
+    )

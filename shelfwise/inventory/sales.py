@@ -1,145 +1,136 @@
-"""The inputs of out-of-stock detection, derived from daily unit sales.
+"""Sales gaps, thresholds and velocities, derived from daily unit sales.
 
-The only windows over sales hold one SKU in one store, with a row per day, so the calendar bounds
-them. Whatever pools a SKU's stores is an aggregate, and a best-seller is spread like any other.
+The only windows over sales hold one item in one store, with a row per day, so the calendar bounds
+them. Whatever pools an item's stores is an aggregate, and a best-seller is spread like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwise.availability.classify import stock_status
-from shelfwise.availability.parameters import LookupDays, Rules
-from shelfwise.availability.thresholds import velocity_threshold
-from shelfwise.functions.days import last_saturday_key
 from shelfwise.inventory.dedup import daily_values
-from shelfwise.operators.combine import look_up
+from shelfwise.sources.scratch import Scratch
 
-SKU_STORE = ("retailer_sku", "store_num")
 
+@dataclass(frozen=True)
+class Sales:
+    """The days on which a store sold an item. Returns and days without units are not sales.
 
-def sale_days(inventory: DataFrame) -> DataFrame:
-    """The days on which a store sold a SKU, with their ``unit_qty``. Returns are not sales."""
-    return daily_values(inventory, "unit_qty").where(F.col("unit_qty") > 0)
-
-
-def last_sold_snapshots(sales: DataFrame, days: range) -> DataFrame:
-    """For each of ``days``, how long ago every store last sold every SKU that it has ever sold.
-
-    Each sale yields the snapshot days up to the next sale, so no store item meets a calendar.
+    Attributes:
+        rows: one row per item, store and ``day_key``, with its positive ``unit_qty``.
+        item: the name of the item column.
+        store: the name of the store column.
     """
-    sale_day = F.col("day_key")
-    spans = sales.select(
-        *SKU_STORE,
-        sale_day.alias("sale_day"),
-        "unit_qty",
-        F.greatest(sale_day, F.lit(days[0])).alias("first_day"),
-        F.least(F.lead(sale_day).over(_by_day()) - 1, F.lit(days[-1])).alias("last_day"),
-    )
-    return (
-        spans.where(F.col("first_day") <= F.col("last_day"))
-        .withColumn("day_key", F.explode(F.sequence("first_day", "last_day")))
-        .select(
-            *SKU_STORE,
-            "day_key",
-            (F.col("day_key") - F.col("sale_day")).alias("days_not_sold"),
-            F.col("unit_qty").alias("item_quantity"),
-        )
-    )
-
 
-def gaps_between_sales(sales: DataFrame) -> DataFrame:
-    """The ``gap`` in days between successive sales in a store, dated by the later one."""
-    gap = F.col("day_key") - F.lag("day_key").over(_by_day())
-    return sales.select("retailer_sku", "day_key", gap.alias("gap")).dropna(subset=["gap"])
-
-
-def gap_thresholds(sales: DataFrame, end_days: Sequence[int]) -> DataFrame:
-    """Each SKU's exact 95th-percentile gap over all stores, from the sales up to each end day.
-
-    Gaps are whole days, so the percentile is read off a histogram instead of a sorted list.
-    """
-    version = Window.partitionBy("retailer_sku", "end_day")
-    histogram = (
-        gaps_between_sales(sales)
-        .withColumn("end_day", F.explode(F.lit(sorted(set(end_days)))))
-        .where(F.col("day_key") <= F.col("end_day"))
-        .groupBy("retailer_sku", "end_day", "gap")
-        .count()
-    )
-    reaches_p95 = F.sum("count").over(version.orderBy("gap")) * 100 >= F.col("gap_count") * 95
-    return (
-        histogram.withColumn("gap_count", F.sum("count").over(version))
-        .withColumn("reaches_p95", reaches_p95)
-        .where("reaches_p95")
-        .groupBy("retailer_sku", "end_day", "gap_count")
-        .agg(F.min("gap").alias("gap_p95"))
-    )
-
-
-def estimated_gap_percentiles(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Each SKU's median, 95th and 99th percentile gap, to within ``1 / accuracy`` in rank."""
-    percentiles = (50, 95, 99)
-    summary = F.percentile_approx("gap", [percent / 100 for percent in percentiles], accuracy)
-    return (
-        gaps_between_sales(sales)
-        .groupBy("retailer_sku")
-        .agg(
-            F.count("*").alias("gap_count"),
-            *(summary[index].alias(f"gap_p{percent}") for index, percent in enumerate(percentiles)),
+    rows: DataFrame
+    item: str
+    store: str
+
+    @classmethod
+    def by_sku(cls, inventory: DataFrame) -> Self:
+        """Sales under the chain's own SKU and store numbers."""
+        sold = daily_values(inventory, "unit_qty").where(F.col("unit_qty") > 0)
+        return cls(sold, "retailer_sku", "store_num")
+
+    @classmethod
+    def by_dimension_key(cls, inventory: DataFrame) -> Self:
+        """Sales under the item and venue keys of the dimensions; the SKUs of an item add up."""
+        sold = (
+            daily_values(inventory, "unit_qty", "item_dim_key", "venue_dim_key")
+            .where(F.col("unit_qty") > 0)
+            .withColumnsRenamed({"item_dim_key": "item_key", "venue_dim_key": "venue_key"})
+            .groupBy("item_key", "venue_key", "day_key")
+            .agg(F.sum("unit_qty").alias("unit_qty"))
         )
-    )
-
-
-def velocity_ratios(
-    sales: DataFrame, current_days: Sequence[int], base_offset: int = 28, period: int = 10
-) -> DataFrame:
-    """Each SKU's units in the ``period`` ending on a current day, over those ``base_offset`` before.
-
-    The ratio is null if nothing was sold in the base period.
-    """
-    age = F.col("curr_day") - F.col("day_key")
-    in_current = age.between(0, period - 1)
-    in_base = age.between(base_offset, base_offset + period - 1)
-    return (
-        sales.withColumn("curr_day", F.explode(F.lit(sorted(set(current_days)))))
-        .where(in_current | in_base)
-        .groupBy("retailer_sku", "curr_day", (F.col("curr_day") - base_offset).alias("base_day"))
-        .agg(
-            F.sum(F.when(in_current, F.col("unit_qty")).otherwise(0)).alias("curr_units"),
-            F.sum(F.when(in_base, F.col("unit_qty")).otherwise(0)).alias("base_units"),
+        return cls(sold.dropna(), "item_key", "venue_key")
+
+    def kept_in(self, scratch: Scratch) -> Self:
+        """The same sales, computed once for several uses."""
+        return replace(self, rows=scratch.keep(self.rows))
+
+    def last_sold(self, days: range) -> DataFrame:
+        """For each of ``days``, how long ago every store last sold every item it has ever sold.
+
+        Each sale yields the snapshot days up to the next sale, so no store item meets a calendar.
+        """
+        sale_day = F.col("day_key")
+        spans = self.rows.select(
+            self.item,
+            self.store,
+            sale_day.alias("sale_day"),
+            "unit_qty",
+            F.greatest(sale_day, F.lit(days[0])).alias("first_day"),
+            F.least(F.lead(sale_day).over(self._by_day()) - 1, F.lit(days[-1])).alias("last_day"),
+        )
+        return (
+            spans.where(F.col("first_day") <= F.col("last_day"))
+            .withColumn("day_key", F.explode(F.sequence("first_day", "last_day")))
+            .select(
+                self.item,
+                self.store,
+                "day_key",
+                (F.col("day_key") - F.col("sale_day")).alias("days_not_sold"),
+                F.col("unit_qty").alias("item_quantity"),
+            )
         )
-        .withColumn("velocity_ratio", F.try_divide("curr_units", "base_units"))
-    )
 
+    def gaps(self) -> DataFrame:
+        """The ``gap`` in days between successive sales in a store, dated by the later one."""
+        gap = F.col("day_key") - F.lag("day_key").over(self._by_day())
+        return self.rows.select(self.item, "day_key", gap.alias("gap")).dropna(subset=["gap"])
+
+    def gap_thresholds(self, end_days: Iterable[int]) -> DataFrame:
+        """Each item's exact 95th-percentile gap over all stores, from the sales up to each day.
+
+        Gaps are whole days, so the percentile is read off a histogram instead of a sorted list.
+        """
+        version = Window.partitionBy(self.item, "end_day")
+        histogram = (
+            self.gaps()
+            .withColumn("end_day", F.explode(F.lit(sorted(set(end_days)))))
+            .where(F.col("day_key") <= F.col("end_day"))
+            .groupBy(self.item, "end_day", "gap")
+            .count()
+        )
+        reaches_p95 = F.sum("count").over(version.orderBy("gap")) * 100 >= F.col("gap_count") * 95
+        return (
+            histogram.withColumn("gap_count", F.sum("count").over(version))
+            .withColumn("reaches_p95", reaches_p95)
+            .where("reaches_p95")
+            .groupBy(self.item, "end_day", "gap_count")
+            .agg(F.min("gap").alias("gap_p95"))
+        )
 
-def detect_out_of_stock(sales: DataFrame, days: range, rules: Rules) -> DataFrame:
-    """Stock labels from sales alone, each day judged by the thresholds of its last Saturday.
+    def estimated_gap_percentiles(self, accuracy: int = 1000) -> DataFrame:
+        """Each item's median, 95th and 99th percentile gap, to within ``1 / accuracy`` in rank."""
+        percents = (50, 95, 99)
+        summary = F.percentile_approx("gap", [percent / 100 for percent in percents], accuracy)
+        estimates = (summary[at].alias(f"gap_p{percent}") for at, percent in enumerate(percents))
+        return self.gaps().groupBy(self.item).agg(F.count("*").alias("gap_count"), *estimates)
+
+    def velocity_ratios(
+        self, current_days: Iterable[int], base_offset: int, period: int = 10
+    ) -> DataFrame:
+        """Each item's units in the ``period`` up to a day, over those ``base_offset`` days before.
+
+        The ratio is null if nothing was sold in the base period.
+        """
+        age = F.col("curr_day") - F.col("day_key")
+        in_current = age.between(0, period - 1)
+        in_base = age.between(base_offset, base_offset + period - 1)
+        return (
+            self.rows.withColumn("curr_day", F.explode(F.lit(sorted(set(current_days)))))
+            .where(in_current | in_base)
+            .groupBy(self.item, "curr_day", (F.col("curr_day") - base_offset).alias("base_day"))
+            .agg(
+                F.sum(F.when(in_current, F.col("unit_qty")).otherwise(0)).alias("curr_units"),
+                F.sum(F.when(in_base, F.col("unit_qty")).otherwise(0)).alias("base_units"),
+            )
+            .withColumn("velocity_ratio", F.try_divide("curr_units", "base_units"))
+        )
 
-    No demand spikes apply. ``sales`` is read three times, so it should be stored.
-    """
-    versions = [LookupDays.weekly(day).threshold_day for day in days]
-    ratios = velocity_ratios(sales, versions).withColumnRenamed("curr_day", "end_day")
-    threshold = velocity_threshold(F.col("gap_p95").cast("double"), F.col("velocity_ratio"))
-    thresholds = (
-        gap_thresholds(sales, versions)
-        .join(ratios, ["retailer_sku", "end_day"], "left")
-        .select("retailer_sku", "end_day", threshold.alias("threshold"))
-    )
-    gaps = (
-        last_sold_snapshots(sales, days)
-        .withColumnRenamed("days_not_sold", "sales_gap")
-        .where(F.col("sales_gap") <= rules.history_limit)
-        .withColumn("end_day", last_saturday_key(F.col("day_key")))
-    )
-    no_spike = F.lit(None).cast("int")
-    return (
-        look_up(gaps, thresholds, ["retailer_sku", "end_day"])
-        .withColumns({"item_spike_age": no_spike, "subcategory_spike_age": no_spike})
-        .select(*SKU_STORE, "day_key", "sales_gap", "threshold", stock_status(rules).alias("status"))
-    )
-
-
-def _by_day() -> WindowSpec:
-    return Window.partitionBy(*SKU_STORE).orderBy("day_key")
+    def _by_day(self) -> WindowSpec:
+        return Window.partitionBy(self.item, self.store).orderBy("day_key")

@@ -25,7 +25,9 @@ def cluster_counties(
         )
     )
     # Counties do not grow with the facts. One fixed order makes the seeded start repeatable.
-    counties, count = scratch.keep_counting(profiles.repartition(1).sortWithinPartitions("county_key"))
+    counties, count = scratch.keep_counting(
+        profiles.repartition(1).sortWithinPartitions("county_key")
+    )
     if count < 2:
         return counties.withColumn("learned_cluster", F.lit(0))
     steps = [

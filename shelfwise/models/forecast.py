@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.inventory.dedup import daily_values
-from shelfwise.inventory.sales import SKU_STORE
 from shelfwise.models.linear import LinearScore, fit_score, shrunk_mean
 from shelfwise.operators.combine import look_up
 from shelfwise.sources.scratch import Scratch
 
+_SKU_STORE = ("retailer_sku", "store_num")
 _WEEK = 7
 _HALF_LIFE_DAYS = 14
 _PRIOR_DAYS = 3
@@ -34,7 +34,7 @@ def forecast_daily_units(
         learner = LinearRegression(solver="normal", regParam=0.01)
         score = fit_score(learner, cases.where(is_example), _FEATURES)
     return cases.where(F.col("cutoff") == last_known_day).select(
-        *SKU_STORE,
+        *_SKU_STORE,
         F.col("label").alias("actual_daily"),
         F.greatest(score.column(), F.lit(0.0)).alias("forecast_daily"),
     )
@@ -48,7 +48,7 @@ def _cases(inventory: DataFrame, cutoffs: list[int], scratch: Scratch) -> DataFr
         daily_values(inventory, "unit_qty")
         .where(units.isNotNull())
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .groupBy(*SKU_STORE, "cutoff")
+        .groupBy(*_SKU_STORE, "cutoff")
         .agg(
             F.count(weight).alias("days"),
             F.sum(F.when(age >= 0, units)).alias("units"),
@@ -58,7 +58,9 @@ def _cases(inventory: DataFrame, cutoffs: list[int], scratch: Scratch) -> DataFr
         )
         .where(F.col("days") > 0)
     )
-    skus = sums.groupBy("retailer_sku", "cutoff").agg((F.sum("units") / F.sum("days")).alias("sku_mean"))
+    skus = sums.groupBy("retailer_sku", "cutoff").agg(
+        (F.sum("units") / F.sum("days")).alias("sku_mean")
+    )
     store_mean = shrunk_mean(F.col("units"), F.col("days"), F.col("sku_mean"), _PRIOR_DAYS)
     recent_mean = shrunk_mean(F.col("recent_units"), F.col("recent_days"), store_mean, _PRIOR_DAYS)
     return look_up(sums, skus, ["retailer_sku", "cutoff"]).withColumns(

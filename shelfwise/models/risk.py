@@ -29,7 +29,9 @@ def predict_risk(
     )
     is_training = F.col("day_key") <= last_training_day
     label = F.col("went_out").cast("double").alias("label")
-    cases, count = scratch.keep_counting(examples.where(is_training).groupBy(label, *features).count())
+    cases, count = scratch.keep_counting(
+        examples.where(is_training).groupBy(label, *features).count()
+    )
     learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
     score = fit_score(learner, cases, list(features)) if count else LinearScore(0.0, {})
     risk = 1 / (1 + F.exp(-score.column()))
@@ -41,7 +43,9 @@ def _examples(labelled: DataFrame, rules: Rules) -> DataFrame:
     by_day = Window.partitionBy(*STORE_ITEM).orderBy("day_key")
     has_next_day = F.lead("day_key").over(by_day) == F.col("day_key") + 1
     one_day_on = {
-        f"{level}_spike_age": F.col(f"{level}_spike_age") + F.isnotnull(f"{level}_reset_day").cast("int")
+        f"{level}_spike_age": F.col(f"{level}_spike_age") + F.isnotnull(
+            f"{level}_reset_day"
+        ).cast("int")
         for level in ("item", "subcategory")
     }
     return (

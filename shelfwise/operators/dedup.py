@@ -25,18 +25,18 @@ def keep_first(
     Ties go by a hash of the row, so a rerun or a retried task picks the same one. Each of
     ``totals`` names a column to fill with an aggregate over all rows of the key instead.
     """
-    others = [quoted(name) for name in rows.columns if name not in keys and name not in totals]
+    others = ", ".join(quoted(name) for name in rows.columns if name not in (*keys, *totals))
     packed = rows.select(
         *keys,
         *totals,
-        F.struct(*others).alias("_row"),
-        F.struct(*order, F.xxhash64(*others)).alias("_order"),
+        F.expr(f"struct({others})").alias("_row"),
+        F.struct(*order, F.expr(f"xxhash64({others})")).alias("_order"),
     )
     kept = packed.groupBy(*keys).agg(
         F.min_by("_row", "_order").alias("_row"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return kept.select(*keys, *totals, "_row.*").select(*map(quoted, rows.columns))
+    return kept.select(*keys, *totals, "_row.*").selectExpr(*map(quoted, rows.columns))
 
 
 def earliest_batch_values(

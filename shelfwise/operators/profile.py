@@ -1,33 +1,43 @@
 """Column profiles of a typed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from shelfwise.functions.names import quoted
+from shelfwise.operators.combine import union_all
+
+# Each column takes up to three aggregates, and Spark generates no fused code for over a hundred.
+_COLUMNS_PER_SCAN = 24
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its type and its non-null, negative, positive and zero fractions.
 
-    All columns are counted in one scan. Fractions divide by all rows and are null if there are
-    none. Only numbers are negative or positive; ``false`` counts as zero, the text ``'0'`` not.
+    Fractions divide by all rows and are null if there are none. Only numbers are negative or
+    positive; ``false`` counts as zero, the text ``'0'`` does not. A wide table is scanned in
+    groups of columns, side by side, which in a columnar file still reads every value once.
     """
     fields = rows.schema.fields
-    counts = rows.selectExpr(
-        "count(*) AS total", f"array({', '.join(map(_counts_of, fields))}) AS counts"
+    counts = union_all(
+        _count_values(rows, fields[first : first + _COLUMNS_PER_SCAN])
+        for first in range(0, len(fields), _COLUMNS_PER_SCAN)
     )
-    per_column = counts.select("total", F.posexplode("counts").alias("position", "counts"))
-    return per_column.select(
-        F.get(F.lit([field.name for field in fields]), "position").alias("column_name"),
-        F.get(F.lit([field.dataType.simpleString() for field in fields]), "position").alias(
-            "data_type"
-        ),
-        *(
-            F.try_divide(f"counts.{kind}", "total").alias(f"{kind}_frac")
-            for kind in ("non_null", "negative", "positive", "zero")
-        ),
+    kinds = ("non_null", "negative", "positive", "zero")
+    fractions = (F.try_divide(f"counts.{kind}", "total").alias(f"{kind}_frac") for kind in kinds)
+    return counts.select("column_name", "data_type", *fractions)
+
+
+def _count_values(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    totals = rows.agg(
+        F.count("*").alias("total"),
+        F.lit([field.name for field in fields]).alias("column_name"),
+        F.lit([field.dataType.simpleString() for field in fields]).alias("data_type"),
+        F.expr(f"array({', '.join(map(_counts_of, fields))})").alias("counts"),
     )
+    return totals.select("total", F.inline(F.arrays_zip("column_name", "data_type", "counts")))
 
 
 def _counts_of(field: StructField) -> str:
@@ -35,7 +45,8 @@ def _counts_of(field: StructField) -> str:
     negative = positive = "bigint(NULL)"
     zero = "0L"
     if isinstance(field.dataType, NumericType):
-        negative, positive, zero = (f"count_if({name} {sign} 0)" for sign in "<>=")
+        negative, positive = (f"count(if({name} {sign} 0, 1, NULL))" for sign in "<>")
+        zero = f"count({name}) - {negative} - {positive}"
     elif isinstance(field.dataType, BooleanType):
         zero = f"count_if(NOT {name})"
     return (

@@ -1,16 +1,21 @@
 """Spark sessions and the settings that the jobs run best with."""
 
+import secrets
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These change how work is spread over tasks, never a result.
 JOB_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small table with many partitions is slow to write per file, not per byte.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Fact files hold many rows per byte, so even a small one is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Hadoop stages every write under attempt 0, so an append would also commit whatever a killed
+    # process left there, and double its rows. An attempt number of our own keeps them apart.
+    "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
 }
 
 
@@ -20,6 +25,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A chain of jobs, or one batch of a stream, generates more than the default 100 classes.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()

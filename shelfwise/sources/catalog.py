@@ -95,7 +95,7 @@ class Table:
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
-        ordered = rows.select(*map(quoted, self.read().columns))
+        ordered = rows.selectExpr(*map(quoted, self.read().columns))
         with job_settings(rows.sparkSession):
             ordered.write.insertInto(self.name, overwrite=overwrite)
 

@@ -16,6 +16,7 @@ from shelfwise.plans.concurrent import in_parallel
 from shelfwise.session import job_settings
 from shelfwise.sources.filesystem import FileSystem, TemporaryFolder, literal_path
 from shelfwise.sources.literals import literal_table
+from shelfwise.sources.partitioned import overwrite_partitions
 
 SEPARATOR = "|"
 _DIALECT = {
@@ -36,20 +37,24 @@ def read_delimited(
     *,
     header: bool = False,
     line_breaks: bool = False,
-    name_pattern: str = "*",
 ) -> DataFrame:
-    """Read a file, or the files of a folder whose names match a glob, with declared columns.
+    """Read a file or a folder of files with declared columns.
 
     Set ``line_breaks`` only if fields may hold them, since such files cannot be split.
     """
-    options = {"header": header, "multiLine": line_breaks, "pathGlobFilter": name_pattern}
-    return spark.read.schema(schema).options(**_DIALECT, **options).csv(literal_path(path))
+    reader = spark.read.schema(schema).options(**_DIALECT, header=header, multiLine=line_breaks)
+    return reader.csv(literal_path(path))
 
 
-def write_delimited(rows: DataFrame, folder: str, *, header: bool = False) -> None:
-    """Replace a folder with the rows as text, in as many files as there are tasks."""
+def write_delimited_parts(rows: DataFrame, folder: str) -> None:
+    """Write the rows into a new folder, as one headerless file per task."""
     with job_settings(rows.sparkSession):
-        rows.write.options(**_DIALECT, header=header).mode("overwrite").csv(folder)
+        rows.write.options(**_DIALECT).csv(folder)
+
+
+def write_delimited_partitions(rows: DataFrame, by: Sequence[str], folder: str) -> None:
+    """Replace the partitions that ``rows`` has with files of bounded size, each with a header."""
+    overwrite_partitions(rows, folder, by, "csv", **_DIALECT, header=True)
 
 
 def write_delimited_file(rows: DataFrame, path: str, *, header: bool = False) -> None:

@@ -101,7 +101,7 @@ class FileSystem:
             fs.concat(location, self._array(self._path_class, pieces))
 
     def name_below(self, root: str, level: int) -> Column:
-        """For rows read from files, the name of their file or folder ``level`` steps below ``root``."""
+        """For rows read from files, their file or folder name ``level`` steps below ``root``."""
         depth = self.full_path(root).rstrip("/").count("/") + 1 + level
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
         return F.when(

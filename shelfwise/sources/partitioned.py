@@ -18,22 +18,27 @@ Selection = Mapping[str, Collection[int] | None]
 def select_rows(rows: DataFrame, selection: Selection) -> DataFrame:
     """Keep the selected rows, with filters that reach the scan and prune partitions."""
     for column, values in selection.items():
-        if isinstance(values, range) and values.step == 1:
-            rows = rows.where(F.col(column).between(values.start, values.stop - 1))
-        elif values is not None:
-            rows = rows.where(F.col(column).isin(sorted(set(values))))
+        if values is None:
+            continue
+        wanted = sorted(set(values))
+        if len(wanted) > 1 and wanted[-1] - wanted[0] + 1 == len(wanted):
+            rows = rows.where(F.col(column).between(wanted[0], wanted[-1]))
+        else:
+            rows = rows.where(F.col(column).isin(wanted))
     return rows
 
 
-def overwrite_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+def overwrite_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: object
+) -> None:
     """Replace the partitions that ``rows`` has, and leave all others.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. Old
     files are only swapped out once all new ones are written, so a failed write changes nothing.
     """
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    writer = rows.hint("rebalance", *by).write.partitionBy(*by).format(file_format)
     with job_settings(rows.sparkSession):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer.mode("overwrite").options(**options, partitionOverwriteMode="dynamic").save(path)
 
 
 def append_compacted(rows: DataFrame, path: str, by: Sequence[str]) -> int:
@@ -94,7 +99,9 @@ class PartitionedLayout:
             balanced.write.partitionBy(*self.partition_by).mode("append").parquet(path)
 
 
-def _folders(files: FileSystem, path: str, levels: Sequence[str], selection: Selection) -> list[str]:
+def _folders(
+    files: FileSystem, path: str, levels: Sequence[str], selection: Selection
+) -> list[str]:
     """The existing folders of the selected partitions, down to the last of ``levels``."""
     folders = [path]
     for column in levels:

@@ -24,16 +24,8 @@ def on_each_batch(
 
     After a stop the last batch comes again under the same id, which must change nothing.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(apply_cached)
+    return writer.foreachBatch(apply)
 
 
 def drain(writer: DataStreamWriter) -> None:

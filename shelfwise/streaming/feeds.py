@@ -15,6 +15,7 @@ from shelfwise.functions.text import key_number
 from shelfwise.operators.combine import union_all
 from shelfwise.operators.dedup import keep_first
 from shelfwise.sources.schemas import DATED_FEED
+from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.versioned import INCOMING, VersionedTable
 from shelfwise.streaming.batches import on_each_batch
 
@@ -95,7 +96,10 @@ def watch_orphans(
     def apply(records: DataFrame, batch_id: int) -> None:
         keys = checks.keys(records).withColumn("key_number", key_number(F.col("key_text")))
         sightings = union_all(
-            [keys.select(*FEED_COLUMN, *MASTER_NUMBER), checks.members(records).select(*MASTER_NUMBER)]
+            [
+                keys.select(*FEED_COLUMN, *MASTER_NUMBER),
+                checks.members(records).select(*MASTER_NUMBER),
+            ]
         )
         numbered = sightings.where(F.isnotnull("key_number")).withColumn("row_count", F.lit(1))
         watchlist.merge(numbered, settle, F.crc32("master"), batch_id)
@@ -104,8 +108,10 @@ def watch_orphans(
 
 
 def open_orphans(watchlist: VersionedTable) -> DataFrame:
-    """The orphans that ``watch_orphans`` currently knows, with the number of lines that hold each."""
-    return watchlist.read().where(F.isnotnull("feed")).select(*FEED_COLUMN, "key_number", "row_count")
+    """The orphans that ``watch_orphans`` currently knows, each with its number of lines."""
+    return watchlist.read().where(F.isnotnull("feed")).select(
+        *FEED_COLUMN, "key_number", "row_count"
+    )
 
 
 def _upsert_totals(
@@ -113,8 +119,12 @@ def _upsert_totals(
 ) -> DataStreamWriter:
     """Store a streaming aggregate whose groups are few enough for Spark's own state store."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return keep_first(rows, keys, [~F.col(INCOMING)])
+
     def apply(changed: DataFrame, batch_id: int) -> None:
-        # A replay brings the same totals. It is not skipped, as Spark needs it read to keep state.
-        table.merge(changed, lambda rows: keep_first(rows, keys, [~F.col(INCOMING)]), slice_of)
+        # Reading the batch is what updates Spark's state, so it is read exactly once, and whole.
+        with Scratch(table.spark) as scratch:
+            table.merge(scratch.keep(changed), newest, slice_of, batch_id)
 
     return on_each_batch(totals, apply, checkpoint)

@@ -71,7 +71,9 @@ def keep_budgets_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         labelled, days = _label(batch, tables, rules)
         earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id)})
-        new = Geography.of(tables).in_clusters(rated(labelled)).join(earlier, list(FACT_KEY), "anti")
+        new = Geography.of(tables).in_clusters(rated(labelled)).join(
+            earlier, list(FACT_KEY), "anti"
+        )
         this_batch = {"day_key": days, "batch": [batch_id]}
         _COUNTED.replace(new.withColumn("batch", F.lit(batch_id)), ledger, this_batch)
         counts = _COUNTED.read(spark, ledger, this_batch).selectExpr(
@@ -98,7 +100,9 @@ def keep_stock_state_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         labelled, _ = _label(batch, tables, rules)
         in_stock_day = F.when(F.col("status") == IN_STOCK, F.col("day_key"))
-        rows = labelled.select(*FACT_KEY, "status", "sales_gap", in_stock_day.alias("last_in_stock_day"))
+        rows = labelled.select(
+            *FACT_KEY, "status", "sales_gap", in_stock_day.alias("last_in_stock_day")
+        )
         with Scratch(tables.spark) as scratch:
             state.merge(scratch.keep(rows), newest, F.pmod("retailer_key", F.lit(1024)), batch_id)
 

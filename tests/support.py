@@ -56,13 +56,17 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         assert found == wanted or all(map(_is_close, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_one_candidate_per_key(frame: DataFrame, key: Sequence[str], sql: str, folder: str) -> None:
+def assert_one_candidate_per_key(
+    frame: DataFrame, key: Sequence[str], sql: str, folder: str
+) -> None:
     """Check that every key of the SQL result has exactly one row, and that it is one of them."""
     names, candidates = run_sql(sql, folder)
     assert frame.columns == names
     assert set(rows_of(frame)) <= set(candidates)
     positions = [names.index(name) for name in key]
-    assert rows_of(frame, *key) == in_order({tuple(row[at] for at in positions) for row in candidates})
+    assert rows_of(frame, *key) == in_order(
+        {tuple(row[at] for at in positions) for row in candidates}
+    )
 
 
 def assert_estimate(estimate: int, exact: int, relative: float, absolute: int) -> None:

@@ -11,6 +11,7 @@ import pytest
 from shelfwise.ingest import duckdb_sql as sql
 from shelfwise.ingest import queries, reports
 from shelfwise.ingest.config import FeedConfig, parse_configuration
+from shelfwise.ingest.conversion import convert_feed, read_converted
 from shelfwise.ingest.export import ShelfExport
 from shelfwise.ingest.folders import MissingInputError, read_landing
 from shelfwise.ingest.reload import refresh_window, reload_service_level
@@ -121,7 +122,12 @@ class TestRefresh:
 class TestServiceLevel:
     @pytest.fixture(autouse=True)
     def posted(self, config):
-        names = ["20240110.parquet", "20240112 [b].parquet", "20240112.parquet.tmp", "20240112.PARQUET"]
+        names = [
+            "20240110.parquet",
+            "20240112 [b].parquet",
+            "20240112.parquet.tmp",
+            "20240112.PARQUET",
+        ]
         for store, name in enumerate(names):
             write_file(Path(config.source, f"Service_Level_{name}"), store)
         write_file(Path(config.source, "Trial_Service_Level_20240112.parquet"), 9)
@@ -194,19 +200,26 @@ class TestExport:
         totals = reports.exported_totals(spark.table(config.control_log))
         assert rows_of(totals, "run_no", "file_count") == sorted([(n, 1) for n in (1, 2, 3, 4)] * 2)
 
-    def test_converted_text_reads_back_with_its_region(self, spark, config):
-        config = replace(config, schema="store_nbr bigint")
-        post(config, [3], ["far_north east"], stores=(1, 1))
-        export = ShelfExport(spark, {"ALL": config}, "ALL", january(17))
-        export.convert_all()
-        assert rows_of(export.read_exported()) == [("far_north east", 1, "20240103", "20240117")] * 2
+
+def test_converted_text_reads_back_with_its_region(spark, config, tmp_path):
+    config, output = replace(config, schema="store_nbr bigint"), str(tmp_path / "text")
+    post(config, [3], ["007", "far north+east"])
+    for _ in range(2):
+        convert_feed(spark, config, january(17), output)
+    assert rows_of(read_converted(spark, config, output)) == [
+        (region, 1, "20240103", "20240117") for region in ("007", "far north+east")
+    ]
 
 
 def test_a_landing_tree_is_one_table_without_its_markers(spark, tmp_path):
     for batch in (20240105, 20240106):
         write_file(tmp_path / f"file_id={batch}" / "CALENDAR_DT=2024-01-03" / "a.parquet", 1)
     landing = read_landing(spark, str(tmp_path))
-    assert landing.dtypes == [("store_nbr", "bigint"), ("file_id", "bigint"), ("calendar_dt", "date")]
+    assert landing.dtypes == [
+        ("store_nbr", "bigint"),
+        ("file_id", "bigint"),
+        ("calendar_dt", "date"),
+    ]
     assert rows_of(landing) == [(1, 20240105, january(3)), (1, 20240106, january(3))]
 
 

@@ -24,6 +24,7 @@ EXPECTED = {
     queries.inventory_fact_keying: sql.KEYED_INVENTORY,
     queries.po_attribute_keying: sql.ORDER_DIMENSION,
     queries.po_keying_restart: sql.ATTRIBUTE_KEYS,
+    queries.po_key_audit: sql.KEY_AUDIT,
     queries.po_dimension_export: sql.EXPORTED_ORDER_DIMENSION,
     queries.po_attribute_changes: sql.ATTRIBUTE_CHANGES,
 }
@@ -80,7 +81,11 @@ def test_configured_dimensions_load_in_order_and_keep_their_keys(spark, database
     codes = database.table("codes").read()
     assert rows_of(codes) == [("", 30003, 2), ("a", 30001, 1), ("b", 30002, 1)]
     assert all(name.endswith(".orc") for name in codes.inputFiles())
-    assert rows_of(database.table("capitals").read()) == [("", None, 2), ("A", None, 1), ("B", None, 1)]
+    assert rows_of(database.table("capitals").read()) == [
+        ("", None, 2),
+        ("A", None, 1),
+        ("B", None, 1),
+    ]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 300, 10**6])
@@ -94,6 +99,13 @@ def test_keys_are_the_same_whichever_attributes_are_broadcast(spark, database, b
     ]
 
 
+def test_the_audit_finds_what_two_loads_at_once_would_cause(spark, database):
+    keys = AttributeKeys(database.table("keys"))
+    members = [(value, key, 1, "size") for value, key in (("S", 30001), ("M", 30001), ("S", 30004))]
+    keys.table.append(literal_table(spark, members, keys.table.read().schema))
+    assert rows_of(keys.audit()) == [("size", 3, 30004, 1, 1, 2)]
+
+
 def test_a_stopped_keying_run_publishes_nothing_and_a_restart_finishes_it(spark, database):
     rows = [(1, 1, "red", "S"), (1, 2, "blue", "M"), (1, 2, "blue", "M"), (1, 2, "red", None)]
     lines, orders = literal_table(spark, rows, LINES), OrderDimension(database, ["colour", "size"])
@@ -111,10 +123,17 @@ def test_a_stopped_keying_run_publishes_nothing_and_a_restart_finishes_it(spark,
 
 
 def test_only_batches_with_unknown_keys_are_repaired(spark, database):
-    rows = literal_table(spark, [(1, "a"), (1, None), (2, "b"), (2, "c")], "file_id long, code string")
+    rows = literal_table(
+        spark, [(1, "a"), (1, None), (2, "b"), (2, "c")], "file_id long, code string"
+    )
 
     def sources(*members):
-        return {"code": ("code_key", literal_table(spark, members, "member_value string, member_key long"))}
+        return {
+            "code": (
+                "code_key",
+                literal_table(spark, members, "member_value string, member_key long"),
+            )
+        }
 
     fact = database.table("fact")
     facts.store_keyed_fact(fact, rows, sources(("a", 30001)))
@@ -131,7 +150,9 @@ def test_only_batches_with_unknown_keys_are_repaired(spark, database):
 
 def test_export_fills_missing_keys_after_dropping_repeats(spark, tmp_path):
     rows = [(1, 5, None), (1, 6, None), (1, 7, 30000), (0, 7, 30001)]
-    dimension, path = literal_table(spark, rows, "line long, file_id long, key long"), tmp_path / "po"
+    dimension, path = literal_table(
+        spark, rows, "line long, file_id long, key long"
+    ), tmp_path / "po"
     export_dimension(dimension, str(path))
     assert sorted(path.read_text().splitlines()) == ["0|30001", "1|30000", "1|30000"]
     export_dimension(dimension, str(path), limit=1)

@@ -21,7 +21,7 @@ def evaluate(spark, expression, values, data_type="string"):
 
 
 def split_line(line):
-    return F.when(text.is_well_formed(line), F.transform(text.split_fields(line), text.field_value))
+    return F.when(text.is_well_formed(line), text.split_fields(line))
 
 
 def test_day_keys_count_from_a_saturday():
@@ -45,7 +45,9 @@ def test_safe_ratio_is_zero_unless_both_sides_are_positive(spark):
 
 def test_ceil_div_is_exact_beyond_the_precision_of_doubles(spark):
     pairs = [[20, 20], [21, 20], [2**60 + 1, 2**60]]
-    assert evaluate(spark, lambda v: numbers.ceil_div(v[0], v[1]), pairs, "array<long>") == [1, 2, 2]
+    assert evaluate(
+        spark, lambda v: numbers.ceil_div(v[0], v[1]), pairs, "array<long>"
+    ) == [1, 2, 2]
 
 
 def test_lottery_ticket_is_the_hash_of_seed_and_keys(spark):

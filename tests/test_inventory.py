@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.availability.classify import deciding_rule, label_snapshot
-from shelfwise.availability.parameters import STANDARD_RULES, Hierarchy, LookupDays
-from shelfwise.inventory import dedup, lineage, queries, sales, spikes
+from shelfwise.availability.classify import label_snapshot
+from shelfwise.availability.parameters import STANDARD_RULES, Hierarchy
+from shelfwise.inventory import dedup, detection, lineage, queries, spikes
 from shelfwise.inventory import duckdb_sql as sql
+from shelfwise.inventory.sales import Sales
 from shelfwise.sources.tables import Tables
 from shelfwise.sources.versioned import VersionedTable
 from tests.brute_force import component_roots, walk_links
@@ -31,6 +32,9 @@ EXPECTED = {
     queries.gap_threshold_build: sql.GAP_THRESHOLDS,
     queries.velocity_ratio_build: sql.VELOCITY_RATIOS,
     queries.inventory_oos_detection: sql.STOCK_LABELS,
+    queries.inventory_label_accuracy: sql.LABEL_ACCURACY,
+    queries.demand_spike_detection: sql.DEMAND_SIGNALS,
+    queries.inventory_availability_run: sql.DERIVED_ADJUSTED_DAY,
 }
 
 
@@ -70,8 +74,10 @@ def test_snapshots_count_from_the_last_true_sale(spark):
     # Day, batch and units: a sale, a return, a zero that is corrected too late, and a sale.
     days = [(1, 1, 4), (11, 1, -1), (12, 1, 0), (12, 2, 9), (13, 1, None), (13, 1, 2), (20, 1, 1)]
     columns = "retailer_sku store_num tm_dim_key file_id unit_qty"
-    inventory = inventory_of(spark, columns, [("a", 1, *day) for day in days] + [(None, 1, 1, 1, 1)])
-    snapshots = sales.last_sold_snapshots(sales.sale_days(inventory), range(11, 15))
+    inventory = inventory_of(
+        spark, columns, [("a", 1, *day) for day in days] + [(None, 1, 1, 1, 1)]
+    )
+    snapshots = Sales.by_sku(inventory).last_sold(range(11, 15))
     found = rows_of(snapshots, "day_key", "days_not_sold", "item_quantity")
     assert found == [(11, 10, 4), (12, 11, 4), (13, 0, 2), (14, 1, 2)]
 
@@ -114,7 +120,7 @@ def test_replacement_chains_match_walking_the_links(spark, sample):
 
 def test_product_families_match_merging_sets(spark, sample):
     holders = defaultdict(set)
-    codes = "SELECT retailer_sku, upc, mds_fam_id FROM inventory_facts WHERE retailer_sku IS NOT NULL"
+    codes = "SELECT retailer_sku, upc, mds_fam_id FROM inventory_facts WHERE retailer_sku NOTNULL"
     for sku, barcode, family in run_sql(codes, sample)[1]:
         for code in {(sku,), barcode, family} - {None, ""}:
             holders[code].add(sku)
@@ -127,7 +133,9 @@ def test_product_families_match_merging_sets(spark, sample):
 def test_only_exact_and_present_codes_link_products(spark, scratch):
     rows = [("a", "7", None), ("b", None, 7), ("c", "07", None), ("d", "", None), ("e", "", None)]
     rows += [(None, "7", 7), ("f", "9", 7), ("g", "9", None)]
-    families = lineage.product_families(inventory_of(spark, "retailer_sku upc mds_fam_id", rows), scratch)
+    families = lineage.product_families(
+        inventory_of(spark, "retailer_sku upc mds_fam_id", rows), scratch
+    )
     assert "".join(root for _, root, _ in rows_of(families)) == "abcdebb"
 
 
@@ -144,12 +152,7 @@ class TestDemandSpikes:
 
     @pytest.fixture
     def tables(self, spark):
-        return tables_of(
-            spark,
-            item_dim=[(1, 5, 5, None), (2, None, None, None)],
-            gap_thresholds=[(1, 8, 28, 20.0), (2, 8, 28, 20.0)],
-            last_sold=[(1, item, 8, 31, 3, None, None) for item in (1, 2)],
-        )
+        return tables_of(spark, item_dim=[(1, 5, 5, None), (2, None, None, None)])
 
     def test_a_spike_is_listed_from_its_day_and_its_reset_once_it_happens(self, inventory, tables):
         signals = spikes.demand_signals(inventory, tables["item_dim"], range(70), retailer_key=8)
@@ -160,16 +163,24 @@ class TestDemandSpikes:
             for exec_day in range(day, 59)
         ]
 
-    def test_the_snapshots_feed_out_of_stock_detection(self, inventory, tables):
-        signals = spikes.demand_signals(inventory, tables["item_dim"], range(31, 32), retailer_key=8)
-        labelled = label_snapshot(
-            tables.replacing(demand_signals=signals),
-            [LookupDays.weekly(31)],
-            STANDARD_RULES,
-            Hierarchy.CURRENT,
+    def test_derived_inputs_flag_a_store_that_stops_selling_in_a_spike(
+        self, inventory, tables, tmp_path
+    ):
+        stops_selling = inventory.where("NOT (store_num = 1 AND tm_dim_key > 28)")
+        tables = tables.replacing(
+            inventory_facts=stops_selling.withColumn("venue_dim_key", F.col("store_num"))
         )
-        found = rows_of(labelled.select("item_key", deciding_rule(STANDARD_RULES)))
-        assert found == [(1, "item_spike"), (2, "within_threshold")]
+        for days in (range(30, 32), range(31, 33)):
+            derived = detection.store_detection_inputs(tables, days, 8, str(tmp_path))
+        assert derived["last_sold"].where("venue_key = 1").count() == 6
+
+        schedule = [detection.lookup_days(31)]
+        labelled = label_snapshot(derived, schedule, STANDARD_RULES, Hierarchy.CURRENT)
+        store = labelled.where("status = 2 AND venue_key = 1")
+        assert rows_of(store, "item_key", "sales_gap", "base_threshold", "item_spike_day") == [
+            (1, 3, 1.0, 30),
+            (2, 3, 1.0, None),
+        ]
 
     def test_no_snapshot_depends_on_later_sales(self, spark, sample):
         tables, day = Tables.in_folder(spark, sample), queries.SNAPSHOT_DAYS[6]

@@ -80,7 +80,9 @@ def test_risk_ignores_what_happens_after_its_day(tables, scratch):
 def test_an_estimate_ignores_the_pairs_own_threshold(tables, scratch):
     thresholds = tables["gap_thresholds"]
     before = impute_thresholds(tables, 45360, 60, scratch).dropna().first()
-    is_pair = (F.col("item_key") == before.item_key) & (F.col("retailer_key") == before.retailer_key)
+    is_pair = (F.col("item_key") == before.item_key) & (
+        F.col("retailer_key") == before.retailer_key
+    )
     altered = thresholds.withColumn("gap_p95", F.when(is_pair, 300.0).otherwise(F.col("gap_p95")))
     pairs = impute_thresholds(tables.replacing(gap_thresholds=altered), 45360, 60, scratch)
     assert pairs.where(is_pair).first()[2:] == (300.0, pytest.approx(before.estimated_p95))
@@ -114,6 +116,12 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, scratch):
         assert ((risks >= 0) & (risks <= 0.5)).all()
     [estimates] = arrays(impute_thresholds(tables, 70, 60, scratch), "estimated_p95")
     assert len(estimates) == 2 and (estimates > 0).all()
-    one_return = {"retailer_sku": "a", "store_num": 1, "tm_dim_key": 1, "file_id": 1, "unit_qty": -2}
+    one_return = {
+        "retailer_sku": "a",
+        "store_num": 1,
+        "tm_dim_key": 1,
+        "file_id": 1,
+        "unit_qty": -2,
+    }
     forecast = forecast_daily_units(table(spark, "inventory_facts", [one_return]), 5, scratch)
     assert rows_of(forecast) == [("a", 1, None, 0.0)]

@@ -40,6 +40,14 @@ def test_a_failed_replacement_keeps_the_old_partitions(spark, tmp_path):
     assert rows_of(LAYOUT.read(spark, str(tmp_path))) == [(1, 1, "old")]
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, database, tmp_path):
+    rows, home = spark.range(1, numPartitions=1), tmp_path / "table"
+    rows.write.parquet(str(home / "_temporary" / "0" / "task_202401010000_0001_m_000000"))
+    table = database.table("appended").create_if_absent(rows.schema, location=str(home))
+    table.append(rows)
+    assert rows_of(table.read()) == [(0,)]
+
+
 def test_reading_lists_only_the_selected_days(spark, tmp_path):
     LAYOUT.append(literal_table(spark, [(1, 1, "a"), (2, 1, "b")], LAYOUT.schema), str(tmp_path))
     assert len(LAYOUT.read(spark, str(tmp_path), {"day": [2]}).inputFiles()) == 1
@@ -89,7 +97,21 @@ def test_recovering_an_unpartitioned_table_refreshes_it(spark, database, tmp_pat
     assert rows_of(table.read()) == [(0,)]
 
 
-AWKWARD_TEXTS = [" a ", "a|b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "NA", "棚"]
+AWKWARD_TEXTS = [
+    " a ",
+    "a|b",
+    '"',
+    '""',
+    'a"b',
+    "\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "#x",
+    "NA",
+    "棚",
+]
 
 
 @given(st.lists(st.none() | st.text('a |"\\\r\n\t,#📦', max_size=6), min_size=50))
@@ -107,7 +129,9 @@ def test_delimited_text_survives_a_round_trip(spark, tmp_path, texts):
 
 
 @pytest.mark.parametrize("can_join", [True, False])
-def test_each_name_gets_one_file_with_one_header(spark, tmp_path, monkeypatch, as_if_large, can_join):
+def test_each_name_gets_one_file_with_one_header(
+    spark, tmp_path, monkeypatch, as_if_large, can_join
+):
     monkeypatch.setattr(FileSystem, "can_concatenate", lambda *_: can_join)
     rows = spark.range(30_000, numPartitions=6).withColumn("is_big", F.col("id") > 0)
     rows = rows.withColumn("kind", F.col("is_big").cast("string")).drop("is_big")
@@ -141,7 +165,9 @@ class TestVersionedTable:
         self.add(table, [(1, 1), (21, -1), (31, 1)])
         assert rows_of(table.read()) == [(1, 2), (2, 1), (11, 1), (31, 1)]
         assert [Path(f).parent.name for f in before & set(table.read().inputFiles())] == ["slice=1"]
-        assert [Path(folder).name for folder in table.superseded_folders()] == ["slice=0", "slice=2"]
+        assert [
+            Path(folder).name for folder in table.superseded_folders()
+        ] == ["slice=0", "slice=2"]
 
     def test_a_replayed_batch_is_skipped(self, table):
         for batch_id in (0, 0, 1, None, 1):

@@ -37,7 +37,9 @@ def test_a_rerun_replaces_only_its_own_partitions(spark, tables, tmp_path):
     jobs.load_history(tables, day_range(70, 71), STANDARD_RULES, None, str(tmp_path))
     before = data_files(tmp_path)
     jobs.load_fact(tables, DAY, STANDARD_RULES, [2], str(tmp_path))
-    assert partitions(tmp_path) == [f"day_key={d}/retailer_key={r}" for d in (70, 71) for r in (1, 2)]
+    assert partitions(tmp_path) == [
+        f"day_key={d}/retailer_key={r}" for d in (70, 71) for r in (1, 2)
+    ]
     assert [old == new for old, new in zip(before, data_files(tmp_path))] == [True] * 3 + [False]
     assert jobs.FACT.read(spark, str(tmp_path)).count() == 48
 
@@ -72,7 +74,10 @@ def test_a_run_that_failed_midway_is_finished_by_a_restart(spark, tables, tmp_pa
     assert partitions(tmp_path / "adjusted_fact") == ["day_key=71"]
     adjusted = jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact"))
     changed = adjusted.where("status <> original_status")
-    assert (adjusted.count(), rows_of(changed, "retailer_key", "venue_key")) == (24, [(1, 11), (2, 11)])
+    assert (adjusted.count(), rows_of(changed, "retailer_key", "venue_key")) == (
+        24,
+        [(1, 11), (2, 11)],
+    )
 
 
 def test_a_day_without_rows_runs_through(spark, tables, tmp_path):

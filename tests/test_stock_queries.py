@@ -26,6 +26,7 @@ EXPECTED = {
     queries.oos_parameter_sweep: sql.PARAMETER_SWEEP,
     queries.oos_episodes: sql.EPISODES,
     queries.oos_daily_changes: sql.DAILY_CHANGES,
+    queries.oos_lost_sales: sql.LOST_SALES,
     queries.hierarchy_status_diff: sql.HIERARCHY_DIFFERENCES,
     queries.snapshot_funnel: sql.SNAPSHOT_FUNNEL,
     queries.oos_audit_sample: sql.AUDIT_SAMPLE,

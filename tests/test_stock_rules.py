@@ -77,7 +77,10 @@ def test_lookups_need_a_known_item_the_retailer_and_the_exact_version(spark):
         last_sold=[(1, item, 1, 100, 9, None, None) for item in (1, 2, 3, 4)],
         gap_thresholds=[(1, 1, 91, 20.0), (2, 1, 84, 20.0), (3, 2, 91, 20.0), (4, 1, 91, 20.0)],
         velocity_ratios=[(1, 1, 60, 92, 9.0), (2, 1, 60, 92, 9.0), (4, 1, 64, 92, 9.0)],
-        demand_signals=[("item_spike", 4, None, 1, 100, 80), ("subcategory_spike", None, None, 1, 99, 80)],
+        demand_signals=[
+            ("item_spike", 4, None, 1, 100, 80),
+            ("subcategory_spike", None, None, 1, 99, 80),
+        ],
         item_dim=[(item, None, None, None) for item in (2, 3, 4)],
     )
     labelled = label_snapshot(tables, [DAYS], RULES, Hierarchy.CURRENT)
@@ -91,7 +94,9 @@ def test_parameters_are_required_and_unambiguous(spark):
     with pytest.raises(ValueError, match="reset_day"):
         replace(DAYS, reset_day=None)
     with pytest.raises(ValueError, match="two different"):
-        label_snapshot(tables_of(spark), [DAYS, replace(DAYS, spike_day=1)], RULES, Hierarchy.CURRENT)
+        label_snapshot(
+            tables_of(spark), [DAYS, replace(DAYS, spike_day=1)], RULES, Hierarchy.CURRENT
+        )
 
 
 def rates_of(spark, clusters_by_item):
@@ -145,7 +150,9 @@ def test_redistribution_equals_dealing_rows_out_one_by_one(spark):
     for item, budget in rows_of(budgets, "item_key", "budget"):
         rooms = [observed - in_stock for in_stock, observed in items[item]]
         quotas = [0] * len(rooms)
-        for row in sorted((r for r in admitted if r.item_key == item), key=lambda r: r.running_quota):
+        for row in sorted(
+            (r for r in admitted if r.item_key == item), key=lambda r: r.running_quota
+        ):
             quotas[row.cluster_id] = min(row.quota, budget - sum(quotas))
         while sum(quotas) < budget:
             for at in sorted(range(len(rooms)), key=lambda at: -rooms[at]):
@@ -159,7 +166,10 @@ def test_redistribution_equals_dealing_rows_out_one_by_one(spark):
 def pick(spark, gaps_by_venue, quota, **options):
     fact = literal_table(
         spark,
-        ((venue, 1, 1, 100, gap, threshold, 2) for venue, (gap, threshold) in gaps_by_venue.items()),
+        (
+            (venue, 1, 1, 100, gap, threshold, 2)
+            for venue, (gap, threshold) in gaps_by_venue.items()
+        ),
         "venue_key long, item_key long, retailer_key long, day_key int, sales_gap int, "
         "threshold double, status int",
     )

@@ -64,7 +64,9 @@ def snapshots(spark, deliver):
             "last_sold",
             "item_key retailer_key venue_key day_key days_not_sold",
             [(1, 1, *row) for row in rows],
-            lambda arrivals, checkpoint: stream(arrivals, tables, STANDARD_RULES, target, checkpoint),
+            lambda arrivals, checkpoint: stream(
+                arrivals, tables, STANDARD_RULES, target, checkpoint
+            ),
         )
 
     return run
@@ -135,7 +137,10 @@ def test_a_late_master_line_clears_its_orphans(deliver, result):
 
 def test_a_late_row_updates_the_fill_rate_of_its_week(deliver, result):
     friday, saturday, sunday = (date(2024, 3, day) for day in (8, 9, 10))
-    for rows in ([(saturday, 4, 1), (sunday, 0, 3)], [(friday, 4, 5), (friday, -1, 2), (friday, 1, None)]):
+    for rows in (
+        [(saturday, 4, 1), (sunday, 0, 3)],
+        [(friday, 4, 5), (friday, -1, 2), (friday, 1, None)],
+    ):
         deliver(
             "dated_feed",
             "calendar_dt wanted_qty available_qty",
@@ -159,4 +164,6 @@ def test_every_file_is_ingested_and_logged_once(spark, deliver, result, tmp_path
     logged = rows_of(result.read(), "region_name", "delay_days", "row_count")
     assert logged == [(None, 30, 1), ("north", 0, 2)]
     assert spark.read.parquet(str(output)).count() == 3
-    assert {f.parent for f in data_files(output)} == {output / "feed_type=KEY" / f"calendar_dt={day}"}
+    assert {f.parent for f in data_files(output)} == {
+        output / "feed_type=KEY" / f"calendar_dt={day}"
+    }

@@ -124,7 +124,9 @@ def test_profile_infers_types_and_saves_a_section_per_feed(spark, root, tmp_path
 def test_orphans_are_numbers_counted_against_raw_texts(database, root, tmp_path):
     loading.load_raw_feeds(database, root, LAYOUTS, LAYOUTS)
     feeds = ["sales", "returns", "rates"]
-    assert rows_of(validation.save_orphan_report(database, LAYOUTS, feeds, str(tmp_path / "out"))) == [
+    assert rows_of(
+        validation.save_orphan_report(database, LAYOUTS, feeds, str(tmp_path / "out"))
+    ) == [
         ("returns", "item_nbr", "Item", 0, 0, None),
         ("sales", "item_nbr", "Item", 5, 1, 0.2),
     ]
@@ -150,7 +152,9 @@ def test_publishing_accounts_for_every_line_and_can_be_rerun(database, root):
 
 def test_spellings_of_one_number_collide_in_a_master(spark, root):
     records = to_records(read_lines(spark, root, LAYOUTS), LAYOUTS)
-    assert rows_of(KeyChecks(LAYOUTS).master_collisions(records)) == [("item_master", 7, 2, 2, True)]
+    assert rows_of(KeyChecks(LAYOUTS).master_collisions(records)) == [
+        ("item_master", 7, 2, 2, True)
+    ]
 
 
 def test_drift_is_exact_at_the_tolerance(spark):
