@@ -149,9 +149,9 @@ def budget_audit(budgets: DataFrame, quotas: DataFrame, adjustments: DataFrame)
         quotas.select(*ITEM_DAY, "admitted"),
         adjustments.select(*ITEM_DAY, "venue_key"),
     ]
-    verdict = F.when(relabelled > budget, "over").when(
-        relabelled < budget, "short"
-    ).otherwise("met")
+    verdict = (
+        F.when(relabelled > budget, "over").when(relabelled < budget, "short").otherwise("met")
+    )
     return (
         union_all(evidence)
         .groupBy(*ITEM_DAY)

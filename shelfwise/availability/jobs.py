@@ -19,6 +19,8 @@ from shelfwise.plans.steps import run_steps
 from shelfwise.sources.partitioned import PartitionedLayout, Selection
 from shelfwise.sources.tables import Tables
 
+LARGE_DAY_BYTES = 1024**3
+
 _BY_DAY_AND_RETAILER = ("day_key", "retailer_key")
 
 FACT = PartitionedLayout(
@@ -127,7 +129,9 @@ def load_adjusted_fact(spark: SparkSession, days: Collection[int], folders: Fold
         FACT.read(spark, folders.fact, partitions),
         ADJUSTMENTS.read(spark, folders.adjustments, partitions),
     )
-    ADJUSTED_FACT.replace(adjusted, folders.adjusted_fact, partitions)
+    # A single large day already fills every task with rows of one partition.
+    is_spread = len(days) == 1 and FACT.size(spark, folders.fact, partitions) > LARGE_DAY_BYTES
+    ADJUSTED_FACT.replace(adjusted, folders.adjusted_fact, partitions, rebalance=not is_spread)
 
 
 def run_day(

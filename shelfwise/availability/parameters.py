@@ -68,6 +68,11 @@ class LookupDays(_AllRequired):
     spike_day: int
     reset_day: int
 
+    @property
+    def weekly_versions(self) -> tuple[int, int, int]:
+        """The versions that usually hold for a week: threshold, velocity base, velocity current."""
+        return self.threshold_day, self.velocity_base_day, self.velocity_current_day
+
     @classmethod
     def weekly(cls, day: int) -> Self:
         """The usual versions: last Saturday's against 52 weeks before, and the day's signals."""

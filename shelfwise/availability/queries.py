@@ -98,7 +98,7 @@ def oos_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def item_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gap threshold and spike limits of each item and retailer on the reporting day."""
     thresholds = Thresholds(Tables.in_folder(spark, sf_dir), [REPORTING_DAY], Hierarchy.CURRENT)
-    return thresholds.in_force(REPORTING_DAY.day, STANDARD_RULES)
+    return thresholds.in_force(STANDARD_RULES).drop("day_key")
 
 
 def cluster_quotas(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """The sales gap that each item may have at each retailer on each day."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import astuple, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.availability.parameters import Hierarchy, LookupDays, Retailers, Rules
+from shelfwise.availability.parameters import ITEM_DAY, Hierarchy, LookupDays, Retailers, Rules
 from shelfwise.operators.combine import look_up, union_all
+from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import select_rows
 from shelfwise.sources.tables import Tables
 
 _LEVELS = ("item", "subcategory")
 _ITEM_PERIOD = ["item_key", "retailer_key", "period"]
+_SUBCATEGORY_PERIOD = ["subcategory_key", "retailer_key", "period"]
 
 
 def velocity_threshold(usual_gap: Column, velocity_ratio: Column) -> Column:
@@ -48,26 +51,21 @@ class Thresholds:
         if len({days.day for days in schedule}) < len(set(schedule)):
             raise ValueError("a day is scheduled with two different sets of lookup versions")
         self._tables = tables
+        self._schedule = set(schedule)
         self._retailers = retailers
-        numbers: dict[tuple, int] = {}
-        self._periods = {
-            days: numbers.setdefault(
-                (
-                    days.threshold_day,
-                    days.velocity_base_day,
-                    days.velocity_current_day,
-                ), len(numbers)
-            )
-            for days in schedule
-        }
+        # One row per day. A period is named after one of its days.
+        periods = {days.weekly_versions: days.day for days in schedule}
+        self._calendar = literal_table(
+            tables.spark,
+            sorted((*astuple(days), periods[days.weekly_versions]) for days in self._schedule),
+            ", ".join(f"{field.name} int" for field in fields(LookupDays)) + ", period int",
+        ).withColumnRenamed("day", "day_key")
         items = tables["item_dim"].selectExpr("item_key", f"{hierarchy.value} AS subcategory_key")
         self._table = (
             self._gaps_and_velocities()
             .join(self._signals("item"), _ITEM_PERIOD, "left")
             .join(items, "item_key")
-            .join(
-                self._signals("subcategory"), ["subcategory_key", "retailer_key", "period"], "left"
-            )
+            .join(self._signals("subcategory"), _SUBCATEGORY_PERIOD, "left")
         )
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
@@ -76,43 +74,34 @@ class Thresholds:
         ``item_spike_age`` and ``subcategory_spike_age`` are the days since a spike's reset: 0 if
         it has had none, and null if there is no spike.
         """
-        in_periods = rows.withColumn("period", self._period_of_day())
+        in_periods = rows.join(F.broadcast(self._calendar.select("day_key", "period")), "day_key")
         return _on_the_day(look_up(in_periods, self._table, _ITEM_PERIOD))
 
-    def in_force(self, day: int, rules: Rules) -> DataFrame:
-        """Every item's threshold on one day, with the spike limits that the fact does not show."""
-        rows = self._table.withColumn("day_key", F.lit(day))
-        limits = (
-            spike_limit(F.col(f"{level}_spike_age"), rules.spike_duration, rules.min_gap).alias(
-                f"{level}_limit"
-            )
-            for level in _LEVELS
-        )
-        return _on_the_day(rows.where(F.col("period") == self._period_of_day())).select(
-            "item_key",
-            "retailer_key",
+    def in_force(self, rules: Rules) -> DataFrame:
+        """Every item's threshold on each day, with the spike limits that the fact does not show."""
+        days = F.broadcast(self._calendar.select("day_key", "period"))
+        ages = {f"{level}_limit": F.col(f"{level}_spike_age") for level in _LEVELS}
+        return _on_the_day(self._table.join(days, "period")).select(
+            *ITEM_DAY,
             "subcategory_key",
             "base_threshold",
             "velocity_ratio",
             "threshold",
-            *limits,
+            *(
+                spike_limit(age, rules.spike_duration, rules.min_gap).alias(name)
+                for name, age in ages.items()
+            ),
         )
 
     def _gaps_and_velocities(self) -> DataFrame:
         """One shuffle both matches the two lookups and drops their repeated rows."""
-        periods = self._periods.items()
-        gaps = _versions_in_use(
-            self._lookup("gap_thresholds"),
-            ["end_day", "period"],
-            [(days.threshold_day, period) for days, period in periods],
-        )
-        velocities = _versions_in_use(
-            self._lookup("velocity_ratios"),
-            ["base_day", "curr_day", "period"],
-            [
-                (days.velocity_base_day, days.velocity_current_day, period)
-                for days, period in periods
-            ],
+        periods = self._calendar.where("day_key = period")
+        gaps = self._versions("gap_thresholds", periods, end_day="threshold_day")
+        velocities = self._versions(
+            "velocity_ratios",
+            periods,
+            base_day="velocity_base_day",
+            curr_day="velocity_current_day",
         )
         return (
             union_all([gaps, velocities])
@@ -129,45 +118,29 @@ class Thresholds:
     def _signals(self, level: str) -> DataFrame:
         """The spikes and the resets of one level, each as a map from day to signal day."""
         signals = union_all(
-            _versions_in_use(
-                self._lookup("demand_signals").where(f"signal_kind = '{level}_{kind}'"),
-                ["exec_day", "day_key"],
-                [(getattr(days, f"{kind}_day"), days.day) for days in self._periods],
-            ).withColumn(kind, F.struct("day_key", "signal_day"))
+            self._versions("demand_signals", self._calendar, exec_day=f"{kind}_day")
+            .where(F.col("signal_kind") == f"{level}_{kind}")
+            .withColumn(kind, F.struct("day_key", "signal_day"))
             for kind in ("spike", "reset")
         )
-        period = self._period_of_day().alias("period")
-        return signals.groupBy(f"{level}_key", "retailer_key", period).agg(
+        return signals.groupBy(f"{level}_key", "retailer_key", "period").agg(
             F.map_from_entries(F.collect_set("spike")).alias(f"{level}_spikes"),
             F.map_from_entries(F.collect_set("reset")).alias(f"{level}_resets"),
         )
 
-    def _lookup(self, name: str) -> DataFrame:
-        return select_rows(self._tables[name], {"retailer_key": self._retailers})
+    def _versions(self, lookup: str, calendar: DataFrame, **matching: str) -> DataFrame:
+        """A lookup's rows for each calendar row that uses their version.
 
-    def _period_of_day(self) -> Column:
-        pairs = ", ".join(f"{days.day:d}, {period}" for days, period in self._periods.items())
-        return F.expr(f"CAST(map({pairs}) AS map<int, int>)[day_key]")
-
-
-def _versions_in_use(
-    lookup: DataFrame, columns: Sequence[str], uses: Iterable[tuple[int, ...]]
-) -> DataFrame:
-    """The rows of a lookup once for each use of their version.
-
-    A use has a value for each of ``columns``. The last is added; those before it have to match.
-    """
-    *version_columns, added = columns
-    uses = sorted(set(uses))
-    users: dict[str, list[str]] = {}
-    for *version, user in uses:
-        test = " AND ".join(f"{name} = {day:d}" for name, day in zip(version_columns, version))
-        users.setdefault(test, []).append(f"{user:d}")
-    cases = " ".join(f"WHEN {test} THEN array({', '.join(each)})" for test, each in users.items())
-    wanted = {name: [use[at] for use in uses] for at, name in enumerate(version_columns)}
-    return select_rows(lookup, wanted).selectExpr(
-        "*", f"explode(CASE {cases} WHEN false THEN array(0) END) AS {added}"
-    )
+        ``matching`` maps the lookup's version columns to the fields of ``LookupDays``.
+        """
+        in_use = {
+            column: [getattr(days, field) for days in self._schedule]
+            for column, field in matching.items()
+        }
+        rows = select_rows(self._tables[lookup], {**in_use, "retailer_key": self._retailers})
+        renamed = (f"{field} AS {column}" for column, field in matching.items())
+        users = calendar.selectExpr("day_key", "period", *renamed)
+        return rows.join(F.broadcast(users), list(matching))
 
 
 def _on_the_day(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.dimensions.attributes import UNKNOWN_KEY
 from shelfwise.sources.catalog import Table
+from shelfwise.sources.partitioned import balanced
 
 # For each text column of a fact: the name of its key column, and the members to look it up in,
 # as ``member_value`` and ``member_key``.
@@ -19,7 +20,7 @@ def store_keyed_fact(table: Table, rows: DataFrame, sources: KeySources) -> None
     """Store whole batches of fact rows with their keys; a null or unknown value gets 30000."""
     keyed = _with_keys(rows, sources).withColumn("repaired", F.lit(False))
     table.create_if_absent(keyed.schema, partition_by=["file_id"])
-    table.replace_partitions(keyed, "file_id")
+    table.replace_partitions(balanced(keyed, "file_id"), "file_id")
 
 
 def repair_keyed_fact(table: Table, sources: KeySources) -> list[int]:
@@ -39,7 +40,8 @@ def repair_keyed_fact(table: Table, sources: KeySources) -> list[int]:
         # Known keys never change, so looking all of them up again alters only the unknown ones.
         rekeyed = _with_keys(stored.withColumn("old_keys", F.array(*key_columns)), sources)
         repaired = F.col("repaired") | (F.col("old_keys") != F.array(*key_columns))
-        table.replace_partitions(rekeyed.withColumn("repaired", repaired), "file_id")
+        rows = balanced(rekeyed.withColumn("repaired", repaired), "file_id")
+        table.replace_partitions(rows, "file_id")
     return batch_ids
 
 

@@ -9,6 +9,7 @@ from shelfwise.dimensions.attributes import UNKNOWN_KEY, AttributeKeys
 from shelfwise.dimensions.batches import Batches
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.delimited import write_delimited_file, write_delimited_parts
+from shelfwise.sources.partitioned import balanced
 from shelfwise.sources.schemas import PO_ATTRIBUTES
 
 
@@ -46,10 +47,8 @@ class OrderDimension:
 
     def stage(self, lines: DataFrame, batches: Batches) -> None:
         """Overwrite the staging table with the distinct rows of the batches."""
-        distinct = batches.rows_of(lines).select(
-            "po_dim_key", "file_id", *self.attributes
-        ).distinct()
-        self.staging.overwrite(distinct.withColumn("row_id", F.monotonically_increasing_id()))
+        rows = batches.rows_of(lines).select("po_dim_key", "file_id", *self.attributes).distinct()
+        self.staging.overwrite(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
     def extend_attributes(self, run_no: int, attributes: Sequence[str] | None = None) -> None:
         """Give keys to the staged values that have none, for some attributes or all."""
@@ -59,7 +58,7 @@ class OrderDimension:
         """Add the staged batches to the wide dimension, each as a partition of its own."""
         identity = ["row_id", "po_dim_key", "file_id"]
         keyed = self.keys.attach(self.staging.read(), self._key_columns, identity)
-        self.wide.replace_partitions(keyed, "file_id")
+        self.wide.replace_partitions(balanced(keyed, "file_id"), "file_id")
 
     def publish(self) -> None:
         """Overwrite the published copy, which stays readable until the new files are complete."""

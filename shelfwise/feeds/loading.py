@@ -85,9 +85,8 @@ def load_typed_feeds(
     per_column = (row for rows in in_parallel(spark, load, layouts) for row in rows)
     report = literal_table(spark, per_column, CONVERSION_COUNTS)
     table = database.table("conversion_counts")
-    table.create_if_absent(
-        CONVERSION_COUNTS, partition_by=["feed"]
-    ).replace_partitions(report, "feed")
+    table.create_if_absent(CONVERSION_COUNTS, partition_by=["feed"])
+    table.replace_partitions(report, "feed")
     return table.read().where(F.col("feed").isin(list(layouts))).select(*report.columns)
 
 

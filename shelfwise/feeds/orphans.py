@@ -59,13 +59,8 @@ class KeyChecks:
             for rule in rules
             if (position := position_of(columns, rule.key_column)) is not None
         }
-        self._master_positions = {
-            rule.master: position
-            for rule in rules
-            if (
-                position := position_of(layouts.get(rule.master, ()), rule.master_column)
-            ) is not None
-        }
+        masters = {r.master: position_of(layouts.get(r.master, ()), r.master_column) for r in rules}
+        self._master_positions = {name: at for name, at in masters.items() if at is not None}
 
     @property
     def masters(self) -> list[str]:

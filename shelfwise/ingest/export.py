@@ -1,12 +1,11 @@
 """Exporting shelf feeds as pipe-separated files, steered by a control log of what was exported."""
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import takewhile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, section
@@ -92,19 +91,21 @@ class ShelfExport:
         names = {(folder.region, folder.day): self._output_name(folder) for folder in folders}
         text = with_text_dates(rows, self.run_date)
         write_delimited_files(text, FOLDER_COLUMNS, names, self.config.export_folder, header=True)
+        self._log(rows, folders)
+        log.info("exported %d folders of feed %s", len(folders), self.feed_type)
 
+    def _log(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
         # There is one count per listed file, and Parquet has it without reading any column.
         counted = rows.groupBy(*FOLDER_COLUMNS, "source_file").count().collect()
-        counts = Counter({(region, day, name): count for region, day, name, count in counted})
-        entries = (
-            (self.feed_type, name, day, region, names[region, day], self.run_date)
-            + (counts[region, day, name],)
-            for region, day, _, files in folders
-            for name in files
-        )
+        counts = {(region, day, name): count for region, day, name, count in counted}
+        entries = []
+        for folder in folders:
+            region, day, output = folder.region, folder.day, self._output_name(folder)
+            for name in folder.files:
+                count = counts.get((region, day, name), 0)
+                entries.append((self.feed_type, name, day, region, output, self.run_date, count))
         # A single file makes the entry all or nothing.
         self.control_log.append(literal_table(self.spark, entries, CONTROL_LOG).coalesce(1))
-        log.info("exported %d folders of feed %s", len(folders), self.feed_type)
 
     def _output_name(self, folder: Folder) -> str:
         return OUTPUT_NAME % (self.feed_type.lower(), folder.region, folder.day)

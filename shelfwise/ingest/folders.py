@@ -4,8 +4,9 @@ A shelf feed is posted as ``<source>/<region>/CALENDAR_DT=<yyyy-MM-dd>/<file>``.
 be a folder of parts. Commit markers, whose names begin with an underscore, are not data.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from statistics import mean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from shelfwise.ingest.config import FeedConfig
 from shelfwise.operators.combine import union_all
 from shelfwise.session import temporary_settings
 from shelfwise.sources.filesystem import FileSystem, literal_path
+from shelfwise.sources.partitioned import balanced
+
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 _DATE_PREFIX = "CALENDAR_DT="
 _LISTING_JOB_ABOVE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -25,12 +29,12 @@ class MissingInputError(FileNotFoundError):
 
 
 class Folder(NamedTuple):
-    """One region and date of a shelf feed, with the names of its files."""
+    """One region and date of a shelf feed, with the size of each of its files."""
 
     region: str
     day: date
     path: str
-    files: Sequence[str]
+    files: Mapping[str, int]
 
 
 def list_folders(spark: SparkSession, config: FeedConfig, dates: Iterable[date]) -> list[Folder]:
@@ -79,6 +83,12 @@ def read_folders(spark: SparkSession, config: FeedConfig, folders: Sequence[Fold
     )
 
 
+def merge_small_files(rows: DataFrame, folders: Sequence[Folder], *by: str) -> DataFrame:
+    """Rebalance the rows of folders whose files are small; large files are copied unshuffled."""
+    sizes = [size for folder in folders for size in folder.files.values()]
+    return balanced(rows, *by) if mean(sizes) < SMALL_FILE_BYTES else rows
+
+
 def read_landing(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Read nested ``file_id=<batch>/CALENDAR_DT=<date>`` folders, naming columns in lower case."""
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(literal_path(root))
@@ -92,4 +102,4 @@ def read_landing(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 def _folder(files: FileSystem, config: FeedConfig, region: str, day: date) -> Folder:
     path = f"{config.source}/{region}/{_DATE_PREFIX}{day}"
-    return Folder(region, day, path, files.names(path))
+    return Folder(region, day, path, files.sizes(path))

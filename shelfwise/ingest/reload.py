@@ -7,7 +7,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, FeedConfig, section
-from shelfwise.ingest.folders import MissingInputError, list_folders, read_folders, require_posted
+from shelfwise.ingest.folders import (
+    MissingInputError,
+    list_folders,
+    merge_small_files,
+    read_folders,
+    require_posted,
+)
 from shelfwise.ingest.windows import LoadWindow, anchor
 from shelfwise.sources.catalog import Table
 from shelfwise.sources.filesystem import FileSystem, literal_path
@@ -38,6 +44,7 @@ def refresh_window(
     file_id = F.lit(int(f"{run_date:%Y%m%d}")).cast("bigint")
     rows = read_folders(spark, config, folders).drop("source_file").withColumn("file_id", file_id)
     table = Table(spark, config.table).create_if_absent(rows.schema, partition_by=["calendar_dt"])
+    rows = merge_small_files(rows, folders, "calendar_dt")
     table.replace_partitions(rows, "calendar_dt", window.dates)
     log.info("replaced %s to %s in %s", min(window.dates), max(window.dates), table.name)
     return window

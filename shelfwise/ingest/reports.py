@@ -76,9 +76,11 @@ def reconcile(postings: DataFrame, table: DataFrame) -> DataFrame:
         .otherwise("stale")
     )
     return join_with_nulls(posted, table.groupBy(*folder).count(), folder, "left").select(
-        *folder, "source_rows", table_rows.alias(
-            "table_rows"
-        ), verdict.alias("verdict"), "last_posted"
+        *folder,
+        "source_rows",
+        table_rows.alias("table_rows"),
+        verdict.alias("verdict"),
+        "last_posted",
     )
 
 

@@ -42,10 +42,9 @@ def _examples(labelled: DataFrame, rules: Rules) -> DataFrame:
     """The examples, with gap, spike ages and status as they would be tomorrow without a sale."""
     by_day = Window.partitionBy(*STORE_ITEM).orderBy("day_key")
     has_next_day = F.lead("day_key").over(by_day) == F.col("day_key") + 1
+    # A spike only ages once it has been reset.
     one_day_on = {
-        f"{level}_spike_age": F.col(f"{level}_spike_age") + F.isnotnull(
-            f"{level}_reset_day"
-        ).cast("int")
+        f"{level}_spike_age": F.expr(f"{level}_spike_age + int({level}_reset_day IS NOT NULL)")
         for level in ("item", "subcategory")
     }
     return (

@@ -64,11 +64,10 @@ class Table:
         Old files are only swapped out once all new ones are written.
         """
         written = Observation()
-        balanced = rows.hint("rebalance", column)
         if values:
-            balanced = balanced.observe(written, F.collect_set(column).alias("values"))
+            rows = rows.observe(written, F.collect_set(column).alias("values"))
         with _OVERWRITE_MODE_LOCK, temporary_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
-            self._insert(balanced, overwrite=True)
+            self._insert(rows, overwrite=True)
         for value in set(values) - set(written.get["values"] if values else ()):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({quoted(column)} = {_text(value)}) "

@@ -53,7 +53,7 @@ def write_delimited_parts(rows: DataFrame, folder: str) -> None:
 
 
 def write_delimited_partitions(rows: DataFrame, by: Sequence[str], folder: str) -> None:
-    """Replace the partitions that ``rows`` has with files of bounded size, each with a header."""
+    """Replace the partitions that ``rows`` has with text files, each with a header."""
     overwrite_partitions(rows, folder, by, "csv", **_DIALECT, header=True)
 
 
@@ -70,8 +70,8 @@ def write_delimited_files(
     """Write one file for each entry of ``names``, which maps values of ``by`` to a file name.
 
     The ``by`` columns are not written. One Spark job writes all files. Where the file system can
-    join files, many tasks write the parts of a large one; elsewhere a single file can only come
-    from a single task. A file takes its name, replacing an earlier one, once it is complete.
+    join files, every task writes its own rows as parts, without a shuffle; elsewhere a file can
+    only come from one task. A file takes its name, replacing an earlier one, once it is complete.
     """
     spark = rows.sparkSession
     files = FileSystem(spark)
@@ -83,7 +83,7 @@ def write_delimited_files(
     )
     numbered = rows.join(F.broadcast(numbers), list(by)).drop(*by)
     can_join = files.can_concatenate(folder)
-    spread = numbered.hint("rebalance", "_file") if can_join else numbered.repartition("_file")
+    spread = numbered if can_join else numbered.repartition("_file")
     heading = _header_line(rows.drop(*by).columns) if header else ""
 
     with TemporaryFolder(spark, folder, "_writing") as drafts:

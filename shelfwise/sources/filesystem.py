@@ -39,11 +39,15 @@ class FileSystem:
 
         Like Spark, this skips names that begin with ``_`` or ``.``, such as commit markers.
         """
-        fs, location = self._locate(folder)
-        if not fs.isDirectory(location):
-            return []
-        names = (status.getPath().getName() for status in fs.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return list(self._entries(folder))
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The same entries, each with its size in bytes."""
+        fs, _ = self._locate(folder)
+        return {
+            name: entry.getLen() if entry.isFile() else fs.getUsed(entry.getPath())
+            for name, entry in self._entries(folder).items()
+        }
 
     def read_text(self, path: str) -> str:
         fs, location = self._locate(path)
@@ -104,9 +108,14 @@ class FileSystem:
         """For rows read from files, their file or folder name ``level`` steps below ``root``."""
         depth = self.full_path(root).rstrip("/").count("/") + 1 + level
         name = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
-        return F.when(
-            name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        ).otherwise(name)
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(name.contains("%"), decoded).otherwise(name)
+
+    def _entries(self, folder: str) -> dict[str, JavaObject]:
+        fs, location = self._locate(folder)
+        listed = fs.listStatus(location) if fs.isDirectory(location) else []
+        entries = {entry.getPath().getName(): entry for entry in listed}
+        return {name: entries[name] for name in sorted(entries) if not name.startswith(("_", "."))}
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location, address = self._path_class(path), urlsplit(path)[:2]

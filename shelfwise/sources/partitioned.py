@@ -28,17 +28,24 @@ def select_rows(rows: DataFrame, selection: Selection) -> DataFrame:
     return rows
 
 
+def balanced(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows for writing: a small partition gets one file, and a large one many tasks.
+
+    Rows that are read from files already laid out by these columns can do without.
+    """
+    return rows.hint("rebalance", *by)
+
+
 def overwrite_partitions(
     rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: object
 ) -> None:
     """Replace the partitions that ``rows`` has, and leave all others.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. Old
-    files are only swapped out once all new ones are written, so a failed write changes nothing.
+    Old files are only swapped out once all new ones are written, so a failed write changes nothing.
     """
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by).format(file_format)
+    writer = rows.write.partitionBy(*by).format(file_format).mode("overwrite")
     with job_settings(rows.sparkSession):
-        writer.mode("overwrite").options(**options, partitionOverwriteMode="dynamic").save(path)
+        writer.options(**options, partitionOverwriteMode="dynamic").save(path)
 
 
 def append_compacted(rows: DataFrame, path: str, by: Sequence[str]) -> int:
@@ -76,11 +83,21 @@ class PartitionedLayout:
         rows = spark.read.schema(self.schema).option("basePath", path).parquet(*folders)
         return select_rows(rows, selection).select(*self.columns)
 
-    def replace(self, rows: DataFrame, path: str, selection: Selection) -> None:
+    def size(self, spark: SparkSession, path: str, selection: Selection) -> int:
+        """The bytes that the selected partitions take up."""
+        files = FileSystem(spark)
+        folders = _folders(files, path, self.partition_by, selection)
+        return sum(sum(files.sizes(folder).values()) for folder in folders)
+
+    def replace(
+        self, rows: DataFrame, path: str, selection: Selection, *, rebalance: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of the selected partitions, even where it has none."""
         spark = rows.sparkSession
         files = FileSystem(spark)
         rows = rows.select(*self.columns)
+        if rebalance:
+            rows = balanced(rows, *self.partition_by)
         before = {
             folder: files.names(folder)
             for folder in _folders(files, path, self.partition_by, selection)
@@ -94,9 +111,9 @@ class PartitionedLayout:
 
     def append(self, rows: DataFrame, path: str) -> None:
         """Add rows to their partitions."""
-        balanced = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+        rows = balanced(rows.select(*self.columns), *self.partition_by)
         with job_settings(rows.sparkSession):
-            balanced.write.partitionBy(*self.partition_by).mode("append").parquet(path)
+            rows.write.partitionBy(*self.partition_by).mode("append").parquet(path)
 
 
 def _folders(

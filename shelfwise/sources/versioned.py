@@ -13,6 +13,7 @@ from shelfwise.operators.combine import union_all
 from shelfwise.session import job_settings
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.literals import literal_table
+from shelfwise.sources.partitioned import balanced
 
 INCOMING = "_incoming"
 
@@ -37,8 +38,10 @@ class VersionedTable:
         self.path = path
         self._files = FileSystem(spark)
 
-    def exists(self) -> bool:
-        return self._latest() is not None
+    def create_if_absent(self, schema: StructType) -> None:
+        """Make the table readable, as an empty one, before its first merge."""
+        if self._latest() is None:
+            self._publish(_Version(0, None, schema.jsonValue(), {}))
 
     def read(self) -> DataFrame:
         version = self._latest()
@@ -59,29 +62,25 @@ class VersionedTable:
         ``slice_of`` is a non-null integer that follows from a row's key and has at most a few
         thousand values. A stream passes its ``batch_id``, so that a replayed batch is skipped.
         """
-        previous = self._latest()
-        if previous and None not in (batch_id, previous.batch_id) and batch_id <= previous.batch_id:
+        previous = self._latest() or _Version(0, None, {}, {})
+        if batch_id is None:
+            batch_id = previous.batch_id
+        elif previous.batch_id is not None and batch_id <= previous.batch_id:
             return
-        rows, folders = changes.withColumn(INCOMING, F.lit(True)), {}
-        if previous:
+
+        rows, folders = changes.withColumn(INCOMING, F.lit(True)), previous.folders
+        if folders:
             touched = {f"slice={row[0]}" for row in changes.select(slice_of).distinct().collect()}
-            stored = self._read(previous, touched & previous.folders.keys())
+            stored = self._read(previous, touched & folders.keys())
             rows = union_all([stored.withColumn(INCOMING, F.lit(False)), rows])
-            folders = {key: name for key, name in previous.folders.items() if key not in touched}
-            batch_id = previous.batch_id if batch_id is None else batch_id
+            folders = {key: name for key, name in folders.items() if key not in touched}
 
-        merged = combine(rows).drop(INCOMING)
-        attempt = uuid.uuid4().hex
+        merged, attempt = combine(rows).drop(INCOMING), uuid.uuid4().hex
         with job_settings(merged.sparkSession):
-            sliced = merged.withColumn("slice", slice_of).hint("rebalance", "slice")
+            sliced = balanced(merged.withColumn("slice", slice_of), "slice")
             sliced.write.partitionBy("slice").parquet(f"{self.path}/data/{attempt}")
-        folders |= dict.fromkeys(self._files.names(f"{self.path}/data/{attempt}"), attempt)
-
-        number = previous.number + 1 if previous else 1
-        version = _Version(number, batch_id, merged.schema.jsonValue(), folders)
-        self._files.publish_text(
-            f"{self.path}/versions/{number:012d}.json", json.dumps(asdict(version))
-        )
+        folders = folders | dict.fromkeys(self._files.names(f"{self.path}/data/{attempt}"), attempt)
+        self._publish(_Version(previous.number + 1, batch_id, merged.schema.jsonValue(), folders))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove."""
@@ -100,6 +99,10 @@ class VersionedTable:
             return None
         return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
 
+    def _publish(self, version: _Version) -> None:
+        path = f"{self.path}/versions/{version.number:012d}.json"
+        self._files.publish_text(path, json.dumps(asdict(version)))
+
     def _read(self, version: _Version, slices: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         folders = [f"{self.path}/data/{version.folders[key]}/{key}" for key in slices]

@@ -118,6 +118,7 @@ def _upsert_totals(
     totals: DataFrame, keys: Sequence[str], slice_of: Column, table: VersionedTable, checkpoint: str
 ) -> DataStreamWriter:
     """Store a streaming aggregate whose groups are few enough for Spark's own state store."""
+    table.create_if_absent(totals.schema)
 
     def newest(rows: DataFrame) -> DataFrame:
         return keep_first(rows, keys, [~F.col(INCOMING)])

@@ -71,9 +71,8 @@ def keep_budgets_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         labelled, days = _label(batch, tables, rules)
         earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id)})
-        new = Geography.of(tables).in_clusters(rated(labelled)).join(
-            earlier, list(FACT_KEY), "anti"
-        )
+        countable = Geography.of(tables).in_clusters(rated(labelled))
+        new = countable.join(earlier, list(FACT_KEY), "anti")
         this_batch = {"day_key": days, "batch": [batch_id]}
         _COUNTED.replace(new.withColumn("batch", F.lit(batch_id)), ledger, this_batch)
         counts = _COUNTED.read(spark, ledger, this_batch).selectExpr(

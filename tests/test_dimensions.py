@@ -150,9 +150,8 @@ def test_only_batches_with_unknown_keys_are_repaired(spark, database):
 
 def test_export_fills_missing_keys_after_dropping_repeats(spark, tmp_path):
     rows = [(1, 5, None), (1, 6, None), (1, 7, 30000), (0, 7, 30001)]
-    dimension, path = literal_table(
-        spark, rows, "line long, file_id long, key long"
-    ), tmp_path / "po"
+    dimension = literal_table(spark, rows, "line long, file_id long, key long")
+    path = tmp_path / "po"
     export_dimension(dimension, str(path))
     assert sorted(path.read_text().splitlines()) == ["0|30001", "1|30000", "1|30000"]
     export_dimension(dimension, str(path), limit=1)

@@ -76,12 +76,8 @@ def test_rank_by_fraction_shares_ranks_and_leaves_gaps(spark):
     rows = [(n % 2, n, draw.choice([0.0, 1.0, 0.5, draw.random() / 500])) for n in range(300)]
     frame = literal_table(spark, rows, "g int, n int, rate double")
     assert rows_of(ranking.rank_by_fraction(frame, ["g"], "rate", "rank")) == in_order(
-        (
-            g,
-            n,
-            rate,
-            1 + sum(h == g and other > rate for h, _, other in rows),
-        ) for g, n, rate in rows
+        (g, n, rate, 1 + sum(h == g and other > rate for h, _, other in rows))
+        for g, n, rate in rows
     )
 
 

@@ -14,7 +14,7 @@ from shelfwise.ingest import queries as ingest
 from shelfwise.inventory import queries as inventory
 from shelfwise.operators.dedup import keep_first
 from shelfwise.operators.ranking import fill_quotas, rank_by_fraction, top_rows
-from shelfwise.sources.partitioned import overwrite_partitions
+from shelfwise.sources.partitioned import balanced, overwrite_partitions
 from shelfwise.sources.tables import Tables
 from tests.support import data_files, data_folder, final_plan, tables_of
 
@@ -47,11 +47,8 @@ def test_a_hot_item_is_labelled_by_many_tasks(spark, skewed, as_if_large):
         gap_thresholds=[(item, 1, 70, 8.0) for item in items],
         item_dim=[(item, 1, 1, None) for item in items],
     )
-    labelled = label_snapshot(
-        tables.replacing(last_sold=last_sold), [
-            LookupDays.weekly(70)
-        ], STANDARD_RULES, Hierarchy.CURRENT
-    )
+    tables = tables.replacing(last_sold=last_sold)
+    labelled = label_snapshot(tables, [LookupDays.weekly(70)], STANDARD_RULES, Hierarchy.CURRENT)
     assert largest_task_share(labelled) < 0.2
 
 
@@ -69,7 +66,7 @@ def test_one_group_with_a_large_tie_is_ranked_by_many_tasks(skewed, as_if_large)
 
 
 def test_a_hot_partition_is_written_by_many_tasks(skewed, as_if_large, tmp_path):
-    overwrite_partitions(skewed.where("key < 4"), str(tmp_path), ["key"])
+    overwrite_partitions(balanced(skewed.where("key < 4"), "key"), str(tmp_path), ["key"])
     assert len(data_files(tmp_path / "key=1")) > 4
     assert len(data_files(tmp_path / "key=3")) == 1
 

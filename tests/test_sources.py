@@ -165,9 +165,8 @@ class TestVersionedTable:
         self.add(table, [(1, 1), (21, -1), (31, 1)])
         assert rows_of(table.read()) == [(1, 2), (2, 1), (11, 1), (31, 1)]
         assert [Path(f).parent.name for f in before & set(table.read().inputFiles())] == ["slice=1"]
-        assert [
-            Path(folder).name for folder in table.superseded_folders()
-        ] == ["slice=0", "slice=2"]
+        superseded = [Path(folder).name for folder in table.superseded_folders()]
+        assert superseded == ["slice=0", "slice=2"]
 
     def test_a_replayed_batch_is_skipped(self, table):
         for batch_id in (0, 0, 1, None, 1):

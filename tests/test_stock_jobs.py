@@ -51,6 +51,14 @@ def test_a_restatement_removes_rows_even_if_none_are_left(spark, tables, tmp_pat
     assert rows_of(counts) == [(70, 1, 12), (70, 2, 12), (71, 2, 12)]
 
 
+def test_a_two_year_backfill_equals_loading_its_days_one_by_one(spark, tables, tmp_path):
+    at_once, one_by_one = str(tmp_path / "at once"), str(tmp_path / "one by one")
+    jobs.load_history(tables, day_range(1, 730), STANDARD_RULES, None, at_once)
+    for day in (70, 71):
+        jobs.load_history(tables, [day], STANDARD_RULES, None, one_by_one)
+    assert rows_of(jobs.FACT.read(spark, at_once)) == rows_of(jobs.FACT.read(spark, one_by_one))
+
+
 def test_a_job_fails_if_its_predecessor_never_ran(tables, tmp_path):
     with pytest.raises(FileNotFoundError, match="fact"):
         jobs.load_rates(tables, [71], None, jobs.Folders.under(str(tmp_path)))
@@ -80,6 +88,13 @@ def test_a_run_that_failed_midway_is_finished_by_a_restart(spark, tables, tmp_pa
     )
 
 
+def test_a_large_day_is_staged_without_merging_its_files(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "LARGE_DAY_BYTES", 100)
+    jobs.run_day(tables, DAY, STANDARD_RULES, None, str(tmp_path), run_id="night")
+    assert partitions(tmp_path / "adjusted_fact") == ["day_key=71"] * 2
+    assert jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact")).count() == 24
+
+
 def test_a_day_without_rows_runs_through(spark, tables, tmp_path):
     jobs.run_day(tables, LookupDays.weekly(99), STANDARD_RULES, None, str(tmp_path), run_id="night")
     assert jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact")).isEmpty()
