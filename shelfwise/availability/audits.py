@@ -48,6 +48,7 @@ def parameter_sweep(
     cases = labelled.groupBy(
         "retailer_key", "sales_gap", "threshold", "item_spike_age", "subcategory_spike_age"
     ).count()
+    # The rules only do arithmetic with their parameters, so these can differ from row to row.
     setting = replace(
         rules, min_gap=F.col("min_gap"), threshold_factor=F.col("factor_percent") / 100
     )

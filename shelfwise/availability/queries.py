@@ -6,7 +6,6 @@ returns the result. Those about a single day report on 2024-03-12.
 
 from dataclasses import replace
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -223,7 +222,4 @@ class _AdjustedHistory:
         self.budgets = adjustment.adjustment_budgets(rates)
         self.quotas = self.scratch.keep(adjustment.allocate_quotas(rates, self.budgets))
         self.adjustments = adjustment.select_adjustments(self.fact, self.geography, self.quotas)
-
-    @cached_property
-    def adjusted(self) -> DataFrame:
-        return adjustment.apply_adjustments(self.fact, self.adjustments)
+        self.adjusted = adjustment.apply_adjustments(self.fact, self.adjustments)

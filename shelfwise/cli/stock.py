@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 
 from shelfwise.availability import jobs
 from shelfwise.availability.parameters import LookupDays, Retailers
+from shelfwise.availability.stored import REPORTS, StoredReports
 from shelfwise.cli.options import (
     DAYS,
     INPUT,
-    OUTPUT,
     RULES,
     Area,
     days,
@@ -19,6 +19,8 @@ from shelfwise.cli.options import (
     required,
     rules,
 )
+from shelfwise.session import job_settings
+from shelfwise.sources.scratch import Scratch
 
 stock = Area("stock", "Detect out-of-stock items and adjust the labels.")
 
@@ -27,6 +29,7 @@ def retailer_list(text: str) -> Retailers:
     return None if text == "all" else [int(key) for key in text.split(",")]
 
 
+OUTPUT = required("--output", "folder that holds the five tables")
 RETAILERS = required("--retailers", "comma-separated retailer keys, or all", type=retailer_list)
 LOOKUP_DAYS = (
     required("--day", "day key to label", type=int),
@@ -98,6 +101,22 @@ def daily_run(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@stock.command(
+    INPUT,
+    OUTPUT,
+    *DAYS,
+    RETAILERS,
+    required("--name", "the report", choices=list(REPORTS)),
+    required("--save-to", "new folder for the report, as Parquet"),
+)
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Save a report on some days of the stored tables."""
+    with Scratch(spark) as scratch, job_settings(spark):
+        tables = input_tables(spark, args)
+        stored = StoredReports(tables, _folders(args), days(args), args.retailers, scratch)
+        REPORTS[args.name](stored).write.parquet(args.save_to)
+
+
 def _lookup_days(args: Namespace) -> LookupDays:
     return LookupDays(**{field.name: getattr(args, field.name) for field in fields(LookupDays)})
 

@@ -4,7 +4,7 @@ Snapshots cover the two weeks up to 2024-03-12, and weekly versions the Saturday
 """
 
 from datetime import date
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,6 @@ PRIOR_PERIOD = (day_key(date(2024, 2, 20)), day_key(date(2024, 3, 1)))
 # The inventory comes from a single chain and names no retailer, so its signals carry this key.
 CHAIN_RETAILER_KEY = 1
 
-STORE_UNITS_QUERY = f"file:{Path(__file__).resolve().with_name('store_units.sql')}"
 STORE_UNITS = """
     process_date date, store_num bigint, row_count bigint, current_units bigint, prior_units bigint
 """
@@ -58,7 +57,8 @@ def templated_store_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the stored store-units query for two periods, and read its extract back."""
     output = Scratch(spark).path("extract")
     tables = {"inventory_facts": _inventory(spark, sf_dir)}
-    append_extract(spark, STORE_UNITS_QUERY, CURRENT_PERIOD + PRIOR_PERIOD, output, tables=tables)
+    with resources.as_file(resources.files(__package__) / "store_units.sql") as query:
+        append_extract(spark, f"file:{query}", CURRENT_PERIOD + PRIOR_PERIOD, output, tables=tables)
     extract = spark.read.schema(STORE_UNITS).parquet(output)
     return extract.select("process_date", *extract.drop("process_date").columns)
 

@@ -20,7 +20,7 @@ def predict_risk(
     """Learn from the days up to ``last_training_day``; give each later example its ``risk``.
 
     An example is an in-stock row of ``label_snapshot`` that is rated on the next day too, and
-    ``went_out`` says how. Features are coarse, so the training rows collapse into a few thousand
+    ``went_out`` says how. Features are coarse, so the training rows collapse into a few hundred
     weighted cases, and the optimizer's passes do not grow with the fact.
     """
     features = _features(rules)
@@ -33,7 +33,7 @@ def predict_risk(
         examples.where(is_training).groupBy(label, *features).count()
     )
     learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
-    score = fit_score(learner, cases, list(features)) if count else LinearScore(0.0, {})
+    score = fit_score(learner, cases.coalesce(1), list(features)) if count else LinearScore(0.0, {})
     risk = 1 / (1 + F.exp(-score.column()))
     return examples.where(~is_training).select(*FACT_KEY, "went_out", risk.alias("risk"))
 

@@ -7,15 +7,14 @@ quotes are doubled. Nothing is trimmed. Null and empty text are both written as
 import csv
 import io
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.plans.concurrent import in_parallel
 from shelfwise.session import job_settings
 from shelfwise.sources.filesystem import FileSystem, TemporaryFolder, literal_path
-from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import overwrite_partitions
 
 SEPARATOR = "|"
@@ -60,8 +59,7 @@ def write_delimited_partitions(rows: DataFrame, by: Sequence[str], folder: str)
 def write_delimited_file(rows: DataFrame, path: str, *, header: bool = False) -> None:
     """Write all rows as the one file ``path``, replacing an earlier one."""
     folder, _, name = path.rpartition("/")
-    named = rows.withColumn("_name", F.lit(name))
-    write_delimited_files(named, ["_name"], {(name,): name}, folder or ".", header=header)
+    write_delimited_files(rows, [], {(): name}, folder or ".", header=header)
 
 
 def write_delimited_files(
@@ -75,24 +73,19 @@ def write_delimited_files(
     """
     spark = rows.sparkSession
     files = FileSystem(spark)
-    file_names = list(names.values())
-    numbers = literal_table(
-        spark,
-        ((*values, number) for number, values in enumerate(names)),
-        rows.select(*by, F.lit(0).alias("_file")).schema,
-    )
-    numbered = rows.join(F.broadcast(numbers), list(by)).drop(*by)
     can_join = files.can_concatenate(folder)
-    spread = numbered if can_join else numbered.repartition("_file")
     heading = _header_line(rows.drop(*by).columns) if header else ""
+    if not can_join:
+        rows = rows.repartition(*by) if by else rows.repartition(1)
 
     with TemporaryFolder(spark, folder, "_writing") as drafts:
-        writer = spread.write.options(**_DIALECT, header=header and not can_join)
+        writer = rows.write.options(**_DIALECT, header=header and not can_join)
         with job_settings(spark):
-            writer.partitionBy("_file").csv(f"{drafts.root}/parts")
+            writer.partitionBy(*by).csv(f"{drafts.root}/parts")
+        homes = _partition_folders(files, f"{drafts.root}/parts", depth=len(by))
 
-        def publish(number: int) -> None:
-            home = f"{drafts.root}/parts/_file={number}"
+        def publish(values: tuple) -> None:
+            home = homes.get(tuple(map(str, values)), f"{drafts.root}/empty/{names[values]}")
             parts = [f"{home}/{name}" for name in files.names(home)]
             if not parts or (heading and can_join):
                 parts.insert(0, f"{home}/heading")
@@ -100,9 +93,21 @@ def write_delimited_files(
             if len(parts) > 1:
                 files.concatenate(parts, f"{home}/whole")
                 parts = [f"{home}/whole"]
-            files.move(parts[0], f"{folder}/{file_names[number]}", replace=True)
+            files.move(parts[0], f"{folder}/{names[values]}", replace=True)
 
-        in_parallel(spark, publish, range(len(names)))
+        in_parallel(spark, publish, names)
+
+
+def _partition_folders(files: FileSystem, root: str, depth: int) -> dict[tuple, str]:
+    """The folders of a partitioned write, by their values as text."""
+    folders: dict[tuple, str] = {(): root}
+    for _ in range(depth):
+        folders = {
+            (*values, unquote(name.partition("=")[2])): f"{parent}/{name}"
+            for values, parent in folders.items()
+            for name in files.names(parent)
+        }
+    return folders
 
 
 def _header_line(columns: Sequence[str]) -> str:

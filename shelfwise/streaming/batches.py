@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfwise.sources.versioned import VersionedTable
+
 
 def arriving_files(
     spark: SparkSession, inbox: str, schema: str, max_bytes_per_batch: int | None = None
@@ -28,6 +30,25 @@ def on_each_batch(
     return writer.foreachBatch(apply)
 
 
+def merge_each_batch(
+    stream: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    slice_of: Column,
+    table: VersionedTable,
+    checkpoint: str,
+) -> DataStreamWriter:
+    """Merge every batch into a table exactly once; see ``VersionedTable.merge``.
+
+    The table remembers the id of its last batch, so it belongs to this one checkpoint.
+    """
+    table.create_if_absent(combine(stream).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, combine, slice_of, batch_id)
+
+    return on_each_batch(stream, apply, checkpoint)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last time, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

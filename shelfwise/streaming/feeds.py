@@ -1,8 +1,6 @@
 """Ingesting dated files, and watching fill rates and orphan keys, as deliveries arrive."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,11 +11,9 @@ from shelfwise.functions.days import week_end
 from shelfwise.functions.numbers import safe_ratio
 from shelfwise.functions.text import key_number
 from shelfwise.operators.combine import union_all
-from shelfwise.operators.dedup import keep_first
 from shelfwise.sources.schemas import DATED_FEED
-from shelfwise.sources.scratch import Scratch
-from shelfwise.sources.versioned import INCOMING, VersionedTable
-from shelfwise.streaming.batches import on_each_batch
+from shelfwise.sources.versioned import VersionedTable
+from shelfwise.streaming.batches import merge_each_batch, on_each_batch
 
 
 def ingest_postings(postings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
@@ -34,18 +30,18 @@ def keep_load_log_current(
     The log follows what that stream has committed, so it never lists a row that the table lacks.
     """
     file = ["feed_type", "region_name", "calendar_dt", "file_name"]
-    files = (
-        spark.readStream.schema(DATED_FEED)
-        .parquet(ingested)
-        .groupBy(*file)
-        .agg(
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*file).agg(
             F.max("posted_dt").alias("posted_dt"),
             F.date_diff(F.max("posted_dt"), "calendar_dt").alias("delay_days"),
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
         )
-    )
+
+    rows = spark.readStream.schema(DATED_FEED).parquet(ingested)
+    counted = rows.select(*file, "posted_dt", F.lit(1).alias("row_count"))
     week = F.unix_date(week_end(F.col("calendar_dt")))
-    return _upsert_totals(files, file, week, load_log, checkpoint)
+    return merge_each_batch(counted, per_file, week, load_log, checkpoint)
 
 
 def keep_fill_rates_current(
@@ -56,19 +52,27 @@ def keep_fill_rates_current(
     Rows with a missing or negative quantity do not count.
     """
     store_week = ["feed_type", "store_nbr", "week_end"]
-    wanted, available = F.sum("wanted_qty"), F.sum("available_qty")
-    totals = (
-        postings.where((F.col("wanted_qty") >= 0) & (F.col("available_qty") >= 0))
-        .withColumn("week_end", week_end(F.col("calendar_dt")))
-        .groupBy(*store_week)
-        .agg(
-            F.count("*").alias("row_count"),
+    wanted, available = F.sum("wanted_total"), F.sum("available_total")
+
+    def per_store_week(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*store_week).agg(
+            F.sum("row_count").alias("row_count"),
             wanted.alias("wanted_total"),
             available.alias("available_total"),
             safe_ratio(available, wanted).alias("fill_rate"),
         )
+
+    counted = postings.where((F.col("wanted_qty") >= 0) & (F.col("available_qty") >= 0)).select(
+        "feed_type",
+        "store_nbr",
+        week_end(F.col("calendar_dt")).alias("week_end"),
+        F.lit(1).alias("row_count"),
+        F.col("wanted_qty").alias("wanted_total"),
+        F.col("available_qty").alias("available_total"),
+    )
+    return merge_each_batch(
+        counted, per_store_week, F.unix_date("week_end"), fill_rates, checkpoint
     )
-    return _upsert_totals(totals, store_week, F.unix_date("week_end"), fill_rates, checkpoint)
 
 
 def watch_orphans(
@@ -112,20 +116,3 @@ def open_orphans(watchlist: VersionedTable) -> DataFrame:
     return watchlist.read().where(F.isnotnull("feed")).select(
         *FEED_COLUMN, "key_number", "row_count"
     )
-
-
-def _upsert_totals(
-    totals: DataFrame, keys: Sequence[str], slice_of: Column, table: VersionedTable, checkpoint: str
-) -> DataStreamWriter:
-    """Store a streaming aggregate whose groups are few enough for Spark's own state store."""
-    table.create_if_absent(totals.schema)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, keys, [~F.col(INCOMING)])
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        # Reading the batch is what updates Spark's state, so it is read exactly once, and whole.
-        with Scratch(table.spark) as scratch:
-            table.merge(scratch.keep(changed), newest, slice_of, batch_id)
-
-    return on_each_batch(totals, apply, checkpoint)

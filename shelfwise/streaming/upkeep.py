@@ -10,7 +10,7 @@ from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.inventory.dedup import INVENTORY_KEY, week_slice
 from shelfwise.operators.dedup import keep_first
 from shelfwise.sources.versioned import VersionedTable
-from shelfwise.streaming.batches import on_each_batch
+from shelfwise.streaming.batches import merge_each_batch, on_each_batch
 
 
 def keep_inventory_deduplicated(
@@ -21,10 +21,8 @@ def keep_inventory_deduplicated(
     def earliest(rows: DataFrame) -> DataFrame:
         return keep_first(rows, INVENTORY_KEY, ["file_id"], row_count=F.sum("row_count"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("row_count", F.lit(1)), earliest, week_slice(), batch_id)
-
-    return on_each_batch(inventory, apply, checkpoint)
+    counted = inventory.withColumn("row_count", F.lit(1))
+    return merge_each_batch(counted, earliest, week_slice(), table, checkpoint)
 
 
 def key_arriving_values(

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, settings
 from shelfwise.session import build_session, temporary_settings
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.scratch import Scratch
-from tests.support import data_folder
+from tests.support import data_folder, sample_names
 
 # Every example starts Spark jobs, so there are few of them, each with many rows.
 settings.register_profile(
@@ -40,9 +40,8 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(params=["sf0.001", "odd"])
+@pytest.fixture(params=sample_names())
 def sample(request):
-    """A folder of sample tables: a plain one, and one with nulls and repeats throughout."""
     return data_folder(request.param)
 
 

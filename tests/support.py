@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,11 +15,15 @@ from shelfwise.sources.tables import SCHEMAS, Tables
 
 
 def data_folder(name: str) -> str:
-    """A folder of sample tables. The one with odd rows is optional."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.is_dir():
-        pytest.skip("there is no folder of tables with odd rows")
-    return str(folder)
+    """A folder of sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def sample_names() -> list[str]:
+    """The samples to run whole queries on: those asked for, or the one with the most odd rows."""
+    if "TEST_SAMPLES" in os.environ:
+        return os.environ["TEST_SAMPLES"].split(",")
+    return ["odd" if Path(data_folder("odd")).is_dir() else "sf0.001"]
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

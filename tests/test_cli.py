@@ -82,6 +82,8 @@ def test_the_five_jobs_one_by_one_equal_the_daily_run(spark, tables, tmp_path):
     )
     assert rows_of(by_steps) == rows_of(by_run)
     assert rows_of(by_run.where("status <> original_status"), "venue_key") == [(6,)]
+    run(f"stock report {source} {steps} {days} --name episodes --save-to {tmp_path}/episodes")
+    assert count(spark, tmp_path / "episodes") == 2
 
 
 def test_inventory_commands(spark, tables, tmp_path):

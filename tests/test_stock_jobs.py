@@ -6,6 +6,7 @@ import pytest
 
 from shelfwise.availability import jobs
 from shelfwise.availability.parameters import STANDARD_RULES, LookupDays, day_range
+from shelfwise.availability.stored import REPORTS, StoredReports
 from tests.support import data_files, rows_of, tables_of
 
 DAY = LookupDays.weekly(71)
@@ -95,6 +96,26 @@ def test_a_large_day_is_staged_without_merging_its_files(spark, tables, tmp_path
     assert jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact")).count() == 24
 
 
+def test_reports_read_only_their_days_and_retailers_of_the_stored_tables(tables, scratch, tmp_path):
+    output = str(tmp_path)
+    for day in (70, 71):
+        jobs.run_day(tables, LookupDays.weekly(day), STANDARD_RULES, None, output, run_id="night")
+    stored = StoredReports(tables, jobs.Folders.under(output), [71], [2], scratch)
+    assert {name: report(stored).count() for name, report in REPORTS.items()} == {
+        "rollup": 4,
+        "scorecard": 12,
+        "worst-items": 1,
+        "episodes": 2,
+        "daily-changes": 0,
+        "reach": 1,
+        "lost-sales": 1,
+        "audit-sample": 12,
+        "budget-audit": 1,
+        "exact-quotas": 1,
+    }
+    assert rows_of(stored.budget_audit()) == [(1, 2, 71, 1, 1, 1, 0, "met")]
+
+
 def test_a_day_without_rows_runs_through(spark, tables, tmp_path):
     jobs.run_day(tables, LookupDays.weekly(99), STANDARD_RULES, None, str(tmp_path), run_id="night")
     assert jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact")).isEmpty()

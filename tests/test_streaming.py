@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.availability.jobs import FACT
 from shelfwise.availability.parameters import STANDARD_RULES
@@ -10,7 +11,7 @@ from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.feeds.layouts import LayoutColumn
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.sources.versioned import VersionedTable
-from shelfwise.streaming import batches, feeds, stock, upkeep
+from shelfwise.streaming import feeds, stock, upkeep
 from shelfwise.streaming.batches import arriving_files, drain
 from tests.support import data_files, rows_of, table, tables_of
 
@@ -23,19 +24,18 @@ def result(spark, tmp_path):
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Deliver rows and run a stream that dies once after its work, before Spark records it."""
-    applied = set()
+    applied, foreach_batch = set(), DataStreamWriter.foreachBatch
 
-    def dying_once(stream, apply, checkpoint):
+    def dying_once(writer, apply):
         def apply_and_die(batch, batch_id):
             apply(batch, batch_id)
             if batch_id not in applied:
                 applied.add(batch_id)
                 raise RuntimeError("stopped")
 
-        return batches.on_each_batch(stream, apply_and_die, checkpoint)
+        return foreach_batch(writer, apply_and_die)
 
-    for module in (feeds, stock, upkeep):
-        monkeypatch.setattr(module, "on_each_batch", dying_once)
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", dying_once)
 
     def run(name, columns, rows, start):
         inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
