@@ -4,7 +4,7 @@ Sales gaps overstate empty shelves, so each item's in-stock count is lifted by a
 is a budget per item, retailer and day. It is shared among geographic clusters as quotas, and each
 cluster spends its quota on the stores that came closest to being in stock.
 
-Budgets and quotas use integers and decimals: in doubles, 1.1 * 55 rounds to 61 instead of 60.
+Budgets and quotas use integers and decimals: in doubles, 1.1 * 55 would give 61 instead of 60.
 """
 
 from decimal import Decimal

@@ -15,7 +15,6 @@ from shelfwise.dimensions.batches import Batches
 from shelfwise.dimensions.order_dimension import OrderDimension, export_dimension
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.delimited import read_delimited
-from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.schemas import INVENTORY_FACTS, PO_ATTRIBUTES
 from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
@@ -34,7 +33,7 @@ def dimension_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     configuration = resources.files(__package__) / "inventory_dimensions.toml"
     dimensions = loader.parse_dimensions(configuration.read_text())
     database = Database.fresh(spark)
-    location = FileSystem(spark).full_path(f"{sf_dir}/inventory_facts.parquet")
+    location = f"{sf_dir}/inventory_facts.parquet"
     source = database.table("inventory_facts").create_if_absent(INVENTORY_FACTS, location=location)
     latest = Batches.latest(source.read())
     for run_no, batches in [(1, latest.earlier()), (2, latest), (2, latest)]:

@@ -31,6 +31,8 @@ def read_lines(spark: SparkSession, root: str, feeds: Iterable[str]) -> DataFram
     A file may be compressed, or be a folder of parts.
     """
     files = FileSystem(spark)
+    if not files.exists(root):
+        raise FileNotFoundError(f"there is no folder of feeds at {root}")
     reader = spark.read.option("recursiveFileLookup", True)
     lines = [
         reader.text(literal_path(f"{root}/{feed}")).select(

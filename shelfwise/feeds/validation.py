@@ -121,6 +121,6 @@ def _judge(lines: DataFrame, layouts: Layouts, scratch: Scratch) -> DataFrame:
 
 
 def _save_report(report: DataFrame, output: str) -> DataFrame:
-    """Replace the section, a partition, of each feed in the report."""
+    """Replace the section, a partition, of each feed in the report; return all saved sections."""
     overwrite_partitions(report, output, ["feed"])
     return report.sparkSession.read.schema(report.schema).parquet(output).select(*report.columns)

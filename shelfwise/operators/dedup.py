@@ -13,7 +13,7 @@ from shelfwise.functions.names import quoted
 
 
 def descending(number: Column | str) -> Column:
-    """An integer that sorts the other way round; unlike negating it, this cannot overflow."""
+    """An integer that sorts in reverse; unlike negating it, this cannot overflow."""
     return F.bitwise_not(number)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fact rows shuffle at about ten bytes each, so the default of 256 MB is 25 million of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A small table with many partitions is slow to write per file, not per byte.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Fact files hold many rows per byte, so even a small one is worth several tasks.

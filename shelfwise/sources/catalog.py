@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions.names import quoted
 from shelfwise.session import job_settings, temporary_settings
+from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.scratch import Scratch
 
 # For catalog tables this is a setting of the session, so threads have to take turns with it.
@@ -46,7 +47,7 @@ class Table:
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {file_format}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        self.spark.sql(" ".join([*clauses, _location_clause(location)]))
+        self.spark.sql(" ".join([*clauses, _location_clause(self.spark, location)]))
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -108,7 +109,8 @@ class Database:
 
     @classmethod
     def create_if_absent(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {_location_clause(location)}")
+        place = _location_clause(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
         return cls(spark, name)
 
     @classmethod
@@ -120,8 +122,9 @@ class Database:
         return Table(self.spark, f"{quoted(self.name)}.{quoted(name)}")
 
 
-def _location_clause(location: str | None) -> str:
-    return "" if location is None else f"LOCATION {_text(location)}"
+def _location_clause(spark: SparkSession, location: str | None) -> str:
+    # The catalog would take a relative path to lie within its warehouse folder.
+    return "" if location is None else f"LOCATION {_text(FileSystem(spark).full_path(location))}"
 
 
 def _text(value: object) -> str:

@@ -150,6 +150,13 @@ def test_publishing_accounts_for_every_line_and_can_be_rerun(database, root):
     ]
 
 
+def test_a_mistyped_folder_does_not_empty_the_published_tables(database, root):
+    validation.publish_feeds(database, root, LAYOUTS)
+    with pytest.raises(FileNotFoundError):
+        validation.publish_feeds(database, f"{root}x", LAYOUTS)
+    assert database.table("sales_published").read().count() == 4
+
+
 def test_spellings_of_one_number_collide_in_a_master(spark, root):
     records = to_records(read_lines(spark, root, LAYOUTS), LAYOUTS)
     assert rows_of(KeyChecks(LAYOUTS).master_collisions(records)) == [
