@@ -82,7 +82,7 @@ def hierarchy_differences(
         Thresholds(tables.replacing(item_dim=moved), schedule, hierarchy)
         for hierarchy in (Hierarchy.HISTORY, Hierarchy.CURRENT)
     )
-    gaps = sales_gaps(tables["last_sold"].join(moved, "item_key", "semi"), rules.history_limit)
+    gaps = sales_gaps(tables["last_sold"], rules.history_limit).join(moved, "item_key", "semi")
     before = classify_stock(gaps, history, rules).selectExpr(
         *FACT_KEY, "sales_gap", f"subcategory_key AS {history_key}", "status AS history_status"
     )

@@ -30,6 +30,7 @@ STREAM = (
     required("--inbox", "folder in which the files arrive"),
     required("--checkpoint", "shared folder from which the stream resumes"),
     optional("--every", "keep running, e.g. '5 minutes'; otherwise stop when the inbox is done"),
+    optional("--batch-bytes", "work off a backlog in batches of about this size", type=int),
 )
 
 
@@ -100,7 +101,7 @@ def orphans(spark: SparkSession, args: Namespace) -> None:
 
 
 def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return arriving_files(spark, args.inbox, SCHEMAS[table])
+    return arriving_files(spark, args.inbox, SCHEMAS[table], args.batch_bytes)
 
 
 def _run(writer: DataStreamWriter, args: Namespace) -> None:

@@ -16,9 +16,25 @@ from shelfwise.sources.partitioned import balanced
 KeySources = Mapping[str, tuple[str, DataFrame]]
 
 
+def with_keys(rows: DataFrame, sources: KeySources) -> DataFrame:
+    """Set each key column; a null or unknown value gets 30000.
+
+    Members come straight from their tables, so Spark knows their size. It broadcasts the small
+    dimensions, and for the others adaptive execution splits hot values and nulls over many tasks.
+    """
+    for column, (key_column, members) in sources.items():
+        lookup = members.select(F.col("member_value").alias(column), "member_key")
+        rows = (
+            rows.join(lookup, column, "left")
+            .withColumn(key_column, F.coalesce("member_key", F.lit(UNKNOWN_KEY)))
+            .drop("member_key")
+        )
+    return rows
+
+
 def store_keyed_fact(table: Table, rows: DataFrame, sources: KeySources) -> None:
-    """Store whole batches of fact rows with their keys; a null or unknown value gets 30000."""
-    keyed = _with_keys(rows, sources).withColumn("repaired", F.lit(False))
+    """Store whole batches of fact rows with their keys, replacing earlier copies of them."""
+    keyed = with_keys(rows, sources).withColumn("repaired", F.lit(False))
     table.create_if_absent(keyed.schema, partition_by=["file_id"])
     table.replace_partitions(balanced(keyed, "file_id"), "file_id")
 
@@ -38,19 +54,8 @@ def repair_keyed_fact(table: Table, sources: KeySources) -> list[int]:
     if batch_ids:
         stored = table.read().where(F.col("file_id").isin(batch_ids))
         # Known keys never change, so looking all of them up again alters only the unknown ones.
-        rekeyed = _with_keys(stored.withColumn("old_keys", F.array(*key_columns)), sources)
+        rekeyed = with_keys(stored.withColumn("old_keys", F.array(*key_columns)), sources)
         repaired = F.col("repaired") | (F.col("old_keys") != F.array(*key_columns))
         rows = balanced(rekeyed.withColumn("repaired", repaired), "file_id")
         table.replace_partitions(rows, "file_id")
     return batch_ids
-
-
-def _with_keys(rows: DataFrame, sources: KeySources) -> DataFrame:
-    for column, (key_column, members) in sources.items():
-        lookup = members.select(F.col("member_value").alias(column), "member_key")
-        rows = (
-            rows.join(lookup, column, "left")
-            .withColumn(key_column, F.coalesce("member_key", F.lit(UNKNOWN_KEY)))
-            .drop("member_key")
-        )
-    return rows

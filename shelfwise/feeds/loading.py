@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, NumericType
 from shelfwise.feeds.layouts import LayoutColumn, Layouts, layouts_of
 from shelfwise.feeds.profile import inferred_layouts
 from shelfwise.feeds.records import (
-    LINES,
     RECORDS,
+    SOURCE_FILE,
     read_lines,
     records_to_rows,
     rejection_reason,
@@ -21,8 +21,10 @@ from shelfwise.functions.names import quoted
 from shelfwise.functions.text import parse_as
 from shelfwise.operators.combine import union_all
 from shelfwise.plans.concurrent import in_parallel
-from shelfwise.sources.catalog import Database
+from shelfwise.sources.catalog import Database, Table
 from shelfwise.sources.literals import literal_table
+from shelfwise.sources.partitioned import balanced
+from shelfwise.sources.scratch import Scratch
 
 REJECTED_LINES = "rejected_lines"
 CONVERSION_COUNTS = """
@@ -33,22 +35,23 @@ _COUNTED = ("converted", "failed", "total")
 
 
 def load_raw_feeds(database: Database, root: str, layouts: Layouts, feeds: Iterable[str]) -> None:
-    """Append all files in ``<root>/<feed>`` to the table ``<feed>_raw``, every value as text.
+    """Append the files in ``<root>/<feed>`` to the table ``<feed>_raw``, every value as text.
 
     A table is created from its layout if it is absent, even for a feed without files. Empty lines
-    and lines with stray quotes go to ``rejected_lines``, with their feed, file and reason.
+    and lines with stray quotes go to ``rejected_lines``, with their feed, file and reason. A file
+    is known by its name and loaded once, so a rerun adds only the files that are new.
     """
     spark, layouts = database.spark, layouts_of(layouts, feeds)
 
     def load(feed: str) -> None:
         records = to_records(read_lines(spark, root, [feed]), layouts_of(layouts, [feed]))
         rows = records_to_rows(records, layouts[feed])
-        database.table(f"{feed}_raw").create_if_absent(rows.schema).append(rows)
+        _append_new_files(database.table(f"{feed}_raw"), rows, [SOURCE_FILE])
 
     in_parallel(spark, load, layouts)
     judged = read_lines(spark, root, layouts).withColumn("reason", rejection_reason(layouts))
-    rejected = database.table(REJECTED_LINES).create_if_absent(f"{LINES}, reason string")
-    rejected.append(judged.where(F.isnotnull("reason")).hint("rebalance"))
+    rejected = balanced(judged.where(F.isnotnull("reason")), "feed")
+    _append_new_files(database.table(REJECTED_LINES), rejected, ["feed", "file_name"])
 
 
 def read_raw_records(database: Database, layouts: Layouts) -> DataFrame:
@@ -99,6 +102,16 @@ def load_inferred_feeds(
     return load_typed_feeds(database, root, inferred_layouts(records, layouts), layouts)
 
 
+def _append_new_files(table: Table, rows: DataFrame, file_columns: list[str]) -> None:
+    if not table.exists():
+        table.create_if_absent(rows.schema).append(rows)
+        return
+    with Scratch(table.spark) as scratch:
+        # Once stored, the list of files is seen to be small, and no row is shuffled to meet it.
+        loaded = scratch.keep(table.read().select(*file_columns).distinct())
+        table.append(rows.join(loaded, file_columns, "anti"))
+
+
 def _typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
     """A record's fields under their declared names and types."""
     return [

@@ -1,7 +1,7 @@
 """Orphans: keys in a feed that its masters do not list.
 
 Keys are compared as numbers, so ``'009'`` matches ``'9'``, and a key without a number is never an
-orphan. Exact checks reduce the feed to its distinct keys first, so a hot key meets its master once.
+orphan. Exact checks shuffle only a feed's distinct keys, so a hot key weighs no more than another.
 """
 
 from collections.abc import Iterable, Sequence
@@ -161,7 +161,7 @@ class KeyChecks:
         )
 
     def _numbers(self, records: DataFrame) -> DataFrame:
-        """Texts are counted before they are read as numbers, so each is parsed only once."""
+        """Each number of a feed's column, with its rows, its spellings and its first file."""
         return (
             self.keys(records)
             .groupBy(*FEED_COLUMN, "master", "key_text")

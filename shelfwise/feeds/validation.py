@@ -96,6 +96,7 @@ def _judge(lines: DataFrame, layouts: Layouts, scratch: Scratch) -> DataFrame:
     numbers = checks.master_numbers(records)
 
     # Stored one by one, the small masters are broadcast even if another is too large for that.
+    # In the join with a large one, adaptive execution splits hot keys and lines without a key.
     def keep(master: str) -> DataFrame:
         return scratch.keep(numbers.where(F.col("master") == master))
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 # The quantifiers are possessive, so matching takes linear time and no stack on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^"|]*+)'
 _LINE = rf"\A{_FIELD}(?:\|{_FIELD})*+\z"
+_NEXT_FIELD = rf"\G({_FIELD})\|"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _KEY_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]*+)?\z"
@@ -29,7 +30,7 @@ def is_well_formed(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The values of a well-formed line: unwrapped, never trimmed, and null if empty."""
     plain = F.transform(F.split(line, r"\|"), _null_if_empty)
-    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_NEXT_FIELD), 1)
     unwrapped = F.transform(F.transform(fields, _unwrap), _null_if_empty)
     return F.when(line.contains('"'), unwrapped).otherwise(plain)
 

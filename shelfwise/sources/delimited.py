@@ -83,6 +83,9 @@ def write_delimited_files(
         with job_settings(spark):
             writer.partitionBy(*by).csv(f"{drafts.root}/parts")
         homes = _partition_folders(files, f"{drafts.root}/parts", depth=len(by))
+        unnamed = homes.keys() - {tuple(map(str, values)) for values in names}
+        if unnamed:
+            raise ValueError(f"no file is named for the rows of {sorted(unnamed)}")
 
         def publish(values: tuple) -> None:
             home = homes.get(tuple(map(str, values)), f"{drafts.root}/empty/{names[values]}")

@@ -29,7 +29,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
         self.spark = spark
-        self._read = cache(read)
+        self._read = read
+        self._read_once = cache(read)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -41,11 +42,18 @@ class Tables:
     @classmethod
     def in_database(cls, spark: SparkSession, database: str) -> Self:
         """Tables or views of a catalog database."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+
+        def read(name: str) -> DataFrame:
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return spark.table(f"{database}.{name}")
+
+        return cls(spark, read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name)
+        return self._read_once(name)
 
     def replacing(self, **tables: DataFrame) -> Self:
-        """The same tables, except for those given."""
-        return type(self)(self.spark, lambda name: tables[name] if name in tables else self[name])
+        """The same tables, except for those given. The others are listed anew, as they are now."""
+        return type(self)(
+            self.spark, lambda name: tables[name] if name in tables else self._read(name)
+        )

@@ -113,6 +113,5 @@ def watch_orphans(
 
 def open_orphans(watchlist: VersionedTable) -> DataFrame:
     """The orphans that ``watch_orphans`` currently knows, each with its number of lines."""
-    return watchlist.read().where(F.isnotnull("feed")).select(
-        *FEED_COLUMN, "key_number", "row_count"
-    )
+    orphans = watchlist.read().where(F.isnotnull("feed"))
+    return orphans.select(*FEED_COLUMN, "key_number", "row_count")

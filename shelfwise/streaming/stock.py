@@ -1,6 +1,7 @@
 """Stock labels, budgets and current state from arriving ``last_sold`` rows.
 
 Rows are labelled as a history load would label them, with the lookup versions of their own day.
+Each batch reads the lookups as they are then, so a stream that runs for weeks sees new versions.
 """
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def label_arrivals(
     FileSystem(tables.spark).make_folder(output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled, days = _label(batch, tables, rules)
+        labelled, days = _label(tables.replacing(last_sold=batch), rules)
         stored = FACT.read(tables.spark, output, {"day_key": days})
         FACT.append(labelled.join(stored, list(FACT_KEY), "anti"), output)
 
@@ -69,9 +70,10 @@ def keep_budgets_current(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled, days = _label(batch, tables, rules)
+        current = tables.replacing(last_sold=batch)
+        labelled, days = _label(current, rules)
         earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id)})
-        countable = Geography.of(tables).in_clusters(rated(labelled))
+        countable = Geography.of(current).in_clusters(rated(labelled))
         new = countable.join(earlier, list(FACT_KEY), "anti")
         this_batch = {"day_key": days, "batch": [batch_id]}
         _COUNTED.replace(new.withColumn("batch", F.lit(batch_id)), ledger, this_batch)
@@ -97,7 +99,7 @@ def keep_stock_state_current(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled, _ = _label(batch, tables, rules)
+        labelled, _ = _label(tables.replacing(last_sold=batch), rules)
         in_stock_day = F.when(F.col("status") == IN_STOCK, F.col("day_key"))
         rows = labelled.select(
             *FACT_KEY, "status", "sales_gap", in_stock_day.alias("last_in_stock_day")
@@ -108,7 +110,7 @@ def keep_stock_state_current(
     return on_each_batch(snapshots, apply, checkpoint)
 
 
-def _label(batch: DataFrame, tables: Tables, rules: Rules) -> tuple[DataFrame, list[int]]:
-    schedule = weekly_schedule(batch)
-    labelled = label_snapshot(tables.replacing(last_sold=batch), schedule, rules, Hierarchy.HISTORY)
+def _label(tables: Tables, rules: Rules) -> tuple[DataFrame, list[int]]:
+    schedule = weekly_schedule(tables["last_sold"])
+    labelled = label_snapshot(tables, schedule, rules, Hierarchy.HISTORY)
     return labelled, [days.day for days in schedule]

@@ -80,6 +80,10 @@ def test_very_long_quoted_fields_are_read_whole(spark):
     assert evaluate(spark, split_line, [line, line[:-1]]) == [["1", note], None]
 
 
+def test_splitting_a_long_damaged_line_stops_at_the_damage(spark):
+    assert evaluate(spark, text.split_fields, ["1|" + "x" * 1_000_000 + '"|2']) == [["1"]]
+
+
 @given(st.lists(st.lists(st.text('a |"\\é', max_size=5), min_size=2, max_size=5), min_size=40))
 def test_splitting_undoes_quoting(spark, records):
     def write(field):

@@ -9,6 +9,7 @@ from shelfwise.availability import queries as availability
 from shelfwise.availability.classify import label_snapshot
 from shelfwise.availability.parameters import STANDARD_RULES, Hierarchy, LookupDays
 from shelfwise.dimensions import queries as dimensions
+from shelfwise.dimensions.facts import with_keys
 from shelfwise.feeds import queries as feeds
 from shelfwise.ingest import queries as ingest
 from shelfwise.inventory import queries as inventory
@@ -52,6 +53,13 @@ def test_a_hot_item_is_labelled_by_many_tasks(spark, skewed, as_if_large):
     assert largest_task_share(labelled) < 0.2
 
 
+@pytest.mark.parametrize("hot_value", ["'1'", "NULL"])
+def test_a_hot_value_is_keyed_by_many_tasks(spark, skewed, as_if_large, hot_value):
+    rows = skewed.selectExpr("id", f"if(key = 1, {hot_value}, string(key)) AS code")
+    members = spark.range(502).selectExpr("string(id) AS member_value", "id AS member_key")
+    assert largest_task_share(with_keys(rows, {"code": ("code_key", members)})) < 0.2
+
+
 def test_a_hot_group_fills_its_quota_in_many_tasks(skewed, as_if_large):
     rows = skewed.withColumn("quota", F.lit(ROWS // 3))
     picked = fill_quotas(

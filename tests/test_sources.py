@@ -146,6 +146,13 @@ def test_each_name_gets_one_file_with_one_header(
     assert (header, sorted(map(int, lines))) == ("id", list(range(1, 30_000)))
 
 
+def test_rows_without_a_file_name_are_an_error_and_not_lost(spark, tmp_path):
+    rows = spark.range(2).withColumn("kind", F.col("id"))
+    with pytest.raises(ValueError, match="no file is named"):
+        delimited.write_delimited_files(rows, ["kind"], {(0,): "a"}, str(tmp_path), header=False)
+    assert list(tmp_path.iterdir()) == []
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

@@ -9,7 +9,7 @@ from shelfwise.availability.jobs import FACT
 from shelfwise.availability.parameters import STANDARD_RULES
 from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.feeds.layouts import LayoutColumn
-from shelfwise.sources.tables import SCHEMAS
+from shelfwise.sources.tables import SCHEMAS, Tables
 from shelfwise.sources.versioned import VersionedTable
 from shelfwise.streaming import feeds, stock, upkeep
 from shelfwise.streaming.batches import arriving_files, drain
@@ -79,6 +79,26 @@ def test_labels_are_added_once_however_late_a_copy_comes(spark, snapshots, tmp_p
     assert rows_of(FACT.read(spark, output), "day_key", "status") == [(3, 3), (70, 1), (75, 2)]
 
 
+def test_a_stream_sees_lookup_versions_that_appear_while_it_runs(spark, deliver, tmp_path):
+    tables, output = Tables.in_folder(spark, str(tmp_path)), str(tmp_path / "fact")
+
+    def publish(name, *rows):
+        table(spark, name, rows).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def start(rows, checkpoint):
+        return stock.label_arrivals(rows, tables, STANDARD_RULES, output, checkpoint)
+
+    publish("item_dim", {"item_key": 1})
+    publish("velocity_ratios")
+    publish("demand_signals")
+    columns = "item_key retailer_key venue_key day_key days_not_sold"
+    for day in (70, 77):
+        version = {"item_key": 1, "retailer_key": 1, "end_day": day, "gap_p95": 8.0}
+        publish("gap_thresholds", version)
+        deliver("last_sold", columns, [(1, 1, 1, day, 9)], start)
+    assert rows_of(FACT.read(spark, output), "day_key", "status") == [(70, 2), (77, 2)]
+
+
 def test_budgets_grow_as_stores_report(snapshots, result):
     snapshots([(venue, 70, 0) for venue in (1, 2, 3, 4, 99)], stock.keep_budgets_current, result)
     assert rows_of(result.read()) == [(1, 1, 70, 4, 4, 0)]

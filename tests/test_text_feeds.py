@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -83,6 +84,14 @@ def test_raw_load_keeps_text_and_sets_damaged_lines_aside(database, root):
     assert not database.table("item_master_raw").exists()
 
 
+def test_a_second_raw_load_adds_only_the_new_files(database, root):
+    loading.load_raw_feeds(database, root, LAYOUTS, ["sales"])
+    Path(root, "sales", "new.dat").write_text("7\n7\n\n")
+    loading.load_raw_feeds(database, root, LAYOUTS, ["sales"])
+    assert database.table("sales_raw").read().count() == 6 + 2
+    assert database.table(loading.REJECTED_LINES).read().count() == 2 + 1
+
+
 def test_a_feed_without_a_layout_cannot_be_loaded(database, root):
     with pytest.raises(ValueError, match="stray"):
         loading.load_raw_feeds(database, root, LAYOUTS, ["stray"])
