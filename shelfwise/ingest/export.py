@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import takewhile
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, section
 from shelfwise.ingest.conversion import FOLDER_COLUMNS, with_text_dates
 from shelfwise.ingest.folders import Folder, list_folders, read_folders, require_posted
 from shelfwise.ingest.windows import anchor, days_between_exports, next_load_dates
+from shelfwise.plans.concurrent import in_parallel
 from shelfwise.sources.catalog import Table
 from shelfwise.sources.delimited import write_delimited_files
 from shelfwise.sources.literals import literal_table
@@ -88,15 +91,19 @@ class ShelfExport:
         if not folders:
             return
         rows = read_folders(self.spark, self.config, folders)
+        # There is one count per listed file, and Parquet has it without reading any column.
+        count_rows = rows.groupBy(*FOLDER_COLUMNS, "source_file").count().collect
+        write_files = partial(self._write_files, rows, folders)
+        counted, _ = in_parallel(self.spark, call, [count_rows, write_files])
+        self._log(folders, counted)
+        log.info("exported %d folders of feed %s", len(folders), self.feed_type)
+
+    def _write_files(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
         names = {(folder.region, folder.day): self._output_name(folder) for folder in folders}
         text = with_text_dates(rows, self.run_date)
         write_delimited_files(text, FOLDER_COLUMNS, names, self.config.export_folder, header=True)
-        self._log(rows, folders)
-        log.info("exported %d folders of feed %s", len(folders), self.feed_type)
 
-    def _log(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
-        # There is one count per listed file, and Parquet has it without reading any column.
-        counted = rows.groupBy(*FOLDER_COLUMNS, "source_file").count().collect()
+    def _log(self, folders: Sequence[Folder], counted: Sequence[Row]) -> None:
         counts = {(region, day, name): count for region, day, name, count in counted}
         entries = []
         for folder in folders:
