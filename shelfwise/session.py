@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Fact files hold many rows per byte, so even a small one is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Free a write's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Hadoop stages every write under attempt 0, so an append would also commit whatever a killed
     # process left there, and double its rows. An attempt number of our own keeps them apart.
     "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
