@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Column expressions and small plan steps that the corpus operators share."""
 
 from collections.abc import Callable
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.names import quoted
+from shelfwise.operators.combine import join_with_nulls
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BROADCAST_ROWS = 50_000
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -64,3 +67,12 @@ def restore(rows: DataFrame, *added: str) -> DataFrame:
     replaced = {name.lower() for name in added}
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+
+
+def with_table(rows: DataFrame, table: DataFrame, key: str, table_rows: int) -> DataFrame:
+    """Left-join a table of short rows that has been counted; null is a key like any other.
+
+    A small table is broadcast. With a larger one, adaptive execution splits the hot keys.
+    """
+    table = F.broadcast(table) if table_rows <= _BROADCAST_ROWS else table
+    return join_with_nulls(rows, table, [key], "left")
