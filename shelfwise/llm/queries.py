@@ -1,32 +1,99 @@
 """Each corpus operator applied to its whole table, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing
+from shelfwise.llm import jaccard_join, licenses, mixing, packing, quality, recipe, secret_scan
 from shelfwise.llm.corpus import multilingual_vocabulary, read_table
+from shelfwise.llm.neighbours import NeighbourIndex
 from shelfwise.sources.scratch import Scratch
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document; ``held_out`` marks those whose labels the model has not seen."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = recipe.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    return model.score(docs).select(
+        "doc_id",
+        recipe.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; gives its token count and the digests of both results."""
-    return round_trip(read_table(spark, sf_dir, "documents")).drop("token_ids")
+    return recipe.tokenized(read_table(spark, sf_dir, "documents")).drop("token_ids")
 
 
-def round_trip(docs: DataFrame) -> DataFrame:
-    """The token ids of documents, after digests by which to check them."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest other rows for each id divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokenize and pack all documents, store the sequences, and read them back."""
-    sequences = packing.pack_texts(read_table(spark, sf_dir, "documents"), multilingual_vocabulary())
+    docs = read_table(spark, sf_dir, "documents")
+    sequences = packing.pack_texts(docs, multilingual_vocabulary())
     return packing.write_sequences(sequences, Scratch(spark).path("sequences"))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document against references that are learned from the corpus itself."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(docs, quality.learn_references(docs)).drop("text", "lang")
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and list each document's secrets: all of the basic kinds, and live ones of the others.
+
+    A source stands for an owner, and a document for a repository.
+    """
+    names = [kind.name for kind in secret_scan.BASIC_KINDS]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def is_reported(found: Column) -> Column:
+        return found["kind"].isin(names) | (found["verdict"] == secret_scan.LIVE)
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    reported = F.filter("findings", is_reported)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source")
+    return secret_scan.scan_secrets(docs).select(
+        "doc_id",
+        *(F.size(of_kind(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kind(*names)), 256).alias("base_sha256"),
+        listed(reported).alias("spans"),
+        F.array_join(reported["verdict"], ",").alias("verdicts"),
+    )
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's best-matching licence and its similarity, if any, and all that it has."""
+    best = F.get("licenses", 0)
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["similarity"].alias("similarity"),
+        F.array_join("licenses.license", ",").alias("all_licenses"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 0.8 similarity of five-word shingles."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that the training mix takes from each document, repeats counted."""
+    docs = read_table(spark, sf_dir, "documents")
+    return mixing.mix_sources(docs, recipe.source_weights(docs), recipe.MIX).select(
+        *("doc_id", "size", "source_size", "target"),
+        (F.col("size") * F.col("copies")).alias("taken"),
+        *("rate", "copies"),
+    )
