@@ -51,9 +51,9 @@ class Rules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.36
-    min_chars_for_classes: int = 40
+    max_class_distance: float = 0.15
+    max_word_distance: float = 0.28
+    min_chars_for_classes: int = 100
     min_words_for_words: int = 50
     noise_allowance: float = 2.0
 
@@ -80,14 +80,23 @@ def learn_references(
 ) -> References:
     """Count all of ``docs``, be they the corpus itself or text that is known to be good.
 
-    Null is no language, nor is one with fewer than ``min_words`` words.
+    Null is no language, nor is one with fewer than ``min_words`` words. So that junk in the corpus
+    does not become the norm, only words of letters can be common, and class shares are averaged as
+    square roots, which a minority of extreme texts hardly moves.
     """
     rows = docs.select(column(language).alias("language"), text_of(text).alias("text"))
     scratch, places = Scratch(docs.sparkSession), range(len(CHARACTER_CLASSES) + 1)
-    summed = F.array(*(F.sum(F.col("classes")[at]) for at in places)).alias("classes")
-    counted = rows.select("language", F.explode(F.array(class_counts(F.col("text")))).alias("classes"))
-    classes = scratch.keep(counted.groupBy("language").agg(summed))
-    pooled = [count or 0 for count in classes.agg(summed).first()[0]]
+    weighted_roots = let(
+        class_counts(F.col("text")),
+        lambda counts: F.transform(counts, lambda n: F.round(F.sqrt(n * total(counts))).cast("long")),
+    )
+    summed = F.array(*(F.sum(F.col("roots")[at]) for at in places)).alias("roots")
+    classes = scratch.keep(
+        rows.select("language", F.explode(F.array(weighted_roots)).alias("roots"))
+        .groupBy("language")
+        .agg(summed)
+    )
+    pooled = [(root or 0) ** 2 for root in classes.agg(summed).first()[0]]
 
     uses = scratch.keep(
         rows.where(F.col("language").isNotNull())
@@ -96,8 +105,9 @@ def learn_references(
         .agg(F.count("*").alias("uses"))
     )
     sizes = uses.groupBy("language").agg(F.sum("uses").alias("words"))
+    spelled = uses.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
     commonest = (
-        top_rows(uses, ["language"], [F.desc("uses"), "word"], common_words, "rank")
+        top_rows(spelled, ["language"], [F.desc("uses"), "word"], common_words, "rank")
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
     )
@@ -106,7 +116,7 @@ def learn_references(
         .join(commonest, "language")
         .select(
             "language",
-            _shares(F.col("classes")).alias("class_shares"),
+            _shares(F.transform("roots", lambda root: F.pow(root, 2))).alias("class_shares"),
             F.col("top.word").alias("common_words"),
             _shares(_with_rest(F.col("top.uses"), F.col("words"))).alias("word_shares"),
         )
@@ -242,6 +252,7 @@ def _with_rest(counts: Column, whole: Column) -> Column:
 
 def _shares(counts: Column) -> Column:
     def divided(known: Column) -> Column:
-        return let(total(known), lambda whole: F.transform(known, lambda n: F.try_divide(n, whole)))
+        whole = total(known, "double")
+        return let(whole, lambda divisor: F.transform(known, lambda n: F.try_divide(n, divisor)))
 
     return let(counts, divided)
