@@ -4,12 +4,13 @@ A *term* is a whole word followed by a space, or a stem without one. It matches
 begins with it, so one stem covers the inflections of a word in any language.
 """
 
+import itertools
 import math
 import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,21 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import flat_bytes, flat_lists, list_array, owners_of, split_words
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 # The signs that stand in for letters in disguised spellings, and those that pull letters apart.
 _UNDISGUISED = str.maketrans("013457@$!", "oieastasi", ".-_*")
 _OUTER_SIGNS = string.punctuation + "¡¿«»„“”‘’…"
 
-# Terms are chosen under a noisy-OR model: a text without any is toxic with this probability, and
-# each occurrence of one multiplies the probability of being clean by this factor.
-_UNEXPLAINED, _HARMLESS = 0.005, 0.5
+# Core terms are chosen under a noisy-OR model. A text without any is toxic with the first
+# probability, and each occurrence of one leaves the second of its chance to be clean.
+_UNEXPLAINED, _HARMLESS = 0.005, 0.9
+
+# What an occurrence in a clean text costs a term, in log-likelihood.
+_FALSE_ALARM = 0.3
+
+# An associated term has this log-likelihood ratio, and this share of its texts is toxic.
+_SIGNIFICANCE, _PRECISION = 8.0, 0.9
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,13 @@ class Lexicon:
         return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
 
 
+class LearnedTerms(NamedTuple):
+    """The few ``core`` terms that explain the labels, and all that are ``associated`` with them."""
+
+    core: Lexicon
+    associated: Lexicon
+
+
 def plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words in lower case, without outer signs or disguise, each followed by a space.
 
@@ -73,9 +87,9 @@ def plain_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def learn_lexicons(
-    examples: DataFrame, folds: int, candidates: int, term_cost: float
-) -> tuple[Lexicon, list[Lexicon]]:
-    """The lexicon of all ``examples``, and for each fold the lexicon of the other folds.
+    examples: DataFrame, folds: int, candidates: int
+) -> tuple[LearnedTerms, list[LearnedTerms]]:
+    """What all ``examples`` teach, and for each fold what the other folds teach.
 
     ``examples`` is a bounded sample of ``text``, ``label`` and ``fold``. Spark counts every term,
     and the ``candidates`` most tied to the label are weighed against each other on one machine.
@@ -86,14 +100,15 @@ def learn_lexicons(
     texts, counts = owners_of(offsets), flat_lists(found["counts"])[1]
     is_toxic, fold_of = found["label"].to_numpy() == 1, found["fold"].to_numpy()
 
-    def lexicon(without_fold: int | None) -> Lexicon:
+    def learn(without_fold: int | None) -> LearnedTerms:
         use = fold_of[texts] != without_fold
-        return _choose(terms, texts[use], term_numbers[use], counts[use], is_toxic, term_cost)
+        seen = terms, texts[use], term_numbers[use]
+        return LearnedTerms(_core(*seen, counts[use], is_toxic), _associated(*seen, is_toxic))
 
-    return lexicon(None), [lexicon(fold) for fold in range(folds)]
+    return learn(None), [learn(fold) for fold in range(folds)]
 
 
-def _terms_by_text(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+def _terms_by_text(texts: pa.Array) -> Iterator[tuple]:
     """For whole words and for each stem length: the terms, and triples of text, term and count."""
     offsets, numbers, words = split_words(texts)
     words, owners = plain_words(words)[0], owners_of(offsets)
@@ -148,30 +163,43 @@ def _occurrences(examples: DataFrame, terms: Sequence[str]) -> DataFrame:
     return examples.mapInArrow(find, "label int, fold int, terms array<long>, counts array<long>")
 
 
-def _choose(
+def _associated(
+    terms: Sequence[str], texts: np.ndarray, numbers: np.ndarray, is_toxic: np.ndarray
+) -> Lexicon:
+    """The terms that occur almost only in toxic texts, and too often for that to be chance."""
+    toxic, clean = (
+        np.bincount(numbers[is_toxic[texts] == kind], minlength=len(terms)) for kind in (True, False)
+    )
+    usual = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
+    ratio = toxic * math.log(_PRECISION / usual) + clean * math.log((1 - _PRECISION) / (1 - usual))
+    passes = (ratio > _SIGNIFICANCE) & (toxic >= _PRECISION * (toxic + clean))
+    return Lexicon(tuple(itertools.compress(terms, passes)))
+
+
+def _core(
     terms: Sequence[str],
     texts: np.ndarray,
     numbers: np.ndarray,
     counts: np.ndarray,
     is_toxic: np.ndarray,
-    term_cost: float,
 ) -> Lexicon:
-    """Keep adding the term that most raises the labels' log-likelihood, while that repays its cost.
+    """Keep adding the term that best explains the labels, while its gain exceeds that of luck.
 
     A word that merely accompanies abuse gains nothing once the abuse explains those texts.
     """
 
     def likelihood(hits: np.ndarray) -> np.ndarray:
-        clean = math.log1p(-_UNEXPLAINED) + hits * math.log(_HARMLESS)
-        return np.where(is_toxic[texts], np.log(-np.expm1(clean)), clean)
+        toxic = np.log1p(-(1 - _UNEXPLAINED) * _HARMLESS**hits)
+        return np.where(is_toxic[texts], toxic, -_FALSE_ALARM * hits)
 
+    luck = math.log(len(is_toxic) + 100) - 1
     chosen, hits = [], np.zeros(len(is_toxic))
     is_open = np.ones(len(terms), bool)
     while is_open.any():
         change = likelihood(hits[texts] + counts) - likelihood(hits[texts])
         gains = np.where(is_open, np.bincount(numbers, change, len(terms)).round(6), 0)
         best = int(gains.argmax())
-        if gains[best] <= term_cost:
+        if gains[best] <= luck:
             break
         chosen.append(terms[best])
         hits[texts[numbers == best]] += counts[numbers == best]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import limit_batches, list_array
 from shelfwise.llm.columns import column, restore, set_aside, text_of
-from shelfwise.llm.lexicon import Lexicon, learn_lexicons
+from shelfwise.llm.lexicon import LearnedTerms, Lexicon, learn_lexicons
 from shelfwise.llm.toxicity_features import FEATURES, INSULTS, measure
 from shelfwise.operators.combine import union_all
 from shelfwise.plans.concurrent import in_parallel
@@ -33,7 +33,6 @@ class Training:
     max_examples: int = 10_000
     listed: Lexicon = INSULTS
     candidate_terms: int = 5_000
-    term_cost: float = 7.0
     folds: int = 3
     trees: int = 12
     depth: int = 3
@@ -45,7 +44,7 @@ class Training:
 @dataclass(frozen=True)
 class ToxicityModel:
     listed: Lexicon
-    learned: Lexicon
+    learned: LearnedTerms
     boosters: tuple[GBTClassificationModel, ...]
     calibration: IsotonicRegressionModel
 
@@ -85,9 +84,7 @@ def train(
                 settings,
             )
         )
-        learned, by_fold = learn_lexicons(
-            examples, settings.folds, settings.candidate_terms, settings.term_cost
-        )
+        learned, by_fold = learn_lexicons(examples, settings.folds, settings.candidate_terms)
         features = _features(F.col("text"), settings.listed, by_fold, F.col("fold"))
         measured = examples.select(features.alias("features"), "label", "fold")
         # A few numbers per example fit one task, and a fixed order makes refits agree.
@@ -96,7 +93,8 @@ def train(
 
         folds = range(settings.folds)
         boosters = in_parallel(spark, lambda fold: _boost(measured, fold, settings), folds)
-        return ToxicityModel(settings.listed, learned, tuple(boosters), _calibrate(measured, boosters))
+        calibration = _calibrate(measured, boosters)
+    return ToxicityModel(settings.listed, learned, tuple(boosters), calibration)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> DataFrame:
@@ -117,9 +115,9 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> DataFrame
 
 
 def _features(
-    text: Column, listed: Lexicon, learned: list[Lexicon], choice: Column | None = None
+    text: Column, listed: Lexicon, learned: list[LearnedTerms], choice: Column | None = None
 ) -> Column:
-    """The features of a text under the learned lexicon numbered ``choice``, or else the first."""
+    """The features of a text under the learned terms numbered ``choice``, or else the first."""
 
     @F.arrow_udf("array<double>")
     def dense_features(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -136,7 +134,7 @@ def _features(
 def _prior(examples: DataFrame, settings: Training) -> DataFrame:
     """One leaf's worth of imagined texts of each class, which differ only in listed insults."""
     rows = [
-        ([2.0 * label * (name in ("listed_hits", "hits")) for name in FEATURES], label, -1)
+        ([2.0 * label * (name in ("listed_hits", "all_hits")) for name in FEATURES], label, -1)
         for label in (0, 1) * settings.min_leaf
     ]
     return literal_table(examples.sparkSession, rows, "features array<double>, label int, fold int")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfwise.llm.arrays import flat_bytes, split_words
-from shelfwise.llm.lexicon import Lexicon, plain_words
+from shelfwise.llm.lexicon import LearnedTerms, Lexicon, plain_words
 
 # Everyday insults in English, German, French and Spanish. The trees learn what they are worth.
 INSULTS = Lexicon.of_words(
@@ -33,10 +33,13 @@ SECOND_PERSON = Lexicon.of_words(
 FEATURES = (
     "listed_hits",
     "listed_density",
-    "learned_hits",
-    "learned_density",
-    "hits",
-    "hit_density",
+    "core_hits",
+    "core_density",
+    "associated_hits",
+    "associated_density",
+    "all_hits",
+    "all_density",
+    "damped_density",
     "densest_passage",
     "second_person_density",
     "aimed_hits",
@@ -53,7 +56,7 @@ FEATURES = (
 _PASSAGE, _AIM = 100, 5
 
 
-def measure(texts: pa.Array, listed: Lexicon, learned: Lexicon) -> np.ndarray:
+def measure(texts: pa.Array, listed: Lexicon, learned: LearnedTerms) -> np.ndarray:
     """One row of ``FEATURES`` per text; a null or empty text has zeros."""
     offsets, numbers, spellings = split_words(texts)
     words, is_disguised = plain_words(spellings)
@@ -68,13 +71,16 @@ def measure(texts: pa.Array, listed: Lexicon, learned: Lexicon) -> np.ndarray:
         found = np.searchsorted(np.flatnonzero(is_kind[data]), byte_offsets)
         return np.diff(found) / np.maximum(np.diff(byte_offsets), 1)
 
-    is_listed, is_learned = listed.matches(words), learned.matches(words)
-    is_hit, is_address = is_listed | is_learned, SECOND_PERSON.matches(words)
+    is_in = {name: lexicon.matches(words) for name, lexicon in learned._asdict().items()}
+    is_in["listed"] = listed.matches(words)
+    is_in["all"] = is_hit = np.any(list(is_in.values()), axis=0)
+    hits = {name: count(is_term) for name, is_term in is_in.items()}
+    is_address = SECOND_PERSON.matches(words)
     is_shouted = pc.and_(pc.utf8_is_upper(spellings), pc.greater(pc.binary_length(spellings), 2))
     columns = {
-        "listed_hits": count(is_listed),
-        "learned_hits": count(is_learned),
-        "hits": count(is_hit),
+        **{f"{name}_hits": found for name, found in hits.items()},
+        **{f"{name}_density": found / word_counts for name, found in hits.items()},
+        "damped_density": hits["all"] / (word_counts + 2 * _PASSAGE),
         "second_person_density": count(is_address) / word_counts,
         "capital_rate": byte_rate(string.ascii_uppercase),
         "shouted_word_rate": count(is_shouted.to_numpy(zero_copy_only=False)) / word_counts,
@@ -84,9 +90,6 @@ def measure(texts: pa.Array, listed: Lexicon, learned: Lexicon) -> np.ndarray:
         "disguised_hits": count(is_hit & is_disguised),
         **_proximity(offsets, np.flatnonzero(is_hit[numbers]), np.flatnonzero(is_address[numbers])),
     }
-    columns["listed_density"] = columns["listed_hits"] / word_counts
-    columns["learned_density"] = columns["learned_hits"] / word_counts
-    columns["hit_density"] = columns["hits"] / word_counts
     return np.column_stack([columns[name] for name in FEATURES])
 
 
