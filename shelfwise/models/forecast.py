@@ -1,68 +1,78 @@
 """Next week's daily unit sales per SKU and store: the demand that an empty shelf would lose."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwise.inventory.dedup import daily_values
-from shelfwise.models.linear import LinearScore, fit_score, shrunk_mean
-from shelfwise.operators.combine import look_up
+from shelfwise.models.linear import LinearScore, fit_ridge, shrunk_mean
+from shelfwise.operators.combine import look_up, union_all
 from shelfwise.sources.scratch import Scratch
 
 _SKU_STORE = ("retailer_sku", "store_num")
-_WEEK = 7
-_HALF_LIFE_DAYS = 14
+_RECENT_WEEKS = 2
 _PRIOR_DAYS = 3
-_MIN_EXAMPLES = 100
-_FEATURES = ["store_mean", "recent_mean", "sku_mean"]
 
+# Weeks are numbered so that week 0 ends on the last known day.
+_FORECAST_WEEK = 1
 
-def forecast_daily_units(
-    inventory: DataFrame, last_known_day: int, scratch: Scratch, backtests: int = 3
-) -> DataFrame:
+# Before anything is learned, a store is expected to sell what it always has.
+_PRIOR = LinearScore(0.0, {"store_mean": 1.0, "recent_mean": 0.0, "sku_mean": 0.0})
+
+
+def forecast_daily_units(inventory: DataFrame, last_known_day: int, scratch: Scratch) -> DataFrame:
     """Forecast the week after ``last_known_day`` for each SKU and store with units up to then.
 
     ``forecast_daily`` blends the store's long-run mean, its recent mean and the SKU's mean over all
-    stores. The blend is learned by forecasting each of the last ``backtests`` known weeks from the
-    days before it. ``actual_daily`` is what the week brought, or null if it has no units yet.
+    stores. The blend is learned by forecasting every known week from the weeks before it.
+    ``actual_daily`` is what the week brought, or null if it has no units yet.
     """
-    cutoffs = [last_known_day - _WEEK * weeks for weeks in range(backtests + 1)]
-    is_example = (F.col("cutoff") < last_known_day) & F.isnotnull("label")
-    cases, examples = scratch.keep_counting(_cases(inventory, cutoffs, scratch), is_example)
-    score = LinearScore(0.0, {"store_mean": 1.0})
-    if examples >= _MIN_EXAMPLES:
-        learner = LinearRegression(solver="normal", regParam=0.01)
-        score = fit_score(learner, cases.where(is_example), _FEATURES)
-    return cases.where(F.col("cutoff") == last_known_day).select(
+    cases = scratch.keep(_cases(scratch.keep(_weekly_sums(inventory, last_known_day))))
+    score = fit_ridge(cases.where(F.col("week") < _FORECAST_WEEK), _PRIOR)
+    return cases.where(F.col("week") == _FORECAST_WEEK).select(
         *_SKU_STORE,
         F.col("label").alias("actual_daily"),
         F.greatest(score.column(), F.lit(0.0)).alias("forecast_daily"),
     )
 
 
-def _cases(inventory: DataFrame, cutoffs: list[int], scratch: Scratch) -> DataFrame:
-    """Per SKU, store and cutoff: features from the days up to it, and the next week's mean."""
-    units, age = F.col("unit_qty"), F.col("cutoff") - F.col("day_key")
-    weight = F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
-    sums = scratch.keep(
+def _weekly_sums(inventory: DataFrame, last_known_day: int) -> DataFrame:
+    return (
         daily_values(inventory, "unit_qty")
-        .where(units.isNotNull())
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .groupBy(*_SKU_STORE, "cutoff")
-        .agg(
-            F.count(weight).alias("days"),
-            F.sum(F.when(age >= 0, units)).alias("units"),
-            F.sum(weight).alias("recent_days"),
-            F.sum(weight * units).alias("recent_units"),
-            F.avg(F.when(age.between(-_WEEK, -1), units)).alias("label"),
-        )
-        .where(F.col("days") > 0)
-    )
-    skus = sums.groupBy("retailer_sku", "cutoff").agg(
-        (F.sum("units") / F.sum("days")).alias("sku_mean")
+        .withColumn("week", F.ceil((F.col("day_key").cast("long") - last_known_day) / 7))
+        .where(F.isnotnull("unit_qty") & (F.col("week") <= _FORECAST_WEEK))
+        .groupBy(*_SKU_STORE, "week")
+        .agg(F.count("*").alias("days"), F.sum("unit_qty").alias("units"))
     )
-    store_mean = shrunk_mean(F.col("units"), F.col("days"), F.col("sku_mean"), _PRIOR_DAYS)
-    recent_mean = shrunk_mean(F.col("recent_units"), F.col("recent_days"), store_mean, _PRIOR_DAYS)
-    return look_up(sums, skus, ["retailer_sku", "cutoff"]).withColumns(
-        {"store_mean": store_mean, "recent_mean": recent_mean}
+
+
+def _cases(weeks: DataFrame) -> DataFrame:
+    """Per SKU, store and week: its mean as the label, and running totals up to it as features.
+
+    Each window holds one row per week, so the calendar bounds it.
+    """
+
+    def earlier(*keys: str, since: int = Window.unboundedPreceding) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy("week").rangeBetween(since, -1)
+
+    def mean(window: WindowSpec, prior: Column) -> Column:
+        days = F.zeroifnull(F.sum("days").over(window))
+        return shrunk_mean(F.sum("units").over(window), days, prior, _PRIOR_DAYS)
+
+    def with_forecast_week(*keys: str) -> DataFrame:
+        wanted = weeks.select(*keys, F.lit(_FORECAST_WEEK).alias("week"))
+        totals = F.sum("days").alias("days"), F.sum("units").alias("units")
+        return union_all([weeks, wanted]).groupBy(*keys, "week").agg(*totals)
+
+    sku_so_far = [F.sum(name).over(earlier("retailer_sku")) for name in ("units", "days")]
+    skus = with_forecast_week("retailer_sku").select(
+        "retailer_sku", "week", F.try_divide(*sku_so_far).alias("sku_mean")
     )
+    store_mean = mean(earlier(*_SKU_STORE), F.col("sku_mean"))
+    features = {
+        "label": F.col("units") / F.col("days"),
+        "known_days": F.sum("days").over(earlier(*_SKU_STORE)),
+        "store_mean": store_mean,
+        "recent_mean": mean(earlier(*_SKU_STORE, since=-_RECENT_WEEKS), store_mean),
+    }
+    cases = look_up(with_forecast_week(*_SKU_STORE), skus, ["retailer_sku", "week"])
+    return cases.withColumns(features).where(F.col("known_days") > 0)

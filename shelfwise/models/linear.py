@@ -1,11 +1,11 @@
-"""Linear models that are fitted with Spark ML and applied as plain column arithmetic."""
+"""Linear models that are fitted by Spark and applied as plain column arithmetic."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ class LinearScore:
 
 
 def fit_score(
-    learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]
+    learner: LogisticRegression, examples: DataFrame, features: Sequence[str]
 ) -> LinearScore:
     """Fit ``learner`` to the ``label`` and the non-null ``features`` of the examples."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
@@ -31,6 +31,27 @@ def fit_score(
     return LinearScore(model.intercept, dict(zip(features, map(float, model.coefficients))))
 
 
+def fit_ridge(examples: DataFrame, prior: LinearScore, strength: float = 1.0) -> LinearScore:
+    """Fit the ``label`` by least squares, with a penalty on departing from ``prior``.
+
+    The features are those that ``prior`` names, and it weighs as much as ``strength`` examples.
+    So one method serves every size: no examples give the prior, and many give plain least squares.
+    The normal equations are summed in a single aggregate.
+    """
+    terms = [F.lit(1.0), *map(F.col, prior.weights)]
+    residual = F.col("label") - prior.column()
+    sums = examples.agg(*(F.sum(a * b) for a in terms for b in (*terms, residual))).first()
+    equations = np.array([total or 0.0 for total in sums]).reshape(len(terms), -1)
+    gram, moments = equations[:, :-1], equations[:, -1]
+
+    count = max(gram[0, 0], 1.0)
+    variances = gram.diagonal() / count - (gram[0] / count) ** 2
+    penalty = np.diag(strength * np.where(variances > 1e-9, variances, 1.0))
+    shift, *changes = np.linalg.lstsq(gram + penalty, moments)[0].tolist()
+    weights = {name: old + change for (name, old), change in zip(prior.weights.items(), changes)}
+    return LinearScore(prior.intercept + shift, weights)
+
+
 def shrunk_mean(total: Column, count: Column, prior: Column, strength: float) -> Column:
     """A mean that leans on ``prior``, as if that had been observed ``strength`` times."""
     return (F.zeroifnull(total) + prior * strength) / (count + strength)

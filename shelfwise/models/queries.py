@@ -31,7 +31,7 @@ def oos_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def threshold_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of every item's gap threshold at each retailer, next to the current known one."""
     tables, end_day = Tables.in_folder(spark, sf_dir), REPORTING_DAY.threshold_day
-    return impute_thresholds(tables, end_day, STANDARD_RULES.history_limit, Scratch(spark))
+    return impute_thresholds(tables, end_day, Scratch(spark))
 
 
 def unit_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

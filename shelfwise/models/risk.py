@@ -58,7 +58,7 @@ def _examples(labelled: DataFrame, rules: Rules) -> DataFrame:
 
 def _features(rules: Rules) -> dict[str, Column]:
     gap = F.greatest("sales_gap", F.lit(1))
-    threshold = F.least(F.greatest("threshold", F.lit(1.0)), F.lit(365.0))
+    threshold = F.greatest("threshold", F.lit(1.0))
     would_tip = (F.col("status") == OUT_OF_STOCK).cast("double")
     could_tip = (gap >= rules.min_gap).cast("double") - would_tip
     slowness = F.round(F.log(threshold), 1)

@@ -1,11 +1,10 @@
 """Gap thresholds for items that have none, learned from the gaps that their stores report."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.availability.parameters import FACT_KEY
-from shelfwise.models.linear import LinearScore, fit_score, shrunk_mean
+from shelfwise.models.linear import LinearScore, fit_ridge, shrunk_mean
 from shelfwise.operators.combine import look_up
 from shelfwise.plans.concurrent import in_parallel
 from shelfwise.sources.scratch import Scratch
@@ -13,15 +12,15 @@ from shelfwise.sources.tables import Tables
 
 _PAIR = ["item_key", "retailer_key"]
 _FEATURES = [f"{level}_{measure}" for level in ("pair", "item") for measure in ("log_gap", "wait")]
-_MIN_EXAMPLES = 30
+
+# Beyond this, e to the power of a score is no longer a positive and finite double.
+_LARGEST_EXPONENT = 700.0
 
 # Sales at random times have a 95th-percentile gap of three times their mean gap, and ln 3 is 1.1.
-_RULE_OF_THUMB = LinearScore(1.1, {"pair_wait": 1.0})
+_PRIOR = LinearScore(1.1, dict.fromkeys(_FEATURES, 0.0) | {"pair_wait": 1.0})
 
 
-def impute_thresholds(
-    tables: Tables, end_day: int, history_limit: int, scratch: Scratch, folds: int = 4
-) -> DataFrame:
+def impute_thresholds(tables: Tables, end_day: int, scratch: Scratch, folds: int = 4) -> DataFrame:
     """For every item and retailer in ``last_sold``: its ``known_p95``, if any, and an estimate.
 
     Pairs are split into folds, and each is estimated by a model that learned from the other folds.
@@ -34,31 +33,27 @@ def impute_thresholds(
         .agg(F.max("gap_p95").alias("known_p95"))
     )
     pairs = scratch.keep(
-        _pair_features(tables, history_limit, scratch)
+        _pair_features(tables, scratch)
         .join(known, _PAIR, "left")
         .withColumn("fold", F.pmod(F.xxhash64(*_PAIR), F.lit(folds)).cast("int"))
     )
     examples = pairs.where(F.col("known_p95") > 0).withColumn("label", F.log("known_p95"))
-    sizes = dict(examples.groupBy("fold").count().collect())
 
     def learn_without(fold: int) -> LinearScore:
-        if sum(sizes.values()) - sizes.get(fold, 0) < _MIN_EXAMPLES:
-            return _RULE_OF_THUMB
-        learner = LinearRegression(solver="normal", regParam=0.01)
-        return fit_score(learner, examples.where(F.col("fold") != fold), _FEATURES)
+        return fit_ridge(examples.where(F.col("fold") != fold), _PRIOR)
 
     scores = in_parallel(tables.spark, learn_without, range(folds))
-    estimate = F.exp(F.get(F.array(*(score.column() for score in scores)), "fold"))
-    within_reason = F.least(F.greatest(estimate, F.lit(1.0)), F.lit(365.0))
-    return pairs.select(*_PAIR, "known_p95", within_reason.alias("estimated_p95"))
+    own = F.get(F.array(*(score.column() for score in scores)), "fold")
+    estimate = F.exp(F.signum(own) * F.least(F.abs(own), F.lit(_LARGEST_EXPONENT)))
+    return pairs.select(*_PAIR, "known_p95", estimate.alias("estimated_p95"))
 
 
-def _pair_features(tables: Tables, history_limit: int, scratch: Scratch) -> DataFrame:
+def _pair_features(tables: Tables, scratch: Scratch) -> DataFrame:
     """The typical gap, and the log of the days per sale, of each pair and of its item.
 
     A pair with few rows leans on its item, and an item with few rows on its subcategory.
     """
-    gap = F.when(F.col("days_not_sold").between(0, history_limit), F.col("days_not_sold"))
+    gap = F.when(F.col("days_not_sold") >= 0, F.col("days_not_sold"))
     sums = scratch.keep(
         tables["last_sold"]
         .where(F.col("item_key") > 0)

@@ -11,6 +11,7 @@ from shelfwise.models import duckdb_sql as sql
 from shelfwise.models import queries
 from shelfwise.models.counties import cluster_counties
 from shelfwise.models.forecast import forecast_daily_units
+from shelfwise.models.linear import LinearScore, fit_ridge
 from shelfwise.models.risk import predict_risk
 from shelfwise.models.thresholds import impute_thresholds
 from shelfwise.sources.tables import Tables
@@ -79,12 +80,12 @@ def test_risk_ignores_what_happens_after_its_day(tables, scratch):
 
 def test_an_estimate_ignores_the_pairs_own_threshold(tables, scratch):
     thresholds = tables["gap_thresholds"]
-    before = impute_thresholds(tables, 45360, 60, scratch).dropna().first()
+    before = impute_thresholds(tables, 45360, scratch).dropna().first()
     is_pair = (F.col("item_key") == before.item_key) & (
         F.col("retailer_key") == before.retailer_key
     )
     altered = thresholds.withColumn("gap_p95", F.when(is_pair, 300.0).otherwise(F.col("gap_p95")))
-    pairs = impute_thresholds(tables.replacing(gap_thresholds=altered), 45360, 60, scratch)
+    pairs = impute_thresholds(tables.replacing(gap_thresholds=altered), 45360, scratch)
     assert pairs.where(is_pair).first()[2:] == (300.0, pytest.approx(before.estimated_p95))
 
 
@@ -98,6 +99,39 @@ def test_the_forecast_ignores_the_week_that_it_forecasts(tables, scratch):
     np.testing.assert_allclose(after, before)
 
 
+def test_ridge_moves_from_the_prior_to_the_examples_as_they_grow(spark):
+    prior = LinearScore(0.0, {"x": 1.0})
+    sets = [spark.range(n).selectExpr("id % 2 AS x", "3 * x AS label") for n in (0, 2, 20, 9999)]
+    slopes = [fit_ridge(rows, prior).weights["x"] for rows in sets]
+    assert slopes == sorted(set(slopes)) and slopes[::3] == pytest.approx([1, 3], abs=1e-3)
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark, scratch):
+    def forecast(units_by_week):
+        rows = (
+            {"retailer_sku": "a", "store_num": store, "tm_dim_key": 7 * week, "unit_qty": units}
+            for store in range(3)
+            for week, units in enumerate(units_by_week)
+        )
+        inventory = table(spark, "inventory_facts", rows).withColumn("file_id", F.lit(1))
+        return forecast_daily_units(inventory, 700, scratch).first().forecast_daily
+
+    assert forecast([2, 10]) > 6 > forecast([10, 2])
+
+
+def test_the_slowest_sellers_get_thresholds_beyond_a_year(spark, scratch):
+    gaps = {item: 20 * item for item in range(1, 21)}
+    tables = tables_of(
+        spark,
+        last_sold=[
+            (v, i, 1, 70, gap, None, None) for i, gap in gaps.items() for v in range(1, 200)
+        ],
+        gap_thresholds=[(item, 1, 70, 3.0 * gap) for item, gap in gaps.items() if item != 15],
+    )
+    estimate = impute_thresholds(tables, 70, scratch).where("item_key = 15").first().estimated_p95
+    assert estimate == pytest.approx(900, rel=0.1)
+
+
 def test_models_answer_with_next_to_nothing_to_learn_from(spark, scratch):
     tables = tables_of(
         spark,
@@ -114,7 +148,7 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, scratch):
     for last_training_day in (0, 70):
         [risks] = arrays(predict_risk(labelled, STANDARD_RULES, last_training_day, scratch), "risk")
         assert ((risks >= 0) & (risks <= 0.5)).all()
-    [estimates] = arrays(impute_thresholds(tables, 70, 60, scratch), "estimated_p95")
+    [estimates] = arrays(impute_thresholds(tables, 70, scratch), "estimated_p95")
     assert len(estimates) == 2 and (estimates > 0).all()
     one_return = {
         "retailer_sku": "a",
