@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +25,8 @@ def in_parallel(
         # Wrapping once per item gives each its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different actions at once, and return their results in order."""
+    return in_parallel(spark, call, actions)

@@ -1,5 +1,6 @@
 """A sequence of jobs that carries on where it stopped."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 
@@ -15,16 +16,24 @@ def run_steps(
     steps: Mapping[str, Callable[[], None]],
     journal: str,
     stop_after: str | None = None,
+    parameters: Mapping[str, object] | None = None,
 ) -> list[str]:
     """Run, in order, the steps that the ``journal`` folder does not list as done.
 
     An error stops the later steps. A step may run twice if the process dies just before it is
     recorded, so each has to replace its own output. Returns the names of the steps that ran.
+
+    The journal keeps the run's ``parameters``, and refuses to carry on with other ones.
     """
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"no step is named {stop_after!r}; there are {', '.join(steps)}")
     files = FileSystem(spark)
     done = files.names(journal)
+    asked, record = json.dumps(parameters, sort_keys=True), f"{journal}/_parameters.json"
+    if not done:
+        files.write_text(record, asked)
+    elif files.exists(record) and (recorded := files.read_text(record)) != asked:
+        raise ValueError(f"the run in {journal} began with other parameters: {recorded}")
     ran = []
     for name, step in steps.items():
         if name in done:

@@ -1,5 +1,6 @@
 """Catalog tables, which other jobs and analysts read by name."""
 
+import json
 import threading
 import uuid
 from collections.abc import Collection, Sequence
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from shelfwise.functions.names import quoted
 from shelfwise.session import job_settings, temporary_settings
-from shelfwise.sources.filesystem import FileSystem
+from shelfwise.sources.filesystem import FileSystem, list_files
 from shelfwise.sources.scratch import Scratch
 
 # For catalog tables this is a setting of the session, so threads have to take turns with it.
 _DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _OVERWRITE_MODE_LOCK = threading.Lock()
 
+# Within a table's first folder, the folder that holds one subfolder for each later content.
+_VERSIONS = "/_versions"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,9 +58,40 @@ class Table:
         self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the content of an unpartitioned table."""
+        """Replace the content of an unpartitioned table, and its columns if ``rows`` has others.
+
+        The rows are written once, to a new folder, and only then does the table switch to it. So a
+        write that fails changes nothing. A table that is absent is created as Parquet.
+        """
+        details = self.create_if_absent(rows.schema)._details()
+        folder = f"{details['location'].partition(_VERSIONS)[0]}{_VERSIONS}/{uuid.uuid4().hex}"
+        columns = self.read().dtypes
+        keeps_columns = sorted(rows.dtypes) == sorted(columns)
+        if keeps_columns:
+            rows = rows.selectExpr(*(quoted(name) for name, _ in columns))
+        with job_settings(rows.sparkSession):
+            rows.write.format(details["provider"]).save(folder)
+
+        if keeps_columns:
+            self.spark.sql(f"ALTER TABLE {self.name} SET {_location_clause(self.spark, folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self.create_if_absent(rows.schema, file_format=details["provider"], location=folder)
+        self.spark.catalog.refreshTable(self.name)
+
+    def refill(self, rows: DataFrame) -> None:
+        """Empty a table and write it anew in place; for work tables that a rerun builds again."""
         self._insert(rows, overwrite=True)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or failed overwrites, for a retention job to remove."""
+        home, _, current = self.location().partition(_VERSIONS + "/")
+        names = FileSystem(self.spark).names(home + _VERSIONS)
+        return [f"{home}{_VERSIONS}/{name}" for name in names if name != current]
+
+    def location(self) -> str:
+        return self._details()["location"]
+
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Collection[object] = ()
     ) -> None:
@@ -76,6 +111,24 @@ class Table:
                 nothing=rows.drop(column).where(F.lit(False)),
             )
 
+    def drop_partitions(self, column: str, values: Collection[object]) -> None:
+        """Take partitions out of the table, if it has them."""
+        for value in values:
+            partition = f"PARTITION ({quoted(column)} = {_text(value)})"
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+
+    def partition_values(self) -> set[str]:
+        """The values, as text, of the one partition column."""
+        return {unquote(partition.partition("=")[2]) for partition in self._partitions()}
+
+    def partition_versions(self) -> dict[str, int]:
+        """For each value of the one partition column, a number that changes with its files."""
+        location, known = self.location(), self._partitions()
+        folder = FileSystem(self.spark).name_below(location, 1)
+        files = list_files(self.spark, [location]).groupBy(folder)
+        versions = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect()
+        return {unquote(name.partition("=")[2]): each for name, each in versions if name in known}
+
     def recover_partitions(self) -> list[dict[str, str]]:
         """Make files and folders visible that were put into the table's location from outside.
 
@@ -91,6 +144,9 @@ class Table:
             for partition in sorted(self._partitions() - known)
         ]
 
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
     def _partitions(self) -> set[str]:
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 

@@ -68,8 +68,8 @@ def write_delimited_files(
     """Write one file for each entry of ``names``, which maps values of ``by`` to a file name.
 
     The ``by`` columns are not written. One Spark job writes all files. Where the file system can
-    join files, every task writes its own rows as parts, without a shuffle; elsewhere a file can
-    only come from one task. A file takes its name, replacing an earlier one, once it is complete.
+    join files in place, every task writes its own rows as parts, without a shuffle; elsewhere each
+    file comes from one task. A file takes its name, replacing an earlier one, once it is complete.
     """
     spark = rows.sparkSession
     files = FileSystem(spark)

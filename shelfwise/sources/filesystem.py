@@ -3,19 +3,37 @@
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Self
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What writers leave beside their data: commit markers, summaries, checksums and unfinished work.
+_MARKER = re.compile(
+    r"_SUCCESS|_(started|committed)_.*|_(common_)?metadata|_temporary|\.spark-staging-.*|\..*\.crc"
+)
+
+# The file systems that join files by relinking their blocks. Others would copy every byte.
+_JOINS_IN_PLACE = ("hdfs", "webhdfs", "swebhdfs")
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``report[1].dat`` as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the non-empty files below some paths.
+
+    No file is opened as long as ``content`` is not selected.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(map(literal_path, paths)))
+
+
 class FileSystem:
     """Lists, moves and joins files through Hadoop, so any path that Spark reads will do."""
 
@@ -39,15 +57,33 @@ class FileSystem:
 
         Like Spark, this skips names that begin with ``_`` or ``.``, such as commit markers.
         """
-        return list(self._entries(folder))
+        fs, location = self._locate(folder)
+        listed = fs.listStatus(location) if fs.isDirectory(location) else []
+        names = (entry.getPath().getName() for entry in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def sizes(self, folder: str) -> dict[str, int]:
-        """The same entries, each with its size in bytes."""
-        fs, _ = self._locate(folder)
-        return {
-            name: entry.getLen() if entry.isFile() else fs.getUsed(entry.getPath())
-            for name, entry in self._entries(folder).items()
-        }
+    def hidden_data(self, folder: str) -> list[str]:
+        """The entries that Spark would skip for their names, although they are no markers."""
+        fs, pattern = self._locate(f"{literal_path(folder)}/[_.]*")
+        names = (entry.getPath().getName() for entry in fs.globStatus(pattern) or [])
+        return sorted(name for name in names if not _MARKER.fullmatch(name))
+
+    def has_data(self, folder: str) -> bool:
+        """Whether a folder holds anything but markers. Its listing stops at the first find."""
+        fs, location = self._locate(folder)
+        if not fs.isDirectory(location):
+            return False
+        entries = fs.listStatusIterator(location)
+        while entries.hasNext():
+            if not _MARKER.fullmatch(entries.next().getPath().getName()):
+                return True
+        return False
+
+    def size_and_time(self, path: str) -> tuple[int, datetime]:
+        """The bytes of a file or folder, and when it was last modified."""
+        fs, location = self._locate(path)
+        milliseconds = fs.getFileStatus(location).getModificationTime()
+        return fs.getUsed(location), datetime.fromtimestamp(milliseconds / 1000, UTC)
 
     def read_text(self, path: str) -> str:
         fs, location = self._locate(path)
@@ -65,12 +101,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish_text(self, path: str, text: str, *, replace: bool = False) -> None:
         """Write a small file so that readers see all of it or none."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         self.write_text(draft, text)
-        self.move(draft, path)
+        self.move(draft, path, replace=replace)
 
     def make_folder(self, path: str) -> None:
         fs, location = self._locate(path)
@@ -91,10 +127,13 @@ class FileSystem:
         else:
             raise FileExistsError(target)
 
+    def copy(self, source: str, target: str) -> None:
+        origin, destination = self._locate(source), self._locate(target)
+        self._hadoop("FileUtil").copy(*origin, *destination, False, self._conf)
+
     def can_concatenate(self, folder: str) -> bool:
-        """Whether the file system itself can join files, as HDFS can and object stores cannot."""
-        fs, location = self._locate(folder)
-        return fs.hasPathCapability(location, "fs.capability.paths.concat")
+        """Whether the file system can join files without moving their bytes, as HDFS can."""
+        return urlsplit(self.full_path(folder)).scheme in _JOINS_IN_PLACE
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Have the file system join files, in order, into a new one in the same folder."""
@@ -111,12 +150,6 @@ class FileSystem:
         decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
         return F.when(name.contains("%"), decoded).otherwise(name)
 
-    def _entries(self, folder: str) -> dict[str, JavaObject]:
-        fs, location = self._locate(folder)
-        listed = fs.listStatus(location) if fs.isDirectory(location) else []
-        entries = {entry.getPath().getName(): entry for entry in listed}
-        return {name: entries[name] for name in sorted(entries) if not name.startswith(("_", "."))}
-
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location, address = self._path_class(path), urlsplit(path)[:2]
         if address not in self._file_systems:

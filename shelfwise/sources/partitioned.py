@@ -29,10 +29,7 @@ def select_rows(rows: DataFrame, selection: Selection) -> DataFrame:
 
 
 def balanced(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle rows for writing: a small partition gets one file, and a large one many tasks.
-
-    Rows that are read from files already laid out by these columns can do without.
-    """
+    """Shuffle rows for writing: a small partition gets one file, and a large one many tasks."""
     return rows.hint("rebalance", *by)
 
 
@@ -83,31 +80,27 @@ class PartitionedLayout:
         rows = spark.read.schema(self.schema).option("basePath", path).parquet(*folders)
         return select_rows(rows, selection).select(*self.columns)
 
-    def size(self, spark: SparkSession, path: str, selection: Selection) -> int:
-        """The bytes that the selected partitions take up."""
-        files = FileSystem(spark)
-        folders = _folders(files, path, self.partition_by, selection)
-        return sum(sum(files.sizes(folder).values()) for folder in folders)
-
-    def replace(
-        self, rows: DataFrame, path: str, selection: Selection, *, rebalance: bool = True
-    ) -> None:
+    def replace(self, rows: DataFrame, path: str, selection: Selection) -> None:
         """Make ``rows`` the whole content of the selected partitions, even where it has none."""
-        spark = rows.sparkSession
-        files = FileSystem(spark)
-        rows = rows.select(*self.columns)
-        if rebalance:
-            rows = balanced(rows, *self.partition_by)
-        before = {
-            folder: files.names(folder)
-            for folder in _folders(files, path, self.partition_by, selection)
-        }
+        spark, written = rows.sparkSession, Observation()
+        before = _folders(FileSystem(spark), path, self.partition_by, selection)
+        rows = balanced(rows.select(*self.columns), *self.partition_by)
+        if before:
+            rows = rows.observe(written, F.collect_set(F.array(*self.partition_by)).alias("values"))
         overwrite_partitions(rows, path, self.partition_by)
-        # Spark names the files of every write anew, so these partitions got no rows.
-        for folder, names in before.items():
-            if files.names(folder) == names:
-                nothing = literal_table(spark, [], rows.drop(*self.partition_by).schema)
-                nothing.write.mode("overwrite").parquet(folder)
+
+        refilled = {
+            "/".join([path, *map("{}={}".format, self.partition_by, values)])
+            for values in (written.get["values"] if before else ())
+        }
+        for folder in set(before) - refilled:
+            nothing = literal_table(spark, [], rows.drop(*self.partition_by).schema)
+            nothing.write.mode("overwrite").parquet(folder)
+
+    def stored_values(self, spark: SparkSession, path: str) -> list[int]:
+        """The values of the first partition column that have a folder, in order."""
+        folders = _folders(FileSystem(spark), path, self.partition_by[:1], {})
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
     def append(self, rows: DataFrame, path: str) -> None:
         """Add rows to their partitions."""

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,20 @@ from shelfwise.sources.partitioned import balanced
 INCOMING = "_incoming"
 
 
+class BatchId(NamedTuple):
+    """A batch of a stream. Numbers begin at 0 with each checkpoint, so they need a ``stream``."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
     batch_id: int | None
     schema: dict
     folders: dict[str, str]
+    stream: str | None = None
 
 
 class VersionedTable:
@@ -49,12 +58,23 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._read(version, version.folders)
 
+    def has_merged(self, batch_id: BatchId) -> bool:
+        """Whether a batch is already in the table. One of another stream is an error."""
+        version = self._latest()
+        if version is None or version.batch_id is None:
+            return False
+        if version.stream not in (None, batch_id.stream):
+            raise ValueError(
+                f"{self.path} is fed from another checkpoint; resume that one, or start a new table"
+            )
+        return batch_id.number <= version.batch_id
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         slice_of: Column,
-        batch_id: int | None = None,
+        batch_id: BatchId | None = None,
     ) -> None:
         """Store what ``combine`` makes of the changes and the stored rows of their slices.
 
@@ -62,11 +82,10 @@ class VersionedTable:
         ``slice_of`` is a non-null integer that follows from a row's key and has at most a few
         thousand values. A stream passes its ``batch_id``, so that a replayed batch is skipped.
         """
-        previous = self._latest() or _Version(0, None, {}, {})
-        if batch_id is None:
-            batch_id = previous.batch_id
-        elif previous.batch_id is not None and batch_id <= previous.batch_id:
+        if batch_id and self.has_merged(batch_id):
             return
+        previous = self._latest() or _Version(0, None, {}, {})
+        stream, batch_no = batch_id or (previous.stream, previous.batch_id)
 
         rows, folders = changes.withColumn(INCOMING, F.lit(True)), previous.folders
         if folders:
@@ -80,7 +99,8 @@ class VersionedTable:
             sliced = balanced(merged.withColumn("slice", slice_of), "slice")
             sliced.write.partitionBy("slice").parquet(f"{self.path}/data/{attempt}")
         folders = folders | dict.fromkeys(self._files.names(f"{self.path}/data/{attempt}"), attempt)
-        self._publish(_Version(previous.number + 1, batch_id, merged.schema.jsonValue(), folders))
+        schema = merged.schema.jsonValue()
+        self._publish(_Version(previous.number + 1, batch_no, schema, folders, stream))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove."""

@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the sample tables that they run on."""
 
+import os
+
 import pytest
 from hypothesis import HealthCheck, settings
 
@@ -26,7 +28,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "shelfwise tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[{os.environ.get('TEST_CORES', '*')}]",
             "spark.driver.memory": "4g",
             # Generated code that is too large to compile should fail a test, not just slow it.
             "spark.sql.codegen.fallback": "false",

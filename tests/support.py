@@ -29,11 +29,9 @@ def sample_names() -> list[str]:
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

@@ -17,7 +17,7 @@ from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import PartitionedLayout
 from shelfwise.sources.scratch import Scratch, shared_folder
 from shelfwise.sources.tables import Tables
-from shelfwise.sources.versioned import VersionedTable
+from shelfwise.sources.versioned import BatchId, VersionedTable
 from tests.support import data_files, failing, rows_of
 
 LAYOUT = PartitionedLayout("day int, shop long, note string", ("day", "shop"))
@@ -65,6 +65,24 @@ def test_catalog_tables_match_columns_by_name(spark, database):
     assert rows_of(table.read()) == [(5, 6)]
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_and_a_good_one_may_change_columns(
+    spark, database, tmp_path
+):
+    table = database.table("whole").create_if_absent("id long", location=str(tmp_path / "a 5% b"))
+    table.overwrite(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        table.overwrite(failing(spark.range(9), "id"))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+    table.overwrite(table.read().selectExpr("id / 2 AS half"))
+    assert rows_of(table.read()) == [(0.0,), (0.5,), (1.0,)]
+    assert [Path(local(folder)).is_dir() for folder in table.superseded_folders()] == [True] * 2
+
+
+def local(path):
+    return path.removeprefix("file:")
+
+
 def test_catalog_partitions_are_replaced_or_emptied(spark, database):
     days, schema = [date(2024, 1, n) for n in (1, 2, 3)], "note string, day date"
     table = database.table("days").create_if_absent(schema, partition_by=["day"])
@@ -146,6 +164,10 @@ def test_each_name_gets_one_file_with_one_header(
     assert (header, sorted(map(int, lines))) == ("id", list(range(1, 30_000)))
 
 
+def test_parts_are_not_joined_where_that_would_copy_their_bytes(spark, tmp_path):
+    assert not FileSystem(spark).can_concatenate(str(tmp_path))
+
+
 def test_rows_without_a_file_name_are_an_error_and_not_lost(spark, tmp_path):
     rows = spark.range(2).withColumn("kind", F.col("id"))
     with pytest.raises(ValueError, match="no file is named"):
@@ -159,11 +181,12 @@ class TestVersionedTable:
         return VersionedTable(spark, str(tmp_path))
 
     @staticmethod
-    def add(table, rows, batch_id=None, damage=lambda rows: rows):
+    def add(table, rows, batch_no=None, damage=lambda rows: rows, stream="first"):
         def add_up(rows):
             return damage(rows.groupBy("key").agg(F.sum("n").alias("n")).where("n <> 0"))
 
         changes = literal_table(table.spark, rows, "key int, n long")
+        batch_id = None if batch_no is None else BatchId(stream, batch_no)
         table.merge(changes, add_up, F.expr("key div 10"), batch_id)
 
     def test_only_touched_slices_are_rewritten(self, table):
@@ -180,6 +203,12 @@ class TestVersionedTable:
             self.add(table, [(1, 1)], batch_id)
         assert rows_of(table.read()) == [(1, 3)]
 
+    def test_a_batch_of_another_stream_is_refused(self, table):
+        self.add(table, [(1, 1)], 0)
+        self.add(table, [(1, 1)])
+        with pytest.raises(ValueError, match="another checkpoint"):
+            self.add(table, [(1, 1)], 0, stream="second")
+
     def test_a_stopped_merge_leaves_the_previous_version(self, table):
         self.add(table, [(1, 1)], 0)
         with pytest.raises(Exception, match="stopped"):
