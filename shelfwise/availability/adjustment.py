@@ -23,6 +23,7 @@ from shelfwise.availability.parameters import (
 from shelfwise.functions.numbers import ceil_div, lottery_ticket, safe_ratio, whole_div
 from shelfwise.operators.combine import look_up
 from shelfwise.operators.ranking import fill_quotas
+from shelfwise.sources.scratch import Scratch
 
 UPLIFT = Decimal("1.1")
 CLUSTER_DAY = (*ITEM_DAY, "cluster_id")
@@ -94,18 +95,21 @@ def select_adjustments(
     geography: Geography,
     quotas: DataFrame,
     large_cluster_rows: int = LARGE_CLUSTER_ROWS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The out-of-stock rows that each admitted cluster relabels, with their new ``status``.
 
     The smallest excess of gap over threshold comes first, then the shortest gap, then the draw.
+    The candidates are needed twice; with ``scratch`` they are stored, and the fact is read once.
     """
     admitted = quotas.where("admitted").select(*CLUSTER_DAY, "quota", "room")
     out_of_stock = geography.in_clusters(fact.where(F.col("status") == OUT_OF_STOCK))
-    candidates = look_up(out_of_stock, admitted, CLUSTER_DAY, "inner").withColumns(
-        {"excess": F.col("sales_gap") - F.col("threshold"), "ticket": store_ticket()}
+    excess = (F.col("sales_gap") - F.col("threshold")).alias("excess")
+    candidates = look_up(out_of_stock, admitted, CLUSTER_DAY, "inner").select(
+        *CLUSTER_DAY, "venue_key", "sales_gap", excess, "quota", "room"
     )
     picked = fill_quotas(
-        candidates,
+        (scratch.keep(candidates) if scratch else candidates).withColumn("ticket", store_ticket()),
         CLUSTER_DAY,
         ["excess", "sales_gap", "ticket", "venue_key"],
         "quota",

@@ -291,8 +291,9 @@ LOST_SALES = f"""
     SELECT retailer_key, item_key, count(*) FILTER (status = 1) AS in_stock_days,
            count(*) FILTER (status = 2) AS oos_days,
            oos_days * avg(if(sold, item_quantity, 0)) FILTER (status = 1) AS lost_units,
-           oos_days * avg(if(sold, coalesce(item_net_amount, 0), 0)) FILTER (status = 1)
-               AS lost_amount
+           oos_days * avg(if(sold, 1, 0)) FILTER (status = 1)
+               * if(bool_or(sold AND status = 1),
+                    avg(item_net_amount) FILTER (sold AND status = 1), 0) AS lost_amount
     FROM (SELECT *, sales_gap = 0 AND item_quantity > 0 AS sold FROM ({HISTORY_FACT}))
     GROUP BY 1, 2 HAVING oos_days > 0
 """

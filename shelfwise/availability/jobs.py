@@ -6,7 +6,7 @@ retailers with corrected parameters, without doubling rows or touching anything
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -14,13 +14,12 @@ from pyspark.sql import SparkSession
 from shelfwise.availability import adjustment
 from shelfwise.availability.classify import label_snapshot
 from shelfwise.availability.geography import Geography
-from shelfwise.availability.parameters import Hierarchy, LookupDays, Retailers, Rules
+from shelfwise.availability.parameters import Hierarchy, LookupDays, Retailers, Rules, Schedule
 from shelfwise.plans.steps import run_steps
 from shelfwise.sources.partitioned import PartitionedLayout, Selection
+from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
 
-LARGE_DAY_BYTES = 1024**3
-
 _BY_DAY_AND_RETAILER = ("day_key", "retailer_key")
 
 FACT = PartitionedLayout(
@@ -78,14 +77,18 @@ def load_fact(
 
 
 def load_history(
-    tables: Tables, days: Collection[int], rules: Rules, retailers: Retailers, output: str
+    tables: Tables,
+    days: Collection[int],
+    rules: Rules,
+    retailers: Retailers,
+    output: str,
+    schedule: Schedule = Schedule(),
 ) -> None:
     """Backfill or restate the fact in ``output``, under the history item hierarchy.
 
-    Every day gets its own weekly lookup versions, but all days are labelled in one pass.
+    Every day gets its lookup versions from ``schedule``, but all days are labelled in one pass.
     """
-    schedule = [LookupDays.weekly(day) for day in days]
-    fact = label_snapshot(tables, schedule, rules, Hierarchy.HISTORY, retailers)
+    fact = label_snapshot(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY, retailers)
     FACT.replace(fact, output, _partitions(days, retailers))
 
 
@@ -118,8 +121,9 @@ def load_adjustments(
         BUDGETS.read(spark, folders.budgets, partitions),
     )
     fact = FACT.read(spark, folders.fact, partitions)
-    chosen = adjustment.select_adjustments(fact, Geography.of(tables), quotas)
-    ADJUSTMENTS.replace(chosen, folders.adjustments, partitions)
+    with Scratch(spark) as scratch:
+        chosen = adjustment.select_adjustments(fact, Geography.of(tables), quotas, scratch=scratch)
+        ADJUSTMENTS.replace(chosen, folders.adjustments, partitions)
 
 
 def load_adjusted_fact(spark: SparkSession, days: Collection[int], folders: Folders) -> None:
@@ -129,9 +133,7 @@ def load_adjusted_fact(spark: SparkSession, days: Collection[int], folders: Fold
         FACT.read(spark, folders.fact, partitions),
         ADJUSTMENTS.read(spark, folders.adjustments, partitions),
     )
-    # A single large day already fills every task with rows of one partition.
-    is_spread = len(days) == 1 and FACT.size(spark, folders.fact, partitions) > LARGE_DAY_BYTES
-    ADJUSTED_FACT.replace(adjusted, folders.adjusted_fact, partitions, rebalance=not is_spread)
+    ADJUSTED_FACT.replace(adjusted, folders.adjusted_fact, partitions)
 
 
 def run_day(
@@ -146,8 +148,9 @@ def run_day(
 ) -> list[str]:
     """Run the five jobs for one day into ``Folders.under(output)``; return the steps that ran.
 
-    Starting again with the same ``run_id`` skips the steps that are done, and a new one computes
-    the day afresh. Steps are named after their tables; ``stop_after`` names the last one to run.
+    Starting again with the same ``run_id`` skips the steps that are done, and is an error with
+    other parameters. A new id computes the day afresh. Steps are named after their tables;
+    ``stop_after`` names the last one to run.
     """
     spark, folders, day = tables.spark, Folders.under(output), [days.day]
     steps = {
@@ -157,7 +160,9 @@ def run_day(
         "adjustments": lambda: load_adjustments(tables, day, retailers, folders),
         "adjusted_fact": lambda: load_adjusted_fact(spark, day, folders),
     }
-    return run_steps(spark, steps, f"{output}/runs/{days.day}/{run_id}", stop_after)
+    chosen = "all" if retailers is None else sorted(set(retailers))
+    parameters = {**asdict(days), **asdict(rules), "retailers": chosen}
+    return run_steps(spark, steps, f"{output}/runs/{days.day}/{run_id}", stop_after, parameters)
 
 
 def _partitions(days: Collection[int], retailers: Retailers) -> Selection:

@@ -1,9 +1,8 @@
 """Status codes, keys and the parameters of out-of-stock detection."""
 
-from collections.abc import Collection
-from dataclasses import dataclass, fields
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, fields
 from enum import Enum
-from typing import Self
 
 IN_STOCK = 1
 OUT_OF_STOCK = 2
@@ -29,7 +28,7 @@ class Hierarchy(Enum):
 
 class _AllRequired:
     def __post_init__(self) -> None:
-        missing = [field.name for field in fields(self) if getattr(self, field.name) is None]
+        missing = [each.name for each in fields(self) if getattr(self, each.name) is None]
         if missing:
             raise ValueError(f"missing parameter: {', '.join(missing)}")
 
@@ -73,18 +72,37 @@ class LookupDays(_AllRequired):
         """The versions that usually hold for a week: threshold, velocity base, velocity current."""
         return self.threshold_day, self.velocity_base_day, self.velocity_current_day
 
-    @classmethod
-    def weekly(cls, day: int) -> Self:
+    @staticmethod
+    def weekly(day: int) -> "LookupDays":
         """The usual versions: last Saturday's against 52 weeks before, and the day's signals."""
+        return Schedule().on(day)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Schedule:
+    """The lookup versions for any day, as a backfill or a stream needs them.
+
+    Thresholds and velocities lag behind the last Saturday, and spikes and resets behind the day
+    itself. ``pinned`` maps fields of ``LookupDays`` to one version for all days instead.
+    """
+
+    threshold_lag: int = 0
+    velocity_base_lag: int = 364
+    velocity_current_lag: int = 0
+    spike_lag: int = 0
+    reset_lag: int = 0
+    pinned: Mapping[str, int] = field(default_factory=dict)
+
+    def on(self, day: int) -> LookupDays:
         saturday = day - day % 7
-        return cls(
-            day=day,
-            threshold_day=saturday,
-            velocity_base_day=saturday - 364,
-            velocity_current_day=saturday,
-            spike_day=day,
-            reset_day=day,
-        )
+        versions = {
+            "threshold_day": saturday - self.threshold_lag,
+            "velocity_base_day": saturday - self.velocity_base_lag,
+            "velocity_current_day": saturday - self.velocity_current_lag,
+            "spike_day": day - self.spike_lag,
+            "reset_day": day - self.reset_lag,
+        }
+        return LookupDays(day=day, **versions | dict(self.pinned))
 
 
 def day_range(first_day: int, last_day: int) -> range:

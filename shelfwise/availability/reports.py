@@ -1,5 +1,7 @@
 """Reports on the out-of-stock fact, for the people who look after the shelves."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,10 +81,13 @@ def out_of_stock_episodes(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_status_changes(fact: DataFrame, scratch: Scratch) -> DataFrame:
+def daily_status_changes(
+    fact: DataFrame, scratch: Scratch, days: Collection[int] | None = None
+) -> DataFrame:
     """How many store items went from each status to each other one overnight.
 
-    Status 0 stands for having no row. The fact's first day has nothing to compare with.
+    Status 0 stands for having no row. The report covers ``days``, or else all days of the fact but
+    its first, which has nothing to compare with.
     """
     day, status, absent = F.col("day_key"), F.col("status"), F.lit(NO_ROW)
     by_day = Window.partitionBy(*STORE_ITEM).orderBy("day_key")
@@ -108,6 +113,8 @@ def daily_status_changes(fact: DataFrame, scratch: Scratch) -> DataFrame:
         )
         .agg(F.count("*").alias("pair_count"))
     )
+    if days is not None:
+        return counts.where(day.isin(list(days)))
     # Everything seems to arrive on the first day and to depart on the day after the last.
     first_day, after_last_day = counts.agg(F.min(day), F.max(day)).first()
     return counts.where((day > F.lit(first_day)) & (day < F.lit(after_last_day)))
@@ -118,14 +125,17 @@ def lost_sales(fact: DataFrame) -> DataFrame:
 
     An out-of-stock store day is worth what an average in-stock one of that item sold. A row with a
     gap of 0 carries its own day's sale; returns are not sales. Without in-stock days there is
-    nothing to compare with, and the estimates are null.
+    nothing to compare with, and the estimates are null. Sales without an amount are taken to be
+    worth the average of the others; if none has one, the revenue is unknown and null.
     """
     in_stock = F.col("status") == IN_STOCK
     sold_today = in_stock & (F.col("sales_gap") == 0) & (F.col("item_quantity") > 0)
     out_per_in = F.try_divide(F.count_if(~in_stock), F.count_if(in_stock))
 
     def lost(measure: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(sold_today, F.col(measure)))) * out_per_in
+        sales = F.count_if(sold_today)
+        per_sale = F.avg(F.when(sold_today, F.col(measure).cast("double")))
+        return F.when(sales > 0, sales * per_sale).otherwise(0.0) * out_per_in
 
     return (
         rated(fact)

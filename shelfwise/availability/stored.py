@@ -1,9 +1,10 @@
 """Reports on the tables that the out-of-stock jobs have stored."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.availability import adjustment, audits, jobs, reports
 from shelfwise.availability.geography import Geography
@@ -15,7 +16,8 @@ from shelfwise.sources.tables import Tables
 
 @dataclass(frozen=True)
 class StoredReports:
-    """Reports on some days and retailers. Each reads only those partitions of the tables it needs.
+    """Reports on some days and retailers. Each reads only those partitions of the tables it needs,
+    and the days around them that its answer depends on.
 
     Those about what customers see use the adjusted labels, and those about causes the raw ones.
     """
@@ -37,13 +39,27 @@ class StoredReports:
         return reports.worst_items(self._rates(), count)
 
     def episodes(self) -> DataFrame:
-        return reports.out_of_stock_episodes(self._fact())
+        """The episodes that touch the days, each whole; more days are read until none is cut."""
+        start, end, margin = F.col("start_day"), F.col("end_day"), 28
+        touches = F.exists(F.lit(list(self.days)), lambda day: day.between(start, end))
+        while True:
+            first, last = min(self.days) - margin, max(self.days) + margin
+            episodes = reports.out_of_stock_episodes(self._fact_of(range(first, last + 1)))
+            kept, cut = self.scratch.keep_counting(
+                episodes.where(touches), (start == first) | (end == last)
+            )
+            if not cut:
+                return kept
+            margin *= 4
 
     def daily_changes(self) -> DataFrame:
-        return reports.daily_status_changes(self._fact(), self.scratch)
+        stored = jobs.FACT.stored_values(self.tables.spark, self.folders.fact)
+        days = [day for day in self.days if stored and stored[0] < day <= stored[-1]]
+        return reports.daily_status_changes(self._fact_looking_back(1), self.scratch, days)
 
-    def reach(self) -> DataFrame:
-        return reports.out_of_stock_reach(self._fact(), list(self.days))
+    def reach(self, window_days: int = 7) -> DataFrame:
+        fact = self._fact_looking_back(window_days - 1)
+        return reports.out_of_stock_reach(fact, list(self.days), window_days)
 
     def lost_sales(self) -> DataFrame:
         return reports.lost_sales(self._fact())
@@ -64,6 +80,12 @@ class StoredReports:
     def _fact(self) -> DataFrame:
         return self._read(jobs.FACT, self.folders.fact)
 
+    def _fact_of(self, days: Collection[int]) -> DataFrame:
+        return replace(self, days=days)._fact()
+
+    def _fact_looking_back(self, days: int) -> DataFrame:
+        return self._fact_of({day - back for day in self.days for back in range(days + 1)})
+
     def _rates(self) -> DataFrame:
         return self._read(jobs.RATES, self.folders.rates)
 

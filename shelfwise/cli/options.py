@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shelfwise.availability.parameters import Rules, day_range
+from shelfwise.availability.parameters import Rules, Schedule, day_range
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.tables import Tables
 
@@ -64,6 +64,23 @@ RULES = (
     required("--threshold-factor", "part of the threshold that means out of stock", type=float),
 )
 
+# The five lookup versions, and the day that each one lags behind.
+_LAGS_BEHIND = {
+    "threshold": "last Saturday",
+    "velocity-base": "last Saturday",
+    "velocity-current": "last Saturday",
+    "spike": "labelled day",
+    "reset": "labelled day",
+}
+SCHEDULE = tuple(
+    option
+    for name, anchor in _LAGS_BEHIND.items()
+    for option in (
+        optional(f"--{name}-lag", f"days by which this version lies before the {anchor}", type=int),
+        optional(f"--{name}-day", "one version for all days instead", type=int),
+    )
+)
+
 
 def input_tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.input.startswith(_CATALOG_PREFIX):
@@ -79,6 +96,14 @@ def days(args: Namespace) -> range:
     return day_range(args.first_day, args.last_day)
 
 
+def schedule(args: Namespace) -> Schedule:
+    def given(suffix: str) -> dict[str, int]:
+        names = (f"{name}-{suffix}".replace("-", "_") for name in _LAGS_BEHIND)
+        return {name: value for name in names if (value := getattr(args, name)) is not None}
+
+    return Schedule(**given("lag"), pinned=given("day"))
+
+
 def rules(args: Namespace) -> Rules:
     return Rules(
         min_gap=args.min_gap,

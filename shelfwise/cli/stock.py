@@ -12,12 +12,14 @@ from shelfwise.cli.options import (
     DAYS,
     INPUT,
     RULES,
+    SCHEDULE,
     Area,
     days,
     input_tables,
     optional,
     required,
     rules,
+    schedule,
 )
 from shelfwise.session import job_settings
 from shelfwise.sources.scratch import Scratch
@@ -45,14 +47,14 @@ LOOKUP_DAYS = (
 def fact(spark: SparkSession, args: Namespace) -> None:
     """Label every store and item of one day."""
     tables, output = input_tables(spark, args), _folders(args).fact
-    jobs.load_fact(tables, _lookup_days(args), rules(args), args.retailers, output)
+    jobs.load_fact(tables, _lookup_days(args), rules(args), args.retailers, output, schedule(args))
 
 
-@stock.command(INPUT, OUTPUT, *DAYS, *RULES, RETAILERS)
+@stock.command(INPUT, OUTPUT, *DAYS, *RULES, *SCHEDULE, RETAILERS)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Backfill the fact for a range of days, or restate them for some retailers."""
     tables, output = input_tables(spark, args), _folders(args).fact
-    jobs.load_history(tables, days(args), rules(args), args.retailers, output)
+    jobs.load_history(tables, days(args), rules(args), args.retailers, output, schedule(args))
 
 
 @stock.command(INPUT, OUTPUT, *DAYS, RETAILERS)

@@ -1,6 +1,7 @@
 """Commands that follow an inbox of arriving Parquet files."""
 
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,12 +11,14 @@ from shelfwise.cli.options import (
     INPUT,
     OUTPUT,
     RULES,
+    SCHEDULE,
     Area,
     database,
     input_tables,
     optional,
     required,
     rules,
+    schedule,
 )
 from shelfwise.dimensions.order_dimension import OrderDimension
 from shelfwise.feeds.layouts import collect_layouts
@@ -34,27 +37,23 @@ STREAM = (
 )
 
 
-@stream.command(*STREAM, INPUT, OUTPUT, *RULES)
+@stream.command(*STREAM, INPUT, OUTPUT, *RULES, *SCHEDULE)
 def stock_labels(spark: SparkSession, args: Namespace) -> None:
     """Label arriving snapshot rows, and add them to the fact."""
-    rows, tables = _arrivals(spark, args, "last_sold"), input_tables(spark, args)
-    _run(stock.label_arrivals(rows, tables, rules(args), args.output, args.checkpoint), args)
+    _run_on_snapshots(spark, args, stock.label_arrivals, args.output)
 
 
-@stream.command(*STREAM, INPUT, OUTPUT, *RULES)
+@stream.command(*STREAM, INPUT, OUTPUT, *RULES, *SCHEDULE)
 def budgets(spark: SparkSession, args: Namespace) -> None:
     """Keep the relabelling budgets current while stores report."""
-    rows, tables = _arrivals(spark, args, "last_sold"), input_tables(spark, args)
-    table = VersionedTable(spark, args.output)
-    _run(stock.keep_budgets_current(rows, tables, rules(args), table, args.checkpoint), args)
+    _run_on_snapshots(spark, args, stock.keep_budgets_current, VersionedTable(spark, args.output))
 
 
-@stream.command(*STREAM, INPUT, OUTPUT, *RULES)
+@stream.command(*STREAM, INPUT, OUTPUT, *RULES, *SCHEDULE)
 def stock_state(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest label of every store item."""
-    rows, tables = _arrivals(spark, args, "last_sold"), input_tables(spark, args)
     table = VersionedTable(spark, args.output)
-    _run(stock.keep_stock_state_current(rows, tables, rules(args), table, args.checkpoint), args)
+    _run_on_snapshots(spark, args, stock.keep_stock_state_current, table)
 
 
 @stream.command(*STREAM, OUTPUT)
@@ -104,6 +103,16 @@ def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return arriving_files(spark, args.inbox, SCHEMAS[table], args.batch_bytes)
 
 
+def _run_on_snapshots(
+    spark: SparkSession,
+    args: Namespace,
+    start: Callable[..., DataStreamWriter],
+    target: str | VersionedTable,
+) -> None:
+    rows, tables = _arrivals(spark, args, "last_sold"), input_tables(spark, args)
+    _run(start(rows, tables, rules(args), target, args.checkpoint, schedule(args)), args)
+
+
 def _run(writer: DataStreamWriter, args: Namespace) -> None:
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()

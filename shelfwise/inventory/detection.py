@@ -1,13 +1,11 @@
 """Out-of-stock detection for a chain that delivers only its inventory and sales fact."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.availability.classify import stock_status
-from shelfwise.availability.parameters import LookupDays, Rules
+from shelfwise.availability.parameters import Rules, Schedule
 from shelfwise.availability.thresholds import velocity_threshold
 from shelfwise.functions.days import last_saturday_key
 from shelfwise.inventory.sales import Sales
@@ -21,16 +19,13 @@ from shelfwise.sources.tables import SCHEMAS, Tables
 # Velocities compare with four weeks earlier, so that a new chain needs no year of history.
 VELOCITY_BASE_OFFSET = 28
 
-
-def lookup_days(day: int) -> LookupDays:
-    """The versions of the derived lookups that apply to a day."""
-    weekly = LookupDays.weekly(day)
-    return replace(weekly, velocity_base_day=weekly.velocity_current_day - VELOCITY_BASE_OFFSET)
+# The versions of the derived lookups that apply to each day.
+SCHEDULE = Schedule(velocity_base_lag=VELOCITY_BASE_OFFSET)
 
 
 def version_days(days: range) -> list[int]:
     """The Saturdays whose thresholds and velocities some days need."""
-    return sorted({lookup_days(day).threshold_day for day in days})
+    return sorted({SCHEDULE.on(day).threshold_day for day in days})
 
 
 def label_sales(sales: Sales, days: range, rules: Rules) -> DataFrame:
@@ -65,7 +60,7 @@ def store_detection_inputs(tables: Tables, days: range, retailer_key: int, outpu
     """Derive the snapshot and the three lookups that the out-of-stock jobs read, and store them.
 
     They go to ``<output>/<name>.parquet``, replacing only this retailer's days and versions.
-    Returns ``tables`` with these four in place; run the jobs on them with ``lookup_days``.
+    Returns ``tables`` with these four in place; run the jobs on them with ``SCHEDULE``.
     """
     spark, inventory, versions = tables.spark, tables["inventory_facts"], version_days(days)
     with Scratch(spark) as scratch:

@@ -22,7 +22,7 @@ MERGE_CANDIDATES = """
 DAILY_VALUES = f"""
     SELECT retailer_sku, store_num, tm_dim_key AS day_key, max(unit_qty) AS units,
            max(onsite_onhand_qty) AS quantity, max(onsite_onhand_ext_cost) AS cost,
-           max(item_dim_key) AS item_key, max(venue_dim_key) AS venue_key
+           max(item_dim_key) AS item_key, max(venue_dim_key) AS venue_key, max(unit_sell) AS price
     FROM ({EARLIEST_BATCH_ROWS})
     WHERE retailer_sku IS NOT NULL AND store_num IS NOT NULL AND tm_dim_key IS NOT NULL
     GROUP BY ALL
@@ -106,7 +106,7 @@ DEMAND_SIGNALS = f"""
             AND lag(rate) OVER (PARTITION BY level, member ORDER BY day_key) IS NULL),
     listed AS (
         FROM spikes JOIN (SELECT range::INT AS exec_day FROM range(45350, 45364))
-          ON exec_day - spike_day BETWEEN 0 AND 28
+          ON exec_day >= spike_day
         QUALIFY spike_day = max(spike_day) OVER (PARTITION BY level, member, exec_day)),
     signals AS (
         SELECT level, member, exec_day, 'spike' AS event, spike_day AS signal_day FROM listed
@@ -119,12 +119,15 @@ DEMAND_SIGNALS = f"""
            if(level = 'item', NULL, member) AS subcategory_key, 1::BIGINT AS retailer_key,
            exec_day, signal_day
     FROM signals
+    QUALIFY NOT bool_or(event = 'reset' AND exec_day - signal_day > 28)
+        OVER (PARTITION BY level, member, exec_day)
 """
 
 # The derived inputs take the place of the delivered ones, and carry their version labels.
 DERIVED_ADJUSTED_DAY = f"""
     WITH sales AS (
         SELECT item_key, venue_key, 1::BIGINT AS retailer_key, day_key AS day, sum(units) AS units,
+               if(count(price) = count(*), sum(units * price), NULL)::DECIMAL(18, 2) AS amount,
                day_key - lag(day_key) OVER (PARTITION BY item_key, venue_key ORDER BY day_key)
                    AS gap
         FROM ({DAILY_VALUES}) WHERE units > 0 AND item_key IS NOT NULL AND venue_key IS NOT NULL
@@ -132,7 +135,8 @@ DERIVED_ADJUSTED_DAY = f"""
     last_sold AS (
         SELECT venue_key, item_key, retailer_key, 45363 AS day_key,
                45363 - max(day) AS days_not_sold,
-               arg_max(units, day)::DOUBLE AS item_quantity, NULL::DECIMAL(18, 2) AS item_net_amount
+               arg_max(units, day)::DOUBLE AS item_quantity,
+               arg_max_null(amount, day) AS item_net_amount
         FROM sales WHERE day <= 45363 GROUP BY 1, 2, 3),
     gap_thresholds AS (
         SELECT item_key, retailer_key, 45360 AS end_day,

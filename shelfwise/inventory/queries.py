@@ -136,7 +136,7 @@ def inventory_availability_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     days, output = SNAPSHOT_DAYS[-1:], Scratch(spark).root
     tables = Tables.in_folder(spark, sf_dir)
     tables = detection.store_detection_inputs(tables, days, CHAIN_RETAILER_KEY, output)
-    lookup_days = detection.lookup_days(days[0])
+    lookup_days = detection.SCHEDULE.on(days[0])
     jobs.run_day(tables, lookup_days, STANDARD_RULES, None, output, run_id="nightly")
     return jobs.ADJUSTED_FACT.read(spark, jobs.Folders.under(output).adjusted_fact)
 

@@ -20,7 +20,8 @@ class Sales:
     """The days on which a store sold an item. Returns and days without units are not sales.
 
     Attributes:
-        rows: one row per item, store and ``day_key``, with its positive ``unit_qty``.
+        rows: one row per item, store and ``day_key``, with its positive ``unit_qty``, and perhaps
+            its ``item_net_amount``.
         item: the name of the item column.
         store: the name of the store column.
     """
@@ -37,15 +38,22 @@ class Sales:
 
     @classmethod
     def by_dimension_key(cls, inventory: DataFrame) -> Self:
-        """Sales under the item and venue keys of the dimensions; the SKUs of an item add up."""
+        """Sales under the item and venue keys of the dimensions; the SKUs of an item add up.
+
+        The amount is units times selling price, and unknown if one of the SKUs has no price.
+        """
+        amount = F.when(F.every(F.isnotnull("unit_sell")), F.sum(F.expr("unit_qty * unit_sell")))
         sold = (
-            daily_values(inventory, "unit_qty", "item_dim_key", "venue_dim_key")
+            daily_values(inventory, "unit_qty", "unit_sell", "item_dim_key", "venue_dim_key")
             .where(F.col("unit_qty") > 0)
             .withColumnsRenamed({"item_dim_key": "item_key", "venue_dim_key": "venue_key"})
             .groupBy("item_key", "venue_key", "day_key")
-            .agg(F.sum("unit_qty").alias("unit_qty"))
+            .agg(
+                F.sum("unit_qty").alias("unit_qty"),
+                amount.try_cast("decimal(18,2)").alias("item_net_amount"),
+            )
         )
-        return cls(sold.dropna(), "item_key", "venue_key")
+        return cls(sold.dropna(subset=["item_key", "venue_key"]), "item_key", "venue_key")
 
     def kept_in(self, scratch: Scratch) -> Self:
         """The same sales, computed once for several uses."""
@@ -57,11 +65,13 @@ class Sales:
         Each sale yields the snapshot days up to the next sale, so no store item meets a calendar.
         """
         sale_day = F.col("day_key")
+        amounts = [name for name in self.rows.columns if name == "item_net_amount"]
         spans = self.rows.select(
             self.item,
             self.store,
             sale_day.alias("sale_day"),
             "unit_qty",
+            *amounts,
             F.greatest(sale_day, F.lit(days[0])).alias("first_day"),
             F.least(F.lead(sale_day).over(self._by_day()) - 1, F.lit(days[-1])).alias("last_day"),
         )
@@ -74,6 +84,7 @@ class Sales:
                 "day_key",
                 (F.col("day_key") - F.col("sale_day")).alias("days_not_sold"),
                 F.col("unit_qty").alias("item_quantity"),
+                *amounts,
             )
         )
 

@@ -25,7 +25,7 @@ class SpikeRule:
         min_lift: a spike is at least this multiple of the expected units; weekends stay below it.
         min_surprise: a spike also exceeds them by this many Poisson standard deviations.
         reset_lift: demand is back to normal at this multiple of its level before the spike.
-        listed_days: snapshots list a spike for this long after it began, or until the next one.
+        listed_days: snapshots list a spike until this long after its reset, or until the next one.
     """
 
     baseline_days: int = 28
@@ -47,17 +47,17 @@ def demand_signals(
     """A snapshot for each of ``days``, with the columns of the ``demand_signals`` table.
 
     It lists the latest spike of every item and subcategory, and the spike's reset once that has
-    happened. ``retailer_key`` is the retailer that the inventory belongs to.
+    happened; an open spike never expires. ``retailer_key`` is the inventory's retailer.
     """
-    spike_day, exec_day = F.col("spike_day"), F.col("exec_day")
+    spike_day, reset_day, exec_day = F.col("spike_day"), F.col("reset_day"), F.col("exec_day")
     next_spike_day = F.lead(spike_day).over(Window.partitionBy(*_SERIES).orderBy("spike_day"))
     listed = _spikes(_daily_series(inventory, items), rule).withColumns(
         {
             "first_day": F.greatest(spike_day, F.lit(days[0])),
-            "last_day": F.least(next_spike_day - 1, spike_day + rule.listed_days, F.lit(days[-1])),
+            "last_day": F.least(next_spike_day - 1, reset_day + rule.listed_days, F.lit(days[-1])),
         }
     )
-    events = F.create_map(F.lit("spike"), spike_day, F.lit("reset"), F.col("reset_day"))
+    events = F.create_map(F.lit("spike"), spike_day, F.lit("reset"), reset_day)
     return (
         listed.where(F.col("first_day") <= F.col("last_day"))
         .withColumn("exec_day", F.explode(F.sequence("first_day", "last_day")))

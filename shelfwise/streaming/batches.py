@@ -1,11 +1,13 @@
 """Reading arriving files as a stream, and applying its batches."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfwise.sources.versioned import VersionedTable
+from shelfwise.sources.filesystem import FileSystem
+from shelfwise.sources.versioned import BatchId, VersionedTable
 
 
 def arriving_files(
@@ -20,14 +22,19 @@ def arriving_files(
 
 
 def on_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str
+    stream: DataFrame, apply: Callable[[DataFrame, BatchId], None], checkpoint: str
 ) -> DataStreamWriter:
     """Call ``apply`` with each batch and its id.
 
     After a stop the last batch comes again under the same id, which must change nothing.
     """
+
+    def identify_and_apply(batch: DataFrame, number: int) -> None:
+        metadata = json.loads(FileSystem(stream.sparkSession).read_text(f"{checkpoint}/metadata"))
+        apply(batch, BatchId(metadata["id"], number))
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(apply)
+    return writer.foreachBatch(identify_and_apply)
 
 
 def merge_each_batch(
@@ -39,11 +46,11 @@ def merge_each_batch(
 ) -> DataStreamWriter:
     """Merge every batch into a table exactly once; see ``VersionedTable.merge``.
 
-    The table remembers the id of its last batch, so it belongs to this one checkpoint.
+    The table remembers the id of its last batch, and refuses those of any other checkpoint.
     """
     table.create_if_absent(combine(stream).schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
         table.merge(batch, combine, slice_of, batch_id)
 
     return on_each_batch(stream, apply, checkpoint)

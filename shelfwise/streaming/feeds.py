@@ -1,6 +1,6 @@
 """Ingesting dated files, and watching fill rates and orphan keys, as deliveries arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,14 +11,20 @@ from shelfwise.functions.days import week_end
 from shelfwise.functions.numbers import safe_ratio
 from shelfwise.functions.text import key_number
 from shelfwise.operators.combine import union_all
+from shelfwise.sources.partitioned import PartitionedLayout, balanced
 from shelfwise.sources.schemas import DATED_FEED
-from shelfwise.sources.versioned import VersionedTable
+from shelfwise.sources.scratch import Scratch
+from shelfwise.sources.versioned import BatchId, VersionedTable
 from shelfwise.streaming.batches import merge_each_batch, on_each_batch
 
+# The numbers that the masters have listed, under the batch that brought them.
+_MEMBERS = PartitionedLayout("master string, key_number int, batch bigint", ("batch",))
+
 
 def ingest_postings(postings: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Append posted rows, unchanged and exactly once, to a table by feed type and date."""
-    writer = postings.writeStream.format("parquet").partitionBy("feed_type", "calendar_dt")
+    by = "feed_type", "calendar_dt"
+    writer = balanced(postings, *by).writeStream.format("parquet").partitionBy(*by)
     return writer.options(path=output, checkpointLocation=checkpoint)
 
 
@@ -80,38 +86,39 @@ def watch_orphans(
 ) -> DataStreamWriter:
     """Keep the keys that no master line has listed yet; read them with ``open_orphans``.
 
-    The table also holds the masters' numbers, as rows without a feed. That way a late master line
-    is recorded, and clears its orphans, in one and the same version.
+    The masters' numbers are recorded beside the table, batch by batch, and never rewritten. The
+    table itself holds only open orphans, which a late master line clears.
     """
-    checks = KeyChecks(layouts)
+    spark, checks, ledger = lines.sparkSession, KeyChecks(layouts), f"{watchlist.path}/members"
 
     def settle(sightings: DataFrame) -> DataFrame:
-        is_member = F.isnull("feed")
-        # After the sum, a number has one row per column that refers to it, and one of its master.
-        is_known = F.bool_or(is_member).over(Window.partitionBy(*MASTER_NUMBER))
         return (
-            sightings.groupBy(*FEED_COLUMN, *MASTER_NUMBER)
+            sightings.where(F.isnotnull("feed"))
+            .groupBy(*FEED_COLUMN, *MASTER_NUMBER)
             .agg(F.sum("row_count").alias("row_count"))
-            .withColumn("stays", is_member | ~is_known)
-            .where("stays")
-            .drop("stays")
+            .join(_MEMBERS.read(spark, ledger), list(MASTER_NUMBER), "anti")
         )
 
-    def apply(records: DataFrame, batch_id: int) -> None:
+    def apply(records: DataFrame, batch_id: BatchId) -> None:
+        if watchlist.has_merged(batch_id):
+            return
         keys = checks.keys(records).withColumn("key_number", key_number(F.col("key_text")))
-        sightings = union_all(
-            [
-                keys.select(*FEED_COLUMN, *MASTER_NUMBER),
-                checks.members(records).select(*MASTER_NUMBER),
-            ]
+        # A master's own numbers are the rows without a feed.
+        sightings = (
+            union_all([keys, checks.members(records).select(*MASTER_NUMBER)])
+            .where(F.isnotnull("key_number"))
+            .groupBy(*FEED_COLUMN, *MASTER_NUMBER)
+            .agg(F.count("*").alias("row_count"))
         )
-        numbered = sightings.where(F.isnotnull("key_number")).withColumn("row_count", F.lit(1))
-        watchlist.merge(numbered, settle, F.crc32("master"), batch_id)
+        with Scratch(spark) as scratch:
+            sightings = scratch.keep(sightings)
+            members = sightings.where(F.isnull("feed")).withColumn("batch", F.lit(batch_id.number))
+            _MEMBERS.replace(members, ledger, {"batch": [batch_id.number]})
+            watchlist.merge(sightings, settle, F.crc32("master"), batch_id)
 
     return on_each_batch(to_records(lines, layouts), apply, checkpoint)
 
 
 def open_orphans(watchlist: VersionedTable) -> DataFrame:
     """The orphans that ``watch_orphans`` currently knows, each with its number of lines."""
-    orphans = watchlist.read().where(F.isnotnull("feed"))
-    return orphans.select(*FEED_COLUMN, "key_number", "row_count")
+    return watchlist.read().select(*FEED_COLUMN, "key_number", "row_count")

@@ -1,6 +1,6 @@
 """Stock labels, budgets and current state from arriving ``last_sold`` rows.
 
-Rows are labelled as a history load would label them, with the lookup versions of their own day.
+Rows are labelled as a history load would label them, with the lookup versions of a schedule.
 Each batch reads the lookups as they are then, so a stream that runs for weeks sees new versions.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.availability.adjustment import rated, relabelling_budget
-from shelfwise.availability.classify import label_snapshot, weekly_schedule
+from shelfwise.availability.classify import label_snapshot, snapshot_days
 from shelfwise.availability.geography import Geography
 from shelfwise.availability.jobs import FACT
 from shelfwise.availability.parameters import (
@@ -19,14 +19,17 @@ from shelfwise.availability.parameters import (
     STORE_ITEM,
     Hierarchy,
     Rules,
+    Schedule,
 )
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.partitioned import PartitionedLayout
 from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
-from shelfwise.sources.versioned import VersionedTable
+from shelfwise.sources.versioned import BatchId, VersionedTable
 from shelfwise.streaming.batches import on_each_batch
 
+_VENUES_PER_RUN, _STATE_SLICES = 128, 4096
+
 # The rows that the budgets have counted, under the batch that first brought them.
 _COUNTED = PartitionedLayout(
     "venue_key bigint, item_key bigint, retailer_key bigint, day_key int, status int, batch bigint",
@@ -35,7 +38,12 @@ _COUNTED = PartitionedLayout(
 
 
 def label_arrivals(
-    snapshots: DataFrame, tables: Tables, rules: Rules, output: str, checkpoint: str
+    snapshots: DataFrame,
+    tables: Tables,
+    rules: Rules,
+    output: str,
+    checkpoint: str,
+    schedule: Schedule = Schedule(),
 ) -> DataStreamWriter:
     """Add labelled rows to the fact in ``output``.
 
@@ -43,8 +51,8 @@ def label_arrivals(
     """
     FileSystem(tables.spark).make_folder(output)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled, days = _label(tables.replacing(last_sold=batch), rules)
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        labelled, days = _label(tables.replacing(last_sold=batch), rules, schedule)
         stored = FACT.read(tables.spark, output, {"day_key": days})
         FACT.append(labelled.join(stored, list(FACT_KEY), "anti"), output)
 
@@ -52,7 +60,12 @@ def label_arrivals(
 
 
 def keep_budgets_current(
-    snapshots: DataFrame, tables: Tables, rules: Rules, budgets: VersionedTable, checkpoint: str
+    snapshots: DataFrame,
+    tables: Tables,
+    rules: Rules,
+    budgets: VersionedTable,
+    checkpoint: str,
+    schedule: Schedule = Schedule(),
 ) -> DataStreamWriter:
     """Keep in-stock counts and the relabelling budget per item, retailer and day.
 
@@ -69,14 +82,16 @@ def keep_budgets_current(
             relabelling_budget(in_stock, observed).alias("budget"),
         )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        if budgets.has_merged(batch_id):
+            return
         current = tables.replacing(last_sold=batch)
-        labelled, days = _label(current, rules)
-        earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id)})
+        labelled, days = _label(current, rules, schedule)
+        earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id.number)})
         countable = Geography.of(current).in_clusters(rated(labelled))
         new = countable.join(earlier, list(FACT_KEY), "anti")
-        this_batch = {"day_key": days, "batch": [batch_id]}
-        _COUNTED.replace(new.withColumn("batch", F.lit(batch_id)), ledger, this_batch)
+        this_batch = {"day_key": days, "batch": [batch_id.number]}
+        _COUNTED.replace(new.withColumn("batch", F.lit(batch_id.number)), ledger, this_batch)
         counts = _COUNTED.read(spark, ledger, this_batch).selectExpr(
             *ITEM_DAY, f"bigint(status = {IN_STOCK}) AS total_in_stock", "1L AS total_observed"
         )
@@ -86,9 +101,20 @@ def keep_budgets_current(
 
 
 def keep_stock_state_current(
-    snapshots: DataFrame, tables: Tables, rules: Rules, state: VersionedTable, checkpoint: str
+    snapshots: DataFrame,
+    tables: Tables,
+    rules: Rules,
+    state: VersionedTable,
+    checkpoint: str,
+    schedule: Schedule = Schedule(),
 ) -> DataStreamWriter:
-    """Keep the label of every store item's greatest day, and its last day in stock."""
+    """Keep the label of every store item's greatest day, and its last day in stock.
+
+    Stores report one by one, so the table is sliced by retailer and run of venue keys, and a batch
+    rewrites only the neighbourhood of the stores in it.
+    """
+    venue_run = F.floor(F.col("venue_key") / _VENUES_PER_RUN)
+    slice_of = F.pmod(F.xxhash64("retailer_key", venue_run), F.lit(_STATE_SLICES))
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*STORE_ITEM).agg(
@@ -98,19 +124,18 @@ def keep_stock_state_current(
             F.max("last_in_stock_day").alias("last_in_stock_day"),
         )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled, _ = _label(tables.replacing(last_sold=batch), rules)
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        labelled, _ = _label(tables.replacing(last_sold=batch), rules, schedule)
         in_stock_day = F.when(F.col("status") == IN_STOCK, F.col("day_key"))
         rows = labelled.select(
             *FACT_KEY, "status", "sales_gap", in_stock_day.alias("last_in_stock_day")
         )
         with Scratch(tables.spark) as scratch:
-            state.merge(scratch.keep(rows), newest, F.pmod("retailer_key", F.lit(1024)), batch_id)
+            state.merge(scratch.keep(rows), newest, slice_of, batch_id)
 
     return on_each_batch(snapshots, apply, checkpoint)
 
 
-def _label(tables: Tables, rules: Rules) -> tuple[DataFrame, list[int]]:
-    schedule = weekly_schedule(tables["last_sold"])
-    labelled = label_snapshot(tables, schedule, rules, Hierarchy.HISTORY)
-    return labelled, [days.day for days in schedule]
+def _label(tables: Tables, rules: Rules, schedule: Schedule) -> tuple[DataFrame, list[int]]:
+    days = snapshot_days(tables["last_sold"])
+    return label_snapshot(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY), days

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.inventory.dedup import INVENTORY_KEY, week_slice
 from shelfwise.operators.dedup import keep_first
-from shelfwise.sources.versioned import VersionedTable
+from shelfwise.sources.versioned import BatchId, VersionedTable
 from shelfwise.streaming.batches import merge_each_batch, on_each_batch
 
 
@@ -30,7 +30,7 @@ def key_arriving_values(
 ) -> DataStreamWriter:
     """Give keys to the attribute values that each batch is the first to bring."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keys.extend(batch, attributes, run_no=batch_id + 1)
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        keys.extend(batch, attributes, run_no=batch_id.number + 1)
 
     return on_each_batch(rows, apply, checkpoint)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,9 +161,34 @@ class TestDemandSpikes:
             (f"{level}_{event}", *keys, 8, exec_day, day)
             for level, keys in (("item", (1, None)), ("subcategory", (None, 5)))
             for event, day in (("reset", 33), ("spike", 30))
-            for exec_day in range(day, 59)
+            for exec_day in range(day, 33 + 28 + 1)
         ]
 
+    def test_a_spike_that_never_resets_stays_listed(self, inventory, tables):
+        unreported = inventory.where("tm_dim_key <= 32")
+        signals = spikes.demand_signals(unreported, tables["item_dim"], range(70, 71), 8)
+        assert rows_of(signals, "signal_kind", "signal_day") == [
+            ("item_spike", 30),
+            ("subcategory_spike", 30),
+        ]
+
+    def test_spikes_are_found_in_noisy_sales_with_few_false_alarms(self, spark, tables):
+        """Sales are random and higher at weekends; every other item quadruples for three days."""
+        rng, rows = np.random.default_rng(1), []
+        planted = {(item, int(rng.integers(20, 50))) for item in range(10, 90, 2)}
+        for item in range(10, 90):
+            rates = rng.uniform(1, 5) * np.where(np.arange(60) % 7 < 2, 1.4, 1)
+            rates[dict(planted).get(item, 60) :][:3] *= 4
+            for (store, day), units in np.ndenumerate(rng.poisson(rates, (6, 60))):
+                rows.append((str(item), item, store, day, int(units), 1))
+        columns = "retailer_sku item_dim_key store_num tm_dim_key unit_qty file_id"
+        inventory = inventory_of(spark, columns, rows)
+        signals = spikes.demand_signals(inventory, tables["item_dim"], range(60), 8)
+        found = set(rows_of(signals.where("signal_kind = 'item_spike'"), "item_key", "signal_day"))
+        during = {(item, day + later) for item, day in planted for later in range(3)}
+        assert len({item for item, _ in found & during}) >= 0.95 * len(planted)
+        assert len(found - during) <= 0.003 * 80 * 60
+
     def test_derived_inputs_flag_a_store_that_stops_selling_in_a_spike(
         self, inventory, tables, tmp_path
     ):
@@ -174,7 +200,7 @@ class TestDemandSpikes:
             derived = detection.store_detection_inputs(tables, days, 8, str(tmp_path))
         assert derived["last_sold"].where("venue_key = 1").count() == 6
 
-        schedule = [detection.lookup_days(31)]
+        schedule = [detection.SCHEDULE.on(31)]
         labelled = label_snapshot(derived, schedule, STANDARD_RULES, Hierarchy.CURRENT)
         store = labelled.where("status = 2 AND venue_key = 1")
         assert rows_of(store, "item_key", "sales_gap", "base_threshold", "item_spike_day") == [

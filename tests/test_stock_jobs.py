@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from shelfwise.availability import jobs
-from shelfwise.availability.parameters import STANDARD_RULES, LookupDays, day_range
+from shelfwise.availability import jobs, reports
+from shelfwise.availability.parameters import STANDARD_RULES, LookupDays, Schedule, day_range
 from shelfwise.availability.stored import REPORTS, StoredReports
+from shelfwise.sources.literals import literal_table
 from tests.support import data_files, rows_of, tables_of
 
 DAY = LookupDays.weekly(71)
@@ -89,11 +91,39 @@ def test_a_run_that_failed_midway_is_finished_by_a_restart(spark, tables, tmp_pa
     )
 
 
-def test_a_large_day_is_staged_without_merging_its_files(spark, tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "LARGE_DAY_BYTES", 100)
-    jobs.run_day(tables, DAY, STANDARD_RULES, None, str(tmp_path), run_id="night")
-    assert partitions(tmp_path / "adjusted_fact") == ["day_key=71"] * 2
-    assert jobs.ADJUSTED_FACT.read(spark, str(tmp_path / "adjusted_fact")).count() == 24
+def test_a_run_id_cannot_be_resumed_with_other_parameters(tables, tmp_path):
+    def run(rules, retailers):
+        output = str(tmp_path)
+        return jobs.run_day(tables, DAY, rules, retailers, output, run_id="a", stop_after="fact")
+
+    assert run(STANDARD_RULES, [1]) == ["fact"]
+    for other in [(STANDARD_RULES, [2]), (replace(STANDARD_RULES, min_gap=9), [1])]:
+        with pytest.raises(ValueError, match="other parameters"):
+            run(*other)
+    assert run(STANDARD_RULES, (1, 1)) == []
+
+
+def test_a_backfill_takes_its_lookup_versions_from_a_schedule(spark, tables, tmp_path):
+    tables = tables.replacing(
+        velocity_ratios=tables_of(spark, velocity_ratios=[(1, 1, 42, 70, 2.0)])["velocity_ratios"]
+    )
+    for schedule in (Schedule(velocity_base_lag=28), Schedule(pinned={"velocity_base_day": 42})):
+        jobs.load_history(tables, [70, 71], STANDARD_RULES, [1], str(tmp_path), schedule)
+        assert set(rows_of(jobs.FACT.read(spark, str(tmp_path)), "threshold")) == {(4.0,)}
+
+
+def test_a_stored_report_on_one_day_equals_that_day_of_the_full_one(spark, scratch, tmp_path):
+    labels = [(1, day, 2 if 5 <= day <= 60 else 1) for day in range(3, 63)] + [(2, 49, 2)]
+    fact = literal_table(spark, labels, "venue_key long, day_key int, status int")
+    fact = fact.selectExpr("*", "1L AS item_key", "1L AS retailer_key", "9 AS sales_gap")
+    folders = jobs.Folders.under(str(tmp_path))
+    jobs.FACT.append(fact.to(StructType.fromDDL(jobs.FACT.schema)), folders.fact)
+
+    stored = StoredReports(tables_of(spark), folders, [50], None, scratch)
+    assert rows_of(stored.reach()) == [(1, 50, 8, 2)]
+    assert rows_of(stored.episodes()) == [(1, 1, 1, 5, 60, 56, 9, "recovered")]
+    changes = rows_of(reports.daily_status_changes(fact, scratch).where("day_key = 50"))
+    assert rows_of(stored.daily_changes()) == changes == [(50, 1, 2, 0, 1), (50, 1, 2, 2, 1)]
 
 
 def test_reports_read_only_their_days_and_retailers_of_the_stored_tables(tables, scratch, tmp_path):
@@ -106,7 +136,7 @@ def test_reports_read_only_their_days_and_retailers_of_the_stored_tables(tables,
         "scorecard": 12,
         "worst-items": 1,
         "episodes": 2,
-        "daily-changes": 0,
+        "daily-changes": 2,
         "reach": 1,
         "lost-sales": 1,
         "audit-sample": 12,

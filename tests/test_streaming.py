@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.availability.jobs import FACT
-from shelfwise.availability.parameters import STANDARD_RULES
+from shelfwise.availability.parameters import STANDARD_RULES, Schedule
 from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.feeds.layouts import LayoutColumn
 from shelfwise.sources.tables import SCHEMAS, Tables
@@ -59,13 +59,13 @@ def snapshots(spark, deliver):
         counties=[(1, None, 1)],
     )
 
-    def run(rows, stream, target):
+    def run(rows, stream, target, schedule=Schedule()):
         deliver(
             "last_sold",
             "item_key retailer_key venue_key day_key days_not_sold",
             [(1, 1, *row) for row in rows],
             lambda arrivals, checkpoint: stream(
-                arrivals, tables, STANDARD_RULES, target, checkpoint
+                arrivals, tables, STANDARD_RULES, target, checkpoint, schedule
             ),
         )
 
@@ -113,6 +113,24 @@ def test_a_late_snapshot_changes_only_the_last_day_in_stock(snapshots, result):
     assert rows_of(result.read()) == [(1, 1, 1, 75, 2, 9, 71)]
 
 
+def test_a_few_stores_leave_the_state_of_distant_ones_untouched(snapshots, result):
+    pinned = Schedule(pinned={"threshold_day": 70})
+    snapshots([(1, 80, 9), (5_000, 80, 9)], stock.keep_stock_state_current, result, pinned)
+    before = set(result.read().inputFiles())
+    snapshots([(1, 81, 0)], stock.keep_stock_state_current, result, pinned)
+    assert len(before & set(result.read().inputFiles())) == 1
+    assert rows_of(result.read(), "venue_key", "status") == [(1, 1), (5_000, 2)]
+
+
+def test_a_new_checkpoint_cannot_feed_an_old_table(spark, result, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    table(spark, "inventory_facts", [{"file_id": 1}]).write.parquet(inbox)
+    rows = arriving_files(spark, inbox, SCHEMAS["inventory_facts"])
+    drain(upkeep.keep_inventory_deduplicated(rows, result, str(tmp_path / "first")))
+    with pytest.raises(Exception, match="another checkpoint"):
+        drain(upkeep.keep_inventory_deduplicated(rows, result, str(tmp_path / "second")))
+
+
 def test_the_lowest_batch_wins_even_if_it_comes_last(deliver, result):
     for rows in ([(None, 7, 1), (None, 7, 1), (3, 5, 1)], [(None, 6, 2), (3, 9, 2)]):
         deliver(
@@ -152,7 +170,9 @@ def test_a_late_master_line_clears_its_orphans(deliver, result):
 
     assert send(("sales", "7"), ("sales", "9"), ("sales", "x")) == [(7, 1), (9, 1)]
     assert send(("item_master", "007"), ("sales", "09")) == [(9, 2)]
+    members = data_files(f"{result.path}/members")
     assert send(("sales", "7")) == [(9, 2)]
+    assert members and data_files(f"{result.path}/members") == members
 
 
 def test_a_late_row_updates_the_fill_rate_of_its_week(deliver, result):
