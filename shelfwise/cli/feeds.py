@@ -15,7 +15,7 @@ from shelfwise.cli.options import (
     optional,
     required,
 )
-from shelfwise.feeds import loading, validation
+from shelfwise.feeds import loading, stock_flow, validation
 from shelfwise.feeds.layouts import Layouts, collect_layouts
 from shelfwise.ingest.config import Configuration, parse_configuration, section
 from shelfwise.ingest.conversion import convert_feed
@@ -75,6 +75,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     validation.publish_feeds(database(spark, args), args.root, _layouts(spark, args))
 
 
+@text_feeds.command(INPUT, ROOT, DATABASE)
+def weekly_flow(spark: SparkSession, args: Namespace) -> None:
+    """Build the weekly fact of units shipped to and sold by each store."""
+    stock_flow.load_stock_flow(database(spark, args), args.root, _layouts(spark, args))
+
+
 @dated_feeds.command(*FEED, RUN_DATE, DAY_RANGE)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace a window of dates in a shelf feed's table."""

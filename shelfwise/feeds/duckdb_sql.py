@@ -1,5 +1,13 @@
 """What the text-feed queries return, stated independently in DuckDB SQL for the tests."""
 
+
+def strict_date(column: str) -> str:
+    """An expression for the date in a text of one of the two date layouts, or else null."""
+    text = f"trim({column}, ' ')"
+    has_layout = f"regexp_full_match({text}, '[0-9]{{8}}|[0-9]{{4}}(-[0-9]{{2}}){{2}}')"
+    return f"if({has_layout}, try_strptime({text}, ['%Y-%m-%d', '%Y%m%d'])::DATE, NULL)"
+
+
 # Accepted lines, their values by column, and the keys among those values.
 WITH_KEYS = r"""
     WITH accepted AS (

@@ -9,49 +9,78 @@ from pyspark.sql.types import DataType, NumericType
 from shelfwise.feeds.layouts import LayoutColumn, Layouts, layouts_of
 from shelfwise.feeds.profile import inferred_layouts
 from shelfwise.feeds.records import (
+    FILES,
     RECORDS,
     SOURCE_FILE,
+    delivered_files,
     read_lines,
     records_to_rows,
     rejection_reason,
     rows_to_records,
     to_records,
+    values_or_reason,
+    with_field_values,
 )
 from shelfwise.functions.names import quoted
 from shelfwise.functions.text import parse_as
 from shelfwise.operators.combine import union_all
-from shelfwise.plans.concurrent import in_parallel
+from shelfwise.plans.concurrent import in_parallel, side_by_side
 from shelfwise.sources.catalog import Database, Table
 from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import balanced
 from shelfwise.sources.scratch import Scratch
 
 REJECTED_LINES = "rejected_lines"
+LOADED_FILES = "loaded_files"
 CONVERSION_COUNTS = """
     feed string, column_name string, column_type string, row_count bigint, converted_count bigint,
     failed_count bigint, numeric_total double
 """
 _COUNTED = ("converted", "failed", "total")
+_FILE = ["feed", "file_name"]
+
+
+class ChangedFileError(ValueError):
+    """A file has the name of one that is already loaded, but another size or time."""
 
 
 def load_raw_feeds(database: Database, root: str, layouts: Layouts, feeds: Iterable[str]) -> None:
     """Append the files in ``<root>/<feed>`` to the table ``<feed>_raw``, every value as text.
 
     A table is created from its layout if it is absent, even for a feed without files. Empty lines
-    and lines with stray quotes go to ``rejected_lines``, with their feed, file and reason. A file
-    is known by its name and loaded once, so a rerun adds only the files that are new.
+    and lines with stray quotes go to ``rejected_lines``, with their feed, file and reason.
+
+    The table ``loaded_files`` lists each file before its load and again after it. So a rerun reads
+    only what is new, and finishes a load that was stopped. A file that has changed since it was
+    listed stops the run before anything is written; give it a new name to have it loaded.
     """
     spark, layouts = database.spark, layouts_of(layouts, feeds)
-
-    def load(feed: str) -> None:
-        records = to_records(read_lines(spark, root, [feed]), layouts_of(layouts, [feed]))
-        rows = records_to_rows(records, layouts[feed])
-        _append_new_files(database.table(f"{feed}_raw"), rows, [SOURCE_FILE])
-
-    in_parallel(spark, load, layouts)
-    judged = read_lines(spark, root, layouts).withColumn("reason", rejection_reason(layouts))
-    rejected = balanced(judged.where(F.isnotnull("reason")), "feed")
-    _append_new_files(database.table(REJECTED_LINES), rejected, ["feed", "file_name"])
+    ledger = database.table(LOADED_FILES).create_if_absent(f"{FILES}, is_done boolean")
+    with Scratch(spark) as scratch:
+        due, oldest, resumes = _due_files(delivered_files(spark, root, layouts), ledger, scratch)
+        lines = read_lines(spark, root, layouts, oldest).join(due, _FILE, "semi")
+        lines = with_field_values(lines, layouts).withColumn("reason", rejection_reason(layouts))
+        judged, _ = side_by_side(
+            spark,
+            lambda: scratch.keep(values_or_reason(lines)),
+            lambda: ledger.append(due.withColumn("is_done", F.lit(False))),
+        )
+
+        def load(feed: str | None) -> None:
+            if feed is None:
+                name, file = REJECTED_LINES, _FILE
+                rows = balanced(judged.where(F.isnotnull("reason")).drop("field_values"), "feed")
+            else:
+                name, file = f"{feed}_raw", [SOURCE_FILE]
+                accepted = judged.where((F.col("feed") == feed) & F.isnull("reason"))
+                rows = records_to_rows(accepted, layouts[feed])
+            table = database.table(name).create_if_absent(rows.schema)
+            if resumes:
+                rows = rows.join(scratch.keep(table.read().select(*file).distinct()), file, "anti")
+            table.append(rows)
+
+        in_parallel(spark, load, [None, *layouts])
+        ledger.append(due.withColumn("is_done", F.lit(True)))
 
 
 def read_raw_records(database: Database, layouts: Layouts) -> DataFrame:
@@ -78,7 +107,7 @@ def load_typed_feeds(
         records = to_records(read_lines(spark, root, [feed]), layouts_of(layouts, [feed]))
         typed = records.select("field_values", F.struct(*_typed_columns(columns)).alias("row"))
         rows = typed.observe(seen, *_conversion_counts(columns)).select("row.*")
-        database.table(f"{feed}_typed").create_if_absent(rows.schema).overwrite(rows)
+        database.table(f"{feed}_typed").overwrite(rows)
         counts = seen.get
         return [
             (feed, *column, counts["rows"], *(counts.get(f"{kind}_{index}") for kind in _COUNTED))
@@ -102,16 +131,6 @@ def load_inferred_feeds(
     return load_typed_feeds(database, root, inferred_layouts(records, layouts), layouts)
 
 
-def _append_new_files(table: Table, rows: DataFrame, file_columns: list[str]) -> None:
-    if not table.exists():
-        table.create_if_absent(rows.schema).append(rows)
-        return
-    with Scratch(table.spark) as scratch:
-        # Once stored, the list of files is seen to be small, and no row is shuffled to meet it.
-        loaded = scratch.keep(table.read().select(*file_columns).distinct())
-        table.append(rows.join(loaded, file_columns, "anti"))
-
-
 def _typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
     """A record's fields under their declared names and types."""
     return [
@@ -120,6 +139,34 @@ def _typed_columns(columns: Sequence[LayoutColumn]) -> list[Column]:
     ]
 
 
+def _due_files(
+    delivered: DataFrame, ledger: Table, scratch: Scratch
+) -> tuple[DataFrame, Column, bool]:
+    """The files still to load, the time of the oldest, and whether any was begun before."""
+    is_delivered, version = F.isnull("is_done"), F.xxhash64("bytes", "modified")
+    files = (
+        union_all([delivered, ledger.read()])
+        .groupBy(*_FILE)
+        .agg(
+            F.max("bytes").alias("bytes"),
+            F.max("modified").alias("modified"),
+            F.bool_or(is_delivered).alias("is_delivered"),
+            F.max("is_done").alias("is_done"),
+            (F.min(version) != F.max(version)).alias("has_changed"),
+        )
+        .where("is_delivered AND (has_changed OR is_done IS NOT TRUE)")
+    )
+    due = scratch.keep(files)
+    changed, oldest, begun = due.agg(
+        F.min(F.when(F.col("has_changed"), F.concat_ws("/", *_FILE))),
+        F.min(F.unix_micros("modified")),
+        F.count("is_done"),
+    ).first()
+    if changed:
+        raise ChangedFileError(f"{changed} is not the file that was loaded under that name")
+    return due, F.timestamp_micros(F.lit(oldest).cast("long")), begun > 0
+
+
 def _conversion_counts(columns: Sequence[LayoutColumn]) -> list[Column]:
     counts = ["count(*) AS rows"]
     for index, column in enumerate(columns):

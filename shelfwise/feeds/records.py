@@ -6,7 +6,7 @@ checks any number of feeds. Splitting is done here and not by the CSV reader, wh
 a damaged line instead of rejecting it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from shelfwise.feeds.layouts import LayoutColumn, Layouts, per_feed
 from shelfwise.functions.names import quoted
 from shelfwise.functions.text import computed_once, is_well_formed, split_fields
 from shelfwise.operators.combine import union_all
-from shelfwise.sources.filesystem import FileSystem, literal_path
+from shelfwise.sources.filesystem import FileSystem, list_files, literal_path
 from shelfwise.sources.literals import literal_table
+from shelfwise.sources.scratch import Scratch
 
+FILES = "feed string, file_name string, bytes bigint, modified timestamp"
 LINES = "feed string, file_name string, line_text string"
 RECORDS = "feed string, file_name string, field_values array<string>"
 
@@ -25,27 +27,68 @@ RECORDS = "feed string, file_name string, field_values array<string>"
 SOURCE_FILE = "_source_file"
 
 
-def read_lines(spark: SparkSession, root: str, feeds: Iterable[str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, feeds: Iterable[str], since: Column | None = None
+) -> DataFrame:
     """The lines of every file in ``<root>/<feed>``; a feed without a folder has none.
 
-    A file may be compressed, or be a folder of parts.
+    A file may be compressed, or be a folder of parts. Only commit markers are passed over, and
+    files last modified before ``since``. A byte order mark is not part of a file's first line.
     """
-    files = FileSystem(spark)
-    if not files.exists(root):
-        raise FileNotFoundError(f"there is no folder of feeds at {root}")
-    reader = spark.read.option("recursiveFileLookup", True)
+    files, reader = FileSystem(spark), spark.read.option("recursiveFileLookup", True)
+    is_wanted = F.lit(True) if since is None else F.col("_metadata.file_modification_time") >= since
     lines = [
-        reader.text(literal_path(f"{root}/{feed}")).select(
+        reader.text(literal_path(f"{home}/{feed}"))
+        .where(is_wanted)
+        .select(
             F.lit(feed).alias("feed"),
-            files.name_below(root, 2).alias("file_name"),
+            F.substr(files.name_below(home, 2), F.lit(len(prefix) + 1)).alias("file_name"),
             F.col("value").alias("line_text"),
         )
-        for feed in feeds
-        if files.exists(f"{root}/{feed}")
+        for feed in _delivered(files, root, feeds)
+        for home, prefix in _readable_places(spark, files, root, feed)
     ]
     return union_all(lines or [literal_table(spark, [], LINES)])
 
 
+def delivered_files(spark: SparkSession, root: str, feeds: Iterable[str]) -> DataFrame:
+    """The ``FILES`` that ``read_lines`` reads. One in parts is as old as the oldest of them."""
+    files = FileSystem(spark)
+    feeds = _delivered(files, root, feeds)
+    hidden = [
+        (feed, name, *files.size_and_time(f"{root}/{feed}/{name}"))
+        for feed in feeds
+        for name in files.hidden_data(f"{root}/{feed}")
+    ]
+    listed = (
+        list_files(spark, [f"{root}/{feed}" for feed in feeds])
+        .groupBy(files.name_below(root, 1), files.name_below(root, 2))
+        .agg(F.sum("length"), F.min("modificationTime"))
+    )
+    return literal_table(spark, hidden, FILES).union(listed)
+
+
+def _delivered(files: FileSystem, root: str, feeds: Iterable[str]) -> list[str]:
+    if not files.exists(root):
+        raise FileNotFoundError(f"there is no folder of feeds at {root}")
+    return [feed for feed in feeds if files.exists(f"{root}/{feed}")]
+
+
+def _readable_places(
+    spark: SparkSession, files: FileSystem, root: str, feed: str
+) -> Iterator[tuple[str, str]]:
+    """The roots under which a feed's files can be read, each with the prefix of their names there.
+
+    Spark opens no file whose name begins with ``_`` or ``.``, so such a rare file is copied.
+    """
+    yield root, ""
+    if hidden := files.hidden_data(f"{root}/{feed}"):
+        copies, prefix = Scratch(spark).root, "copy-"
+        for name in hidden:
+            files.copy(f"{root}/{feed}/{name}", f"{copies}/{feed}/{prefix}{name}")
+        yield copies, prefix
+
+
 def rejection_reason(layouts: Layouts) -> Column:
     """Why a line gives no record, or null if it gives one."""
     line = F.col("line_text")
@@ -64,6 +107,17 @@ def with_field_values(lines: DataFrame, layouts: Layouts) -> DataFrame:
     return split.withColumn("field_values", F.slice(padded, 1, width))
 
 
+def values_or_reason(judged: DataFrame) -> DataFrame:
+    """Keep the ``line_text`` of lines with a ``reason``, and the ``field_values`` of others."""
+    return judged.select(
+        "feed",
+        "file_name",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        "reason",
+        F.when(F.isnull("reason"), F.col("field_values")).alias("field_values"),
+    )
+
+
 def to_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """The records of the lines that are not rejected."""
     accepted = lines.where(F.col("feed").isin(list(layouts)) & is_well_formed(F.col("line_text")))

@@ -10,12 +10,12 @@ from shelfwise.feeds.loading import read_raw_records
 from shelfwise.feeds.orphans import KeyChecks
 from shelfwise.feeds.profile import profile_feeds
 from shelfwise.feeds.records import (
-    LINES,
     read_lines,
     records_to_rows,
     rejection_reason,
     rows_to_records,
     to_records,
+    values_or_reason,
     with_field_values,
 )
 from shelfwise.functions.text import key_number
@@ -61,7 +61,7 @@ def publish_feeds(database: Database, root: str, layouts: Layouts) -> DataFrame:
     """
     spark = database.spark
     lines = read_lines(spark, root, FileSystem(spark).names(root))
-    quarantine = database.table(QUARANTINE).create_if_absent(f"{LINES}, reason string")
+    quarantine = database.table(QUARANTINE)
 
     with Scratch(spark) as scratch:
         judged = scratch.keep(_judge(lines, layouts, scratch))
@@ -69,12 +69,12 @@ def publish_feeds(database: Database, root: str, layouts: Layouts) -> DataFrame:
         def publish(feed: str) -> DataFrame:
             good = judged.where((F.col("feed") == feed) & F.isnull("reason"))
             rows = records_to_rows(good, layouts[feed])
-            table = database.table(f"{feed}_published").create_if_absent(rows.schema)
+            table = database.table(f"{feed}_published")
             table.overwrite(rows)
             return rows_to_records(table.read(), feed, layouts[feed])
 
         published = in_parallel(spark, publish, layouts)
-        quarantine.overwrite(judged.where(F.isnotnull("reason")))
+        quarantine.overwrite(judged.where(F.isnotnull("reason")).drop("field_values"))
 
     is_orphan = F.col("reason").startswith(_ORPHAN)
     return (
@@ -111,14 +111,7 @@ def _judge(lines: DataFrame, layouts: Layouts, scratch: Scratch) -> DataFrame:
             .withColumn("reason", reason)
             .drop("master")
         )
-    is_good = F.isnull("reason")
-    return rows.select(
-        "feed",
-        "file_name",
-        "reason",
-        F.when(is_good, F.col("field_values")).alias("field_values"),
-        F.when(~is_good, F.col("line_text")).alias("line_text"),
-    )
+    return values_or_reason(rows)
 
 
 def _save_report(report: DataFrame, output: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import FeedConfig
-from shelfwise.ingest.folders import merge_small_files, posted_folders, read_folders
+from shelfwise.ingest.folders import posted_folders, read_folders
 from shelfwise.sources.delimited import read_delimited, write_delimited_partitions
 from shelfwise.sources.filesystem import FileSystem
+from shelfwise.sources.partitioned import balanced
 
 FOLDER_COLUMNS = ("region_name", "calendar_dt")
 
@@ -35,8 +36,7 @@ def convert_feed(spark: SparkSession, config: FeedConfig, run_date: date, output
     folders = posted_folders(spark, config)
     if folders:
         rows = with_text_dates(read_folders(spark, config, folders), run_date)
-        rows = merge_small_files(rows, folders, *FOLDER_COLUMNS)
-        write_delimited_partitions(rows, FOLDER_COLUMNS, output)
+        write_delimited_partitions(balanced(rows, *FOLDER_COLUMNS), FOLDER_COLUMNS, output)
 
 
 def read_converted(spark: SparkSession, config: FeedConfig, output: str) -> DataFrame:

@@ -25,3 +25,21 @@ LATE_COVERAGE = """
           FROM dated_feed WHERE feed_type IN ('ALL', 'KEY'))
     GROUP BY 1, 2
 """
+
+SHORTFALL_CAUSES = """
+    WITH counted AS (
+        FROM dated_feed
+        WHERE store_nbr NOTNULL AND item_nbr NOTNULL AND wanted_qty >= 0 AND available_qty >= 0),
+    short AS (
+        SELECT store_nbr, item_nbr, calendar_dt,
+               sum(wanted_qty - available_qty)::BIGINT AS missing_qty
+        FROM counted WHERE feed_type = 'KEY' GROUP BY ALL HAVING missing_qty > 0)
+    SELECT s.*, sum(wanted_qty)::BIGINT AS ordered_qty, sum(available_qty)::BIGINT AS shipped_qty,
+           CASE WHEN ordered_qty IS NULL THEN 'unknown' WHEN ordered_qty = 0 THEN 'not_ordered'
+                WHEN shipped_qty < ordered_qty THEN 'short_shipped' ELSE 'in_store' END AS cause
+    FROM short s LEFT JOIN counted o
+      ON o.store_nbr = s.store_nbr AND o.item_nbr = s.item_nbr AND feed_type = 'SL'
+     AND starts_with(file_name, 'Service_Level_') AND ends_with(file_name, '.parquet')
+     AND s.calendar_dt - o.calendar_dt BETWEEN 1 AND 7
+    GROUP BY 1, 2, 3, 4
+"""

@@ -3,18 +3,16 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
 from itertools import takewhile
-from operator import call
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, section
 from shelfwise.ingest.conversion import FOLDER_COLUMNS, with_text_dates
-from shelfwise.ingest.folders import Folder, list_folders, read_folders, require_posted
+from shelfwise.ingest.folders import Folder, files_of, list_folders, read_folders, require_posted
 from shelfwise.ingest.windows import anchor, days_between_exports, next_load_dates
-from shelfwise.plans.concurrent import in_parallel
+from shelfwise.operators.combine import union_all
 from shelfwise.sources.catalog import Table
 from shelfwise.sources.delimited import write_delimited_files
 from shelfwise.sources.literals import literal_table
@@ -53,7 +51,7 @@ class ShelfExport:
         """
         window = self.config.window(self.config.start_date or self._next_date())
         folders = list_folders(self.spark, self.config, window.dates)
-        self.export(list(takewhile(lambda folder: folder.files, folders)))
+        self.export(list(takewhile(lambda folder: folder.is_posted, folders)))
         require_posted(folders)
 
     def catch_up(self) -> list[date]:
@@ -63,18 +61,22 @@ class ShelfExport:
         first. A date that lacks a region is not begun, and fails the catch-up.
         """
         exported = []
-        while folders := self.due_folders():
+        while folders := self.due_folders(logged_since=exported[-1] if exported else None):
             require_posted(folders)
             self.export(folders)
             exported.append(folders[0].day)
         return exported
 
-    def due_folders(self) -> list[Folder]:
-        """What a catch-up exports next: the unlogged regions of one date, or nothing."""
+    def due_folders(self, logged_since: date | None = None) -> list[Folder]:
+        """What a catch-up exports next: the unlogged regions of one date, or nothing.
+
+        If the log is known to reach ``logged_since``, its older entries are not read.
+        """
+        entries = self.control_log.read().where(F.col("feed_type") == self.feed_type)
+        if logged_since:
+            entries = entries.where(F.col("file_date") >= logged_since)
         latest = (
-            self.control_log.read()
-            .where(F.col("feed_type") == self.feed_type)
-            .groupBy("file_date")
+            entries.groupBy("file_date")
             .agg(F.collect_set("region_name").alias("regions"))
             .orderBy(F.desc("file_date"))
             .first()
@@ -91,11 +93,8 @@ class ShelfExport:
         if not folders:
             return
         rows = read_folders(self.spark, self.config, folders)
-        # There is one count per listed file, and Parquet has it without reading any column.
-        count_rows = rows.groupBy(*FOLDER_COLUMNS, "source_file").count().collect
-        write_files = partial(self._write_files, rows, folders)
-        counted, _ = in_parallel(self.spark, call, [count_rows, write_files])
-        self._log(folders, counted)
+        self._write_files(rows, folders)
+        self._log(rows, folders)
         log.info("exported %d folders of feed %s", len(folders), self.feed_type)
 
     def _write_files(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
@@ -103,16 +102,22 @@ class ShelfExport:
         text = with_text_dates(rows, self.run_date)
         write_delimited_files(text, FOLDER_COLUMNS, names, self.config.export_folder, header=True)
 
-    def _log(self, folders: Sequence[Folder], counted: Sequence[Row]) -> None:
-        counts = {(region, day, name): count for region, day, name, count in counted}
-        entries = []
-        for folder in folders:
-            region, day, output = folder.region, folder.day, self._output_name(folder)
-            for name in folder.files:
-                count = counts.get((region, day, name), 0)
-                entries.append((self.feed_type, name, day, region, output, self.run_date, count))
-        # A single file makes the entry all or nothing.
-        self.control_log.append(literal_table(self.spark, entries, CONTROL_LOG).coalesce(1))
+    def _log(self, rows: DataFrame, folders: Sequence[Folder]) -> None:
+        """Parquet has the counts without reading a column. The listing adds files without rows."""
+        file = [*FOLDER_COLUMNS, "source_file"]
+        counts = rows.groupBy(*file).count()
+        output = F.format_string(OUTPUT_NAME, F.lit(self.feed_type.lower()), "region_name", "day")
+        entries = (
+            union_all([counts, files_of(self.spark, self.config, folders)])
+            .groupBy(*file)
+            .agg(F.zeroifnull(F.sum("count")).alias("row_count"))
+            .withColumn("day", F.col("calendar_dt").cast("string"))
+            .withColumnRenamed("calendar_dt", "file_date")
+            .withColumns({"feed_type": F.lit(self.feed_type), "process_date": F.lit(self.run_date)})
+            .withColumn("output_file", output)
+        )
+        # With a folder's entries in one file, it is logged wholly or not at all.
+        self.control_log.append(entries.repartition("output_file"))
 
     def _output_name(self, folder: Folder) -> str:
         return OUTPUT_NAME % (self.feed_type.lower(), folder.region, folder.day)

@@ -1,12 +1,12 @@
 """Reading posted files where they lie.
 
 A shelf feed is posted as ``<source>/<region>/CALENDAR_DT=<yyyy-MM-dd>/<file>``. A file may itself
-be a folder of parts. Commit markers, whose names begin with an underscore, are not data.
+be a folder of parts. Commit markers are not data. Only folders are handled here one by one; their
+files are listed by Spark, in parallel.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
-from statistics import mean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import FeedConfig
 from shelfwise.operators.combine import union_all
+from shelfwise.plans.concurrent import in_parallel
 from shelfwise.session import temporary_settings
-from shelfwise.sources.filesystem import FileSystem, literal_path
-from shelfwise.sources.partitioned import balanced
-
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+from shelfwise.sources.filesystem import FileSystem, list_files, literal_path
 
 _DATE_PREFIX = "CALENDAR_DT="
-_LISTING_JOB_ABOVE = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class MissingInputError(FileNotFoundError):
@@ -29,12 +27,12 @@ class MissingInputError(FileNotFoundError):
 
 
 class Folder(NamedTuple):
-    """One region and date of a shelf feed, with the size of each of its files."""
+    """One region and date of a shelf feed, and whether any data has been posted to it."""
 
     region: str
     day: date
     path: str
-    files: Mapping[str, int]
+    is_posted: bool
 
 
 def list_folders(spark: SparkSession, config: FeedConfig, dates: Iterable[date]) -> list[Folder]:
@@ -52,41 +50,53 @@ def posted_folders(spark: SparkSession, config: FeedConfig) -> list[Folder]:
         for name in files.names(f"{config.source}/{region}")
         if name.startswith(_DATE_PREFIX)
     )
-    return [folder for folder in folders if folder.files]
+    return [folder for folder in folders if folder.is_posted]
 
 
 def require_posted(folders: Iterable[Folder]) -> None:
     """Fail, naming the folders that are missing or hold no data."""
-    missing = [folder.path for folder in folders if not folder.files]
+    missing = [folder.path for folder in folders if not folder.is_posted]
     if missing:
         raise MissingInputError(f"nothing has been posted to {', '.join(missing)}")
 
 
 def read_folders(spark: SparkSession, config: FeedConfig, folders: Sequence[Folder]) -> DataFrame:
-    """The rows of some folders, with their ``calendar_dt``, ``region_name`` and ``source_file``."""
+    """The rows of some folders, with their ``calendar_dt``, ``region_name`` and ``source_file``.
+
+    A data file that Spark would pass over for its name is an error.
+    """
+    files = FileSystem(spark)
+    hidden = [f"{each.path}/{name}" for each in folders for name in files.hidden_data(each.path)]
+    if hidden:
+        raise ValueError(f"names that begin with _ or . cannot be read: {', '.join(hidden)}")
     paths_by_region: dict[str, list[str]] = {}
     for folder in folders:
         paths_by_region.setdefault(folder.region, []).append(literal_path(folder.path))
-    source_file = FileSystem(spark).name_below(config.source, 3).alias("source_file")
+    source_file = files.name_below(config.source, 3).alias("source_file")
 
     # Region folders are not named like partitions, so each region is a table of its own.
-    def read(region: str, paths: list[str]) -> DataFrame:
+    def read(region: str) -> DataFrame:
+        paths = paths_by_region[region]
         reader = spark.read.option("basePath", f"{config.source}/{region}")
         rows = (reader.schema(config.schema) if config.schema else reader).parquet(*paths)
         return rows.select("*", F.lit(region).alias("region_name"), source_file)
 
-    # Their number follows the window, not the data, so listing them is not worth a Spark job.
-    with temporary_settings(spark, {_LISTING_JOB_ABOVE: str(len(folders))}):
-        rows = union_all(read(region, paths) for region, paths in paths_by_region.items())
+    # One listing task per core; the default of one per folder costs more to start than to run.
+    with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        rows = union_all(in_parallel(spark, read, paths_by_region))
     return rows.withColumnRenamed("CALENDAR_DT", "calendar_dt").withColumn(
         "calendar_dt", F.col("calendar_dt").cast("date")
     )
 
 
-def merge_small_files(rows: DataFrame, folders: Sequence[Folder], *by: str) -> DataFrame:
-    """Rebalance the rows of folders whose files are small; large files are copied unshuffled."""
-    sizes = [size for folder in folders for size in folder.files.values()]
-    return balanced(rows, *by) if mean(sizes) < SMALL_FILE_BYTES else rows
+def files_of(spark: SparkSession, config: FeedConfig, folders: Sequence[Folder]) -> DataFrame:
+    """A row of ``region_name``, ``calendar_dt`` and ``source_file`` for each file or its parts."""
+    region, day, name = (FileSystem(spark).name_below(config.source, level) for level in (1, 2, 3))
+    return list_files(spark, [folder.path for folder in folders]).select(
+        region.alias("region_name"),
+        F.substring_index(day, "=", -1).cast("date").alias("calendar_dt"),
+        name.alias("source_file"),
+    )
 
 
 def read_landing(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
@@ -102,4 +112,4 @@ def read_landing(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 def _folder(files: FileSystem, config: FeedConfig, region: str, day: date) -> Folder:
     path = f"{config.source}/{region}/{_DATE_PREFIX}{day}"
-    return Folder(region, day, path, files.sizes(path))
+    return Folder(region, day, path, files.has_data(path))

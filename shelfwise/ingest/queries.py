@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest import reports
+from shelfwise.ingest.config import FeedConfig
+from shelfwise.ingest.shortfalls import shortfall_causes
 from shelfwise.ingest.windows import SHELF_FEEDS, LoadType, LoadWindow, anchor
 from shelfwise.sources.tables import Tables
 
@@ -31,3 +33,12 @@ def late_file_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many late rows refresh windows of five lengths would miss."""
     postings = Tables.in_folder(spark, sf_dir)["dated_feed"]
     return reports.late_coverage(postings, (1, 7, 14, 28, WINDOW_DAYS))
+
+
+def shelf_shortfall_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily feed's shortfalls, explained by the service-level files of the week before."""
+    postings, name = Tables.in_folder(spark, sf_dir)["dated_feed"], F.col("file_name")
+    is_finished = name.startswith(FeedConfig.file_prefix) & name.endswith(FeedConfig.file_extension)
+    return shortfall_causes(
+        postings.where("feed_type = 'KEY'"), postings.where("feed_type = 'SL'").where(is_finished)
+    )

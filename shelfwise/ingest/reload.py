@@ -7,17 +7,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.ingest.config import Configuration, FeedConfig, section
-from shelfwise.ingest.folders import (
-    MissingInputError,
-    list_folders,
-    merge_small_files,
-    read_folders,
-    require_posted,
-)
+from shelfwise.ingest.folders import MissingInputError, list_folders, read_folders, require_posted
 from shelfwise.ingest.windows import LoadWindow, anchor
 from shelfwise.sources.catalog import Table
 from shelfwise.sources.filesystem import FileSystem, literal_path
-from shelfwise.sources.scratch import Scratch
+from shelfwise.sources.partitioned import balanced
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +38,7 @@ def refresh_window(
     file_id = F.lit(int(f"{run_date:%Y%m%d}")).cast("bigint")
     rows = read_folders(spark, config, folders).drop("source_file").withColumn("file_id", file_id)
     table = Table(spark, config.table).create_if_absent(rows.schema, partition_by=["calendar_dt"])
-    rows = merge_small_files(rows, folders, "calendar_dt")
-    table.replace_partitions(rows, "calendar_dt", window.dates)
+    table.replace_partitions(balanced(rows, "calendar_dt"), "calendar_dt", window.dates)
     log.info("replaced %s to %s in %s", min(window.dates), max(window.dates), table.name)
     return window
 
@@ -80,8 +73,6 @@ def reload_service_level(
     file_name = files.name_below(config.source, 1)
     date_in_name = F.to_date(F.substring(file_name, len(config.file_prefix) + 1, 8), "yyyyMMdd")
     rows = posted.select(file_name.alias("file_name"), date_in_name.alias("file_date"), "*")
-    # An overwrite empties the table first, so an unreadable file has to come to light before it.
-    with Scratch(spark) as scratch:
-        Table(spark, config.table).create_if_absent(rows.schema).overwrite(scratch.keep(rows))
+    Table(spark, config.table).overwrite(rows)
     log.info("replaced %s with %d files", config.table, len(names))
     return names

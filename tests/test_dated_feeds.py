@@ -22,6 +22,7 @@ from tests.support import assert_matches_sql, rows_of, table
 EXPECTED = {
     queries.load_window_plan: sql.WINDOW_READINESS,
     queries.late_file_coverage: sql.LATE_COVERAGE,
+    queries.shelf_shortfall_causes: sql.SHORTFALL_CAUSES,
 }
 
 
@@ -111,6 +112,12 @@ class TestRefresh:
             refresh_window(spark, {"KEY": config}, "KEY", january(16), day_range=2)
         assert self.loaded(spark, config) == [(13, 20240115, 2)]
 
+    def test_a_file_that_spark_would_hide_is_named_instead_of_lost(self, spark, config):
+        post(config, [13])
+        post(config, [13], ["south"], "_late.parquet")
+        with pytest.raises(ValueError, match="_late.parquet"):
+            refresh_window(spark, {"KEY": config}, "KEY", january(15), day_range=1)
+
     def test_a_date_that_is_posted_again_without_rows_is_emptied(self, spark, config):
         post(config, [11, 12, 13])
         refresh_window(spark, {"KEY": config}, "KEY", january(15))

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from shelfwise.feeds import duckdb_sql as sql
-from shelfwise.feeds import loading, queries, validation
+from shelfwise.feeds import loading, queries, stock_flow, validation
 from shelfwise.feeds.layouts import LayoutColumn
 from shelfwise.feeds.orphans import KeyChecks
 from shelfwise.feeds.profile import fill_drift
 from shelfwise.feeds.records import LINES, read_lines, to_records
+from shelfwise.sources.catalog import Table
 from shelfwise.sources.literals import literal_table
 from tests.support import assert_estimate, assert_matches_sql, in_order, rows_of, run_sql
 
@@ -92,6 +93,38 @@ def test_a_second_raw_load_adds_only_the_new_files(database, root):
     assert database.table(loading.REJECTED_LINES).read().count() == 2 + 1
 
 
+def test_another_file_under_a_loaded_name_is_refused(database, root):
+    loading.load_raw_feeds(database, root, LAYOUTS, ["item_master"])
+    Path(root, "item_master", "items.dat").write_text("9|true\n")
+    with pytest.raises(loading.ChangedFileError, match="item_master/items.dat"):
+        loading.load_raw_feeds(database, root, LAYOUTS, ["item_master"])
+    assert database.table("item_master_raw").read().count() == 2
+
+
+def test_a_stopped_raw_load_is_finished_without_doubling_rows(database, root, monkeypatch):
+    def append_unless_rejected(table, rows, append=Table.append):
+        if loading.REJECTED_LINES in table.name:
+            raise RuntimeError("stopped")
+        append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "append", append_unless_rejected)
+        loading.load_raw_feeds(database, root, LAYOUTS, ["sales"])
+    loading.load_raw_feeds(database, root, LAYOUTS, ["sales"])
+    assert database.table("sales_raw").read().count() == 6
+    assert database.table(loading.REJECTED_LINES).read().count() == 2
+
+
+def test_only_real_markers_are_passed_over(database, root):
+    Path(root, "returns").mkdir()
+    for name in ("a.dat", "_b.dat", ".c.dat", "_started_7", "_committed_7", ".gone.dat.crc"):
+        Path(root, "returns", name).write_text("7\n")
+    for _ in range(2):
+        loading.load_raw_feeds(database, root, LAYOUTS, ["returns"])
+    loaded = rows_of(database.table("returns_raw").read())
+    assert loaded == [("7", ".c.dat"), ("7", "_b.dat"), ("7", "a.dat")]
+
+
 def test_a_feed_without_a_layout_cannot_be_loaded(database, root):
     with pytest.raises(ValueError, match="stray"):
         loading.load_raw_feeds(database, root, LAYOUTS, ["stray"])
@@ -117,6 +150,36 @@ def test_types_can_be_taken_from_the_values(database, root):
     assert items.dtypes == [("ITEM_NBR", "bigint"), ("is.active", "boolean")]
     assert rows_of(items) == [(7, False), (7, True)]
 
+    Path(root, "item_master", "more.dat").write_text("2.75|true\n")
+    loading.load_inferred_feeds(database, root, LAYOUTS, ["item_master"])
+    assert rows_of(database.table("item_master_typed").read())[0] == (2.75, True)
+
+
+def test_the_weekly_flow_turns_cases_into_units_and_sets_incomplete_rows_aside(database, tmp_path):
+    feeds = {
+        "club_pos": (
+            "Club_Nbr:int Item_Nbr:int Sale_Date:date Unit_Qty:int Net_Amount:decimal(18,2)",
+            "1|7|2024-03-08|5|9.50\n01|007|20240309|-1|x\n1|8|2024-03-10|2|\n1||2024-03-08|1\n",
+        ),
+        "dc_shipments": (
+            "STORE_NBR:int ITEM_NBR:int SHIP_DATE:date CASE_QTY:int",
+            "1|7|2024-03-03|2\n1|9|2024-03-03|1\n1|7|never|1\n\n",
+        ),
+        "item_master": ("item_nbr:int pack_qty:int", "7|6\n07|12\n9|0\n"),
+    }
+    layouts = {}
+    for feed, (columns, text) in feeds.items():
+        layouts[feed] = [LayoutColumn(*column.split(":")) for column in columns.split()]
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "a.dat").write_text(text)
+    assert rows_of(stock_flow.load_stock_flow(database, str(tmp_path), layouts)) == [
+        (1, 7, date(2024, 3, 9), 4, Decimal("9.50"), 2, 24, 20),
+        (1, 8, date(2024, 3, 16), 2, 0, 0, 0, -2),
+        (1, 9, date(2024, 3, 9), 0, 0, 1, None, None),
+    ]
+    reasons = rows_of(database.table(stock_flow.SET_ASIDE).read(), "reason")
+    assert reasons == [("empty_line",), ("no_day",), ("no_item_nbr",)]
+
 
 def test_profile_infers_types_and_saves_a_section_per_feed(spark, root, tmp_path):
     output = tmp_path / "profile"
