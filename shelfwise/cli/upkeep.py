@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfwise.cli.options import (
     DATABASE,
@@ -20,6 +20,7 @@ from shelfwise.dimensions.batches import Batches
 from shelfwise.dimensions.loader import load_dimensions, parse_dimensions
 from shelfwise.dimensions.order_dimension import OrderDimension, export_dimension
 from shelfwise.dimensions.order_lines import upsert_lines
+from shelfwise.dimensions.releases import OrderReleases
 from shelfwise.inventory.dedup import load_deduplicated, merge_delivery
 from shelfwise.inventory.detection import store_detection_inputs
 from shelfwise.sources.filesystem import FileSystem
@@ -28,8 +29,10 @@ from shelfwise.sources.versioned import VersionedTable
 inventory = Area("inventory", "Deduplicate the inventory fact, and derive sales gaps from it.")
 dimensions = Area("dimensions", "Key, publish and export dimensions.")
 
+_BATCH_TABLE = "--batch-table", "table of the database whose greatest file_id is the latest batch"
+RUN_NO = required("--run-no", "number to tag the new members with", type=int)
 RUN = (
-    required("--run-no", "number to tag the new members with", type=int),
+    RUN_NO,
     optional("--batch", "batch id to load instead of the latest", type=int),
     optional("--with-earlier", "also load all earlier batches", action="store_true"),
 )
@@ -57,22 +60,34 @@ def detection_inputs(spark: SparkSession, args: Namespace) -> None:
 @dimensions.command(
     DATABASE,
     required("--config", "TOML file that lists the dimensions and their queries"),
-    required("--batch-table", "table of the database whose greatest file_id is the latest batch"),
+    required(*_BATCH_TABLE),
     *RUN,
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Extend the configured dimension tables with a batch's new members."""
     target = database(spark, args)
     configured = parse_dimensions(FileSystem(spark).read_text(args.config))
-    batches = _batches(target.table(args.batch_table).read(), args)
-    load_dimensions(target, configured, batches, args.run_no)
+    load_dimensions(target, configured, _batches(spark, args), args.run_no)
 
 
-@dimensions.command(INPUT, DATABASE, *RUN)
+@dimensions.command(INPUT, DATABASE, optional(*_BATCH_TABLE), *RUN)
 def key_orders(spark: SparkSession, args: Namespace) -> None:
     """Key the attributes of a batch of order lines, and publish the wide dimension."""
     lines = input_tables(spark, args)["po_lines"]
-    OrderDimension(database(spark, args)).load(lines, args.run_no, _batches(lines, args))
+    OrderDimension(database(spark, args)).load(lines, args.run_no, _batches(spark, args))
+
+
+@dimensions.command(INPUT, DATABASE, required(*_BATCH_TABLE), RUN_NO)
+def release_orders(spark: SparkSession, args: Namespace) -> None:
+    """Key and publish every batch that the control table has released and that was never loaded."""
+    target, lines = database(spark, args), input_tables(spark, args)["po_lines"]
+    OrderReleases(target).run(lines, target.table(args.batch_table).read(), args.run_no)
+
+
+@dimensions.command(DATABASE, required("--batch", "batch id to withdraw", type=int))
+def withdraw_orders(spark: SparkSession, args: Namespace) -> None:
+    """Take a bad batch out of the order dimension, without changing any key."""
+    OrderReleases(database(spark, args)).withdraw(args.batch)
 
 
 @dimensions.command(
@@ -93,6 +108,11 @@ def upsert_orders(spark: SparkSession, args: Namespace) -> None:
     upsert_lines(VersionedTable(spark, args.output), input_tables(spark, args)["po_lines"])
 
 
-def _batches(source: DataFrame, args: Namespace) -> Batches:
-    batch = Batches.latest(source) if args.batch is None else Batches(args.batch, args.batch)
+def _batches(spark: SparkSession, args: Namespace) -> Batches:
+    if args.batch is not None:
+        batch = Batches(args.batch, args.batch)
+    elif args.batch_table:
+        batch = Batches.released(database(spark, args).table(args.batch_table).read())
+    else:
+        batch = Batches.latest(input_tables(spark, args)["po_lines"])
     return Batches.through(batch.last) if args.with_earlier else batch

@@ -5,6 +5,7 @@ gaps. Text compares exactly. Keys never change, so loading the same rows again a
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.names import quoted
 from shelfwise.operators.combine import union_all
 from shelfwise.operators.numbering import number_in_order
+from shelfwise.plans.concurrent import side_by_side
 from shelfwise.sources.catalog import Table
 from shelfwise.sources.scratch import Scratch
 
@@ -23,6 +25,13 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _MEMBER_OVERHEAD_BYTES = 96
 
 
+class Extent(NamedTuple):
+    """An attribute's highest key, and what its members would weigh in memory."""
+
+    highest_key: int = UNKNOWN_KEY
+    weight: int = 0
+
+
 class AttributeKeys:
     """The key tables of any number of attributes, kept as the partitions of one ORC table.
 
@@ -49,25 +58,42 @@ class AttributeKeys:
             "attribute_value AS member_value", "avp_key AS member_key"
         )
 
-    def extend(self, rows: DataFrame, attributes: Sequence[str], run_no: int) -> int:
-        """Key the values that are not known yet, tagged with ``run_no``; return their number."""
-        known = self.read(attributes)
+    def extents(self, attributes: Sequence[str]) -> dict[str, Extent]:
+        """Measure attributes, in one pass over their members."""
+        return dict.fromkeys(attributes, Extent()) | _extents(self.read(attributes))
+
+    def extend(
+        self, rows: DataFrame, attributes: Sequence[str], run_no: int, batch: str | None = None
+    ) -> dict[str, Extent]:
+        """Key the values that are not known yet, tagged with ``run_no``; return the new extents.
+
+        With a ``batch`` column, the keys are those of loading its batches one by one in order.
+        """
+        extents = self.extents(attributes)
+        cells = rows.select(*attributes, (F.col(batch) if batch else F.lit(0)).alias("_batch"))
         unseen = (
-            rows.unpivot([], list(attributes), "attribute_name", "attribute_value")
+            cells.unpivot(["_batch"], list(attributes), "attribute_name", "attribute_value")
             .dropna()
-            .distinct()
-            .join(known, ["attribute_name", "attribute_value"], "anti")
+            .groupBy("attribute_name", "attribute_value")
+            .agg(F.min("_batch").alias("_batch"))
+            .join(self.read(attributes), ["attribute_name", "attribute_value"], "anti")
+        )
+        highest = F.map_from_arrays(
+            F.lit(list(extents)), F.lit([extent.highest_key for extent in extents.values()])
         )
-        highest = known.groupBy("attribute_name").agg(F.max("avp_key").alias("highest_key"))
-        key = F.coalesce("highest_key", F.lit(UNKNOWN_KEY)) + F.col("position")
+        key = highest[F.col("attribute_name")] + F.col("position")
         with Scratch(self.table.spark) as scratch:
             numbered, count = number_in_order(
-                unseen, "attribute_name", ["attribute_value"], "position", scratch
+                unseen, "attribute_name", ["_batch", "attribute_value"], "position", scratch
             )
             if count:
-                members = numbered.join(F.broadcast(highest), "attribute_name", "left")
-                self.table.append(members.withColumns({"avp_key": key, "run_no": F.lit(run_no)}))
-        return count
+                members = numbered.withColumns({"avp_key": key, "run_no": F.lit(run_no)})
+                added, _ = side_by_side(
+                    rows.sparkSession, lambda: _extents(members), lambda: self.table.append(members)
+                )
+                for name, (highest_key, weight) in added.items():
+                    extents[name] = Extent(highest_key, extents[name].weight + weight)
+        return extents
 
     def attach(
         self,
@@ -75,16 +101,18 @@ class AttributeKeys:
         key_columns: Mapping[str, str],
         identity: Sequence[str],
         broadcast_bytes: int = BROADCAST_BYTES,
+        extents: Mapping[str, Extent] | None = None,
     ) -> DataFrame:
         """The ``identity`` columns, which tell rows apart, and each attribute's key or null.
 
         ``key_columns`` maps attributes to the names of their key columns. Instead of shuffling
         whole rows once per attribute, their values are looked up together and folded back.
-        Flags and codes have few values, each of them hot, so those attributes are measured and
-        broadcast. Only the others are joined through a shuffle.
+        Flags and codes have few values, each of them hot, so those attributes are measured, unless
+        their current ``extents`` are given, and broadcast. Only the other attributes' non-null
+        values are joined through a shuffle.
         """
         attributes = list(key_columns)
-        small = self._small_attributes(attributes, broadcast_bytes)
+        small = _lightest(attributes, extents or self.extents(attributes), broadcast_bytes)
         large = [name for name in attributes if name not in small]
 
         def keyed_cells(names: list[str], first_slot: int, members: DataFrame) -> DataFrame:
@@ -92,12 +120,14 @@ class AttributeKeys:
                 *identity, F.posexplode(F.array(*names)).alias("slot", "attribute_value")
             )
             return (
-                cells.withColumn("attribute_name", F.get(F.lit(names), "slot"))
+                cells.where(F.isnotnull("attribute_value"))
+                .withColumn("attribute_name", F.get(F.lit(names), "slot"))
                 .join(members, ["attribute_name", "attribute_value"], "left")
                 .select(*identity, (F.col("slot") + first_slot).alias("slot"), "avp_key")
             )
 
-        cells = []
+        # A row whose values are all null has no other cell.
+        cells = [rows.select(*identity)]
         if small:
             cells.append(keyed_cells(small, 0, F.broadcast(self.read(small))))
         if large:
@@ -127,13 +157,18 @@ class AttributeKeys:
             )
         )
 
-    def _small_attributes(self, attributes: Sequence[str], budget: int) -> list[str]:
-        """The smallest attributes, as many as fit into ``budget`` bytes together."""
-        weight = F.sum(F.octet_length("attribute_value") + _MEMBER_OVERHEAD_BYTES)
-        sizes = dict(self.read(attributes).groupBy("attribute_name").agg(weight).collect())
-        small = []
-        for name in sorted(attributes, key=lambda name: sizes.get(name, 0)):
-            budget -= sizes.get(name, 0)
-            if budget >= 0:
-                small.append(name)
-        return small
+
+def _extents(members: DataFrame) -> dict[str, Extent]:
+    weight = F.sum(F.octet_length("attribute_value") + _MEMBER_OVERHEAD_BYTES)
+    measured = members.groupBy("attribute_name").agg(F.max("avp_key"), weight)
+    return {name: Extent(*extent) for name, *extent in measured.collect()}
+
+
+def _lightest(attributes: Sequence[str], extents: Mapping[str, Extent], budget: int) -> list[str]:
+    """The smallest attributes, as many as fit into ``budget`` bytes together."""
+    small = []
+    for name in sorted(attributes, key=lambda name: extents[name].weight):
+        budget -= extents[name].weight
+        if budget >= 0:
+            small.append(name)
+    return small

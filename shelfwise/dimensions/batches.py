@@ -22,6 +22,14 @@ class Batches:
         batch_id = source.agg(F.max("file_id")).first()[0] or 0
         return cls(batch_id, batch_id)
 
+    @classmethod
+    def released(cls, control: DataFrame) -> Self:
+        """The latest complete batch, as a control table names it; later ones may be landing."""
+        batch_id = control.agg(F.max("file_id")).first()[0]
+        if batch_id is None:
+            raise FileNotFoundError("the control table names no batch")
+        return cls(batch_id, batch_id)
+
     @classmethod
     def through(cls, batch_id: int) -> Self:
         """All batches up to and including one, for a first load."""

@@ -1,5 +1,6 @@
 """What the dimension queries return, stated independently in DuckDB SQL for the tests."""
 
+from shelfwise.feeds.duckdb_sql import strict_date
 from shelfwise.sources.schemas import PO_ATTRIBUTES
 
 _ATTRIBUTES = ", ".join(PO_ATTRIBUTES)
@@ -48,14 +49,14 @@ KEY_AUDIT = f"""
     FROM ({ATTRIBUTE_KEYS}) GROUP BY attribute_name
 """
 
-_KEY_LOOKUPS = ", ".join(
+KEY_LOOKUPS = ", ".join(
     f"""(SELECT avp_key FROM members WHERE attribute_name = '{name}' AND attribute_value = {name})
             AS {name}_avp_key"""
     for name in PO_ATTRIBUTES
 )
 ORDER_DIMENSION = f"""
     WITH members AS MATERIALIZED ({ATTRIBUTE_KEYS})
-    SELECT po_dim_key, file_id, {_KEY_LOOKUPS} FROM (SELECT DISTINCT * FROM po_lines)
+    SELECT po_dim_key, file_id, {KEY_LOOKUPS} FROM (SELECT DISTINCT * FROM po_lines)
 """
 
 EXPORTED_ORDER_DIMENSION = f"""
@@ -90,3 +91,23 @@ EXACT_ATTRIBUTE_GROWTH = f"""
           FROM {_CELLS})
     GROUP BY 1, 2
 """
+
+DELIVERY_SCORECARD = f"""
+    WITH lines AS (
+        SELECT max(COLUMNS('^po_(vendor_num|status|(order|must_arrive|received)_date)$'))
+        FROM (FROM po_lines QUALIFY file_id = max(file_id) OVER (PARTITION BY po_dim_key))
+        GROUP BY po_dim_key),
+    timed AS (
+        SELECT *, {strict_date("po_received_date")} AS received,
+               received - {strict_date("po_must_arrive_date")} AS days_late,
+               if(po_status = 'RECEIVED' AND days_late IS NOT NULL,
+                  received - {strict_date("po_order_date")}, NULL) AS days
+        FROM lines)
+    SELECT po_vendor_num, count(*) AS line_count,
+           count(*) FILTER (po_status = 'CANCELLED') AS cancelled_count,
+           count(*) FILTER (po_status = 'RECEIVED') AS received_count, count(days) AS timed_count,
+           avg((days_late <= 0)::INT) FILTER (days IS NOT NULL) AS on_time_rate,
+           avg(days) AS mean_lead_days,
+           list(days::INT ORDER BY days NULLS LAST)[(95 * count(days) + 99) // 100] AS lead_days_p95
+    FROM timed GROUP BY 1
+"""

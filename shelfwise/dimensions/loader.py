@@ -5,20 +5,21 @@ import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.dimensions.attributes import UNKNOWN_KEY
 from shelfwise.dimensions.batches import Batches
 from shelfwise.functions.names import quoted
 from shelfwise.operators.combine import union_all
+from shelfwise.operators.dedup import keep_first
 from shelfwise.operators.numbering import number_in_order
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-MEMBERS = "member_value string, member_key bigint, run_no int"
+_SEQUENCE = "keys_above"
 
 
 @dataclass(frozen=True)
@@ -26,13 +27,21 @@ class Dimension:
     """A dimension table and the query that offers it members.
 
     The query may use the parameters ``:database``, ``:first_batch``, ``:last_batch`` and
-    ``:highest_key``. It returns ``member_value``, and may repeat values or offer known ones. For
-    a table with a key sequence it also returns ``keys_above``, normally just ``:highest_key``.
-    The loader counts on from there, as a ``row_number()`` in the query would run in one task.
+    ``:highest_key``. It returns the ``natural_key`` columns and any others, which the table takes
+    over with their types. It may offer known members, or one twice; then the row whose other
+    columns sort first counts. A natural key that holds a null gives no member.
+
+    For a table with a key sequence the query also returns ``keys_above``, normally just
+    ``:highest_key``. The loader counts on from there into the column ``key``, as a ``row_number()``
+    in the query would run in one task. ``:highest_key`` is the one value of ``highest_key_query``,
+    by default the table's greatest key, or 30000 if that is null.
     """
 
     name: str
     query: str
+    natural_key: Sequence[str] = ("member_value",)
+    key: str = "member_key"
+    highest_key_query: str | None = None
 
 
 def parse_dimensions(text: str) -> list[Dimension]:
@@ -46,7 +55,7 @@ def load_dimensions(
     """Append the new members of some batches to each ORC table; return how many each one got.
 
     Tables load in the listed order, so a query may read the tables before it. New members are
-    keyed in code point order, without gaps, and tagged with ``run_no``. A rerun adds nothing.
+    keyed in natural key order, without gaps, and tagged with ``run_no``. A rerun adds nothing.
     """
     added = {}
     for dimension in dimensions:
@@ -63,32 +72,37 @@ def read_dimensions(database: Database, dimensions: Sequence[Dimension]) -> Data
     )
 
 
-def highest_key(members: DataFrame) -> int:
-    """The greatest key in use; for an empty dimension, the one just below the first."""
-    greatest = members.agg(F.max("member_key")).first()[0]
-    return UNKNOWN_KEY if greatest is None else greatest
-
-
 def _load(database: Database, dimension: Dimension, batches: Batches, run_no: int) -> int:
-    table = database.table(dimension.name).create_if_absent(MEMBERS, file_format="orc")
-    known = table.read()
-    parameters = {
-        "database": quoted(database.name),
-        "first_batch": batches.first,
-        "last_batch": batches.last,
-        "highest_key": highest_key(known),
-    }
-    offered = database.spark.sql(dimension.query, args=parameters)
-    unseen = offered.dropna(subset=["member_value"]).distinct().join(known, "member_value", "anti")
+    def run(query: str, highest_key: int = UNKNOWN_KEY) -> DataFrame:
+        parameters = {"first_batch": batches.first, "last_batch": batches.last}
+        parameters |= {"database": quoted(database.name), "highest_key": highest_key}
+        return database.spark.sql(query, args=parameters)
+
+    def as_members(rows: DataFrame, key: Column) -> DataFrame:
+        stamps = {dimension.key: key.cast("bigint"), "run_no": F.lit(run_no)}
+        return rows.withColumns(stamps).drop(_SEQUENCE)
+
+    columns = as_members(run(dimension.query), F.lit(None)).schema
+    table = database.table(dimension.name).create_if_absent(columns, file_format="orc")
+    greatest = f"SELECT max({quoted(dimension.key)}) FROM {table.name}"
+    [highest_key] = run(dimension.highest_key_query or greatest).first() or [None]
+
+    natural_key = list(dimension.natural_key)
+    offered = run(dimension.query, UNKNOWN_KEY if highest_key is None else highest_key)
+    unseen = _one_per_member(offered, natural_key).join(table.read(), natural_key, "anti")
     with Scratch(database.spark) as scratch:
-        if "keys_above" in offered.columns:
-            new, count = number_in_order(
-                unseen, "keys_above", ["member_value"], "position", scratch
-            )
-            key = F.col("keys_above") + F.col("position")
+        if _SEQUENCE in offered.columns:
+            new, count = number_in_order(unseen, _SEQUENCE, natural_key, "_position", scratch)
+            key = F.col(_SEQUENCE) + F.col("_position")
         else:
             new, count = scratch.keep_counting(unseen)
             key = F.lit(None)
         if count:
-            table.append(new.withColumns({"member_key": key, "run_no": F.lit(run_no)}))
+            table.append(as_members(new, key))
     return count
+
+
+def _one_per_member(offered: DataFrame, natural_key: list[str]) -> DataFrame:
+    complete = offered.dropna(subset=natural_key)
+    described_by = offered.drop(*natural_key, _SEQUENCE).columns
+    return keep_first(complete, natural_key, described_by) if described_by else complete.distinct()

@@ -1,14 +1,16 @@
 """The wide purchase-order dimension, in which every text attribute is replaced by a key."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.dimensions.attributes import UNKNOWN_KEY, AttributeKeys
+from shelfwise.dimensions.attributes import UNKNOWN_KEY, AttributeKeys, Extent
 from shelfwise.dimensions.batches import Batches
 from shelfwise.sources.catalog import Database
 from shelfwise.sources.delimited import write_delimited_file, write_delimited_parts
+from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.partitioned import balanced
 from shelfwise.sources.schemas import PO_ATTRIBUTES
 
@@ -41,28 +43,46 @@ class OrderDimension:
     def load(self, lines: DataFrame, run_no: int, batches: Batches | None = None) -> None:
         """Run all four steps for some batches of order lines, by default the latest one."""
         self.stage(lines, batches or Batches.latest(lines))
-        self.extend_attributes(run_no)
-        self.append_keyed_rows()
+        self.append_keyed_rows(self.extend_attributes(run_no))
         self.publish()
 
     def stage(self, lines: DataFrame, batches: Batches) -> None:
         """Overwrite the staging table with the distinct rows of the batches."""
         rows = batches.rows_of(lines).select("po_dim_key", "file_id", *self.attributes).distinct()
-        self.staging.overwrite(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        self.staging.refill(rows.withColumn("row_id", F.monotonically_increasing_id()))
 
-    def extend_attributes(self, run_no: int, attributes: Sequence[str] | None = None) -> None:
+    def extend_attributes(
+        self, run_no: int, attributes: Sequence[str] | None = None, *, batch_by_batch: bool = False
+    ) -> dict[str, Extent]:
         """Give keys to the staged values that have none, for some attributes or all."""
-        self.keys.extend(self.staging.read(), attributes or self.attributes, run_no)
+        batch = "file_id" if batch_by_batch else None
+        return self.keys.extend(self.staging.read(), attributes or self.attributes, run_no, batch)
 
-    def append_keyed_rows(self) -> None:
+    def append_keyed_rows(self, extents: Mapping[str, Extent] | None = None) -> None:
         """Add the staged batches to the wide dimension, each as a partition of its own."""
         identity = ["row_id", "po_dim_key", "file_id"]
-        keyed = self.keys.attach(self.staging.read(), self._key_columns, identity)
+        keyed = self.keys.attach(self.staging.read(), self._key_columns, identity, extents=extents)
         self.wide.replace_partitions(balanced(keyed, "file_id"), "file_id")
 
     def publish(self) -> None:
-        """Overwrite the published copy, which stays readable until the new files are complete."""
-        self.published.replace_partitions(self.wide.read(), "file_id")
+        """Make the published copy equal the wide dimension; it stays readable throughout.
+
+        Only batches whose files have changed since they were last copied are copied again.
+        """
+        files = FileSystem(self.wide.spark)
+        record = f"{self.published.location()}/_copied_versions.json"
+        copied = json.loads(files.read_text(record)) if files.exists(record) else {}
+        current, present = self.wide.partition_versions(), self.published.partition_values()
+        changed = [
+            int(batch)
+            for batch, version in current.items()
+            if batch not in present or copied.get(batch) != version
+        ]
+        if changed:
+            rows = self.wide.read().where(F.col("file_id").isin(changed))
+            self.published.replace_partitions(rows, "file_id", changed)
+        self.published.drop_partitions("file_id", present - current.keys())
+        files.publish_text(record, json.dumps(current), replace=True)
 
     def read_published(self) -> DataFrame:
         return self.published.read().select("po_dim_key", "file_id", *self._key_columns.values())

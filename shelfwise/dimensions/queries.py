@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.dimensions import facts, loader, order_lines
+from shelfwise.dimensions import facts, loader, order_lines, vendors
 from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.dimensions.batches import Batches
 from shelfwise.dimensions.order_dimension import OrderDimension, export_dimension
@@ -112,6 +112,11 @@ def approx_attribute_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return order_lines.attribute_growth(_lines(spark, sf_dir))
 
 
+def vendor_delivery_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vendor's cancellations, on-time rate and lead time."""
+    return vendors.delivery_scorecard(_lines(spark, sf_dir))
+
+
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables.in_folder(spark, sf_dir)["po_lines"]
 

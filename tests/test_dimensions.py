@@ -7,6 +7,7 @@ from shelfwise.dimensions import facts, loader, order_lines, queries
 from shelfwise.dimensions.attributes import AttributeKeys
 from shelfwise.dimensions.batches import Batches
 from shelfwise.dimensions.order_dimension import OrderDimension, export_dimension
+from shelfwise.dimensions.releases import OrderReleases
 from shelfwise.sources.literals import literal_table
 from shelfwise.sources.versioned import VersionedTable
 from tests.support import (
@@ -27,6 +28,7 @@ EXPECTED = {
     queries.po_key_audit: sql.KEY_AUDIT,
     queries.po_dimension_export: sql.EXPORTED_ORDER_DIMENSION,
     queries.po_attribute_changes: sql.ATTRIBUTE_CHANGES,
+    queries.vendor_delivery_scorecard: sql.DELIVERY_SCORECARD,
 }
 LINES = "po_dim_key long, file_id long, colour string, size string"
 
@@ -88,6 +90,40 @@ def test_configured_dimensions_load_in_order_and_keep_their_keys(spark, database
     ]
 
 
+def test_a_dimension_may_have_several_key_columns_and_its_own_highest_key(database):
+    offered = "VALUES ('a', 10, 2.5), ('a', 9, 7), ('a', 9, 1.5), ('b', NULL, 1), ('B', 1, NULL)"
+    dimension = loader.Dimension(
+        name="prices",
+        query=f"SELECT *, :highest_key AS keys_above FROM {offered} AS offered(sku, store, price)",
+        natural_key=["sku", "store"],
+        highest_key_query="SELECT 500",
+    )
+    for expected in (3, 0):
+        assert loader.load_dimensions(database, [dimension], Batches(1, 1), 1)["prices"] == expected
+    members = rows_of(database.table("prices").read().drop("run_no"))
+    assert members == [("B", 1, None, 501), ("a", 9, 1.5, 502), ("a", 10, 2.5, 503)]
+
+
+def test_only_released_batches_are_published_and_a_withdrawn_one_stays_out(spark, database):
+    rows = [(1, 1, "red", None), (2, 2, "blue", None), (3, 3, None, None), (4, 4, "ash", None)]
+    lines, releases = literal_table(spark, rows, LINES), OrderReleases(database, ["colour", "size"])
+    published = releases.dimension.published
+
+    def run(*released):
+        return releases.run(lines, literal_table(spark, zip(released), "file_id long"), run_no=1)
+
+    with pytest.raises(FileNotFoundError):
+        run()
+    assert run(2) == [1, 2]
+    first_batch = data_files(f"{published.location()}/file_id=1")
+    releases.withdraw(2)
+    assert published.read().count() == 1
+    assert (run(2, 3), run(3)) == ([3], [])
+    assert rows_of(releases.dimension.read_published()) == [(1, 1, 30001, None), (3, 3, None, None)]
+    assert rows_of(releases.dimension.keys.members("colour")) == [("blue", 30002), ("red", 30001)]
+    assert first_batch and data_files(f"{published.location()}/file_id=1") == first_batch
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 300, 10**6])
 def test_keys_are_the_same_whichever_attributes_are_broadcast(spark, database, broadcast_bytes):
     rows = [(n, 1, f"{n:02d}", ["M", None, "m"][n % 3]) for n in range(30)]
