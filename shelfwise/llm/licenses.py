@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from shelfwise.llm.columns import let, text_of, word_ngrams
 from shelfwise.sources.literals import literal_table
 
+_GRANTS = ("available", "distributed", "provided", "published", "released")
+
 # Only passages with one of these are compared, and so every template must have one.
-LEGAL_WORDS = ("licen", "right", "warrant", "permission", "redistribut", "public domain")
+LEGAL_WORDS = (
+    *("licen", "right", "warrant", "permission", "redistribut", "public domain"),
+    *(f"{verb} under" for verb in _GRANTS),
+)
 
 # Wording that does not tell licences apart, and what it is replaced with in lower-case text.
 NORMALISATION = (
@@ -27,7 +32,7 @@ NORMALISATION = (
     (r"https?://\S+", " "),
     (r"[^\p{L}\p{N}.]+", " "),
     (r"licenc", "licens"),
-    (r"\b(?:available|distributed|provided|published|released) under\b", "licensed under"),
+    (rf"\b(?:{'|'.join(_GRANTS)}) under\b", "licensed under"),
     (r"\bunder the terms of\b", "under"),
     (r"\bthis (?:code|content|file|library|package|page|program|project|software)\b", "this work"),
     (r"(?<=\d)\.0\b", ""),
@@ -67,12 +72,13 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1")
-    prepared = _prepared(docs.sparkSession, standard_templates() if templates is None else templates)
+    templates = standard_templates() if templates is None else templates
+    prepared = _prepared(docs.sparkSession, templates)
 
     def matches(lowered: Column) -> Column:
         best = F.transform(
             _passages(lowered),
-            lambda passage: let(bigrams(passage), lambda own: _best_match(own, prepared, threshold)),
+            lambda part: let(bigrams(part), lambda own: _best_match(own, prepared, threshold)),
         )
         found = F.sort_array(F.filter(best, lambda match: match.isNotNull()))
         return F.when(_is_legal(lowered), let(found, _once_per_license))
