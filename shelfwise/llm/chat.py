@@ -19,7 +19,9 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def format_chats(chats: DataFrame, turns: str = "turns", trained_role: str = "assistant") -> DataFrame:
+def format_chats(
+    chats: DataFrame, turns: str = "turns", trained_role: str = "assistant"
+) -> DataFrame:
     """Add the ``formatted`` text and its ``loss_spans``.
 
     The spans cover exactly the texts of ``trained_role``, each by its ``start`` and exclusive

@@ -40,7 +40,7 @@ class Turn:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each item of the list at ``path``. Its text is at the first of ``texts`` it has."""
+    """A turn for each item of the list at ``path``, with the first of ``texts`` that it has."""
 
     path: str
     role: str
@@ -109,10 +109,15 @@ LAYOUTS = (
     ),
     Layout(
         "from_value",
-        (_SYSTEM, Messages("conversations", "from", ("value",), {"human": "user", "gpt": "assistant"})),
+        (
+            _SYSTEM,
+            Messages("conversations", "from", ("value",), {"human": "user", "gpt": "assistant"}),
+        ),
         ("system",),
     ),
-    Layout("content_parts", (Messages("contents", "role", ("parts[].text",), {"model": "assistant"}),)),
+    Layout(
+        "content_parts", (Messages("contents", "role", ("parts[].text",), {"model": "assistant"}),)
+    ),
 )
 
 
@@ -141,11 +146,12 @@ def canonical_turns(
         return F.when(parsed.isNotNull(), F.coalesce(*chosen))
 
     known = F.lit(sorted({path for layout in layouts for path in layout.paths}))
+    own_known = F.array_intersect(known, "field_paths")
     by_fingerprint = F.create_map(*map(F.lit, itertools.chain.from_iterable(names.items())))
     limit_batches(records.sparkSession)
     rows = (
         set_aside(records, record=column(record), field_paths=paths_of(column(record)))
-        .withColumn("fingerprint", F.md5(F.array_join(F.array_intersect(known, "field_paths"), "\n")))
+        .withColumn("fingerprint", F.md5(F.array_join(own_known, "\n")))
         .withColumn("layout", F.try_element_at(by_fingerprint, F.col("fingerprint")))
         .withColumn("turns", let(F.try_parse_json("record"), turns))
     )

@@ -130,7 +130,8 @@ def _candidate_terms(examples: DataFrame, count: int) -> list[str]:
             for terms, texts, numbers, _ in _terms_by_text(batch["text"]):
                 seen = np.bincount(numbers, minlength=len(terms))
                 toxic = np.bincount(numbers[is_toxic[texts]], minlength=len(terms))
-                yield pa.record_batch({"term": terms, "seen": seen, "toxic": toxic}).filter(seen > 0)
+                counted = pa.record_batch({"term": terms, "seen": seen, "toxic": toxic})
+                yield counted.filter(seen > 0)
 
     usual = examples.agg(F.avg("label")).first()[0] or 0.0
     excess = (F.col("toxic") - usual * F.col("seen")) / F.sqrt(F.col("seen") + 2)
@@ -168,7 +169,8 @@ def _associated(
 ) -> Lexicon:
     """The terms that occur almost only in toxic texts, and too often for that to be chance."""
     toxic, clean = (
-        np.bincount(numbers[is_toxic[texts] == kind], minlength=len(terms)) for kind in (True, False)
+        np.bincount(numbers[is_toxic[texts] == kind], minlength=len(terms))
+        for kind in (True, False)
     )
     usual = (is_toxic.sum() + 0.5) / (len(is_toxic) + 1)
     ratio = toxic * math.log(_PRECISION / usual) + clean * math.log((1 - _PRECISION) / (1 - usual))

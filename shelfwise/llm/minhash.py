@@ -55,7 +55,9 @@ class Similarity:
         The posterior is a beta distribution, whose upper tail is a sum of binomial terms.
         """
         trials, t = compared + 1, self.threshold
-        return sum(math.comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(matches + 1))
+        return sum(
+            math.comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(matches + 1)
+        )
 
     def hurdles(self) -> list[tuple[int, int]]:
         """After each step: the hash values compared so far, and the fewest matches that survive."""

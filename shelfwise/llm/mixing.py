@@ -166,7 +166,8 @@ def _solve_tilts(
             "low": F.when(expected < target, tilt).otherwise(low),
             "high": F.when(expected > target, tilt).otherwise(high),
         }
-        stepped = sums.withColumns(bracket).withColumn("tilt", F.when(is_open, step).otherwise(tilt))
+        next_tilt = F.when(is_open, step).otherwise(tilt)
+        stepped = sums.withColumns(bracket).withColumn("tilt", next_tilt)
         state, still_open = scratch.keep_counting(stepped, is_open)
         if not still_open:
             missing = (target - F.col("whole")).alias("missing")

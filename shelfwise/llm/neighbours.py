@@ -57,7 +57,7 @@ class NeighbourIndex:
 
     A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite
     component. An id stands for one vector, the least if it has several. Shorter vectors count as
-    padded with zeros. Equal vectors share one node, so any number of copies costs the graph nothing.
+    padded with zeros. Equal vectors share one node, so their number costs the graph nothing.
     """
 
     rows: DataFrame
@@ -95,7 +95,7 @@ class NeighbourIndex:
     ) -> DataFrame:
         """Each query's ``k`` nearest found, or all rows if there are fewer.
 
-        Gives ``query_id``, ``rank`` from 1, ``vec_id``, and the inner product in double precision as
+        Gives ``query_id``, ``rank`` from 1, ``vec_id``, and the double-precision inner product as
         ``score``. Ties go to the smaller id. Queries take part by the same rules as indexed rows.
         """
         scratch = Scratch(queries.sparkSession)

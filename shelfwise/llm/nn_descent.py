@@ -86,7 +86,7 @@ class Circles:
 
 
 def build_graph(nodes: DataFrame, shape: Shape, descent: Descent, scratch: Scratch) -> DataFrame:
-    """The neighbour ``LISTS`` of ``nodes``, which have a ``node`` number and a packed ``vector``."""
+    """The neighbour ``LISTS`` of ``nodes``, each a ``node`` number and a packed ``vector``."""
     degree = max(min(descent.degree, shape.nodes - 1), 0)
     # Numbers say nothing about vectors, so fixed strides make a random graph without any hub.
     strides = random.Random(descent.seed).sample(range(1, shape.nodes), degree)
@@ -146,7 +146,8 @@ def merge_lists(
     def merge(current: pa.Table, proposed: pa.Table) -> pa.Table:
         current = current.sort_by("owner")
         owners = current["owner"].to_numpy()
-        both = pa.concat_tables([current.select(proposed.column_names).cast(proposed.schema), proposed])
+        held = current.select(proposed.column_names).cast(proposed.schema)
+        both = pa.concat_tables([held, proposed])
         offsets, nodes = flat_lists(both["nodes"])
         rows = np.searchsorted(owners, both["owner"].to_numpy())[owners_of(offsets)]
         was_seen = np.flatnonzero(flat_lists(current["seen"])[1])

@@ -24,10 +24,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
-    """Deal ``SOURCE_WEIGHTS`` round and round to the sources, in code point order with null last."""
+    """Deal ``SOURCE_WEIGHTS`` in turn to the sources, in code point order with null last."""
     sources = docs.select("source", F.isnull("source").alias("unnamed"), F.lit(0).alias("all"))
     scratch = Scratch(docs.sparkSession)
-    numbered, _ = number_in_order(sources.distinct(), "all", ["unnamed", "source"], "place", scratch)
+    numbered, _ = number_in_order(
+        sources.distinct(), "all", ["unnamed", "source"], "place", scratch
+    )
     turn = ((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")
     return numbered.select("source", F.lit(SOURCE_WEIGHTS)[turn].alias("weight"))
 

@@ -49,7 +49,7 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score``, the probability from 0 to 1 that the text is toxic. Only the text counts."""
+        """Add ``score``: from the text alone, the probability from 0 to 1 that it is toxic."""
         rows = set_aside(docs, features=_features(column(text), self.listed, [self.learned]))
         limit_batches(docs.sparkSession)
         scored = self.calibration.transform(_with_tree_score(rows, self.boosters))
@@ -172,6 +172,8 @@ def _calibrate(
         for fold, booster in enumerate(boosters)
     ]
     # The two ends keep the curve rising from 0 to 1 where examples of a class are lacking.
-    ends = literal_table(measured.sparkSession, [(0.0, 0), (1.0, 1)], "tree_score double, label int")
+    ends = literal_table(
+        measured.sparkSession, [(0.0, 0), (1.0, 1)], "tree_score double, label int"
+    )
     points = union_all(rows.select(*ends.columns) for rows in (*out_of_fold, ends))
     return IsotonicRegression(featuresCol="tree_score", predictionCol="score").fit(points)
