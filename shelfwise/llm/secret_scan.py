@@ -22,12 +22,20 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 
 @dataclass(frozen=True)
 class Kind:
-    """The secret is the pattern's ``group``, which must end the match; a shorter one is dropped."""
+    """The secret is the pattern's ``group``, which must end the match; a shorter one is dropped.
+
+    A pattern that is slow to search for may have a ``cue``: a quick one that every secret matches.
+    """
 
     name: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    cue: str | None = None
+
+    def may_be_in(self, text: Column) -> Column:
+        found = text.rlike(self.pattern)
+        return text.rlike(self.cue) & found if self.cue else found
 
 
 BASIC_KINDS = (
@@ -36,6 +44,7 @@ BASIC_KINDS = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        cue=r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{6}""",
     ),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", r"[0-9a-f]{24,}"),
@@ -44,7 +53,7 @@ BASIC_KINDS = (
 # The published shapes of other common credentials.
 KINDS = (
     *BASIC_KINDS,
-    Kind("prefixed", r"(?:gh[opsur]_|glpat-|sk_live_|xox[abprs]-)[\w-]{20,}"),
+    Kind("prefixed", r"(gh[opsur]_|glpat-|sk_live_|xox[abprs]-)[\w-]{20,}", cue=r"[_-][\w-]{20}"),
     Kind("bearer", r"Bearer ([\w+/.=-]{20,})", group=1),
     Kind("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Kind("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
@@ -82,7 +91,7 @@ def scan_secrets(
     repositories of an owner as one repository. Repeated rows add to neither count.
     """
     rows = set_aside(docs, text=text_of(text), owner=column(owner), repository=column(repository))
-    is_suspect = reduce(operator.or_, (F.col("text").rlike(kind.pattern) for kind in kinds))
+    is_suspect = reduce(operator.or_, (kind.may_be_in(F.col("text")) for kind in kinds))
 
     scratch = Scratch(docs.sparkSession)
     suspects = scratch.keep(rows.where(is_suspect).withColumn("digest", F.sha2("text", 256)))
