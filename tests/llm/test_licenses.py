@@ -7,6 +7,7 @@ import textwrap
 import pytest
 
 from shelfwise.llm import queries
+from shelfwise.llm.__main__ import main
 from shelfwise.llm.licenses import Template, scan_licenses, standard_templates
 from tests.llm.support import (
     documents,
@@ -49,6 +50,13 @@ def test_the_notices_of_the_sample_corpus_are_found(spark, sample):
         assert row["license"] is None or "licens" in text.lower() or "rights" in text.lower()
 
 
+def test_the_command_line_saves_a_scan(spark, tmp_path):
+    documents(spark, NOTICES).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["license_matches", "--input", str(tmp_path), "--output", str(tmp_path / "scan")])
+    saved = records(spark.read.parquet(str(tmp_path / "scan")), "doc_id")
+    assert [row["license"] for row in saved] == list(NOTICES.values())
+
+
 def test_every_template_is_recognised_as_itself(spark):
     templates = standard_templates()
     for template, found in zip(templates, matches(spark, [each.text for each in templates])):
