@@ -73,8 +73,10 @@ class Table:
             rows.write.format(details["provider"]).save(folder)
 
         if keeps_columns:
-            self.spark.sql(f"ALTER TABLE {self.name} SET {_location_clause(self.spark, folder)}")
+            self._move_to(folder)
         else:
+            # Dropping a managed table removes its folder, so it is first given one without data.
+            self._move_to(f"{folder}-nothing")
             self.spark.sql(f"DROP TABLE {self.name}")
             self.create_if_absent(rows.schema, file_format=details["provider"], location=folder)
         self.spark.catalog.refreshTable(self.name)
@@ -144,6 +146,9 @@ class Table:
             for partition in sorted(self._partitions() - known)
         ]
 
+    def _move_to(self, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET {_location_clause(self.spark, folder)}")
+
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
 

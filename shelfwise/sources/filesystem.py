@@ -173,7 +173,7 @@ class FileSystem:
 class TemporaryFolder:
     """A newly made, uniquely named folder. As a context manager, it is removed at the end.
 
-    Apart from the files that Spark replaces in an overwrite, the library removes nothing else.
+    Apart from the partitions that Spark replaces or drops, the library removes nothing else.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):

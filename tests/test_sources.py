@@ -79,6 +79,12 @@ def test_a_failed_overwrite_leaves_the_old_rows_and_a_good_one_may_change_column
     assert [Path(local(folder)).is_dir() for folder in table.superseded_folders()] == [True] * 2
 
 
+def test_a_managed_table_keeps_its_new_rows_when_its_columns_change(spark, database):
+    table = database.table("managed").create_if_absent("note string")
+    table.overwrite(spark.range(2))
+    assert rows_of(table.read()) == [(0,), (1,)]
+
+
 def local(path):
     return path.removeprefix("file:")
 
