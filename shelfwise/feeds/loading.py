@@ -156,12 +156,12 @@ def _due_files(
         )
         .where("is_delivered AND (has_changed OR is_done IS NOT TRUE)")
     )
-    due = scratch.keep(files)
-    changed, oldest, begun = due.agg(
+    due, (changed, oldest, begun) = scratch.keep_measuring(
+        files,
         F.min(F.when(F.col("has_changed"), F.concat_ws("/", *_FILE))),
         F.min(F.unix_micros("modified")),
         F.count("is_done"),
-    ).first()
+    )
     if changed:
         raise ChangedFileError(f"{changed} is not the file that was loaded under that name")
     return due, F.timestamp_micros(F.lit(oldest).cast("long")), begun > 0

@@ -43,9 +43,15 @@ class Scratch(TemporaryFolder):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_measuring(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Like ``keep``, and compute aggregates over all rows in the same pass."""
+        seen, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
+        kept = self.keep(rows.observe(seen, *(a.alias(n) for a, n in zip(aggregates, names))))
+        values = seen.get
+        return kept, [values[name] for name in names]
+
     def keep_counting(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """Like ``keep``, and count the rows, or those that meet a condition, in the same pass."""
-        seen = Observation()
-        count = F.count("*") if where is None else F.count_if(where)
-        kept = self.keep(rows.observe(seen, count.alias("rows")))
-        return kept, seen.get["rows"]
+        counter = F.count("*") if where is None else F.count_if(where)
+        kept, [count] = self.keep_measuring(rows, counter)
+        return kept, count
