@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import computed_once
 from shelfwise.llm.arrays import limit_batches, list_array, run_offsets
+from shelfwise.llm.bloom import might_contain
 from shelfwise.llm.columns import column, restore, set_aside, text_of
 from shelfwise.llm.minhash import Similarity, Sketches
 from shelfwise.operators.combine import look_up
@@ -54,17 +56,28 @@ def drop_near_duplicates(
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
-    """Exactly one row of each class, with its columns unchanged: one with the least id."""
-    _, nodes = _classify(docs, similarity, text, doc_id)
-    leaders = nodes.where(F.col("first") == F.col("leader")).select("leader.key")
-    rows = set_aside(docs, key=_row_key(doc_id, text)).join(leaders, "key", "left_semi")
-    return restore(rows.dropDuplicates(["key"]))
+    """Exactly one row of each class, with its columns unchanged: one with the least id.
+
+    Most rows are alone in their class, and pass without a shuffle.
+    """
+    sketched, nodes = _classify(docs, similarity, text, doc_id)
+    grouped = nodes.where(F.col("class_size") > 1).select("digest", "leader")
+    verdicts, count = Scratch(docs.sparkSession).keep_counting(
+        look_up(sketched.select("key", "digest"), grouped, ["digest"], "inner")
+        .select("key", (F.col("key") == F.col("leader.key")).alias("stays"))
+        .distinct()
+    )
+    rows = set_aside(docs, key=_row_key(doc_id, text))
+    may_be_grouped = might_contain(verdicts.select("key"), count, F.col("key"))
+    judged = rows.where(may_be_grouped).dropDuplicates(["key"]).join(verdicts, "key", "left")
+    staying = judged.where("stays IS NOT FALSE").select(*rows.columns)
+    return restore(rows.where(~may_be_grouped).union(staying))
 
 
 def _row_key(doc_id: str, text: str) -> Column:
     """Tells rows apart even where ids are null or repeated."""
     name = F.coalesce(F.hex(column(doc_id).cast("string")), F.lit("null"))
-    return F.unhex(F.md5(F.concat(name, F.lit(" "), text_of(text))))
+    return computed_once(F.unhex(F.md5(F.concat(name, F.lit(" "), text_of(text)))))
 
 
 def _classify(
@@ -84,8 +97,9 @@ def _classify(
         .agg(F.min(F.struct(first, "size", "bands")).alias("any"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "any.*")
     )
-    placed = scratch.keep(_place_in_tiles(nodes, scratch))
-    found = scratch.keep(_compare_tiles(texts, placed, similarity))
+    placed, count = scratch.keep_counting(_place_in_tiles(nodes, scratch))
+    candidates = texts.where(might_contain(placed.select("key"), count, F.col("key")))
+    found = scratch.keep(_compare_tiles(candidates, placed, similarity))
 
     edges = found.where(F.col("node") != F.col("other")).select("node", "other")
     linked = scratch.keep(
@@ -151,11 +165,13 @@ def _place_in_tiles(nodes: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.collect_set(F.struct("home", "parts")).alias("homes"))
     )
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return housed.join(nearby, "node").select("node", "key", "copies", block.alias("block"), "homes")
+    return housed.join(nearby, "node").select(
+        "node", "key", "copies", block.alias("block"), "homes"
+    )
 
 
 def _compare_tiles(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked ``node``: the rows it ``links`` to, and the least ``other`` it reaches."""
+    """Per tile and linked ``node``: its ``links`` to rows, and the least ``other`` it reaches."""
     hurdles = similarity.hurdles()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
