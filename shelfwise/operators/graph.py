@@ -39,8 +39,9 @@ def follow_links(links: DataFrame, scratch: Scratch) -> DataFrame:
                 "coalesce(ends_beyond, true) AS ends",
             )
         )
-        open_before = open_count
+        earlier, open_before = paths, open_count
         paths, open_count = scratch.keep_counting(paths.where("ends").union(extended), is_open)
+        scratch.discard(earlier)
     return paths
 
 
@@ -57,8 +58,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         .distinct()
     )
     while moved:
-        edges, moved_down = scratch.keep_counting(_large_star(edges), F.col("moved"))
-        edges, moved_across = scratch.keep_counting(_small_star(edges), F.col("moved"))
+        halfway, moved_down = scratch.keep_counting(_large_star(edges), F.col("moved"))
+        scratch.discard(edges)
+        edges, moved_across = scratch.keep_counting(_small_star(halfway), F.col("moved"))
+        scratch.discard(halfway)
         moved = moved_down + moved_across
     return edges.selectExpr("high AS node", "low AS root")
 

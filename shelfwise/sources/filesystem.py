@@ -181,6 +181,10 @@ class TemporaryFolder:
         self._fs, self._location = FileSystem(spark)._locate(self.root)
         self._fs.mkdirs(self._location)
 
+    def remove(self, name: str) -> None:
+        """Remove one entry of this folder before the end."""
+        self._fs.delete(self._location.suffix(f"/{name}"), True)
+
     def __enter__(self) -> Self:
         return self
 

@@ -32,16 +32,24 @@ class Scratch(TemporaryFolder):
         super().__init__(spark, shared_folder(spark), "shelfwise")
         self._spark = spark
         self._numbers = itertools.count(1)
+        self._names: dict[DataFrame, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, which cuts their lineage and fixes their values."""
-        path = self.path(f"kept-{next(self._numbers)}")
+        name = f"kept-{next(self._numbers)}"
         with job_settings(rows.sparkSession):
-            rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+            rows.write.parquet(self.path(name))
+        kept = self._spark.read.schema(rows.schema).parquet(self.path(name))
+        self._names[kept] = name
+        return kept
+
+    def discard(self, *kept: DataFrame) -> None:
+        """Free the space of results of ``keep`` that nothing will read again."""
+        for rows in kept:
+            self.remove(self._names.pop(rows))
 
     def keep_measuring(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
         """Like ``keep``, and compute aggregates over all rows in the same pass."""

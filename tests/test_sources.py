@@ -234,6 +234,8 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     with Scratch(spark) as scratch:
         kept, odd = scratch.keep_counting(spark.range(5), F.col("id") % 2 == 1)
         assert (kept.count(), odd) == (5, 2)
+        scratch.discard(kept)
+        assert FileSystem(spark).names(scratch.root) == []
         assert scratch.root.startswith(shared_folder(spark).rstrip("/") + "/")
     assert not FileSystem(spark).exists(scratch.root)
     assert FileSystem(spark).exists(shared_folder(spark))
