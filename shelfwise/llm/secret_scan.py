@@ -5,6 +5,7 @@ So candidates are hashed, and each hash is counted by distinct owners and reposi
 whole corpus. Only the few documents with a candidate are shuffled, and no Python runs on them.
 """
 
+import codecs
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -125,16 +126,16 @@ def redacted(text: Column, findings: Column, marker: str = "[REDACTED]") -> Colu
         lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
     )
 
-    def kept_text(characters: Column) -> Column:
-        # Unlike a substring, which counts from the text's start, this takes time by its own length.
+    # A substring of a text is found by counting from its start. In UTF-32 it is found at once.
+    def kept_text(wide: Column) -> Column:
         def piece(gap: Column) -> Column:
-            places = F.array_repeat(gap["start"], gap["length"])
-            return F.array_join(F.transform(places, lambda at, step: characters[at + step]), "")
+            cut = F.substr(wide, 4 * gap["start"] + 1, 4 * gap["length"])
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         pieces = F.transform(F.filter(gaps, lambda gap: gap["length"] >= 0), piece)
         return F.array_join(pieces, marker)
 
-    return F.when(F.size(live) > 0, let(F.split(text, ""), kept_text)).otherwise(text)
+    return F.when(F.size(live) > 0, let(F.encode(text, "UTF-32"), kept_text)).otherwise(text)
 
 
 def _candidates(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
