@@ -97,18 +97,8 @@ def _classify(
         .agg(F.min(F.struct(first, "size", "bands")).alias("any"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "any.*")
     )
-    placed, count = scratch.keep_counting(_place_in_tiles(nodes, scratch))
-    candidates = texts.where(might_contain(placed.select("key"), count, F.col("key")))
-    found = scratch.keep(_compare_tiles(candidates, placed, similarity))
-
-    edges = found.where(F.col("node") != F.col("other")).select("node", "other")
-    linked = scratch.keep(
-        found.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(connected_components(edges, scratch), "node", "left")
-        .join(nodes, "node")
-        .select("digest", "first", "copies", "links", F.coalesce("root", "node").alias("root"))
-    )
+    with Scratch(docs.sparkSession) as passes:
+        linked = scratch.keep(_linked_nodes(texts, nodes, similarity, passes))
     classes = linked.groupBy("root").agg(
         F.min("first").alias("leader"), F.sum("copies").alias("class_size")
     )
@@ -122,6 +112,23 @@ def _classify(
     )
 
 
+def _linked_nodes(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The nodes that have partners, each with its ``links`` and the ``root`` of its class."""
+    placed, count = scratch.keep_counting(_place_in_tiles(nodes, scratch))
+    candidates = texts.where(might_contain(placed.select("key"), count, F.col("key")))
+    found = scratch.keep(_compare_tiles(candidates, placed, similarity))
+    edges = found.where(F.col("node") != F.col("other")).select("node", "other")
+    return (
+        found.groupBy("node")
+        .agg(F.sum("links").alias("links"))
+        .join(connected_components(edges, scratch), "node", "left")
+        .join(nodes, "node")
+        .select("digest", "first", "copies", "links", F.coalesce("root", "node").alias("root"))
+    )
+
+
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("digest binary, size long, bands array<long>")
     def sketch(batch: pa.Array) -> pa.Array:

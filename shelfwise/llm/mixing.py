@@ -70,6 +70,7 @@ def mix_sources(
     sources, count = scratch.keep_counting(_weighted_sources(histogram, weights))
     sources = _solve_tilts(histogram, _with_targets(sources, mix), count, mix, scratch)
     sources = _find_cutoffs(sized, sources, count, mix, scratch)
+    scratch.discard(sized, histogram)
 
     rounds_up = F.coalesce(_priority() < F.col("cutoff"), F.lit(False))
     mixed = (

@@ -86,7 +86,8 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class and number of links, at 0.8 similarity of five-word shingles."""
-    return jaccard_join.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard_join.near_duplicate_classes(docs).drop("class_size")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

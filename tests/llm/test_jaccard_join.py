@@ -49,7 +49,8 @@ def edited(rng, words, edits):
 
 def test_the_sample_corpus_matches_comparing_all_pairs(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample, "documents")}
-    assert rows_of(queries.near_duplicates(spark, sample)) == classes_from_all_pairs(texts)
+    expected = [row[:3] for row in classes_from_all_pairs(texts)]
+    assert rows_of(queries.near_duplicates(spark, sample)) == expected
 
 
 def test_every_link_counts_once_however_groups_are_cut(spark, monkeypatch, as_if_large):
