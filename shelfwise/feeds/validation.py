@@ -59,8 +59,8 @@ def publish_feeds(database: Database, root: str, layouts: Layouts) -> DataFrame:
     replace the table ``quarantine``, with their reason. A master's rows vouch for their keys even
     if they are held back themselves.
     """
-    spark = database.spark
-    lines = read_lines(spark, root, FileSystem(spark).names(root))
+    spark, files = database.spark, FileSystem(database.spark)
+    lines = read_lines(spark, root, files.names(root) + files.hidden_data(root))
     quarantine = database.table(QUARANTINE)
 
     with Scratch(spark) as scratch:

@@ -116,6 +116,7 @@ def test_a_stopped_raw_load_is_finished_without_doubling_rows(database, root, mo
 
 
 def test_only_real_markers_are_passed_over(database, root):
+    loading.load_raw_feeds(database, root, LAYOUTS, ["returns"])
     Path(root, "returns").mkdir()
     for name in ("a.dat", "_b.dat", ".c.dat", "_started_7", "_committed_7", ".gone.dat.crc"):
         Path(root, "returns", name).write_text("7\n")
@@ -124,6 +125,11 @@ def test_only_real_markers_are_passed_over(database, root):
     loaded = rows_of(database.table("returns_raw").read())
     assert loaded == [("7", ".c.dat"), ("7", "_b.dat"), ("7", "a.dat")]
 
+    Path(root, "_odd").mkdir()
+    Path(root, "_odd", "_d.dat").write_text("7\n")
+    accounted = rows_of(validation.publish_feeds(database, root, LAYOUTS), "feed", "file_name")
+    assert {("_odd", "_d.dat"), ("returns", "_b.dat")} <= set(accounted)
+
 
 def test_a_feed_without_a_layout_cannot_be_loaded(database, root):
     with pytest.raises(ValueError, match="stray"):
