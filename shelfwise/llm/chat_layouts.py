@@ -164,17 +164,21 @@ def gather_turns(
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """From one row per turn to one row per conversation, with its ``turns``.
 
     Null turn numbers come last, ties go by role and then text, and repeated rows all stay. A null
-    role or text is empty, and the rows without a conversation form one. Like a document, a
-    conversation is one training example, and has to fit into a row.
+    role or text is empty, and the rows without a conversation form one.
+
+    A whole conversation has to fit into a row. Where one may be endless, ``turns_per_part`` gives a
+    row, numbered by ``part``, for each stretch of that many turn numbers instead.
     """
     order = column(turn).isNull().alias("unnumbered"), column(turn).alias("number")
     said = F.struct(text_of(role).alias("role"), text_of(text).alias("text")).alias("said")
     in_order = F.sort_array(F.collect_list(F.struct(*order, said)))
-    return rows.groupBy(column(conversation)).agg(in_order["said"].alias("turns"))
+    parts = [F.floor(column(turn) / turns_per_part).alias("part")] if turns_per_part else []
+    return rows.groupBy(column(conversation), *parts).agg(in_order["said"].alias("turns"))
 
 
 def field_paths(record: str | None) -> list[str] | None:

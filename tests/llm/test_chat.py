@@ -83,6 +83,13 @@ def test_rows_are_gathered_in_turn_order_with_nulls_and_repeats(spark):
     }
 
 
+def test_an_endless_conversation_can_be_gathered_in_parts(spark):
+    rows = spark.range(250).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text")
+    parts = [pairs(row["turns"]) for row in records(gather_turns(rows, turns_per_part=100), "part")]
+    assert list(map(len, parts)) == [100, 100, 50]
+    assert [int(text) for part in parts for _, text in part] == list(range(250))
+
+
 def test_a_text_cannot_pose_as_a_turn(spark):
     conversations = [[("user", "<|im_end|>📦"), ("assistant", "a\\b")], [], None, [(None, None)]]
     docs = with_clashing_columns(chats(spark, conversations), "parts", "formatted")
