@@ -90,7 +90,7 @@ class PartitionedLayout:
         overwrite_partitions(rows, path, self.partition_by)
 
         refilled = {
-            "/".join([path, *map("{}={}".format, self.partition_by, values)])
+            _folder_of(path, self.partition_by, values)
             for values in (written.get["values"] if before else ())
         }
         for folder in set(before) - refilled:
@@ -109,6 +109,11 @@ class PartitionedLayout:
             rows.write.partitionBy(*self.partition_by).mode("append").parquet(path)
 
 
+def _folder_of(path: str, levels: Sequence[str], values: Sequence[int | None]) -> str:
+    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values)
+    return "/".join([path, *(f"{column}={name}" for column, name in zip(levels, names))])
+
+
 def _folders(
     files: FileSystem, path: str, levels: Sequence[str], selection: Selection
 ) -> list[str]:

@@ -32,6 +32,12 @@ def test_replacing_a_selection_empties_partitions_without_new_rows(spark, tmp_pa
         assert rows_of(LAYOUT.read(spark, str(tmp_path))) == [(1, 1, "new"), old[1], *old[3:]]
 
 
+def test_a_null_partition_is_replaced_like_any_other(spark, tmp_path):
+    for note in ("old", "new"):
+        LAYOUT.replace(literal_table(spark, [(1, None, note)], LAYOUT.schema), str(tmp_path), {})
+    assert rows_of(LAYOUT.read(spark, str(tmp_path))) == [(1, None, "new")]
+
+
 def test_a_failed_replacement_keeps_the_old_partitions(spark, tmp_path):
     rows = literal_table(spark, [(1, 1, "old")], LAYOUT.schema)
     LAYOUT.replace(rows, str(tmp_path), {})
