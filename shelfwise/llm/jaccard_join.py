@@ -42,7 +42,8 @@ def near_duplicate_classes(
     partners, its copies included. A class is all that links connect, and is named by its least id.
 
     Words are compared as they are written. Texts without words, null ones too, are copies of each
-    other, and so are repeated rows. A null id names a class only if it has no other.
+    other, and so are repeated rows. A null id names a class only if it has no other. Further
+    columns are not read, and an empty table has no classes.
     """
     rows, nodes = _classify(docs, similarity, text, doc_id)
     return look_up(rows.select("id", "digest"), nodes, ["digest"], "inner").select(

@@ -69,6 +69,7 @@ def scan_licenses(
 
     A passage counts for the template most similar to it, if that reaches ``threshold``; ties go to
     the first licence by name. A text without a licence, or a null text, has an empty list.
+    Every row stays, and a notice is found however far into a long text it stands.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1")

@@ -56,7 +56,8 @@ def mix_sources(
     ``weights`` has a ``source`` and its ``weight``; null is a source like any other, and a source
     without a positive weight is left out of the mix. ``size`` is the token count, by default the
     words of ``text``. A document with no tokens gets no copy. Rows that agree in source, id and
-    size get the same number of copies. Reruns agree, however the rows are partitioned.
+    size get the same number of copies. Reruns agree, however the rows are partitioned. Every row
+    stays, even with no copy, so an empty table gives an empty result.
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if size is None else size
     rows = set_aside(

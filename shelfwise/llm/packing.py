@@ -76,7 +76,8 @@ def pack_tokens(
     ``doc_offsets[i]`` on, which is enough to put every document together again.
 
     A null or empty list becomes a lone ``end_id``, and a repeated row is packed again. An id that
-    is null or outside 0 to ``end_id`` is an error.
+    is null or outside 0 to ``end_id`` is an error. Pieces of equal size are placed in input order.
+    Further columns are not read, and an empty table gives no sequence.
     """
     return _pack(docs, layout, ids, doc_id, lambda: lambda lists: lists)
 

@@ -49,7 +49,11 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``score``: from the text alone, the probability from 0 to 1 that it is toxic."""
+        """Add ``score``: from the text alone, the probability from 0 to 1 that it is toxic.
+
+        All of a long text counts, and a null one scores like an empty one. Every row stays, and
+        equal texts get equal scores. An input column named ``score`` is replaced.
+        """
         rows = set_aside(docs, features=_features(column(text), self.listed, [self.learned]))
         limit_batches(docs.sparkSession)
         scored = self.calibration.transform(_with_tree_score(rows, self.boosters))
