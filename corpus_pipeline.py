@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. A null text counts as empty, a null
-source as one more source, and an empty table passes through every stage.
+All but the last return the columns that they were given, whatever further ones there are. Texts of
+any length are handled whole. A null text counts as empty and a null source as one more source.
+Repeated rows are copies, of which the second stage keeps one. An empty table passes every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share; a repeat keeps its id."""
+    """Drop or repeat documents until each source has its share of words.
+
+    A repeat keeps its id. A document without words adds nothing to a mix, and goes.
+    """
     return mixing.resample(docs, recipe.source_weights(docs), recipe.MIX)
 
 
