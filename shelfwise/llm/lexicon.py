@@ -191,15 +191,17 @@ def _core(
     """
 
     def likelihood(hits: np.ndarray) -> np.ndarray:
-        toxic = np.log1p(-(1 - _UNEXPLAINED) * _HARMLESS**hits)
-        return np.where(is_toxic[texts], toxic, -_FALSE_ALARM * hits)
+        return np.log1p(-(1 - _UNEXPLAINED) * _HARMLESS**hits)
 
+    in_toxic = is_toxic[texts]
+    costs = _FALSE_ALARM * np.bincount(numbers[~in_toxic], counts[~in_toxic], len(terms))
+    texts, numbers, counts = texts[in_toxic], numbers[in_toxic], counts[in_toxic]
     luck = math.log(len(is_toxic) + 100) - 1
     chosen, hits = [], np.zeros(len(is_toxic))
     is_open = np.ones(len(terms), bool)
     while is_open.any():
         change = likelihood(hits[texts] + counts) - likelihood(hits[texts])
-        gains = np.where(is_open, np.bincount(numbers, change, len(terms)).round(6), 0)
+        gains = np.where(is_open, np.bincount(numbers, change, len(terms)) - costs, 0).round(6)
         best = int(gains.argmax())
         if gains[best] <= luck:
             break
