@@ -28,7 +28,7 @@ from shelfwise.llm.arrays import (
     list_array,
     offsets_of,
 )
-from shelfwise.llm.columns import column
+from shelfwise.llm.columns import column, restore, set_aside
 from shelfwise.llm.perfect_hash import PerfectHash
 
 # What counts as a pre-token: a contraction, letters, digits, other signs, or white space.
@@ -80,6 +80,15 @@ class Vocabulary:
         is_token = pc.equal(self.tokens.take(slots), pa.array(pieces, pa.binary()))
         return np.where(is_token.to_numpy(zero_copy_only=False), self.ids[slots], -1)
 
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, or null if it has an id that is not a token's."""
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        tokens = self.tokens.take(pc.index_in(lists.flatten(), pa.array(self.ids)))
+        unknown_before = np.searchsorted(pc.indices_nonzero(tokens.is_null()), offsets)
+        byte_offsets, data = flat_bytes(tokens)
+        texts = binary_array(byte_offsets[offsets], data)
+        return pc.if_else(np.diff(unknown_before) == 0, texts, None)
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids"
@@ -107,19 +116,29 @@ def decode(
 
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = pa.array(vocabulary.ids)
-        for lists in batches:
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            tokens = vocabulary.tokens.take(pc.index_in(lists.flatten(), known))
-            unknown_before = np.searchsorted(pc.indices_nonzero(tokens.is_null()), offsets)
-            byte_offsets, data = flat_bytes(tokens)
-            texts = binary_array(byte_offsets[offsets], data)
-            yield pc.if_else(np.diff(unknown_before) == 0, texts, None)
+        yield from map(vocabulary.decode, batches)
 
     limit_batches(docs.sparkSession)
     return docs.withColumn(output, token_bytes(column(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and what ``decode`` makes of them as ``decoded``.
+
+    Calling the two in turn gives the same, but holds two Python workers for every task.
+    """
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(Encoder(vocabulary).encode, batches):
+            columns = [ids, vocabulary.decode(ids)]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    limit_batches(docs.sparkSession)
+    rows = set_aside(docs, both=round_trip(column(text))).select("row", "both.*")
+    return restore(rows, "token_ids", "decoded")
+
+
 class Encoder:
     """Encodes batches of texts. It remembers recent words, so most are worked out only once."""
 

@@ -36,9 +36,7 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, their count, and digests of them and of their decoding."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
