@@ -10,17 +10,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 4 << 20
+# Spark's defaults suit short rows. With texts they make batches of tens of megabytes, whose
+# buffers neither the JVM nor Python hands back to the system.
+_BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has its own limit.
+    """Have texts read and handed to Python in small batches, unless the session has its own limits.
 
-    Results are lazy, so the setting has to stay on the session.
+    Results are lazy, so the settings have to stay on the session.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, str(BATCH_BYTES))
+    for setting, limit in _BATCH_LIMITS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, limit)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -37,8 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-# An encoder forgets its words once they take about this much memory.
-_MEMORY_BYTES, _BYTES_PER_WORD = 128 << 20, 120
+# An encoder remembers words up to about this much memory.
+_MEMORY_BYTES, _BYTES_PER_WORD = 56 << 20, 120
 
 
 @dataclass(frozen=True)
@@ -140,18 +140,22 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
 
 
 class Encoder:
-    """Encodes batches of texts. It remembers recent words, so most are worked out only once."""
+    """Encodes batches of texts. It remembers words, so most are worked out only once.
+
+    Frequent words tend to come early. So when its memory is full, it forgets the latest ones.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._ranks = vocabulary.ranks()
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        # After each batch: how many entries were known, and about how many bytes they took.
+        self._marks = [(0, 0)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._marks[-1][1] > _MEMORY_BYTES:
+            self._forget(down_to=_MEMORY_BYTES * 3 // 4)
         word_offsets, words = cut_before_words(texts)
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -173,7 +177,14 @@ class Encoder:
         for word, split in zip(words, splits):
             if len(split) > 1:
                 known[word] = b"".join(map(known.get, split))
-        self._known_bytes += _BYTES_PER_WORD * len(words) + 8 * sum(map(len, words))
+        added = _BYTES_PER_WORD * len(words) + 8 * sum(map(len, words))
+        self._marks.append((len(known), self._marks[-1][1] + added))
+
+    def _forget(self, down_to: int) -> None:
+        while self._marks[-1][1] > down_to:
+            self._marks.pop()
+        for _ in range(len(self._known) - self._marks[-1][0]):
+            self._known.popitem()
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
