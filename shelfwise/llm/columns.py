@@ -25,7 +25,7 @@ def text_of(name: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, "[\t\n\v\f\r]", " "), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -7,7 +7,8 @@ that are too short or repeat themselves. All is computed within the row, without
 """
 
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,16 +23,15 @@ from shelfwise.llm.columns import (
     text_of,
     total,
     with_table,
-    word_ngrams,
     words_of,
 )
 from shelfwise.operators.ranking import top_rows
 from shelfwise.sources.scratch import Scratch
 
 # Small or caseless letters, white space, capitals, sentence punctuation and digits. Whatever is
-# left over forms a last class. Each is taken out before the next is counted, so common ones lead.
+# left over forms a last class. Each is taken out before the next is counted.
 CHARACTER_CLASSES = (
-    r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     r"\s",
     r"\p{L}",
     r"""[.,;:'"()\-«»„“”‘’。、，]""",
@@ -88,7 +88,7 @@ def learn_references(
     scratch, places = Scratch(docs.sparkSession), range(len(CHARACTER_CLASSES) + 1)
     weighted_roots = let(
         class_counts(F.col("text")),
-        lambda counts: F.transform(counts, lambda n: F.round(F.sqrt(n * total(counts))).cast("long")),
+        lambda counts: F.transform(counts, lambda n: F.ceil(F.sqrt(n * total(counts)))),
     )
     summed = F.array(*(F.sum(F.col("roots")[at]) for at in places)).alias("roots")
     classes = scratch.keep(
@@ -121,6 +121,7 @@ def learn_references(
             _shares(_with_rest(F.col("top.uses"), F.col("words"))).alias("word_shares"),
         )
     )
+    scratch.discard(classes, uses)
     return References(table, languages, tuple(count / max(sum(pooled), 1) for count in pooled))
 
 
@@ -144,6 +145,8 @@ def judge_quality(
 
     def measures(words: Column) -> Column:
         word_counts = _with_rest(_uses(words, F.col("common_words")), F.size(words))
+        word_distance = js_distance(word_counts, F.col("word_shares"))
+        class_distance = js_distance(class_counts(body), class_shares)
         counts = {
             "n_chars": F.length(body),
             "n_words": F.size(words),
@@ -156,8 +159,8 @@ def judge_quality(
         has_words = F.size(words) >= max(rules.min_words_for_words, 1)
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            F.when(has_classes, js_distance(class_counts(body), class_shares)).alias("class_distance"),
-            F.when(has_words, js_distance(word_counts, F.col("word_shares"))).alias("word_distance"),
+            F.when(has_classes, class_distance).alias("class_distance"),
+            F.when(has_words, word_distance).alias("word_distance"),
         )
 
     def strays(distance: str, limit: float, shares: Column, length: Column) -> Column:
@@ -185,22 +188,37 @@ def js_distance(counts: Column, shares: Column) -> Column:
     """The Jensen-Shannon distance, from 0 to 1, of a histogram from the expected shares."""
 
     def divergence(p: Column, q: Column) -> Column:
-        bits = [F.when(side > 0, side * F.log2(2 * side / (p + q))).otherwise(0.0) for side in (p, q)]
+        mean = (p + q) / 2
+        bits = [F.when(side > 0, side * F.log2(side / mean)).otherwise(0.0) for side in (p, q)]
         return (bits[0] + bits[1]) / 2
 
     return F.sqrt(F.abs(total(F.zip_with(_shares(counts), shares, divergence), "double")))
 
 
-def class_counts(text: Column, classes: Sequence[str] = CHARACTER_CLASSES) -> Column:
-    """The number of characters in each class, and last that of all others."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, classes[0] + "+", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), class_counts(rest, classes[1:])
-        ),
-    )
+def class_counts(text: Column) -> Column:
+    """The number of characters in each class, and last that of all others.
+
+    Plain small letters and spaces are most of a text, so one cheap pass takes them out together.
+    """
+
+    def peeled(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, classes[0] + "+", ""),
+            lambda less: F.array_prepend(
+                peeled(less, classes[1:]), F.length(rest) - F.length(less)
+            ),
+        )
+
+    def with_plain_ones(rest: Column) -> Column:
+        plain = let(
+            F.octet_length(F.replace(text, F.lit(" "))),
+            lambda size: F.array(size - F.octet_length(rest), F.octet_length(text) - size),
+        )
+        return F.zip_with(peeled(rest, CHARACTER_CLASSES), plain, lambda a, b: a + F.zeroifnull(b))
+
+    return let(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), with_plain_ones)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -210,14 +228,30 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column, width: int) -> Column:
-    """The number of words within any run of ``width`` words that occurs twice or more."""
+    """The number of words within any run of ``width`` words that occurs twice or more.
 
-    def twin_starts(runs: Column) -> Column:
-        def has_twin(run: Column, at: Column) -> Column:
-            before, after = F.get(runs, at - 1)["words"], F.get(runs, at + 1)["words"]
-            return (run["words"] == before) | (run["words"] == after)
+    Sorting finds equal runs. They are first sorted as numbers, each a hash of three of its words
+    above its start, and only those that share a hash are then sorted by their words.
+    """
+
+    def with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def kept(ordered: Column) -> Column:
+            def has_twin(item: Column, at: Column) -> Column:
+                before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+                return (key(item) == before) | (key(item) == after)
+
+            return F.filter(ordered, has_twin)
+
+        return let(F.sort_array(items), kept)
+
+    def hashed(first: Column, at: Column) -> Column:
+        code = F.hash(first, words[at + width // 2], words[at + (width - 1)])
+        return F.shiftleft(code.cast("long"), 32) + at
 
-        return F.sort_array(F.filter(runs, has_twin)["start"])
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        run = F.concat_ws(" ", *(words[start + step] for step in range(width)))
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def fresh(start: Column, at: Column) -> Column:
@@ -225,29 +259,35 @@ def repeated_words(words: Column, width: int) -> Column:
 
         return total(F.transform(starts, fresh))
 
-    def count(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("words"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(has_repeats, let(let(F.sort_array(placed), twin_starts), covered)).otherwise(0)
-
-    return let(word_ngrams(words, width), count)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    suspects = with_twins(F.transform(firsts, hashed), lambda number: F.shiftright(number, 32))
+    repeats = with_twins(F.transform(suspects, spelled_out), lambda item: item["run"])
+    return let(F.sort_array(repeats["start"]), covered)
 
 
 def _uses(words: Column, wanted: Column) -> Column:
-    """How often each wanted word occurs. They are short, so longer words are set aside first."""
+    """How often each wanted word occurs, from how a list of short words shrinks without it."""
 
-    def short_words(longest: Column) -> Column:
-        return F.filter(words, lambda word: F.octet_length(word) <= longest)
+    def listed(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.concat(F.lit("\t"), F.array_join(short, " \t"), F.lit(" "))
 
     def counts(short: Column) -> Column:
-        return F.transform(wanted, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+        def count(word: Column) -> Column:
+            entry = F.concat(F.lit("\t"), word)
+            shrunk = F.replace(short, F.concat(entry, F.lit(" ")), entry)
+            return F.octet_length(short) - F.octet_length(shrunk)
+
+        return F.transform(wanted, count)
 
     longest = F.array_max(F.transform(wanted, lambda word: F.octet_length(word)))
-    return let(let(longest, short_words), counts)
+    return let(let(longest, listed), counts)
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:
-    return let(counts.cast("array<long>"), lambda known: F.array_append(known, whole - total(known)))
+    return let(
+        counts.cast("array<long>"), lambda known: F.array_append(known, whole - total(known))
+    )
 
 
 def _shares(counts: Column) -> Column:
