@@ -2,20 +2,22 @@
 
 Each query keeps a *beam* of the best nodes that it has met. In every hop it visits the best ones
 that it has not visited yet and meets their circles, until none is left. All queries hop together:
-their requests go to the blocks that hold those circles, and the scores come back. A query never
-meets more than a small part of a large index.
+their requests go to the blocks that hold those circles, and the scores come back, while the index
+stays where it is cached. A query never meets more than a small part of a large index.
 
 The walk uses single precision. The best nodes are then scored on the original vectors.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import binary_array, flat_lists, owners_of
@@ -27,15 +29,20 @@ from shelfwise.llm.nn_descent import (
     Shape,
     build_graph,
     gather_circles,
+    keep_counting_fresh,
     merge_lists,
     proposal_table,
 )
+from shelfwise.operators.combine import union_all
 from shelfwise.operators.numbering import number_in_order
 from shelfwise.operators.ranking import top_rows
 from shelfwise.sources.scratch import Scratch
 
 _VISITS_AT_ONCE = 64
 
+# A hop with no more visits than this names its circles in a filter, and leaves the others be.
+_FEW_VISITS = 5_000
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -80,9 +87,10 @@ class NeighbourIndex:
         shape = Shape.of(spark, count, dimensions or 1, descent)
         nodes = scratch.keep(nodes.withColumn("vector", _packed(F.lit(peak or 1.0), shape)))
 
-        graph = build_graph(nodes, shape, descent, scratch)
-        circles = gather_circles(graph, shape, descent.degree, F.desc("score")).drop("floor")
-        return cls(rows, nodes, scratch.keep(circles), shape)
+        with Scratch(spark) as rounds:
+            graph = build_graph(nodes, shape, descent, rounds)
+            circles = gather_circles(graph, shape, descent.degree, F.desc("score")).drop("floor")
+            return cls(rows, nodes, scratch.keep(circles), shape)
 
     def search(
         self,
@@ -125,12 +133,38 @@ class NeighbourIndex:
         nearest = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, found: DataFrame, k: int, sample: int = 200) -> float | None:
+        """The share of their true ``k`` nearest others that ``search`` has found for indexed rows.
+
+        At most ``sample`` of the queries, picked by hash, are multiplied with every row. Without
+        any query the answer is None.
+        """
+        asked = self.rows.join(found.select(F.col("query_id").alias("id")), "id", "semi")
+        asked = asked.orderBy(F.xxhash64("id")).limit(sample).toArrow()
+        width, query_ids = self.shape.dimensions, asked["id"].combine_chunks()
+        queries = _padded(asked["exact"], width)
+
+        def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.sort_by("id")
+                scores = np.einsum("qd,rd->qr", queries, _padded(batch["exact"], width))
+                best = np.argsort(-scores, kind="stable")[:, : k + 1]
+                askers, rows = np.indices(best.shape)[0].ravel(), best.ravel()
+                columns = [query_ids.take(askers), batch["id"].take(rows), scores[askers, rows]]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+        exact = self.rows.mapInArrow(best_of_each_batch, found.drop("rank").schema)
+        others = exact.where(F.col("vec_id") != F.col("query_id"))
+        nearest = top_rows(others, ["query_id"], [F.desc("score"), "vec_id"], k, "true_rank")
+        compared = nearest.join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
     def _walk(self, queries: DataFrame, beam: int, walk: Walk, scratch: Scratch) -> DataFrame:
         """The final beams. A query whose own vector is indexed also starts from there."""
         shape, has_fresh = self.shape, F.size("fresh") > 0
         draws = range(walk.entries if shape.nodes else 0)
         drawn = [F.pmod(F.xxhash64("owner", F.lit(draw)), F.lit(shape.nodes)) for draw in draws]
-        beams, walking = scratch.keep_counting(
+        beams, due = keep_counting_fresh(
             queries.join(self.nodes.select("exact", "node"), "exact", "left").select(
                 "owner",
                 _packed(_peak(), shape).alias("vector"),
@@ -139,39 +173,60 @@ class NeighbourIndex:
                 F.array().cast("array<boolean>").alias("seen"),
                 F.array_distinct(F.array_compact(F.array("node", *drawn))).alias("fresh"),
             ),
-            has_fresh,
+            scratch,
         )
         cores = queries.sparkSession.sparkContext.defaultParallelism
         floor = F.coalesce(F.get("scores", beam - 1), F.lit(-math.inf).cast("float"))
-        while walking:
-            active = beams.where(has_fresh)
-            visits = active.select(
-                "owner", "vector", floor.alias("floor"), F.explode("fresh").alias("hub")
-            )
-            lanes_needed = math.ceil(walking * walk.visits / walk.lane_visits)
-            met = self._visit(visits, beam, walk.lane_visits if lanes_needed > 1 else None)
-            merged = merge_lists(active, met, shape, max(lanes_needed, cores), beam, walk.visits)
-            beams, walking = scratch.keep_counting(merged.union(beams.where(~has_fresh)), has_fresh)
-        return beams
-
-    def _visit(self, visits: DataFrame, beam: int, lane_visits: int | None) -> DataFrame:
-        """Score the circle of each visited ``hub``, and propose what beats the query's floor."""
-        shape = self.shape
-
-        def score(members: pa.Table, asked: pa.Table) -> pa.Table:
-            return _score_circles(members, asked, shape, beam)
-
-        visits = visits.withColumn("block", F.col("hub") % shape.blocks)
-        lanes = F.lit(1).cast("long")
-        if lane_visits:
-            loads = visits.groupBy("block").agg(F.ceil(F.count("*") / lane_visits).alias("lanes"))
-            if crowded := loads.where(F.col("lanes") > 1).collect():
-                by_block = F.create_map(*map(F.lit, itertools.chain.from_iterable(crowded)))
-                lanes = F.coalesce(F.try_element_at(by_block, F.col("block")), lanes)
-        circles = self.circles.withColumn("lane", F.explode(F.sequence(lanes - 1, F.lit(0))))
-        visits = visits.withColumn("lane", F.pmod(F.xxhash64("owner"), lanes))
-        together = circles.groupBy("block", "lane").cogroup(visits.groupBy("block", "lane"))
-        return together.applyInArrow(score, PROPOSALS)
+
+        def score(members: pa.Table, visits: pa.Table) -> pa.Table:
+            return _score_circles(members, visits, shape, beam)
+
+        hops = [beams]
+        with _cached_by_block(self.circles) as circles:
+            while due:
+                active = beams.where(has_fresh)
+                visits = active.select(
+                    "owner", "vector", floor.alias("floor"), F.explode("fresh").alias("hub")
+                ).withColumn("block", F.col("hub") % shape.blocks)
+                met = _bring_together(circles, visits, due, walk).applyInArrow(score, PROPOSALS)
+                groups = max(math.ceil(due / walk.lane_visits), cores)
+                merged = merge_lists(active, met, shape, groups, beam, walk.visits)
+                beams, due = keep_counting_fresh(merged, scratch)
+                hops.append(beams)
+        return union_all(hops).where(~has_fresh)
+
+
+@contextmanager
+def _cached_by_block(circles: DataFrame) -> Iterator[DataFrame]:
+    """Shuffle the index once for all hops. What an executor loses is read from the table again."""
+    cached = circles.repartition("block").sortWithinPartitions("block").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _bring_together(
+    circles: DataFrame, visits: DataFrame, count: int, walk: Walk
+) -> PandasCogroupedOps:
+    """Group ``count`` visits with the circles of their block, or of a lane of a crowded block."""
+    crowded = []
+    if count > walk.lane_visits:
+        loads = visits.groupBy("block").agg(F.ceil(F.count("*") / walk.lane_visits).alias("lanes"))
+        crowded = loads.where(F.col("lanes") > 1).collect()
+    elif count <= _FEW_VISITS:
+        hubs = ", ".join({f"{row.hub}L" for row in visits.select("hub").collect()})
+        visited = F.expr(f"filter(hubs, hub -> hub IN ({hubs}))")
+        circles = circles.withColumn("hubs", visited).where(F.size("hubs") > 0)
+    if not crowded:
+        return circles.groupBy("block").cogroup(visits.groupBy("block"))
+
+    by_block = F.create_map(*map(F.lit, itertools.chain.from_iterable(crowded)))
+    lanes = F.coalesce(F.try_element_at(by_block, F.col("block")), F.lit(1)).cast("long")
+    circles = circles.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    visits = visits.withColumn("lane", F.pmod(F.xxhash64("owner"), lanes))
+    return circles.groupBy("block", "lane").cogroup(visits.groupBy("block", "lane"))
 
 
 def _usable(vectors: DataFrame, vector: str, vector_id: str) -> DataFrame:
@@ -200,17 +255,23 @@ def _packed(peak: Column, shape: Shape) -> Column:
 
     @F.arrow_udf("binary")
     def pack(vectors: pa.Array, peaks: pa.Array) -> pa.Array:
-        offsets, values = flat_lists(vectors)
-        rows = owners_of(offsets)
-        places = np.arange(len(values)) - offsets[rows]
-        fits = places < shape.dimensions
-        matrix = np.zeros((len(vectors), shape.dimensions), np.float32)
-        matrix[rows[fits], places[fits]] = (values / peaks.to_numpy()[rows])[fits]
+        scaled = _padded(vectors, shape.dimensions) / peaks.to_numpy()[:, None]
+        matrix = scaled.astype(np.float32)
         return binary_array(np.arange(len(vectors) + 1) * 4 * shape.dimensions, matrix)
 
     return pack("exact", peak)
 
 
+def _padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A matrix of ``width`` columns; further components meet only zeros in the index."""
+    offsets, values = flat_lists(vectors)
+    rows = owners_of(offsets)
+    places = np.arange(len(values)) - offsets[rows]
+    matrix, fits = np.zeros((len(vectors), width)), places < width
+    matrix[rows[fits], places[fits]] = values[fits]
+    return matrix
+
+
 def _score_circles(members: pa.Table, visits: pa.Table, shape: Shape, beam: int) -> pa.Table:
     owners, rows = np.unique(visits["owner"].to_numpy(), return_inverse=True)
     found = [(rows[:0], owners[:0], np.zeros(0, np.float32))]

@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import flat_bytes, flat_lists, list_array, owners_of, run_offsets
@@ -109,9 +109,8 @@ def build_graph(nodes: DataFrame, shape: Shape, descent: Descent, scratch: Scrat
         circles = gather_circles(graph, shape, descent.degree, lot)
         proposals = circles.groupBy("block").applyInArrow(propose, PROPOSALS)
         graph = merge_lists(graph, proposals, shape, shape.blocks, degree, degree)
-        changed = Observation()
-        graph = scratch.keep(graph.observe(changed, F.sum(F.size("fresh")).alias("neighbours")))
-        if (changed.get["neighbours"] or 0) <= descent.min_change * degree * shape.nodes:
+        graph, changed = keep_counting_fresh(graph, scratch)
+        if changed <= descent.min_change * degree * shape.nodes:
             break
     return graph
 
@@ -170,7 +169,7 @@ def merge_lists(
             }
         )
 
-    def grouped(rows: DataFrame, *names: str):
+    def grouped(rows: DataFrame, *names: str) -> GroupedData:
         return rows.select(*names, (F.col("owner") % groups).alias("group")).groupBy("group")
 
     shared = "owner", "nodes", "scores"
@@ -178,6 +177,12 @@ def merge_lists(
     return together.applyInArrow(merge, LISTS)
 
 
+def keep_counting_fresh(lists: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Store ``LISTS``, and count their fresh nodes."""
+    kept, [fresh] = scratch.keep_measuring(lists, F.sum(F.size("fresh")))
+    return kept, fresh or 0
+
+
 def best_per_row(
     rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -54,7 +54,9 @@ def test_a_narrow_walk_finds_its_way_among_uneven_lengths_and_many_copies(spark)
     index = NeighbourIndex.build(table, Descent(degree=12))
     assert index.shape.nodes == 4_001
     found = index.search(table.where("vec_id % 20 = 0"), 10, Walk(beam=40, lane_visits=400))
-    assert recall(found, vectors, range(0, 6_000, 20), 10) >= 0.9
+    measured = recall(found, vectors, range(0, 6_000, 20), 10)
+    assert measured >= 0.9
+    assert index.recall(found, 10, sample=300) == pytest.approx(measured)
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
