@@ -5,8 +5,9 @@ relative entropy, to taking every document once. The convex dual has one multipl
 its *tilt*, and the rate of a document with ``n`` tokens is ``min(max_copies, exp(tilt * n))``.
 Newton's method solves for all tilts at once, with one aggregate per step.
 
-Documents are read twice and never shuffled. Every step between is a sum by source that each task
-reduces first, so a source may hold any share of the rows.
+Documents are read twice, and a third time if repeats tie at a source's cutoff; only those are ever
+shuffled. Every step between is a sum by source that each task reduces first, so a source may hold
+any share of the rows.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import WORD, column, restore, set_aside, text_of, with_table
 from shelfwise.operators.combine import join_with_nulls
+from shelfwise.operators.numbering import number_in_order
 from shelfwise.sources.scratch import Scratch
 
 # A rounding priority has this many digits of this many bits; each pass settles one digit.
@@ -55,9 +57,9 @@ def mix_sources(
 
     ``weights`` has a ``source`` and its ``weight``; null is a source like any other, and a source
     without a positive weight is left out of the mix. ``size`` is the token count, by default the
-    words of ``text``. A document with no tokens gets no copy. Rows that agree in source, id and
-    size get the same number of copies. Reruns agree, however the rows are partitioned. Every row
-    stays, even with no copy, so an empty table gives an empty result.
+    words of ``text``. A document with no tokens gets no copy. Repeated rows each count, and may
+    differ by one copy where the target needs that. Reruns agree, however the rows are partitioned.
+    Every row stays, even with no copy, so an empty table gives an empty result.
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if size is None else size
     rows = set_aside(
@@ -70,15 +72,15 @@ def mix_sources(
     histogram = scratch.keep(sized.groupBy("source", "size").agg(F.sum("size").alias("tokens")))
     sources, count = scratch.keep_counting(_weighted_sources(histogram, weights))
     sources = _solve_tilts(histogram, _with_targets(sources, mix), count, mix, scratch)
-    sources = _find_cutoffs(sized, sources, count, mix, scratch)
+    sources, ties = _find_cutoffs(sized, sources, count, mix, scratch)
     scratch.discard(sized, histogram)
 
-    rounds_up = F.coalesce(_priority() < F.col("cutoff"), F.lit(False))
-    mixed = (
-        with_table(rows, sources, "source", count)
-        .withColumn("rate", _rate(mix))
-        .withColumn("copies", (F.floor("rate") + rounds_up.cast("int")).cast("int"))
-    )
+    rated = with_table(rows, sources, "source", count).withColumn("rate", _rate(mix))
+    queued = _queue_at_cutoffs(rated, scratch) if ties else rated.withColumn("place", F.lit(1))
+    comes_nearer = (F.col("place") - 0.5) * F.col("size") <= F.col("missing")
+    rounds_up = (_priority() < F.col("cutoff")) | (_is_at_cutoff() & comes_nearer)
+    copies = F.floor("rate") + F.when(rounds_up, 1).otherwise(0)
+    mixed = queued.withColumn("copies", copies.cast("int"))
     return restore(mixed, "size", "source_size", "target", "rate", "copies")
 
 
@@ -196,31 +198,35 @@ def _priority() -> Column:
 
 def _find_cutoffs(
     sized: DataFrame, sources: DataFrame, count: int, mix: Mix, scratch: Scratch
-) -> DataFrame:
-    """Find each ``cutoff``: rounding up all priorities below it comes nearest to the target.
+) -> tuple[DataFrame, int]:
+    """Find each ``cutoff``: the first priority whose rounding up would overshoot the target.
+
+    The rows right at it share the tokens still ``missing``, so a source misses its target by at
+    most half a document. Also counts the sources that have several such rows.
 
-    So a source misses its target by at most half a document. The cutoff is settled digit by digit
-    from histograms, in place of a running sum that would sort a whole source in one task.
+    The cutoff is settled digit by digit from histograms, in place of a running sum that would sort
+    a whole source in one task.
     """
     state = sources.withColumn("cutoff", F.lit(0).cast("long"))
     cutoff, tokens = F.col("cutoff"), F.col("tokens")
     through = F.sum(tokens).over(Window.partitionBy("source").orderBy("band"))
+    names, band_out = state.columns, F.when(~F.col("fits"), F.col("band"))
     for digit in reversed(range(_DIGITS)):
         width = 2 ** (digit * _DIGIT_BITS)
         beyond = cutoff + width * 2**_DIGIT_BITS
-        fits = through - (0 if digit else tokens / 2) <= F.col("missing")
         settled = (
             with_table(sized, state, "source", count)
             .withColumn("rate", _rate(mix))
             .withColumn("band", _priority() - _priority() % width)
             .where((F.col("band") >= cutoff) & (F.col("band") < beyond))
             .groupBy("source", "missing", "band")
-            .agg(F.sum("size").alias("tokens"))
-            .withColumn("fits", fits)
+            .agg(F.sum("size").alias("tokens"), F.count("*").alias("rows"))
+            .withColumn("fits", through <= F.col("missing"))
             .groupBy("source")
             .agg(
                 F.sum(F.when(F.col("fits"), tokens)).alias("spent"),
-                F.min(F.when(~F.col("fits"), F.col("band"))).alias("first_out"),
+                F.min(band_out).alias("first_out"),
+                F.min_by("rows", band_out).alias("rows_at_cutoff"),
             )
         )
         narrowed = join_with_nulls(state, settled, ["source"], "left").withColumns(
@@ -229,5 +235,27 @@ def _find_cutoffs(
                 "missing": F.col("missing") - F.coalesce("spent", F.lit(0)),
             }
         )
-        state = scratch.keep(narrowed.select(*state.columns))
-    return state
+        narrowed, ties = scratch.keep_counting(narrowed, F.col("rows_at_cutoff") > 1)
+        state = narrowed.select(*names)
+    return state, ties
+
+
+def _is_at_cutoff() -> Column:
+    return _priority().eqNullSafe(F.col("cutoff"))
+
+
+def _queue_at_cutoffs(rated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give the rows right at a source's cutoff their ``place`` among them, from 1.
+
+    Rows that agree in id and size share a priority, and may be most of a source. Their content
+    orders them, and a serial number spreads even equal ones over all tasks.
+    """
+    tied = rated.where(_is_at_cutoff()).withColumns(
+        {
+            "queue": F.to_json(F.struct("source")),
+            "content": F.xxhash64(F.to_json("row")),
+            "serial": F.monotonically_increasing_id(),
+        }
+    )
+    tied, _ = number_in_order(scratch.keep(tied), "queue", ["content", "serial"], "place", scratch)
+    return rated.where(~_is_at_cutoff()).unionByName(tied, allowMissingColumns=True)

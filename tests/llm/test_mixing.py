@@ -87,6 +87,18 @@ def test_a_rerun_on_other_partitions_repeats_the_same_rows(docs, weights, mixed)
     assert Counter(row["doc_id"] for row in records(repeated)) == expected
 
 
+def test_sources_of_repeated_or_unnamed_rows_meet_their_targets(spark, weights):
+    rows = [(7, "hot", "w w w")] * 900 + [(None, None, f"w w{n}") for n in range(500)]
+    docs = with_clashing_columns(literal_table(spark, rows, DOCS), "place", "serial")
+    first, again = (records(mix_sources(d, weights, MIX)) for d in (docs, docs.repartition(5)))
+    assert len(first) == len(rows)
+    for of_source in by_source(first).values():
+        assert_near_target(of_source, MIX.max_copies)
+    assert Counter((row["text"], row["copies"]) for row in first) == Counter(
+        (row["text"], row["copies"]) for row in again
+    )
+
+
 def test_weighing_tokens_alike_gives_a_source_one_rate(docs, weights):
     mixed = mix_sources(docs.where("source = 'hot'"), weights, Mix(budget=0.25, length_power=0))
     assert rows_of(mixed.select("rate").distinct()) == [(0,), (pytest.approx(0.25),)]
