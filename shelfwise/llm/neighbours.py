@@ -12,7 +12,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -133,6 +133,29 @@ class NeighbourIndex:
         nearest = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
 
+    def search_to_recall(
+        self,
+        queries: DataFrame,
+        k: int,
+        target: float = 0.92,
+        walk: Walk = Walk(),
+        vector: str = "embedding",
+        query_id: str = "vec_id",
+    ) -> tuple[DataFrame, float | None]:
+        """``search`` for indexed rows, doubling the beam until ``recall`` reaches ``target``.
+
+        The beam that is needed grows with the index, and depends on how its vectors cluster. One as
+        wide as the index meets every node, which ends the widening. Also returns the last recall.
+        """
+        scratch = Scratch(queries.sparkSession)
+        while True:
+            found = scratch.keep(self.search(queries, k, walk, vector, query_id))
+            measured = self.recall(found, k)
+            if measured is None or measured >= target or walk.beam >= self.shape.nodes:
+                return found, measured
+            scratch.discard(found)
+            walk = replace(walk, beam=2 * walk.beam, visits=2 * walk.visits)
+
     def recall(self, found: DataFrame, k: int, sample: int = 200) -> float | None:
         """The share of their true ``k`` nearest others that ``search`` has found for indexed rows.
 
@@ -141,6 +164,8 @@ class NeighbourIndex:
         """
         asked = self.rows.join(found.select(F.col("query_id").alias("id")), "id", "semi")
         asked = asked.orderBy(F.xxhash64("id")).limit(sample).toArrow()
+        if not len(asked):
+            return None
         width, query_ids = self.shape.dimensions, asked["id"].combine_chunks()
         queries = _padded(asked["exact"], width)
 

@@ -27,9 +27,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Index all embeddings, and find the 20 nearest other rows for each id divisible by 20."""
+    """Index all embeddings, and find the 20 nearest other rows for each id divisible by 20.
+
+    The search measures its recall against brute force, and widens until that is above 0.9.
+    """
     vectors = read_table(spark, sf_dir, "embeddings")
-    return NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    asked = vectors.where(F.col("vec_id") % 20 == 0)
+    found, _ = NeighbourIndex.build(vectors).search_to_recall(asked, k=20)
+    return found
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

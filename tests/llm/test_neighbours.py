@@ -59,6 +59,18 @@ def test_a_narrow_walk_finds_its_way_among_uneven_lengths_and_many_copies(spark)
     assert index.recall(found, 10, sample=300) == pytest.approx(measured)
 
 
+def test_a_beam_that_finds_too_little_is_widened(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(2_000, 48)).tolist()))
+    table = literal_table(spark, vectors.items(), VECTORS)
+    index, asked = NeighbourIndex.build(table, Descent(degree=8)), table.where("vec_id % 20 = 0")
+    narrow = Walk(beam=32, visits=32)
+    assert index.recall(index.search(asked, 10, narrow), 10) < 0.9
+
+    found, measured = index.search_to_recall(asked, 10, 0.9, narrow)
+    assert measured >= 0.9
+    assert recall(found, vectors, range(0, 2_000, 20), 10) == pytest.approx(measured)
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [1.0, -0.0]), (4, [1.0, 7.0]), (9, [-2.0])]
     rows += [(None, [1.0, 1.0]), (1, None), (2, [0.0, 0.0]), (6, [1.0, None]), (10, [])]
@@ -77,7 +89,8 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_an_empty_index_finds_nothing(spark):
     index = NeighbourIndex.build(literal_table(spark, [], VECTORS))
-    assert index.search(literal_table(spark, [(1, [1.0])], VECTORS), k=3).isEmpty()
+    found, measured = index.search_to_recall(literal_table(spark, [(1, [1.0])], VECTORS), k=3)
+    assert found.isEmpty() and measured is None
 
 
 def test_each_row_keeps_its_best_distinct_nodes():
