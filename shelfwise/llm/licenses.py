@@ -1,8 +1,8 @@
 """Recognising licences by the Dice coefficient of word bigrams with their templates.
 
-A licence may be a whole file, a header, or one sentence in prose, so passages of each of these
-sizes are compared. Two sets can only reach a Dice coefficient of ``t`` if the smaller has at least
-``t / (2 - t)`` of the larger's size, which rules most templates out before any bigram is compared.
+A licence may be a whole file, a header, or a few words in prose, so every run of lines or sentences
+is compared, as are windows of words. Two sets can only reach a Dice coefficient of ``t`` if they
+share ``t / (2 - t)`` of the larger, which rules most templates out before any passage is compared.
 The templates are part of the plan, so the scan is one pass with no shuffle and no Python.
 """
 
@@ -16,37 +16,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columns import let, text_of, word_ngrams
+from shelfwise.llm.passages import holds_enough, similar_passages, without_overlaps
 from shelfwise.sources.literals import literal_table
 
 _GRANTS = ("available", "distributed", "provided", "published", "released")
 
-# Only passages with one of these are compared, and so every template must have one.
+# Only texts with one of these are compared, and so every template must have one.
 LEGAL_WORDS = (
     *("licen", "right", "warrant", "permission", "redistribut", "public domain"),
     *(f"{verb} under" for verb in _GRANTS),
 )
 
 # Wording that does not tell licences apart, and what it is replaced with in lower-case text.
+# The end of a line or sentence is left as a line break.
 NORMALISATION = (
+    (r"([.!?])\s+(?!\d)", "$1\n"),
     (r"(?:copyright|©)(?: \(c\)| ©)? \d{4}(?:(?!licen|released|all rights)[^\n.]){0,120}", " "),
     (r"https?://\S+", " "),
-    (r"[^\p{L}\p{N}.]+", " "),
+    (r"[^\p{L}\p{N}.\n]+", " "),
+    (r" ?\n[ \n]*", "\n"),
     (r"licenc", "licens"),
-    (rf"\b(?:{'|'.join(_GRANTS)}) under\b", "licensed under"),
-    (r"\bunder the terms of\b", "under"),
-    (r"\bthis (?:code|content|file|library|package|page|program|project|software)\b", "this work"),
+    (rf"\b(?:{'|'.join(_GRANTS)})(\s)under\b", "licensed$1under"),
+    (r"\bunder(\s)the(\s)terms(\s)of\b", "under$1$2$3"),
+    (
+        r"\bthis(\s)(?:code|content|file|library|package|page|program|project|software)\b",
+        "this$1work",
+    ),
     (r"(?<=\d)\.0\b", ""),
-    (r"(?:\b|(?<=gpl))v(?=\.? ?\d)|\b(?:a|an|the|version)\b", " "),
+    (r"(?:\b|(?<=gpl))v(?=\.?\s?\d)|\b(?:a|an|the|version)\b", " "),
 )
 
+_WORD = r"[\p{L}\p{N}]+"
 _MATCHES = "array<struct<license: string, similarity: double>>"
 
 
 class Template(NamedTuple):
+    """A licence's wording, which is compared with runs of whole lines or sentences."""
+
     license: str
     text: str
 
 
+class InlineTemplate(Template):
+    """A template that is also compared with every window from its first two words to its last two.
+
+    Without both ends, "this work is licensed under" would pass for a notice of any licence.
+    """
+
+
 def standard_templates() -> list[Template]:
     """Notices and short texts of common licences. Add the full texts of long ones as needed."""
     data = tomllib.loads(
@@ -56,7 +73,7 @@ def standard_templates() -> list[Template]:
     for key, names in data["names"].items():
         templates.append(Template(key, f"SPDX-License-Identifier: {key}"))
         templates += [Template(key, way.format(name)) for way in data["notices"] for name in names]
-    return templates
+    return [InlineTemplate(*template) for template in templates]
 
 
 def scan_licenses(
@@ -67,21 +84,26 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: each ``license`` found, with its best ``similarity``, most similar first.
 
-    A passage counts for the template most similar to it, if that reaches ``threshold``; ties go to
-    the first licence by name. A text without a licence, or a null text, has an empty list.
+    A passage counts for the template most similar to it, if that reaches ``threshold``. Of passages
+    that mostly overlap the most similar counts; ties go to the longer, then to the first licence by
+    name. A text without a licence, or a null text, has an empty list.
     Every row stays, and a notice is found however far into a long text it stands.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1")
     templates = standard_templates() if templates is None else templates
     prepared = _prepared(docs.sparkSession, templates)
+    vocabulary = F.array_distinct(F.flatten(prepared["bigrams"]))
 
     def matches(lowered: Column) -> Column:
-        best = F.transform(
-            _passages(lowered),
-            lambda part: let(bigrams(part), lambda own: _best_match(own, prepared, threshold)),
-        )
-        found = F.sort_array(F.filter(best, lambda match: match.isNotNull()))
+        def among(known: Column) -> Column:
+            scattered = let(_legal_bigrams(lowered), lambda own: _best_match(own, known, threshold))
+            placed = let(
+                _parsed(lowered), lambda own: _passage_matches(own, known, vocabulary, threshold)
+            )
+            return F.filter(F.concat(placed, F.array(scattered)), lambda match: match.isNotNull())
+
+        found = F.sort_array(let(prepared, among))
         return F.when(_is_legal(lowered), let(found, _once_per_license))
 
     found = let(F.lower(text_of(text)), matches)
@@ -90,10 +112,28 @@ def scan_licenses(
 
 def bigrams(lowered: Column) -> Column:
     """The distinct word bigrams of a lower-case text, after normalisation."""
+    return F.array_distinct(_all_bigrams(_normalised(lowered)))
+
+
+def _normalised(lowered: Column) -> Column:
     for pattern, replacement in NORMALISATION:
         lowered = F.regexp_replace(lowered, pattern, replacement)
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(word_ngrams(words, 2))
+    return lowered
+
+
+def _all_bigrams(normalised: Column) -> Column:
+    return word_ngrams(F.regexp_extract_all(normalised, F.lit(_WORD), 0), 2)
+
+
+def _parsed(lowered: Column) -> Column:
+    """All ``bigrams`` in order, and for each gap around the words whether it ``is_break``."""
+
+    def parts(normalised: Column) -> Column:
+        gaps = F.split(F.concat(F.lit("\n"), normalised, F.lit("\n")), _WORD)
+        is_break = F.transform(gaps, lambda gap: gap.contains("\n"))
+        return F.struct(_all_bigrams(normalised).alias("bigrams"), is_break.alias("is_break"))
+
+    return let(_normalised(lowered), parts)
 
 
 def _is_legal(lowered: Column) -> Column:
@@ -105,29 +145,76 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> Column:
     lowered = F.lower("text")
     rows = (
         literal_table(spark, templates, "license string, text string")
-        .select("license", bigrams(lowered).alias("bigrams"), _is_legal(lowered).alias("is_legal"))
+        .withColumns({"bigrams": _all_bigrams(_normalised(lowered)), "legal": _is_legal(lowered)})
         .collect()
     )
-    if unfit := sorted({row.license for row in rows if not (row.is_legal and row.bigrams)}):
+    if unfit := sorted({row.license for row in rows if not (row.legal and row.bigrams)}):
         raise ValueError(f"templates need two words, and one of {LEGAL_WORDS}: {unfit}")
-    as_json = json.dumps([{"license": row.license, "bigrams": row.bigrams} for row in rows])
-    return F.from_json(F.lit(as_json), "array<struct<license: string, bigrams: array<string>>>")
-
-
-def _passages(lowered: Column) -> Column:
-    """The paragraphs with a legal word: all together, singly, by line and by sentence."""
-
-    def legal_parts(whole: Column, boundary: str) -> Column:
-        return F.filter(F.split(whole, boundary), lambda part: _is_legal(part))
-
-    def at_every_size(paragraphs: Column) -> Column:
-        together = F.array_join(paragraphs, "\n\n")
-        lines = legal_parts(together, r"\n")
-        sentences = legal_parts(together, r"[.!?]\s+(?!\d)|\n\n")
-        clauses = legal_parts(together, r"[.!?]\s+(?!\d)|\n")
-        return F.array_distinct(F.concat(F.array(together), paragraphs, lines, sentences, clauses))
-
-    return let(legal_parts(lowered, r"\n[^\p{L}\p{N}\n]*+\n"), at_every_size)
+    entries = [
+        {
+            "license": row.license,
+            "bigrams": list(dict.fromkeys(row.bigrams)),
+            "length": len(row.bigrams),
+            "closing": row.bigrams[-1] if isinstance(template, InlineTemplate) else None,
+        }
+        for template, row in zip(templates, rows, strict=True)
+    ]
+    schema = "array<struct<license: string, bigrams: array<string>, length: int, closing: string>>"
+    return F.from_json(F.lit(json.dumps(entries)), schema)
+
+
+def _legal_bigrams(lowered: Column) -> Column:
+    """Those of all paragraphs with a legal word, for a licence that other text interrupts."""
+    paragraphs = F.filter(F.split(lowered, r"\n[^\p{L}\p{N}\n]*+\n"), lambda part: _is_legal(part))
+    return bigrams(F.array_join(paragraphs, "\n\n"))
+
+
+def _passage_matches(
+    text: Column, templates: Column, vocabulary: Column, threshold: float
+) -> Column:
+    """The negated similarity and the ``license`` of each passage of a parsed text that counts."""
+    grams, is_break = text["bigrams"], text["is_break"]
+    places = F.transform(grams, lambda _, at: at)
+
+    def found(template: Column, is_window: Column, breaks: Column) -> Column:
+        def may_end(at: Column) -> Column:
+            return F.when(is_window, grams[at - 2] == template["closing"]).otherwise(is_break[at])
+
+        def best_first(passage: Column) -> Column:
+            return F.struct(
+                passage["is_rotated"].alias("is_rotated"),
+                (-passage["similarity"]).alias("negated"),
+                (passage["start"] - passage["end"]).alias("negated_length"),
+                template["license"].alias("license"),
+                is_window.alias("is_window"),
+                *(passage[name].alias(name) for name in ("start", "end")),
+            )
+
+        def passages(starts: Column) -> Column:
+            return similar_passages(grams, starts, may_end, template, threshold)
+
+        openings = F.filter(places, lambda at: grams[at] == template["bigrams"][0])
+        return F.transform(let(F.when(is_window, openings).otherwise(breaks), passages), best_first)
+
+    def of_all(index: Column) -> Column:
+        shared, breaks = index["shared"], index["breaks"]
+
+        def of_one(template: Column) -> Column:
+            has_windows = F.array_contains(shared, template["closing"])
+            ways = F.when(has_windows, F.lit([False, True])).otherwise(F.lit([False]))
+            return F.flatten(F.transform(ways, lambda way: found(template, way, breaks)))
+
+        likely = F.filter(templates, lambda each: holds_enough(shared, each["bigrams"], threshold))
+        return F.flatten(F.transform(likely, of_one))
+
+    def unplaced(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("negated", "license")))
+
+    index = F.struct(
+        F.array_intersect(vocabulary, grams).alias("shared"),
+        F.filter(places, lambda at: is_break[at]).alias("breaks"),
+    )
+    return F.transform(without_overlaps(let(index, of_all)), unplaced)
 
 
 def _best_match(own: Column, templates: Column, threshold: float) -> Column:

@@ -84,6 +84,57 @@ def test_licences_are_found_as_files_headers_lines_and_sentences(spark):
     assert found == list(cases.values())
 
 
+def test_licences_are_found_beside_each_other_and_within_legal_prose(spark):
+    rng = random.Random(3)
+    mit, two, three = map(full_text, ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    around = "\n\n".join(f"{prose(rng, 80)} right of way" for _ in range(20))
+    cases = {
+        f"{mit}\n{three}": ["BSD-3-Clause", "MIT"],
+        f"{three}\n{two}\n{mit}".replace("\n\n", "\n"): ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+        f"{around}\n\n{mit}\n{around}": ["MIT"],
+        f"{around}\n\n{three}\n{around}": ["BSD-3-Clause"],
+        " ".join(f"{around} {mit} {around}".replace(".", " ").split()): ["MIT"],
+        f"{around} and is released under the GPL v3 as is {around}": ["GPL-3.0"],
+        f"{around} this work is licensed under the Imaginary License as is {around}": [],
+    }
+    assert matches(spark, cases) == [[(name, 1.0) for name in each] for each in cases.values()]
+
+
+def test_parts_of_a_licence_do_not_pass_for_another(spark):
+    three = full_text("BSD-3-Clause").replace("the copyright holder nor", "Some Made Up Firm nor")
+    reworded = (
+        "This program is free software; you can redistribute it as it is released under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version."
+    )
+    interrupted = full_text("MIT").replace("\n\n", f"\n\n{prose(random.Random(4), 300)}\n\n")
+    cases = {f"{three}\n" * 3: ["BSD-3-Clause"], reworded: ["GPL-2.0"], interrupted: ["MIT"]}
+    assert [[name for name, _ in each] for each in matches(spark, cases)] == list(cases.values())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_search_equals_comparing_every_run_of_lines(spark, threshold):
+    rng = random.Random(5)
+    words = ["warranty", *invented_words(rng, 60)]
+    wanted = set(itertools.pairwise(words))
+
+    def blurred():
+        noise = rng.random() / 3
+        copy = [word if rng.random() > noise else "other" for word in words]
+        text = ["right", *invented_words(rng, rng.randrange(90)), *copy, *invented_words(rng, 40)]
+        return "".join(word + rng.choice("    \n") for word in text)
+
+    def best(text):
+        lines = text.split("\n")
+        spans = itertools.combinations(range(len(lines) + 1), 2)
+        runs = (set(itertools.pairwise(" ".join(lines[a:b]).split())) for a, b in spans)
+        dice = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in runs)
+        return [("Made up", dice)] if dice >= threshold else []
+
+    texts, templates = [blurred() for _ in range(100)], [Template("Made up", " ".join(words))]
+    assert matches(spark, texts, templates=templates, threshold=threshold) == list(map(best, texts))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     rng = random.Random(2)
