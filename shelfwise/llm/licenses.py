@@ -65,14 +65,20 @@ class InlineTemplate(Template):
 
 
 def standard_templates() -> list[Template]:
-    """Notices and short texts of common licences. Add the full texts of long ones as needed."""
-    data = tomllib.loads(
-        resources.files(__package__).joinpath("license_templates.toml").read_text("utf-8")
+    """Notices and texts of common licences."""
+    data, whole_texts = (
+        tomllib.loads(resources.files(__package__).joinpath(name).read_text("utf-8"))
+        for name in ("license_templates.toml", "license_texts.toml")
     )
-    templates = [Template(*entry) for entry in data["texts"].items()]
+    templates = [Template(*entry) for entry in (*data["texts"].items(), *whole_texts.items())]
     for key, names in data["names"].items():
         templates.append(Template(key, f"SPDX-License-Identifier: {key}"))
         templates += [Template(key, way.format(name)) for way in data["notices"] for name in names]
+        templates += [
+            Template(key, data["creative_commons_opening"].format(name.removesuffix(" License")))
+            for name in names
+            if name.startswith("Creative Commons")
+        ]
     return [InlineTemplate(*template) for template in templates]
 
 

@@ -100,6 +100,21 @@ def test_licences_are_found_beside_each_other_and_within_legal_prose(spark):
     assert matches(spark, cases) == [[(name, 1.0) for name in each] for each in cases.values()]
 
 
+def test_whole_texts_of_long_licences_are_recognised(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = list(map(full_text, names))
+    assert min(map(len, texts)) > 6_000
+    opening = (
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by "
+        "the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 "
+        'International Public License ("Public License").'
+    )
+    *singly, together, opened = matches(spark, [*texts, "\n".join(texts), opening])
+    assert singly == [[(name, 1.0)] for name in names]
+    assert together == [(name, 1.0) for name in names]
+    assert opened == [("CC-BY-NC-4.0", 1.0)]
+
+
 def test_parts_of_a_licence_do_not_pass_for_another(spark):
     three = full_text("BSD-3-Clause").replace("the copyright holder nor", "Some Made Up Firm nor")
     reworded = (
