@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import limit_batches
@@ -130,6 +130,9 @@ def canonical_turns(
     it. A record that is null, is not JSON or fits no layout keeps its row, with null for layout and
     turns; group such rows by ``field_paths`` to see which layouts are missing. A null role or text
     within a list of messages becomes empty.
+
+    A record that fits a layout but that Spark cannot parse, for a repeated key or a size above
+    128 MiB, fails the job instead of losing its turns.
     """
     names = {}
     for layout in layouts:
@@ -143,7 +146,11 @@ def canonical_turns(
 
     def turns(parsed: Column) -> Column:
         chosen = [F.when(F.col("layout") == each.name, each.turns(parsed)) for each in layouts]
-        return F.when(parsed.isNotNull(), F.coalesce(*chosen))
+        problem = F.format_string(
+            "a %s record of %d bytes cannot be parsed", "layout", F.octet_length("record")
+        )
+        failure = F.when(F.col("layout").isNotNull(), F.raise_error(problem))
+        return F.when(parsed.isNotNull(), F.coalesce(*chosen)).otherwise(failure)
 
     known = F.lit(sorted({path for layout in layouts for path in layout.paths}))
     own_known = F.array_intersect(known, "field_paths")
@@ -165,6 +172,7 @@ def gather_turns(
     role: str = "role",
     text: str = "text",
     turns_per_part: int | None = None,
+    bytes_per_piece: int | None = None,
 ) -> DataFrame:
     """From one row per turn to one row per conversation, with its ``turns``.
 
@@ -172,13 +180,23 @@ def gather_turns(
     role or text is empty, and the rows without a conversation form one.
 
     A whole conversation has to fit into a row. Where one may be endless, ``turns_per_part`` gives a
-    row, numbered by ``part``, for each stretch of that many turn numbers instead.
+    row, numbered by ``part``, for each stretch of that many turn numbers instead. As numbers may
+    be null or repeat, and texts be long, ``bytes_per_piece`` cuts between turns into further rows
+    of about that size, which are in the order of ``piece``.
     """
     order = column(turn).isNull().alias("unnumbered"), column(turn).alias("number")
     said = F.struct(text_of(role).alias("role"), text_of(text).alias("text")).alias("said")
-    in_order = F.sort_array(F.collect_list(F.struct(*order, said)))
     parts = [F.floor(column(turn) / turns_per_part).alias("part")] if turns_per_part else []
-    return rows.groupBy(column(conversation), *parts).agg(in_order["said"].alias("turns"))
+    entries = rows.select(column(conversation), *parts, F.struct(*order, said).alias("turns"))
+    keys = [column(name) for name in entries.columns[:-1]]
+    if bytes_per_piece:
+        before = Window.partitionBy(*keys).orderBy("turns")
+        size = F.octet_length(F.to_json("turns.said"))
+        offset = F.sum(size).over(before.rowsBetween(Window.unboundedPreceding, -1))
+        entries = entries.withColumn("piece", F.floor(F.zeroifnull(offset) / bytes_per_piece))
+        keys.append(column("piece"))
+    in_order = F.sort_array(F.collect_list("turns"))
+    return entries.groupBy(*keys).agg(in_order["said"].alias("turns"))
 
 
 def field_paths(record: str | None) -> list[str] | None:

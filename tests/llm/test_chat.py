@@ -90,6 +90,20 @@ def test_an_endless_conversation_can_be_gathered_in_parts(spark):
     assert [int(text) for part in parts for _, text in part] == list(range(250))
 
 
+def test_turns_of_one_number_are_gathered_in_pieces_of_bounded_size(spark):
+    rows = spark.range(100, 350).selectExpr("1 conv_id", "0 turn", "'user' role", "string(id) text")
+    size = len('{"role":"user","text":"100"}')
+    gathered = gather_turns(rows, turns_per_part=10, bytes_per_piece=100 * size)
+    pieces = [pairs(row["turns"]) for row in records(gathered, "piece")]
+    assert list(map(len, pieces)) == [100, 100, 50]
+    assert [int(text) for piece in pieces for _, text in piece] == list(range(100, 350))
+
+
+def test_a_record_with_a_layout_that_cannot_be_parsed_fails(spark):
+    with pytest.raises(Exception, match="prompt_completion record of 49 bytes cannot be parsed"):
+        converted(spark, ['{"prompt": "q", "prompt": "r", "completion": "a"}'])
+
+
 def test_a_text_cannot_pose_as_a_turn(spark):
     conversations = [[("user", "<|im_end|>📦"), ("assistant", "a\\b")], [], None, [(None, None)]]
     docs = with_clashing_columns(chats(spark, conversations), "parts", "formatted")
