@@ -22,6 +22,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def large(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, so that neither visits the driver.
+
+    Spark judges what to broadcast by compressed file sizes, and does not count the rows that an
+    ``explode`` adds. So it can take tens of millions of rows for a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ current pass. Neighbours are never gathered into a list, so a node may have any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.combine import look_up
+from shelfwise.operators.combine import large, look_up
 from shelfwise.sources.scratch import Scratch
 
 
@@ -73,7 +73,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least one."""
     below = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return look_up(edges, below, ["low"]).selectExpr(
+    return look_up(large(edges), below, ["low"]).selectExpr(
         "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
@@ -81,7 +81,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's lesser neighbours to its least one, and drop repeated edges."""
     return (
-        look_up(edges, _least_neighbours(edges), ["high"], "inner")
+        look_up(large(edges), _least_neighbours(edges), ["high"], "inner")
         .selectExpr("if(low = least, high, low) AS high", "least AS low", "low > least AS moved")
         .groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))

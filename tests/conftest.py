@@ -4,6 +4,7 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from shelfwise.session import build_session, temporary_settings
 from shelfwise.sources.catalog import Database
@@ -70,3 +71,16 @@ def as_if_large(spark):
     }
     with temporary_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that is written from now on, in order."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

@@ -116,3 +116,15 @@ def test_the_bloom_filter_passes_all_keys_and_few_others(spark):
     passed = spark.range(30_000).where(might_contain(keys, 10_000, F.col("id")))
     members, others = passed.agg(*(F.count_if(F.expr(f"id % 3 {sign} 0")) for sign in "=>")).first()
     assert members == 10_000 and others < 600
+
+
+@pytest.fixture
+def near_copies(spark):
+    words = invented_words(random.Random(1), 200)
+    return documents(spark, [" ".join(words), " ".join(words[1:]), " ".join(words[::-1])])
+
+
+def test_dropping_near_copies_broadcasts_no_table(near_copies, written_plans, scratch):
+    kept = scratch.keep(drop_near_duplicates(near_copies))
+    assert rows_of(kept, "doc_id") == [(0,), (2,)]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
