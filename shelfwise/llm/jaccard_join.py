@@ -47,7 +47,7 @@ def near_duplicate_classes(
     columns are not read, and an empty table has no classes.
     """
     rows, nodes = _classify(docs, similarity, text, doc_id)
-    return look_up(rows.select("id", "digest"), nodes, ["digest"], "inner").select(
+    return look_up(large(rows.select("id", "digest")), nodes, ["digest"], "inner").select(
         F.col("id").alias("doc_id"), F.col("leader.id").alias("class_id"), "n_links", "class_size"
     )
 

@@ -128,3 +128,9 @@ def test_dropping_near_copies_broadcasts_no_table(near_copies, written_plans, sc
     kept = scratch.keep(drop_near_duplicates(near_copies))
     assert rows_of(kept, "doc_id") == [(0,), (2,)]
     assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+
+
+def test_classifying_near_copies_broadcasts_no_table(near_copies, written_plans, scratch):
+    classes = scratch.keep(near_duplicate_classes(near_copies))
+    assert rows_of(classes) == [(0, 0, 1, 2), (1, 0, 1, 2), (2, 2, 0, 1)]
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
