@@ -67,14 +67,17 @@ def weekly_schedule(last_sold: DataFrame) -> list[LookupDays]:
     return [LookupDays.weekly(day) for day in snapshot_days(last_sold)]
 
 
-def sales_gaps(last_sold: DataFrame, history_limit: int) -> DataFrame:
-    """The snapshot rows that can be labelled, each once, with their gap as ``sales_gap``."""
-    return (
+def sales_gaps(last_sold: DataFrame, history_limit: int, *, keep_copies: bool = False) -> DataFrame:
+    """The snapshot rows that can be labelled, with their gap as ``sales_gap``.
+
+    Each comes once. A caller that groups by key anyway saves a shuffle with ``keep_copies``.
+    """
+    gaps = (
         last_sold.withColumnRenamed("days_not_sold", "sales_gap")
         .where((F.col("venue_key") > 0) & (F.col("item_key") > 0))
         .where(F.col("sales_gap") <= history_limit)
-        .dropDuplicates(list(FACT_KEY))
     )
+    return gaps if keep_copies else gaps.dropDuplicates(list(FACT_KEY))
 
 
 def classify_stock(gaps: DataFrame, thresholds: Thresholds, rules: Rules) -> DataFrame:
@@ -88,8 +91,11 @@ def label_snapshot(
     rules: Rules,
     hierarchy: Hierarchy,
     retailers: Retailers = None,
+    *,
+    keep_copies: bool = False,
 ) -> DataFrame:
     """Label the scheduled days of ``last_sold``, however many, in one pass."""
     selection = {"day_key": [days.day for days in schedule], "retailer_key": retailers}
-    gaps = sales_gaps(select_rows(tables["last_sold"], selection), rules.history_limit)
+    snapshot = select_rows(tables["last_sold"], selection)
+    gaps = sales_gaps(snapshot, rules.history_limit, keep_copies=keep_copies)
     return classify_stock(gaps, Thresholds(tables, schedule, hierarchy, retailers), rules)

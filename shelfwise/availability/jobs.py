@@ -5,23 +5,35 @@ days and retailers. So any job can be run again, whether after a failure or to r
 retailers with corrected parameters, without doubling rows or touching anything else.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, fields
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.availability import adjustment
 from shelfwise.availability.classify import label_snapshot
 from shelfwise.availability.geography import Geography
-from shelfwise.availability.parameters import Hierarchy, LookupDays, Retailers, Rules, Schedule
+from shelfwise.availability.parameters import (
+    OUT_OF_STOCK,
+    Hierarchy,
+    LookupDays,
+    Retailers,
+    Rules,
+    Schedule,
+)
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.plans.steps import run_steps
-from shelfwise.sources.partitioned import PartitionedLayout, Selection
+from shelfwise.session import UNSORTED_WRITE, job_settings, shuffles_of_at_least
+from shelfwise.sources.partitioned import PartitionedLayout, Selection, balanced, select_rows
 from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
 
 _BY_DAY_AND_RETAILER = ("day_key", "retailer_key")
 
+FACT_ROWS_PER_TASK = 1_500_000
+
 FACT = PartitionedLayout(
     """
     venue_key bigint, item_key bigint, retailer_key bigint, day_key int, sales_gap int,
@@ -68,12 +80,17 @@ class Folders:
         return cls(*(f"{output}/{field.name}" for field in fields(cls)))
 
 
+def fact_ranges(*tables: DataFrame) -> KeyRanges:
+    """Ranges in the order of the stored fact, as many as the rows of these tables need."""
+    keys = (*_BY_DAY_AND_RETAILER, "item_key", "venue_key")
+    return KeyRanges.fitting(keys, FACT_ROWS_PER_TASK, *tables)
+
+
 def load_fact(
     tables: Tables, days: LookupDays, rules: Rules, retailers: Retailers, output: str
 ) -> None:
     """Label one day under the current item hierarchy, and store the fact in ``output``."""
-    fact = label_snapshot(tables, [days], rules, Hierarchy.CURRENT, retailers)
-    FACT.replace(fact, output, _partitions([days.day], retailers))
+    _store_labels(tables, [days], rules, Hierarchy.CURRENT, retailers, output)
 
 
 def load_history(
@@ -88,8 +105,7 @@ def load_history(
 
     Every day gets its lookup versions from ``schedule``, but all days are labelled in one pass.
     """
-    fact = label_snapshot(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY, retailers)
-    FACT.replace(fact, output, _partitions(days, retailers))
+    _store_labels(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY, retailers, output)
 
 
 def load_rates(
@@ -127,13 +143,21 @@ def load_adjustments(
 
 
 def load_adjusted_fact(spark: SparkSession, days: Collection[int], folders: Folders) -> None:
-    """Stage whole days for publishing: the stored fact with the stored adjustments applied."""
+    """Stage whole days for publishing: the stored fact with the stored adjustments applied.
+
+    Only out-of-stock rows can be relabelled, so all others go from file to file without a shuffle.
+    """
     partitions = {"day_key": days}
+    fact = FACT.read(spark, folders.fact, partitions)
+    may_change = F.col("status").eqNullSafe(OUT_OF_STOCK)
     adjusted = adjustment.apply_adjustments(
-        FACT.read(spark, folders.fact, partitions),
-        ADJUSTMENTS.read(spark, folders.adjustments, partitions),
+        fact.where(may_change), ADJUSTMENTS.read(spark, folders.adjustments, partitions)
     )
-    ADJUSTED_FACT.replace(adjusted, folders.adjusted_fact, partitions)
+    unchanged = fact.where(~may_change).withColumn("original_status", F.col("status"))
+    rows = unchanged.unionByName(balanced(adjusted, *ADJUSTED_FACT.partition_by))
+    rows = rows.coalesce(fact_ranges(fact).tasks)
+    with job_settings(spark, UNSORTED_WRITE):
+        ADJUSTED_FACT.replace(rows, folders.adjusted_fact, partitions, arranged=True)
 
 
 def run_day(
@@ -165,5 +189,23 @@ def run_day(
     return run_steps(spark, steps, f"{output}/runs/{days.day}/{run_id}", stop_after, parameters)
 
 
+def _store_labels(
+    tables: Tables,
+    schedule: Sequence[LookupDays],
+    rules: Rules,
+    hierarchy: Hierarchy,
+    retailers: Retailers,
+    output: str,
+) -> None:
+    """Label and store some days. The shuffle that lays out the files also drops the copies."""
+    partitions = _partitions([days.day for days in schedule], retailers)
+    ranges = fact_ranges(select_rows(tables["last_sold"], partitions))
+    fact = label_snapshot(
+        tables, schedule, rules, hierarchy, retailers, keep_copies=not ranges.crowded
+    )
+    with shuffles_of_at_least(fact.sparkSession, ranges.tasks):
+        FACT.replace(ranges.distinct(fact), output, partitions, arranged=True)
+
+
 def _partitions(days: Collection[int], retailers: Retailers) -> Selection:
     return {"day_key": days, "retailer_key": retailers}

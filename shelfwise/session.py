@@ -2,7 +2,7 @@
 
 import secrets
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,13 @@ JOB_SETTINGS = {
     "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
 }
 
+# For writing rows that already come grouped by partition: a task keeps its few files open, where
+# Spark would first sort all its rows by partition, and spill them.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
+# A fact row is stored in about five bytes, so the default of 128 MB is more than a task can hold.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job; its master and size come from ``spark-submit`` or ``settings``."""
@@ -53,13 +60,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 @contextmanager
-def job_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``JOB_SETTINGS`` within the block, except where the session has a value of its own."""
-    unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+def job_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply ``JOB_SETTINGS`` and ``more`` in the block, where the session has no value itself."""
+    settings = {**JOB_SETTINGS, **(more or {})}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, JOB_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def shuffles_of_at_least(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Within the block, cut shuffles into at least so many parts; small parts are joined again."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return temporary_settings(spark, {setting: str(tasks)} if tasks > int(usual) else {})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.session import job_settings
+from shelfwise.session import SMALL_SPLITS, job_settings
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.literals import literal_table
 
@@ -80,14 +80,20 @@ class PartitionedLayout:
         rows = spark.read.schema(self.schema).option("basePath", path).parquet(*folders)
         return select_rows(rows, selection).select(*self.columns)
 
-    def replace(self, rows: DataFrame, path: str, selection: Selection) -> None:
-        """Make ``rows`` the whole content of the selected partitions, even where it has none."""
+    def replace(
+        self, rows: DataFrame, path: str, selection: Selection, *, arranged: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the selected partitions, even where it has none.
+
+        Rows are ``arranged`` if each task has those of few partitions. Then they are not shuffled.
+        """
         spark, written = rows.sparkSession, Observation()
         before = _folders(FileSystem(spark), path, self.partition_by, selection)
-        rows = balanced(rows.select(*self.columns), *self.partition_by)
+        rows = self._laid_out(rows, arranged)
         if before:
             rows = rows.observe(written, F.collect_set(F.array(*self.partition_by)).alias("values"))
-        overwrite_partitions(rows, path, self.partition_by)
+        with job_settings(spark, SMALL_SPLITS):
+            overwrite_partitions(rows, path, self.partition_by)
 
         refilled = {
             _folder_of(path, self.partition_by, values)
@@ -102,12 +108,16 @@ class PartitionedLayout:
         folders = _folders(FileSystem(spark), path, self.partition_by[:1], {})
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
-    def append(self, rows: DataFrame, path: str) -> None:
-        """Add rows to their partitions."""
-        rows = balanced(rows.select(*self.columns), *self.partition_by)
-        with job_settings(rows.sparkSession):
+    def append(self, rows: DataFrame, path: str, *, arranged: bool = False) -> None:
+        """Add rows to their partitions; ``arranged`` is as in ``replace``."""
+        rows = self._laid_out(rows, arranged)
+        with job_settings(rows.sparkSession, SMALL_SPLITS):
             rows.write.partitionBy(*self.partition_by).mode("append").parquet(path)
 
+    def _laid_out(self, rows: DataFrame, arranged: bool) -> DataFrame:
+        rows = rows.select(*self.columns)
+        return rows if arranged else balanced(rows, *self.partition_by)
+
 
 def _folder_of(path: str, levels: Sequence[str], values: Sequence[int | None]) -> str:
     names = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in values)
