@@ -3,21 +3,36 @@
 Rows are sent again in later batches, sometimes with other values. The earliest batch counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.dedup import earliest_batch_values, keep_first
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.session import job_settings
 from shelfwise.sources.versioned import INCOMING, VersionedTable
 
 INVENTORY_KEY = ("retailer_sku", "store_num", "tm_dim_key")
 
+# A row takes about 500 bytes while it is sorted, which is fifty times its size in a file.
+ROWS_PER_TASK = 300_000
+
 
 def deduplicate(inventory: DataFrame) -> DataFrame:
     """Keep, whole, one row of each key's lowest ``file_id``. Null is a key value of its own."""
     return keep_first(inventory, INVENTORY_KEY, ["file_id"])
 
 
+def keep_first_by_week(rows: DataFrame, order: Sequence[str], **totals: Column) -> DataFrame:
+    """``keep_first`` per inventory key, in tasks of bounded size that each hold few weeks."""
+    keys, rows = ("_week", *INVENTORY_KEY), rows.withColumn("_week", week_slice())
+    ranges = KeyRanges.fitting(keys, ROWS_PER_TASK, rows)
+    if ranges.crowded:
+        return ranges.deal(keep_first(rows, keys, order, **totals)).drop("_week")
+    return keep_first(ranges.deal(rows), keys, order, **totals).drop("_week")
+
+
 def load_deduplicated(inventory: DataFrame, output: str) -> None:
     """Append the deduplicated rows to an unpartitioned Parquet folder."""
     with job_settings(inventory.sparkSession):

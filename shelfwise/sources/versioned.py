@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.operators.combine import union_all
-from shelfwise.session import job_settings
+from shelfwise.session import UNSORTED_WRITE, job_settings
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import balanced
@@ -75,12 +75,15 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         slice_of: Column,
         batch_id: BatchId | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """Store what ``combine`` makes of the changes and the stored rows of their slices.
 
         ``combine`` gets both in one DataFrame, whose ``INCOMING`` column tells them apart.
         ``slice_of`` is a non-null integer that follows from a row's key and has at most a few
         thousand values. A stream passes its ``batch_id``, so that a replayed batch is skipped.
+        If ``combine`` leaves its rows ``arranged``, few slices to a task, they are written as is.
         """
         if batch_id and self.has_merged(batch_id):
             return
@@ -95,8 +98,9 @@ class VersionedTable:
             folders = {key: name for key, name in folders.items() if key not in touched}
 
         merged, attempt = combine(rows).drop(INCOMING), uuid.uuid4().hex
-        with job_settings(merged.sparkSession):
-            sliced = balanced(merged.withColumn("slice", slice_of), "slice")
+        with job_settings(merged.sparkSession, UNSORTED_WRITE if arranged else None):
+            sliced = merged.withColumn("slice", slice_of)
+            sliced = sliced if arranged else balanced(sliced, "slice")
             sliced.write.partitionBy("slice").parquet(f"{self.path}/data/{attempt}")
         folders = folders | dict.fromkeys(self._files.names(f"{self.path}/data/{attempt}"), attempt)
         schema = merged.schema.jsonValue()

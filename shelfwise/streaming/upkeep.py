@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.dimensions.attributes import AttributeKeys
-from shelfwise.inventory.dedup import INVENTORY_KEY, week_slice
-from shelfwise.operators.dedup import keep_first
+from shelfwise.inventory.dedup import keep_first_by_week, week_slice
 from shelfwise.sources.versioned import BatchId, VersionedTable
-from shelfwise.streaming.batches import merge_each_batch, on_each_batch
+from shelfwise.streaming.batches import on_each_batch
 
 
 def keep_inventory_deduplicated(
@@ -19,10 +18,14 @@ def keep_inventory_deduplicated(
     """Keep each key's row of the lowest ``file_id``, and the ``row_count`` of all rows seen."""
 
     def earliest(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, INVENTORY_KEY, ["file_id"], row_count=F.sum("row_count"))
+        return keep_first_by_week(rows, ["file_id"], row_count=F.sum("row_count"))
 
-    counted = inventory.withColumn("row_count", F.lit(1))
-    return merge_each_batch(counted, earliest, week_slice(), table, checkpoint)
+    def apply(batch: DataFrame, batch_id: BatchId) -> None:
+        table.merge(batch, earliest, week_slice(), batch_id, arranged=True)
+
+    counted = inventory.withColumn("row_count", F.lit(1).cast("bigint"))
+    table.create_if_absent(counted.schema.toNullable())
+    return on_each_batch(counted, apply, checkpoint)
 
 
 def key_arriving_values(

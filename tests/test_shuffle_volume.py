@@ -94,3 +94,10 @@ def test_the_fact_is_written_by_as_many_tasks_as_its_rows_need(
     assert len(data_files(tmp_path)) >= 20
     stored = rows_of(jobs.FACT.read(spark, str(tmp_path)), "venue_key")
     assert stored == [(venue,) for venue in range(1, 2_001)]
+
+
+def test_arriving_inventory_is_shuffled_once(spark, folder, result, tmp_path, written_plans):
+    rows = arriving_files(spark, f"{folder}/inventory_facts.parquet", SCHEMAS["inventory_facts"])
+    drain(upkeep.keep_inventory_deduplicated(rows, result, str(tmp_path / "checkpoint")))
+    assert rows_of(result.read(), "file_id", "row_count") == [(1, 2)]
+    assert most_shuffles(written_plans, "retailer_sku") == 1
