@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfwise.availability.adjustment import rated, relabelling_budget
 from shelfwise.availability.classify import label_snapshot, snapshot_days
 from shelfwise.availability.geography import Geography
-from shelfwise.availability.jobs import FACT
+from shelfwise.availability.jobs import FACT, fact_ranges
 from shelfwise.availability.parameters import (
     FACT_KEY,
     IN_STOCK,
@@ -21,6 +21,7 @@ from shelfwise.availability.parameters import (
     Rules,
     Schedule,
 )
+from shelfwise.session import shuffles_of_at_least
 from shelfwise.sources.filesystem import FileSystem
 from shelfwise.sources.partitioned import PartitionedLayout
 from shelfwise.sources.scratch import Scratch
@@ -52,9 +53,13 @@ def label_arrivals(
     FileSystem(tables.spark).make_folder(output)
 
     def apply(batch: DataFrame, batch_id: BatchId) -> None:
-        labelled, days = _label(tables.replacing(last_sold=batch), rules, schedule)
+        days = snapshot_days(batch)
         stored = FACT.read(tables.spark, output, {"day_key": days})
-        FACT.append(labelled.join(stored, list(FACT_KEY), "anti"), output)
+        ranges = fact_ranges(batch, stored)
+        current = tables.replacing(last_sold=batch)
+        labelled = _label_days(current, days, rules, schedule, keep_copies=not ranges.crowded)
+        with shuffles_of_at_least(batch.sparkSession, ranges.tasks):
+            FACT.append(ranges.distinct(labelled, known=stored), output, arranged=True)
 
     return on_each_batch(snapshots, apply, checkpoint)
 
@@ -139,3 +144,10 @@ def keep_stock_state_current(
 def _label(tables: Tables, rules: Rules, schedule: Schedule) -> tuple[DataFrame, list[int]]:
     days = snapshot_days(tables["last_sold"])
     return label_snapshot(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY), days
+
+
+def _label_days(
+    tables: Tables, days: list[int], rules: Rules, schedule: Schedule, *, keep_copies: bool
+) -> DataFrame:
+    versions = list(map(schedule.on, days))
+    return label_snapshot(tables, versions, rules, Hierarchy.HISTORY, keep_copies=keep_copies)

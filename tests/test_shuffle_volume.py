@@ -101,3 +101,11 @@ def test_arriving_inventory_is_shuffled_once(spark, folder, result, tmp_path, wr
     drain(upkeep.keep_inventory_deduplicated(rows, result, str(tmp_path / "checkpoint")))
     assert rows_of(result.read(), "file_id", "row_count") == [(1, 2)]
     assert most_shuffles(written_plans, "retailer_sku") == 1
+
+
+def test_arriving_rows_are_labelled_in_two_shuffles(
+    spark, run_stream, tmp_path, as_if_large, written_plans
+):
+    run_stream(stock.label_arrivals, str(tmp_path / "fact"))
+    assert jobs.FACT.read(spark, str(tmp_path / "fact")).count() == 12
+    assert most_shuffles(written_plans, "days_not_sold") == 2
