@@ -33,6 +33,7 @@ class _Version:
     schema: dict
     folders: dict[str, str]
     stream: str | None = None
+    slicing: str | None = None
 
 
 class VersionedTable:
@@ -40,6 +41,7 @@ class VersionedTable:
 
     A merge writes into a new folder, then publishes a small version file that names the current
     folder of every slice. Until then readers see the previous version. One writer at a time.
+    A merge that slices otherwise than the one before it rewrites the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -93,6 +95,8 @@ class VersionedTable:
         rows, folders = changes.withColumn(INCOMING, F.lit(True)), previous.folders
         if folders:
             touched = {f"slice={row[0]}" for row in changes.select(slice_of).distinct().collect()}
+            if previous.slicing != str(slice_of):
+                touched = set(folders)
             stored = self._read(previous, touched & folders.keys())
             rows = union_all([stored.withColumn(INCOMING, F.lit(False)), rows])
             folders = {key: name for key, name in folders.items() if key not in touched}
@@ -103,8 +107,8 @@ class VersionedTable:
             sliced = sliced if arranged else balanced(sliced, "slice")
             sliced.write.partitionBy("slice").parquet(f"{self.path}/data/{attempt}")
         folders = folders | dict.fromkeys(self._files.names(f"{self.path}/data/{attempt}"), attempt)
-        schema = merged.schema.jsonValue()
-        self._publish(_Version(previous.number + 1, batch_no, schema, folders, stream))
+        schema, slicing = merged.schema.jsonValue(), str(slice_of)
+        self._publish(_Version(previous.number + 1, batch_no, schema, folders, stream, slicing))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove."""

@@ -29,7 +29,8 @@ from shelfwise.sources.tables import Tables
 from shelfwise.sources.versioned import BatchId, VersionedTable
 from shelfwise.streaming.batches import on_each_batch
 
-_VENUES_PER_RUN, _STATE_SLICES = 128, 4096
+# A batch from many stores lists, reads and writes a file for every slice, however small it is.
+_VENUES_PER_RUN, _STATE_SLICES = 128, 128
 
 # The rows that the budgets have counted, under the batch that first brought them.
 _COUNTED = PartitionedLayout(
@@ -130,13 +131,14 @@ def keep_stock_state_current(
         )
 
     def apply(batch: DataFrame, batch_id: BatchId) -> None:
-        labelled, _ = _label(tables.replacing(last_sold=batch), rules, schedule)
+        current, days = tables.replacing(last_sold=batch), snapshot_days(batch)
+        labelled = _label_days(current, days, rules, schedule, keep_copies=True)
         in_stock_day = F.when(F.col("status") == IN_STOCK, F.col("day_key"))
         rows = labelled.select(
             *FACT_KEY, "status", "sales_gap", in_stock_day.alias("last_in_stock_day")
         )
         with Scratch(tables.spark) as scratch:
-            state.merge(scratch.keep(rows), newest, slice_of, batch_id)
+            state.merge(scratch.keep(newest(rows)), newest, slice_of, batch_id)
 
     return on_each_batch(snapshots, apply, checkpoint)
 

@@ -109,3 +109,18 @@ def test_arriving_rows_are_labelled_in_two_shuffles(
     run_stream(stock.label_arrivals, str(tmp_path / "fact"))
     assert jobs.FACT.read(spark, str(tmp_path / "fact")).count() == 12
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_many_stores_do_not_scatter_the_state_over_tiny_files(spark, run_stream, result, tmp_path):
+    rows = [(venue * 1_000, 1, 1, DAY, 1, None, None) for venue in range(1, 201)]
+    tables_of(spark, last_sold=rows * 2)["last_sold"].write.parquet(str(tmp_path / "inbox"))
+    run_stream(stock.keep_stock_state_current, result, str(tmp_path / "inbox"))
+    state = result.read()
+    assert state.count() == 200
+    assert len(state.inputFiles()) <= 128
+
+
+def test_a_table_that_was_sliced_otherwise_keeps_each_key_once(spark, result):
+    for slices, rows in ((4, spark.range(4)), (2, spark.range(3, 5))):
+        result.merge(rows, lambda both: both.select("id").distinct(), F.col("id") % slices)
+    assert rows_of(result.read()) == [(key,) for key in range(5)]
