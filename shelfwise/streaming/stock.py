@@ -91,13 +91,15 @@ def keep_budgets_current(
     def apply(batch: DataFrame, batch_id: BatchId) -> None:
         if budgets.has_merged(batch_id):
             return
-        current = tables.replacing(last_sold=batch)
-        labelled, days = _label(current, rules, schedule)
+        current, days = tables.replacing(last_sold=batch), snapshot_days(batch)
         earlier = _COUNTED.read(spark, ledger, {"day_key": days, "batch": range(batch_id.number)})
+        ranges = fact_ranges(batch, earlier)
+        labelled = _label_days(current, days, rules, schedule, keep_copies=not ranges.crowded)
         countable = Geography.of(current).in_clusters(rated(labelled))
-        new = countable.join(earlier, list(FACT_KEY), "anti")
+        new = ranges.distinct(countable, known=earlier).withColumn("batch", F.lit(batch_id.number))
         this_batch = {"day_key": days, "batch": [batch_id.number]}
-        _COUNTED.replace(new.withColumn("batch", F.lit(batch_id.number)), ledger, this_batch)
+        with shuffles_of_at_least(batch.sparkSession, ranges.tasks):
+            _COUNTED.replace(new, ledger, this_batch, arranged=True)
         counts = _COUNTED.read(spark, ledger, this_batch).selectExpr(
             *ITEM_DAY, f"bigint(status = {IN_STOCK}) AS total_in_stock", "1L AS total_observed"
         )
@@ -143,11 +145,6 @@ def keep_stock_state_current(
     return on_each_batch(snapshots, apply, checkpoint)
 
 
-def _label(tables: Tables, rules: Rules, schedule: Schedule) -> tuple[DataFrame, list[int]]:
-    days = snapshot_days(tables["last_sold"])
-    return label_snapshot(tables, list(map(schedule.on, days)), rules, Hierarchy.HISTORY), days
-
-
 def _label_days(
     tables: Tables, days: list[int], rules: Rules, schedule: Schedule, *, keep_copies: bool
 ) -> DataFrame:

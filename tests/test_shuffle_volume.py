@@ -124,3 +124,12 @@ def test_a_table_that_was_sliced_otherwise_keeps_each_key_once(spark, result):
     for slices, rows in ((4, spark.range(4)), (2, spark.range(3, 5))):
         result.merge(rows, lambda both: both.select("id").distinct(), F.col("id") % slices)
     assert rows_of(result.read()) == [(key,) for key in range(5)]
+
+
+def test_arriving_rows_are_counted_without_shuffles_for_copies(
+    run_stream, result, as_if_large, written_plans
+):
+    run_stream(stock.keep_budgets_current, result)
+    assert rows_of(result.read()) == [(1, 1, DAY, 10, 12, 1)]
+    # One each for thresholds, venues and counties, and one for the record of counted rows.
+    assert most_shuffles(written_plans, "days_not_sold") == 4
