@@ -133,3 +133,8 @@ def test_arriving_rows_are_counted_without_shuffles_for_copies(
     assert rows_of(result.read()) == [(1, 1, DAY, 10, 12, 1)]
     # One each for thresholds, venues and counties, and one for the record of counted rows.
     assert most_shuffles(written_plans, "days_not_sold") == 4
+
+
+def test_adjustments_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
+    assert rows_of(queries.oos_adjustment_load(spark, folder)) == [(11, 1, 1, DAY, 1)]
+    assert most_shuffles(written_plans, "days_not_sold") == 2
