@@ -49,10 +49,11 @@ def merge_delivery(table: VersionedTable, delivery: DataFrame, delivery_no: int)
     number = F.lit(delivery_no)
     table.merge(
         delivery.withColumns({"inserted_by": number, "written_by": number}),
-        lambda rows: keep_first(
-            rows, INVENTORY_KEY, ["file_id", INCOMING], inserted_by=F.min("inserted_by")
+        lambda rows: keep_first_by_week(
+            rows, ["file_id", INCOMING], inserted_by=F.min("inserted_by")
         ),
         week_slice(),
+        arranged=True,
     )
 
 

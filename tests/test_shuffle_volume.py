@@ -138,3 +138,11 @@ def test_arriving_rows_are_counted_without_shuffles_for_copies(
 def test_adjustments_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     assert rows_of(queries.oos_adjustment_load(spark, folder)) == [(11, 1, 1, DAY, 1)]
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_a_delivery_and_the_stored_rows_are_shuffled_once(spark, folder, result, written_plans):
+    inventory = Tables.in_folder(spark, folder)["inventory_facts"]
+    for number, file_id in ((1, 2), (2, 1)):
+        dedup.merge_delivery(result, inventory.where(F.col("file_id") == file_id), number)
+    assert rows_of(result.read(), "file_id", "inserted_by", "written_by") == [(1, 1, 2)]
+    assert most_shuffles(written_plans, "retailer_sku") == 1
