@@ -146,3 +146,9 @@ def test_a_delivery_and_the_stored_rows_are_shuffled_once(spark, folder, result,
         dedup.merge_delivery(result, inventory.where(F.col("file_id") == file_id), number)
     assert rows_of(result.read(), "file_id", "inserted_by", "written_by") == [(1, 1, 2)]
     assert most_shuffles(written_plans, "retailer_sku") == 1
+
+
+def test_a_restatement_shuffles_the_snapshot_twice(spark, folder, as_if_large, written_plans):
+    restated = queries.oos_retailer_restatement(spark, folder)
+    assert rows_of(restated, "venue_key") == [(venue,) for venue in range(1, 12)]
+    assert most_shuffles(written_plans, "days_not_sold") == 2
