@@ -152,3 +152,9 @@ def test_a_restatement_shuffles_the_snapshot_twice(spark, folder, as_if_large, w
     restated = queries.oos_retailer_restatement(spark, folder)
     assert rows_of(restated, "venue_key") == [(venue,) for venue in range(1, 12)]
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_budgets_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
+    budgets = queries.adjustment_budget_load(spark, folder)
+    assert rows_of(budgets, "total_in_stock", "total_observed", "budget") == [(10, 12, 1)]
+    assert most_shuffles(written_plans, "days_not_sold") == 2
