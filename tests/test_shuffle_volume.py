@@ -158,3 +158,9 @@ def test_budgets_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_
     budgets = queries.adjustment_budget_load(spark, folder)
     assert rows_of(budgets, "total_in_stock", "total_observed", "budget") == [(10, 12, 1)]
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_rates_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
+    rates = queries.cluster_stock_rates_load(spark, folder)
+    assert rows_of(rates, "in_stock_count", "observed_count") == [(10, 12)]
+    assert most_shuffles(written_plans, "days_not_sold") == 2
