@@ -164,3 +164,9 @@ def test_rates_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_pl
     rates = queries.cluster_stock_rates_load(spark, folder)
     assert rows_of(rates, "in_stock_count", "observed_count") == [(10, 12)]
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_a_backfill_shuffles_the_snapshot_twice(spark, folder, as_if_large, written_plans):
+    fact = queries.oos_history_load(spark, folder)
+    assert rows_of(fact, "venue_key", "status") == [(v, 1 + v // 11) for v in range(1, 13)]
+    assert most_shuffles(written_plans, "days_not_sold") == 2
