@@ -21,7 +21,7 @@ ROWS_PER_TASK = 300_000
 
 def deduplicate(inventory: DataFrame) -> DataFrame:
     """Keep, whole, one row of each key's lowest ``file_id``. Null is a key value of its own."""
-    return keep_first(inventory, INVENTORY_KEY, ["file_id"])
+    return keep_first_by_week(inventory, ["file_id"])
 
 
 def keep_first_by_week(rows: DataFrame, order: Sequence[str], **totals: Column) -> DataFrame:

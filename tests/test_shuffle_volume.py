@@ -170,3 +170,17 @@ def test_a_backfill_shuffles_the_snapshot_twice(spark, folder, as_if_large, writ
     fact = queries.oos_history_load(spark, folder)
     assert rows_of(fact, "venue_key", "status") == [(v, 1 + v // 11) for v in range(1, 13)]
     assert most_shuffles(written_plans, "days_not_sold") == 2
+
+
+def test_inventory_is_sorted_only_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    columns = "'a' AS retailer_sku", "70 AS tm_dim_key", "id AS file_id"
+    rows = scratch.keep(spark.range(3_000, numPartitions=1).selectExpr(*columns, "id AS store_num"))
+    kept = dedup.deduplicate(rows)
+    assert "Sort" not in final_plan(kept).partition("Exchange")[2]
+    sizes = [size for _, size in rows_of(kept.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3_000 and max(sizes) <= 200
+
+    one_key = dedup.deduplicate(rows.withColumn("store_num", F.least("store_num", F.lit(1))))
+    assert re.search(r"Exchange.*partial_min_by", final_plan(one_key), re.S)
+    assert rows_of(one_key, "store_num", "file_id") == [(0, 0), (1, 1)]
