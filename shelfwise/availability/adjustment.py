@@ -7,6 +7,7 @@ cluster spends its quota on the stores that came closest to being in stock.
 Budgets and quotas use integers and decimals: in doubles, 1.1 * 55 would give 61 instead of 60.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from shelfwise.availability.parameters import (
 from shelfwise.functions.numbers import ceil_div, lottery_ticket, safe_ratio, whole_div
 from shelfwise.operators.combine import look_up
 from shelfwise.operators.ranking import fill_quotas
+from shelfwise.sources.partitioned import balanced
 from shelfwise.sources.scratch import Scratch
 
 UPLIFT = Decimal("1.1")
@@ -39,27 +41,38 @@ def rated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("status").isin(IN_STOCK, OUT_OF_STOCK))
 
 
-def cluster_stock_rates(fact: DataFrame, geography: Geography) -> DataFrame:
+def cluster_stock_rates(
+    fact: DataFrame,
+    geography: Geography,
+    *,
+    items: DataFrame | None = None,
+    arrange_by: Sequence[str] = (),
+) -> DataFrame:
     """In-stock rates per item, retailer, day and cluster, as observed and after the uplift.
 
     ``weight`` is the number of rows that the uplift would add. It is 0 for a cluster that is
-    wholly in stock or wholly out of stock.
+    wholly in stock or wholly out of stock. With ``items``, only those get rates. ``arrange_by``
+    lays the rows out for writing such partitions while they are still narrow, and hold only counts.
     """
-    rate = safe_ratio(F.col("in_stock_count"), F.col("observed_count"))
-    return (
+    counts = (
         geography.in_clusters(rated(fact))
         .groupBy(*CLUSTER_DAY)
         .agg(
             F.count_if(F.col("status") == IN_STOCK).alias("in_stock_count"),
             F.count("*").alias("observed_count"),
         )
-        .withColumns(
-            {
-                "in_stock_rate": rate,
-                "adjusted_rate": F.least(rate * float(UPLIFT), F.lit(1.0)),
-                "weight": _whole_weight() / _UPLIFT_DENOMINATOR,
-            }
-        )
+    )
+    if items is not None:
+        counts = counts.join(items, "item_key", "semi")
+    if arrange_by:
+        counts = balanced(counts, *arrange_by).sortWithinPartitions(*arrange_by, "item_key")
+    rate = safe_ratio(F.col("in_stock_count"), F.col("observed_count"))
+    return counts.withColumns(
+        {
+            "in_stock_rate": rate,
+            "adjusted_rate": F.least(rate * float(UPLIFT), F.lit(1.0)),
+            "weight": _whole_weight() / _UPLIFT_DENOMINATOR,
+        }
     )
 
 
@@ -87,7 +100,8 @@ def allocate_quotas(rates: DataFrame, budgets: DataFrame) -> DataFrame:
     Clusters are admitted by descending weight while budget is left, and an admitted cluster keeps
     its whole quota. So the total may exceed the budget or fall short of it.
     """
-    return _quotas_of_all_clusters(rates, budgets).where(F.col("quota") > 0)
+    weighty = rates.where(_whole_weight() > 0)
+    return _quotas_of_all_clusters(weighty, budgets).where(F.col("quota") > 0)
 
 
 def select_adjustments(

@@ -80,9 +80,11 @@ def sales_gaps(last_sold: DataFrame, history_limit: int, *, keep_copies: bool =
     return gaps if keep_copies else gaps.dropDuplicates(list(FACT_KEY))
 
 
-def classify_stock(gaps: DataFrame, thresholds: Thresholds, rules: Rules) -> DataFrame:
+def classify_stock(
+    gaps: DataFrame, thresholds: Thresholds, rules: Rules, rows_per_task: int | None = None
+) -> DataFrame:
     """Give rows of ``sales_gaps`` their thresholds and a ``status``."""
-    return thresholds.attach_to(gaps).withColumn("status", stock_status(rules))
+    return thresholds.attach_to(gaps, rows_per_task).withColumn("status", stock_status(rules))
 
 
 def label_snapshot(
@@ -93,9 +95,15 @@ def label_snapshot(
     retailers: Retailers = None,
     *,
     keep_copies: bool = False,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Label the scheduled days of ``last_sold``, however many, in one pass."""
+    """Label the scheduled days of ``last_sold``, however many, in one pass.
+
+    With ``rows_per_task``, each row comes once and arranged for storing; see ``attach_to``.
+    """
     selection = {"day_key": [days.day for days in schedule], "retailer_key": retailers}
     snapshot = select_rows(tables["last_sold"], selection)
+    keep_copies = keep_copies or rows_per_task is not None
     gaps = sales_gaps(snapshot, rules.history_limit, keep_copies=keep_copies)
-    return classify_stock(gaps, Thresholds(tables, schedule, hierarchy, retailers), rules)
+    thresholds = Thresholds(tables, schedule, hierarchy, retailers)
+    return classify_stock(gaps, thresholds, rules, rows_per_task)

@@ -5,7 +5,9 @@ days and retailers. So any job can be run again, whether after a failure or to r
 retailers with corrected parameters, without doubling rows or touching anything else.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, fields
 from typing import Self
 
@@ -25,7 +27,13 @@ from shelfwise.availability.parameters import (
 )
 from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.plans.steps import run_steps
-from shelfwise.session import UNSORTED_WRITE, job_settings, shuffles_of_at_least
+from shelfwise.session import (
+    SMALL_SHUFFLE_PARTS,
+    SMALL_SPLITS,
+    UNSORTED_WRITE,
+    job_settings,
+    shuffles_of_at_least,
+)
 from shelfwise.sources.partitioned import PartitionedLayout, Selection, balanced, select_rows
 from shelfwise.sources.scratch import Scratch
 from shelfwise.sources.tables import Tables
@@ -33,6 +41,7 @@ from shelfwise.sources.tables import Tables
 _BY_DAY_AND_RETAILER = ("day_key", "retailer_key")
 
 FACT_ROWS_PER_TASK = 1_500_000
+ROWS_PER_SHUFFLE_PART = 750_000
 
 FACT = PartitionedLayout(
     """
@@ -114,17 +123,22 @@ def load_rates(
     """Store the cluster stock rates of the stored fact, for the items that are still listed."""
     partitions = _partitions(days, retailers)
     fact = FACT.read(tables.spark, folders.fact, partitions)
-    rates = adjustment.cluster_stock_rates(fact, Geography.of(tables))
-    RATES.replace(rates.join(tables["item_dim"], "item_key", "semi"), folders.rates, partitions)
+    rates = adjustment.cluster_stock_rates(
+        fact, Geography.of(tables), items=tables["item_dim"], arrange_by=RATES.partition_by
+    )
+    with _shuffles_sized_for(fact):
+        RATES.replace(rates, folders.rates, partitions, arranged=True)
 
 
 def load_budgets(
     spark: SparkSession, days: Collection[int], retailers: Retailers, folders: Folders
 ) -> None:
-    """Store the relabelling budgets of the stored rates."""
+    """Store the relabelling budgets of the stored rates. One shuffle groups and lays them out."""
     partitions = _partitions(days, retailers)
-    budgets = adjustment.adjustment_budgets(RATES.read(spark, folders.rates, partitions))
-    BUDGETS.replace(budgets, folders.budgets, partitions)
+    rates = RATES.read(spark, folders.rates, partitions)
+    ranges = KeyRanges.fitting((*BUDGETS.partition_by, "item_key"), ROWS_PER_SHUFFLE_PART, rates)
+    budgets = adjustment.adjustment_budgets(ranges.deal(rates)).sortWithinPartitions(*ranges.keys)
+    BUDGETS.replace(budgets, folders.budgets, partitions, arranged=True)
 
 
 def load_adjustments(
@@ -137,7 +151,7 @@ def load_adjustments(
         BUDGETS.read(spark, folders.budgets, partitions),
     )
     fact = FACT.read(spark, folders.fact, partitions)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, _shuffles_sized_for(fact):
         chosen = adjustment.select_adjustments(fact, Geography.of(tables), quotas, scratch=scratch)
         ADJUSTMENTS.replace(chosen, folders.adjustments, partitions)
 
@@ -197,14 +211,23 @@ def _store_labels(
     retailers: Retailers,
     output: str,
 ) -> None:
-    """Label and store some days. The shuffle that lays out the files also drops the copies."""
+    """Store some days' labels. One shuffle drops copies, finds thresholds and lays out files."""
     partitions = _partitions([days.day for days in schedule], retailers)
-    ranges = fact_ranges(select_rows(tables["last_sold"], partitions))
+    snapshot = select_rows(tables["last_sold"], partitions)
     fact = label_snapshot(
-        tables, schedule, rules, hierarchy, retailers, keep_copies=not ranges.crowded
+        tables, schedule, rules, hierarchy, retailers, rows_per_task=FACT_ROWS_PER_TASK
     )
-    with shuffles_of_at_least(fact.sparkSession, ranges.tasks):
-        FACT.replace(ranges.distinct(fact), output, partitions, arranged=True)
+    with _shuffles_sized_for(snapshot), job_settings(tables.spark, UNSORTED_WRITE):
+        FACT.replace(fact, output, partitions, arranged=True)
+
+
+@contextmanager
+def _shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, more rows make more tasks, not larger ones that would spill."""
+    spark, parts = rows.sparkSession, math.ceil(rows.count() / ROWS_PER_SHUFFLE_PART)
+    small_tasks = SMALL_SPLITS | SMALL_SHUFFLE_PARTS
+    with shuffles_of_at_least(spark, parts), job_settings(spark, small_tasks):
+        yield
 
 
 def _partitions(days: Collection[int], retailers: Retailers) -> Selection:

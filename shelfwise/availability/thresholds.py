@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.availability.parameters import ITEM_DAY, Hierarchy, LookupDays, Retailers, Rules
 from shelfwise.operators.combine import look_up, union_all
+from shelfwise.operators.lanes import look_up_distinct
 from shelfwise.sources.literals import literal_table
 from shelfwise.sources.partitioned import select_rows
 from shelfwise.sources.tables import Tables
@@ -35,7 +36,7 @@ def spike_limit(days_since_reset: Column, spike_duration: int, min_gap: Column |
 class Thresholds:
     """The lookups of out-of-stock detection for some scheduled days, combined into one table.
 
-    Days that share their threshold and velocity versions form a *period*, usually a week. The
+    The days of a week that share their threshold and velocity versions form a *period*. The
     table has one row per item, retailer and period, and holds the few daily signals as maps by
     day. So it is a seventh the size of a daily table, and the snapshot needs only a single join.
     An item needs both a gap threshold row and an item dimension row to be in it.
@@ -54,12 +55,13 @@ class Thresholds:
         self._schedule = set(schedule)
         self._retailers = retailers
         # One row per day. A period is named after one of its days.
-        periods = {days.weekly_versions: days.day for days in schedule}
+        periods = {_period_of(days): days.day for days in schedule}
         self._calendar = literal_table(
             tables.spark,
-            sorted((*astuple(days), periods[days.weekly_versions]) for days in self._schedule),
+            sorted((*astuple(days), periods[_period_of(days)]) for days in self._schedule),
             ", ".join(f"{field.name} int" for field in fields(LookupDays)) + ", period int",
         ).withColumnRenamed("day", "day_key")
+        self._periods = self._calendar.where("day_key = period")
         items = tables["item_dim"].selectExpr("item_key", f"{hierarchy.value} AS subcategory_key")
         self._table = (
             self._gaps_and_velocities()
@@ -68,14 +70,26 @@ class Thresholds:
             .join(self._signals("subcategory"), _SUBCATEGORY_PERIOD, "left")
         )
 
-    def attach_to(self, rows: DataFrame) -> DataFrame:
+    def attach_to(self, rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
         """Give rows of scheduled days the thresholds and signal days of their item and retailer.
 
         ``item_spike_age`` and ``subcategory_spike_age`` are the days since a spike's reset: 0 if
-        it has had none, and null if there is no spike.
+        it has had none, and null if there is no spike. With ``rows_per_task``, the same shuffle
+        drops copies and leaves each task about that many rows at most, of few days and retailers.
         """
         in_periods = rows.join(F.broadcast(self._calendar.select("day_key", "period")), "day_key")
-        return _on_the_day(look_up(in_periods, self._table, _ITEM_PERIOD))
+        if rows_per_task is None:
+            return _on_the_day(look_up(in_periods, self._table, _ITEM_PERIOD))
+        arranged = look_up_distinct(
+            in_periods,
+            self._table,
+            self._gaps(),
+            group=["retailer_key", "period"],
+            key=_ITEM_PERIOD,
+            within_key=["day_key", "venue_key"],
+            rows_per_task=rows_per_task,
+        )
+        return _on_the_day(arranged)
 
     def in_force(self, rules: Rules) -> DataFrame:
         """Every item's threshold on each day, with the spike limits that the fact does not show."""
@@ -93,18 +107,19 @@ class Thresholds:
             ),
         )
 
+    def _gaps(self) -> DataFrame:
+        return self._versions("gap_thresholds", self._periods, end_day="threshold_day")
+
     def _gaps_and_velocities(self) -> DataFrame:
         """One shuffle both matches the two lookups and drops their repeated rows."""
-        periods = self._calendar.where("day_key = period")
-        gaps = self._versions("gap_thresholds", periods, end_day="threshold_day")
         velocities = self._versions(
             "velocity_ratios",
-            periods,
+            self._periods,
             base_day="velocity_base_day",
             curr_day="velocity_current_day",
         )
         return (
-            union_all([gaps, velocities])
+            union_all([self._gaps(), velocities])
             .groupBy(*_ITEM_PERIOD)
             .agg(
                 F.count("end_day").alias("gap_rows"),
@@ -143,6 +158,10 @@ class Thresholds:
         return rows.join(F.broadcast(users), list(matching))
 
 
+def _period_of(days: LookupDays) -> tuple[int, ...]:
+    return days.day // 7, *days.weekly_versions
+
+
 def _on_the_day(rows: DataFrame) -> DataFrame:
     """Read each row's own day from the signal maps. A reset without a spike is left out."""
     day = F.col("day_key")

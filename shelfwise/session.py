@@ -29,6 +29,9 @@ UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 # A fact row is stored in about five bytes, so the default of 128 MB is more than a task can hold.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
+# Narrow rows take ten times their shuffled size to sort or group, so the default of 64 MB spills.
+SMALL_SHUFFLE_PARTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "12m"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job; its master and size come from ``spark-submit`` or ``settings``."""

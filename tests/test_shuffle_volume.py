@@ -137,7 +137,7 @@ def test_arriving_rows_are_counted_without_shuffles_for_copies(
 
 def test_adjustments_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     assert rows_of(queries.oos_adjustment_load(spark, folder)) == [(11, 1, 1, DAY, 1)]
-    assert most_shuffles(written_plans, "days_not_sold") == 2
+    assert most_shuffles(written_plans, "days_not_sold") == 1
 
 
 def test_a_delivery_and_the_stored_rows_are_shuffled_once(spark, folder, result, written_plans):
@@ -151,25 +151,25 @@ def test_a_delivery_and_the_stored_rows_are_shuffled_once(spark, folder, result,
 def test_a_restatement_shuffles_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     restated = queries.oos_retailer_restatement(spark, folder)
     assert rows_of(restated, "venue_key") == [(venue,) for venue in range(1, 12)]
-    assert most_shuffles(written_plans, "days_not_sold") == 2
+    assert most_shuffles(written_plans, "days_not_sold") == 1
 
 
 def test_budgets_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     budgets = queries.adjustment_budget_load(spark, folder)
     assert rows_of(budgets, "total_in_stock", "total_observed", "budget") == [(10, 12, 1)]
-    assert most_shuffles(written_plans, "days_not_sold") == 2
+    assert most_shuffles(written_plans, "days_not_sold") == 1
 
 
 def test_rates_shuffle_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     rates = queries.cluster_stock_rates_load(spark, folder)
     assert rows_of(rates, "in_stock_count", "observed_count") == [(10, 12)]
-    assert most_shuffles(written_plans, "days_not_sold") == 2
+    assert most_shuffles(written_plans, "days_not_sold") == 1
 
 
 def test_a_backfill_shuffles_the_snapshot_twice(spark, folder, as_if_large, written_plans):
     fact = queries.oos_history_load(spark, folder)
     assert rows_of(fact, "venue_key", "status") == [(v, 1 + v // 11) for v in range(1, 13)]
-    assert most_shuffles(written_plans, "days_not_sold") == 2
+    assert most_shuffles(written_plans, "days_not_sold") == 1
 
 
 def test_inventory_is_sorted_only_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
@@ -184,3 +184,11 @@ def test_inventory_is_sorted_only_in_tasks_of_bounded_size(spark, scratch, monke
     one_key = dedup.deduplicate(rows.withColumn("store_num", F.least("store_num", F.lit(1))))
     assert re.search(r"Exchange.*partial_min_by", final_plan(one_key), re.S)
     assert rows_of(one_key, "store_num", "file_id") == [(0, 0), (1, 1)]
+
+
+def test_clusters_without_weight_are_not_shuffled_for_quotas(
+    spark, folder, as_if_large, written_plans
+):
+    queries.oos_adjustment_load(spark, folder)
+    [plan] = [plan for plan in written_plans if "whole_weight" in plan]
+    assert re.search(r"Filter [^\n]*least\([^\n]* > 0\)[^\n]*\n.*FileScan", plan)
