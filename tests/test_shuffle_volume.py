@@ -192,3 +192,12 @@ def test_clusters_without_weight_are_not_shuffled_for_quotas(
     queries.oos_adjustment_load(spark, folder)
     [plan] = [plan for plan in written_plans if "whole_weight" in plan]
     assert re.search(r"Filter [^\n]*least\([^\n]* > 0\)[^\n]*\n.*FileScan", plan)
+
+
+def test_a_restatement_neither_sorts_nor_shuffles_labelled_rows(
+    spark, folder, as_if_large, written_plans
+):
+    queries.oos_retailer_restatement(spark, folder)
+    _, restatement = [plan for plan in written_plans if "days_not_sold" in plan]
+    after_labelling, join, _ = restatement.partition("SortMergeJoin")
+    assert join and not re.search("Sort|Exchange", after_labelling)
