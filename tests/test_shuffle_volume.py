@@ -201,3 +201,8 @@ def test_a_restatement_neither_sorts_nor_shuffles_labelled_rows(
     _, restatement = [plan for plan in written_plans if "days_not_sold" in plan]
     after_labelling, join, _ = restatement.partition("SortMergeJoin")
     assert join and not re.search("Sort|Exchange", after_labelling)
+
+
+def test_rates_become_stored_budgets_in_one_shuffle(spark, folder, as_if_large, written_plans):
+    assert rows_of(queries.adjustment_budget_load(spark, folder)) == [(1, 1, DAY, 10, 12, 1, 1.0)]
+    assert most_shuffles(written_plans, "in_stock_count") == 1
