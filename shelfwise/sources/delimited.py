@@ -16,6 +16,7 @@ from shelfwise.plans.concurrent import in_parallel
 from shelfwise.session import job_settings
 from shelfwise.sources.filesystem import FileSystem, TemporaryFolder, literal_path
 from shelfwise.sources.partitioned import overwrite_partitions
+from shelfwise.sources.splicing import splice
 
 SEPARATOR = "|"
 _DIALECT = {
@@ -68,18 +69,20 @@ def write_delimited_files(
     """Write one file for each entry of ``names``, which maps values of ``by`` to a file name.
 
     The ``by`` columns are not written. One Spark job writes all files. Where the file system can
-    join files in place, every task writes its own rows as parts, without a shuffle; elsewhere each
-    file comes from one task. A file takes its name, replacing an earlier one, once it is complete.
+    join files in place, or is mounted so that tasks can splice them, every task writes its own rows
+    as parts, without a shuffle; elsewhere each file comes from one task. A file takes its name,
+    replacing an earlier one, once it is complete.
     """
     spark = rows.sparkSession
     files = FileSystem(spark)
     can_join = files.can_concatenate(folder)
+    in_parts = can_join or files.is_mounted(folder)
     heading = _header_line(rows.drop(*by).columns) if header else ""
-    if not can_join:
+    if not in_parts:
         rows = rows.repartition(*by) if by else rows.repartition(1)
 
     with TemporaryFolder(spark, folder, "_writing") as drafts:
-        writer = rows.write.options(**_DIALECT, header=header and not can_join)
+        writer = rows.write.options(**_DIALECT, header=header and not in_parts)
         with job_settings(spark):
             writer.partitionBy(*by).csv(f"{drafts.root}/parts")
         homes = _partition_folders(files, f"{drafts.root}/parts", depth=len(by))
@@ -87,16 +90,24 @@ def write_delimited_files(
         if unnamed:
             raise ValueError(f"no file is named for the rows of {sorted(unnamed)}")
 
-        def publish(values: tuple) -> None:
+        def find_parts(values: tuple) -> tuple[str, list[str]]:
+            """Where a file's complete draft will be, and the parts still to be joined into it."""
             home = homes.get(tuple(map(str, values)), f"{drafts.root}/empty/{names[values]}")
             parts = [f"{home}/{name}" for name in files.names(home)]
-            if not parts or (heading and can_join):
+            if not parts or (heading and in_parts):
                 parts.insert(0, f"{home}/heading")
                 files.write_text(parts[0], heading)
-            if len(parts) > 1:
-                files.concatenate(parts, f"{home}/whole")
-                parts = [f"{home}/whole"]
-            files.move(parts[0], f"{folder}/{names[values]}", replace=True)
+            return (f"{home}/whole", parts) if len(parts) > 1 else (parts[0], [])
+
+        found = dict(zip(names, in_parallel(spark, find_parts, names)))
+        if not can_join:
+            splice(spark, {whole: parts for whole, parts in found.values() if parts})
+
+        def publish(values: tuple) -> None:
+            whole, parts = found[values]
+            if parts and can_join:
+                files.concatenate(parts, whole)
+            files.move(whole, f"{folder}/{names[values]}", replace=True)
 
         in_parallel(spark, publish, names)
 

@@ -143,6 +143,14 @@ class FileSystem:
         if pieces:
             fs.concat(location, self._array(self._path_class, pieces))
 
+    def is_mounted(self, path: str) -> bool:
+        """Whether tasks can open this path as an ordinary file, and so write anywhere within it."""
+        return urlsplit(self.full_path(path))[:2] == ("file", "")
+
+    def mounted_path(self, path: str) -> str:
+        """A mounted path as the operating system knows it."""
+        return self._path_class(self.full_path(path)).toUri().getPath()
+
     def name_below(self, root: str, level: int) -> Column:
         """For rows read from files, their file or folder name ``level`` steps below ``root``."""
         depth = self.full_path(root).rstrip("/").count("/") + 1 + level
