@@ -206,3 +206,11 @@ def test_a_restatement_neither_sorts_nor_shuffles_labelled_rows(
 def test_rates_become_stored_budgets_in_one_shuffle(spark, folder, as_if_large, written_plans):
     assert rows_of(queries.adjustment_budget_load(spark, folder)) == [(1, 1, DAY, 10, 12, 1, 1.0)]
     assert most_shuffles(written_plans, "in_stock_count") == 1
+
+
+def test_rates_are_computed_after_their_last_shuffle(spark, folder, as_if_large, written_plans):
+    rates = queries.cluster_stock_rates_load(spark, folder)
+    [row] = rows_of(rates, "in_stock_rate", "adjusted_rate", "weight")
+    assert row == pytest.approx((10 / 12, 11 / 12, 1.0))
+    unshuffled, _, shuffled = written_plans[-1].partition("Exchange")
+    assert "in_stock_rate#" in unshuffled and "in_stock_rate#" not in shuffled
