@@ -214,3 +214,25 @@ def test_rates_are_computed_after_their_last_shuffle(spark, folder, as_if_large,
     assert row == pytest.approx((10 / 12, 11 / 12, 1.0))
     unshuffled, _, shuffled = written_plans[-1].partition("Exchange")
     assert "in_stock_rate#" in unshuffled and "in_stock_rate#" not in shuffled
+
+
+def test_a_backfill_reads_each_rows_measures_once(spark, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FACT_ROWS_PER_TASK", 400)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(venue):
+        reads.add(1)
+        return float(venue)
+
+    last_sold = spark.range(1, 601).selectExpr(
+        *("id AS venue_key", "1L AS item_key", "1L AS retailer_key", "int(69 + id % 2) AS day_key"),
+        *("9 AS days_not_sold", "cast(1 AS decimal(18,2)) AS item_net_amount"),
+    )
+    tables = tables_of(
+        spark, gap_thresholds=[(1, 1, 63, 20.0), (1, 1, 70, 8.0)], item_dim=[(1, 1, 1, None)]
+    ).replacing(last_sold=scratch.keep(last_sold).withColumn("item_quantity", counted("venue_key")))
+    jobs.load_history(tables, [69, 70], STANDARD_RULES, None, str(tmp_path))
+    stored = rows_of(jobs.FACT.read(spark, str(tmp_path)), "venue_key", "status")
+    assert stored == [(venue, 1 + venue % 2) for venue in range(1, 601)]
+    assert reads.value == 600
