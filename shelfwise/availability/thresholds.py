@@ -14,6 +14,7 @@ from shelfwise.sources.partitioned import select_rows
 from shelfwise.sources.tables import Tables
 
 _LEVELS = ("item", "subcategory")
+_SIGNAL_MAPS = [f"{level}_{kind}" for level in _LEVELS for kind in ("spikes", "resets")]
 _ITEM_PERIOD = ["item_key", "retailer_key", "period"]
 _SUBCATEGORY_PERIOD = ["subcategory_key", "retailer_key", "period"]
 
@@ -63,12 +64,15 @@ class Thresholds:
         ).withColumnRenamed("day", "day_key")
         self._periods = self._calendar.where("day_key = period")
         items = tables["item_dim"].selectExpr("item_key", f"{hierarchy.value} AS subcategory_key")
-        self._table = (
-            self._gaps_and_velocities()
-            .join(self._signals("item"), _ITEM_PERIOD, "left")
-            .join(items, "item_key")
-            .join(self._signals("subcategory"), _SUBCATEGORY_PERIOD, "left")
+        gaps, velocities, signals = self._gaps(), self._velocities(), self._signals("item")
+        subcategories = (
+            self._signals("subcategory").groupBy(*_SUBCATEGORY_PERIOD).agg(*_days("subcategory"))
         )
+        # Only the narrow gap rows are joined. The other lookups move once, to be combined.
+        listed = gaps.join(items, "item_key").join(subcategories, _SUBCATEGORY_PERIOD, "left")
+        self._parts = union_all([listed.withColumn("listed", F.lit(True)), velocities, signals])
+        self._keys = union_all(rows.select(*_ITEM_PERIOD) for rows in (gaps, velocities, signals))
+        self._table = _combined(self._parts, _ITEM_PERIOD)
 
     def attach_to(self, rows: DataFrame, rows_per_task: int | None = None) -> DataFrame:
         """Give rows of scheduled days the thresholds and signal days of their item and retailer.
@@ -82,12 +86,13 @@ class Thresholds:
             return _on_the_day(look_up(in_periods, self._table, _ITEM_PERIOD))
         arranged = look_up_distinct(
             in_periods,
-            self._table,
-            self._gaps(),
+            self._parts,
+            self._keys,
             group=["retailer_key", "period"],
             key=_ITEM_PERIOD,
             within_key=["day_key", "venue_key"],
             rows_per_task=rows_per_task,
+            combine=_combined,
         )
         return _on_the_day(arranged)
 
@@ -108,40 +113,27 @@ class Thresholds:
         )
 
     def _gaps(self) -> DataFrame:
-        return self._versions("gap_thresholds", self._periods, end_day="threshold_day")
+        gaps = self._versions("gap_thresholds", self._periods, end_day="threshold_day")
+        return gaps.select(*_ITEM_PERIOD, F.col("gap_p95").alias("base_threshold"))
 
-    def _gaps_and_velocities(self) -> DataFrame:
-        """One shuffle both matches the two lookups and drops their repeated rows."""
+    def _velocities(self) -> DataFrame:
         velocities = self._versions(
             "velocity_ratios",
             self._periods,
             base_day="velocity_base_day",
             curr_day="velocity_current_day",
         )
-        return (
-            union_all([self._gaps(), velocities])
-            .groupBy(*_ITEM_PERIOD)
-            .agg(
-                F.count("end_day").alias("gap_rows"),
-                F.max("gap_p95").alias("base_threshold"),
-                F.max("velocity_ratio").alias("velocity_ratio"),
-            )
-            .where("gap_rows > 0")
-            .drop("gap_rows")
-        )
+        return velocities.select(*_ITEM_PERIOD, "velocity_ratio")
 
     def _signals(self, level: str) -> DataFrame:
-        """The spikes and the resets of one level, each as a map from day to signal day."""
+        """The signals of one level, with their day and signal day as ``spike`` or ``reset``."""
         signals = union_all(
             self._versions("demand_signals", self._calendar, exec_day=f"{kind}_day")
             .where(F.col("signal_kind") == f"{level}_{kind}")
             .withColumn(kind, F.struct("day_key", "signal_day"))
             for kind in ("spike", "reset")
         )
-        return signals.groupBy(f"{level}_key", "retailer_key", "period").agg(
-            F.map_from_entries(F.collect_set("spike")).alias(f"{level}_spikes"),
-            F.map_from_entries(F.collect_set("reset")).alias(f"{level}_resets"),
-        )
+        return signals.select(f"{level}_key", "retailer_key", "period", "spike", "reset")
 
     def _versions(self, lookup: str, calendar: DataFrame, **matching: str) -> DataFrame:
         """A lookup's rows for each calendar row that uses their version.
@@ -162,6 +154,18 @@ def _period_of(days: LookupDays) -> tuple[int, ...]:
     return days.day // 7, *days.weekly_versions
 
 
+def _days(level: str) -> list[Column]:
+    """Aggregates for a period's spikes and resets, each a set of days with their signal days."""
+    return [F.collect_set(kind).alias(f"{level}_{kind}s") for kind in ("spike", "reset")]
+
+
+def _combined(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per listed key, from rows that each fill a few columns and that may repeat."""
+    values = (F.max(name).alias(name) for name in parts.drop(*keys, "spike", "reset").columns)
+    rows = parts.groupBy(*keys).agg(*values, *_days("item")).where("listed").drop("listed")
+    return rows.withColumns({name: F.map_from_entries(name) for name in _SIGNAL_MAPS})
+
+
 def _on_the_day(rows: DataFrame) -> DataFrame:
     """Read each row's own day from the signal maps. A reset without a spike is left out."""
     day = F.col("day_key")
@@ -172,5 +176,4 @@ def _on_the_day(rows: DataFrame) -> DataFrame:
         columns[f"{level}_spike_day"] = F.try_element_at(f"{level}_spikes", day)
         columns[f"{level}_reset_day"] = F.when(has_spike, reset_day)
         columns[f"{level}_spike_age"] = F.when(has_spike, day - F.coalesce(reset_day, day))
-    maps = [f"{level}_{kind}" for level in _LEVELS for kind in ("spikes", "resets")]
-    return rows.withColumns(columns).drop("period", *maps)
+    return rows.withColumns(columns).drop("period", *_SIGNAL_MAPS)

@@ -10,7 +10,7 @@ Sizes are judged by a draw of some fifty rows per lane, which affects cost but n
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,14 @@ def look_up_distinct(
     key: Sequence[str],
     within_key: Sequence[str],
     rows_per_task: int,
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per ``key`` and ``within_key``, with the row that ``table`` has for its key, if any.
 
     ``key`` includes ``group``, and sorts fastest with its most varied column first. ``table_keys``
     has about the keys of ``table``, and stands in for it in the draw so that it is computed once.
+    With ``combine``, ``table`` holds only the parts of its rows. They meet in the same shuffle, and
+    ``combine`` then groups them by the columns that it is given.
     """
     identity = [*key, *within_key]
     both = union_all([rows.select(*identity), table_keys.select(*key)])
@@ -44,6 +47,7 @@ def look_up_distinct(
     if max(Counter(drawn).values(), default=0) >= _FULL_LANE // 2:
         # No lane can split the copies of one row, so they are reduced where they are read.
         rows = rows.dropDuplicates(identity)
+        table = table.distinct() if combine else table
     lanes = _Lanes(drawn, group, key, rows.sparkSession.sparkContext.defaultParallelism)
     rows = lanes.deal(rows, F.array(_hashed(within_key, F.col("_key_lanes"))))
     table = lanes.deal(table, F.sequence(F.lit(0), F.col("_key_lanes") - 1))
@@ -52,6 +56,7 @@ def look_up_distinct(
     matching = [*key, "_lane"]
     place = F.row_number().over(Window.partitionBy(*matching, *within_key).orderBy("_lane"))
     distinct = rows.withColumn("_place", place).where("_place = 1")
+    table = combine(table, matching) if combine else table
     return distinct.join(table, matching, "left").drop("_place", "_lane")
 
 

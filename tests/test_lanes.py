@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.combine import union_all
 from shelfwise.operators.lanes import look_up_distinct
 from tests.support import final_plan, rows_of
 
 
-def looked_up(rows, table, table_keys, rows_per_task):
+def looked_up(rows, table, table_keys, rows_per_task, **more):
     keys = {"group": ["chain"], "key": ["item", "chain"], "within_key": ["shop"]}
-    return look_up_distinct(rows, table, table_keys, **keys, rows_per_task=rows_per_task)
+    return look_up_distinct(rows, table, table_keys, **keys, rows_per_task=rows_per_task, **more)
 
 
 @pytest.fixture
@@ -47,3 +48,17 @@ def test_very_many_copies_are_reduced_before_they_meet_in_one_task(spark, rows,
     crowded = looked_up(rows.union(copies), table, table, 500)
     assert "partial_first" in final_plan(crowded)
     assert crowded.count() == 6_000
+
+
+@pytest.mark.parametrize("copies", [0, 3_000])
+def test_the_parts_of_a_table_are_combined_in_every_lane_of_their_key(spark, rows, table, copies):
+    def combine(parts, keys):
+        found = F.max("gap").alias("gap"), F.max("ratio").alias("ratio")
+        return parts.groupBy(*keys).agg(*found, F.count("*").alias("parts_met"))
+
+    ratios = table.withColumnRenamed("gap", "ratio")
+    repeated = spark.range(copies).selectExpr("0L AS item", "0L AS chain", "0L AS gap")
+    parts = union_all([table, ratios, repeated])
+    whole = table.withColumns({"ratio": F.col("gap"), "parts_met": F.lit(2)})
+    expected = rows.distinct().join(whole, ["item", "chain"], "left")
+    assert rows_of(looked_up(rows, parts, parts, 500, combine=combine)) == rows_of(expected)

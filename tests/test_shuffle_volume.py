@@ -236,3 +236,12 @@ def test_a_backfill_reads_each_rows_measures_once(spark, scratch, tmp_path, monk
     stored = rows_of(jobs.FACT.read(spark, str(tmp_path)), "venue_key", "status")
     assert stored == [(venue, 1 + venue % 2) for venue in range(1, 601)]
     assert reads.value == 600
+
+
+def test_a_restatement_shuffles_velocities_once(spark, folder, as_if_large, written_plans):
+    restated = queries.oos_retailer_restatement(spark, folder)
+    assert rows_of(restated, "venue_key", "threshold") == [(venue, 8.0) for venue in range(1, 12)]
+    labelling = [plan for plan in written_plans if "days_not_sold" in plan]
+    assert most_shuffles(labelling, "curr_day") == 1
+    # One each for items and subcategories, and one to meet the snapshot.
+    assert most_shuffles(labelling, "gap_p95") == 3
