@@ -7,7 +7,6 @@ cluster spends its quota on the stores that came closest to being in stock.
 Budgets and quotas use integers and decimals: in doubles, 1.1 * 55 would give 61 instead of 60.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +22,8 @@ from shelfwise.availability.parameters import (
 )
 from shelfwise.functions.numbers import ceil_div, lottery_ticket, safe_ratio, whole_div
 from shelfwise.operators.combine import look_up
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.operators.ranking import fill_quotas
-from shelfwise.sources.partitioned import balanced
 from shelfwise.sources.scratch import Scratch
 
 UPLIFT = Decimal("1.1")
@@ -46,26 +45,23 @@ def cluster_stock_rates(
     geography: Geography,
     *,
     items: DataFrame | None = None,
-    arrange_by: Sequence[str] = (),
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """In-stock rates per item, retailer, day and cluster, as observed and after the uplift.
 
     ``weight`` is the number of rows that the uplift would add. It is 0 for a cluster that is
-    wholly in stock or wholly out of stock. With ``items``, only those get rates. ``arrange_by``
-    lays the rows out for writing such partitions while they are still narrow, and hold only counts.
+    wholly in stock or wholly out of stock. With ``items``, only those get rates. With ``ranges``
+    over some of those four columns, one shuffle both counts the rows and lays them out for writing.
     """
-    counts = (
-        geography.in_clusters(rated(fact))
-        .groupBy(*CLUSTER_DAY)
-        .agg(
-            F.count_if(F.col("status") == IN_STOCK).alias("in_stock_count"),
-            F.count("*").alias("observed_count"),
-        )
+    rows = rated(fact) if items is None else rated(fact).join(items, "item_key", "semi")
+    rows = geography.in_clusters(rows).select(*CLUSTER_DAY, "status")
+    rows = ranges.deal_counted(rows) if ranges else rows.withColumn("count", F.lit(1))
+    in_stock = F.when(F.col("status") == IN_STOCK, F.col("count")).otherwise(0)
+    counts = rows.groupBy(*CLUSTER_DAY).agg(
+        F.sum(in_stock).alias("in_stock_count"), F.sum("count").alias("observed_count")
     )
-    if items is not None:
-        counts = counts.join(items, "item_key", "semi")
-    if arrange_by:
-        counts = balanced(counts, *arrange_by).sortWithinPartitions(*arrange_by, "item_key")
+    if ranges:
+        counts = counts.sortWithinPartitions(*ranges.keys, "cluster_id")
     rate = safe_ratio(F.col("in_stock_count"), F.col("observed_count"))
     return counts.withColumns(
         {

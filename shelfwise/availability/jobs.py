@@ -123,10 +123,11 @@ def load_rates(
     """Store the cluster stock rates of the stored fact, for the items that are still listed."""
     partitions = _partitions(days, retailers)
     fact = FACT.read(tables.spark, folders.fact, partitions)
-    rates = adjustment.cluster_stock_rates(
-        fact, Geography.of(tables), items=tables["item_dim"], arrange_by=RATES.partition_by
-    )
+    ranges = KeyRanges.fitting((*RATES.partition_by, "item_key"), ROWS_PER_SHUFFLE_PART, fact)
     with _shuffles_sized_for(fact):
+        rates = adjustment.cluster_stock_rates(
+            fact, Geography.of(tables), items=tables["item_dim"], ranges=ranges
+        )
         RATES.replace(rates, folders.rates, partitions, arranged=True)
 
 

@@ -23,26 +23,39 @@ _FULL_TASK, _SMALLEST_TASK = 100, 2
 class KeyRanges:
     """A key, and into how many ranges to cut it.
 
-    ``crowded`` says that one key alone would fill a task. No range can split a key, so such rows
-    should be reduced by an aggregate first.
+    ``crowded_keys`` are the hashes of keys that alone would fill a task. No range can split a key,
+    so such rows should be reduced by an aggregate first.
     """
 
     keys: Sequence[str]
     tasks: int
-    crowded: bool
+    crowded_keys: list[int]
 
     @classmethod
     def fitting(cls, keys: Sequence[str], rows_per_task: int, *tables: DataFrame) -> Self:
         """Size the ranges by a draw from the tables' keys, which affects cost but no result."""
         rows = union_all(table.select(*keys) for table in tables)
         counts = rows.sample(min(_FULL_TASK / rows_per_task, 1.0), seed=1).groupBy(*keys).count()
-        drawn, most = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
+        full = F.collect_list(F.when(F.col("count") >= _FULL_TASK, F.xxhash64(*keys)))
+        drawn, crowded_keys = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), full).first()
         cores = min(rows.sparkSession.sparkContext.defaultParallelism, drawn // _SMALLEST_TASK)
-        return cls(keys, max(math.ceil(drawn / _FULL_TASK), cores, 1), most >= _FULL_TASK)
+        return cls(keys, max(math.ceil(drawn / _FULL_TASK), cores, 1), crowded_keys)
+
+    @property
+    def crowded(self) -> bool:
+        return bool(self.crowded_keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(self.tasks, *self.keys)
 
+    def deal_counted(self, rows: DataFrame) -> DataFrame:
+        """Deal rows with a ``count`` to sum: equal rows of a crowded key travel as one."""
+        if not self.crowded:
+            return self.deal(rows).withColumn("count", F.lit(1))
+        is_crowded = F.xxhash64(*self.keys).isin(self.crowded_keys)
+        counts = rows.where(is_crowded).groupBy(*rows.columns).count()
+        return self.deal(union_all([counts, rows.where(~is_crowded).withColumn("count", F.lit(1))]))
+
     def distinct(self, rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """One row of each key that ``known`` lacks, in key order. Null is a key value."""
         marked = rows.withColumn("_new", F.lit(True))

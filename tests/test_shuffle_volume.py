@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.availability import jobs, queries
 from shelfwise.availability.parameters import STANDARD_RULES
 from shelfwise.inventory import dedup
+from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.sources.tables import SCHEMAS, Tables
 from shelfwise.sources.versioned import VersionedTable
 from shelfwise.streaming import stock, upkeep
@@ -245,3 +246,15 @@ def test_a_restatement_shuffles_velocities_once(spark, folder, as_if_large, writ
     assert most_shuffles(labelling, "curr_day") == 1
     # One each for items and subcategories, and one to meet the snapshot.
     assert most_shuffles(labelling, "gap_p95") == 3
+
+
+def test_one_shuffle_counts_and_lays_out_the_rates_for_budgets(spark, folder, written_plans):
+    assert rows_of(queries.adjustment_budget_load(spark, folder)) == [(1, 1, DAY, 10, 12, 1, 1.0)]
+    assert most_shuffles(written_plans, "status") == 1
+
+
+def test_only_a_crowded_key_is_counted_before_it_is_dealt(spark):
+    rows = spark.range(3_000).selectExpr("if(id < 600, id div 4, null) AS item", "id % 2 AS status")
+    dealt = KeyRanges.fitting(["item"], 200, rows).deal_counted(rows)
+    others = [(number // 4, number % 2, 1) for number in range(600)]
+    assert rows_of(dealt) == [(None, 0, 1_200), (None, 1, 1_200), *sorted(others)]
