@@ -21,7 +21,7 @@ from shelfwise.availability.parameters import (
     TIE_BREAK_SEED,
 )
 from shelfwise.functions.numbers import ceil_div, lottery_ticket, safe_ratio, whole_div
-from shelfwise.operators.combine import look_up
+from shelfwise.operators.combine import look_up, only_known
 from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.operators.ranking import fill_quotas
 from shelfwise.sources.scratch import Scratch
@@ -53,7 +53,7 @@ def cluster_stock_rates(
     wholly in stock or wholly out of stock. With ``items``, only those get rates. With ``ranges``
     over some of those four columns, one shuffle both counts the rows and lays them out for writing.
     """
-    rows = rated(fact) if items is None else rated(fact).join(items, "item_key", "semi")
+    rows = rated(fact) if items is None else only_known(rated(fact), items, "item_key")
     rows = geography.in_clusters(rows).select(*CLUSTER_DAY, "status")
     rows = ranges.deal_counted(rows) if ranges else rows.withColumn("count", F.lit(1))
     in_stock = F.when(F.col("status") == IN_STOCK, F.col("count")).otherwise(0)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.sources.literals import literal_table
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeats; a column that one lacks is null there."""
@@ -22,6 +24,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def only_known(rows: DataFrame, known: DataFrame, key: str, few_keys: int = 100_000) -> DataFrame:
+    """The rows whose ``key`` occurs in ``known``, where most do and both tables may be large.
+
+    Only distinct keys are shuffled to find the missing ones. Up to ``few_keys`` of them are
+    broadcast, so the rows stay where they are. If more are missing, the rows are joined after all.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    keys = rows.select(key).distinct()
+    missing = keys.join(known, key, "anti").take(few_keys + 1)
+    if len(missing) > few_keys:
+        return rows.join(known, key, "semi")
+    unknown = literal_table(rows.sparkSession, missing, keys.schema)
+    return rows.join(F.broadcast(unknown), key, "anti")
+
+
 def large(rows: DataFrame) -> DataFrame:
     """Have the next join of ``rows`` shuffle both its sides, so that neither visits the driver.
 

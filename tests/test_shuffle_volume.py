@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.availability import jobs, queries
 from shelfwise.availability.parameters import STANDARD_RULES
 from shelfwise.inventory import dedup
+from shelfwise.operators.combine import only_known
 from shelfwise.operators.key_ranges import KeyRanges
 from shelfwise.sources.tables import SCHEMAS, Tables
 from shelfwise.sources.versioned import VersionedTable
@@ -258,3 +259,25 @@ def test_only_a_crowded_key_is_counted_before_it_is_dealt(spark):
     dealt = KeyRanges.fitting(["item"], 200, rows).deal_counted(rows)
     others = [(number // 4, number % 2, 1) for number in range(600)]
     assert rows_of(dealt) == [(None, 0, 1_200), (None, 1, 1_200), *sorted(others)]
+
+
+def test_rates_leave_out_delisted_items_without_a_shuffle_by_item(
+    spark, folder, tmp_path, as_if_large, written_plans
+):
+    tables, folders = Tables.in_folder(spark, folder), jobs.Folders.under(str(tmp_path))
+    jobs.load_history(tables, [DAY], STANDARD_RULES, None, folders.fact)
+    jobs.load_rates(tables, [DAY], None, folders)
+    assert rows_of(jobs.RATES.read(spark, folders.rates), "observed_count") == [(12,)]
+    # One each for venues and counties, and one to count.
+    assert most_shuffles(written_plans, "status") == 3
+
+    delisted = tables.replacing(item_dim=table(spark, "item_dim", [{"item_key": 2}]))
+    jobs.load_rates(delisted, [DAY], None, folders)
+    assert rows_of(jobs.RATES.read(spark, folders.rates)) == []
+
+
+@pytest.mark.parametrize("few_keys", [1, 3, 100])
+def test_known_rows_stay_however_many_keys_are_missing(spark, few_keys):
+    rows = spark.range(12).selectExpr("nullif(id % 6, 0) AS item")
+    known = spark.range(6).selectExpr("nullif(id % 3, 0) AS item")
+    assert rows_of(only_known(rows, known, "item", few_keys)) == [(1,), (1,), (2,), (2,)]
