@@ -40,6 +40,10 @@ from shelfwise.sources.tables import Tables
 
 _BY_DAY_AND_RETAILER = ("day_key", "retailer_key")
 
+_COMPACT = {"compression": "zstd"}
+# The more venues there are, the less they repeat within a file, and the more a dictionary costs.
+_PLAIN_VENUES = {"parquet.enable.dictionary#venue_key": "false"}
+
 FACT_ROWS_PER_TASK = 1_500_000
 ROWS_PER_SHUFFLE_PART = 750_000
 
@@ -51,6 +55,7 @@ FACT = PartitionedLayout(
     subcategory_spike_day int, subcategory_reset_day int
     """,
     _BY_DAY_AND_RETAILER,
+    _COMPACT | _PLAIN_VENUES,
 )
 RATES = PartitionedLayout(
     """
@@ -58,6 +63,7 @@ RATES = PartitionedLayout(
     observed_count bigint, in_stock_rate double, adjusted_rate double, weight double
     """,
     _BY_DAY_AND_RETAILER,
+    _COMPACT,
 )
 BUDGETS = PartitionedLayout(
     """
@@ -65,6 +71,7 @@ BUDGETS = PartitionedLayout(
     total_observed bigint, budget bigint, total_weight double
     """,
     _BY_DAY_AND_RETAILER,
+    _COMPACT,
 )
 ADJUSTMENTS = PartitionedLayout(
     "venue_key bigint, item_key bigint, retailer_key bigint, day_key int, status int",

@@ -1,7 +1,7 @@
 """Parquet folders whose partitions are written and replaced independently."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +59,14 @@ def append_compacted(rows: DataFrame, path: str, by: Sequence[str]) -> int:
 
 @dataclass(frozen=True)
 class PartitionedLayout:
-    """The columns of a stored table and the integer columns that it is partitioned by."""
+    """The columns of a stored table and the integer columns that it is partitioned by.
+
+    ``write_options`` go to the Parquet writer. Files written with other options stay readable.
+    """
 
     schema: str
     partition_by: tuple[str, ...]
+    write_options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def columns(self) -> list[str]:
@@ -93,7 +97,7 @@ class PartitionedLayout:
         if before:
             rows = rows.observe(written, F.collect_set(F.array(*self.partition_by)).alias("values"))
         with job_settings(spark, SMALL_SPLITS):
-            overwrite_partitions(rows, path, self.partition_by)
+            overwrite_partitions(rows, path, self.partition_by, **self.write_options)
 
         refilled = {
             _folder_of(path, self.partition_by, values)
@@ -110,9 +114,9 @@ class PartitionedLayout:
 
     def append(self, rows: DataFrame, path: str, *, arranged: bool = False) -> None:
         """Add rows to their partitions; ``arranged`` is as in ``replace``."""
-        rows = self._laid_out(rows, arranged)
+        writer = self._laid_out(rows, arranged).write.options(**self.write_options)
         with job_settings(rows.sparkSession, SMALL_SPLITS):
-            rows.write.partitionBy(*self.partition_by).mode("append").parquet(path)
+            writer.partitionBy(*self.partition_by).mode("append").parquet(path)
 
     def _laid_out(self, rows: DataFrame, arranged: bool) -> DataFrame:
         rows = rows.select(*self.columns)

@@ -281,3 +281,16 @@ def test_known_rows_stay_however_many_keys_are_missing(spark, few_keys):
     rows = spark.range(12).selectExpr("nullif(id % 6, 0) AS item")
     known = spark.range(6).selectExpr("nullif(id % 3, 0) AS item")
     assert rows_of(only_known(rows, known, "item", few_keys)) == [(1,), (1,), (2,), (2,)]
+
+
+def test_a_backfill_stores_many_venues_in_few_bytes_each(spark, scratch, tmp_path):
+    last_sold = spark.range(50_000).selectExpr(
+        *("1 + id * 7 AS venue_key", "1L AS item_key", "1L AS retailer_key", "70 AS day_key"),
+        *("9 AS days_not_sold", "1D AS item_quantity"),
+        "cast(1 AS decimal(18,2)) AS item_net_amount",
+    )
+    tables = tables_of(spark).replacing(last_sold=scratch.keep(last_sold))
+    jobs.load_history(tables, [70], STANDARD_RULES, None, str(tmp_path))
+    stored = jobs.FACT.read(spark, str(tmp_path))
+    assert rows_of(stored, "venue_key") == rows_of(last_sold, "venue_key")
+    assert sum(path.stat().st_size for path in data_files(tmp_path)) < 2.5 * 50_000
